@@ -1,0 +1,88 @@
+"""What each function of `steps` returns, in the SQL that `vialflow.statements` describes."""
+
+
+def _of_bookings(columns: str) -> str:
+    return f"SELECT source, id, {columns} FROM (${{described_bookings}})"
+
+
+def _of_test_rows(columns: str) -> str:
+    return f"SELECT source, id, test_id, {columns} FROM (${{detailed_test_rows}})"
+
+
+STEP_SQL = {
+    "union_history_live": "${all_bookings}",
+    "date_window": "${upcoming_bookings}",
+    "sort_by_date": _of_bookings("booking_date") + " ORDER BY booking_date NULLS FIRST",
+    "join_tests": "SELECT source, id, test_id FROM (${booked_test_lines})",
+    "join_promocode": _of_bookings("promocode, category_id"),
+    "join_promo_category": _of_bookings("category_id, category_name"),
+    "join_phlebo": _of_bookings("phlebo_id, phlebo_name"),
+    "join_city": _of_bookings("city_id, city_name"),
+    "join_customer": """
+        SELECT source, b.id, customer_id, mobile_number, first_name || ' ' || last_name AS name,
+            gender, dob
+        FROM (${all_bookings}) b LEFT JOIN customers holder ON holder.id = customer_id""",
+    "join_family_member": """
+        SELECT source, b.id, family_member_id, first_name || ' ' || last_name AS name, gender, dob
+        FROM (${all_bookings}) b
+        LEFT JOIN customer_family_members member ON member.id = family_member_id""",
+    "join_address": _of_bookings("address_id, pincode, complete_address"),
+    "join_lab": _of_bookings("lab_id, lab_name"),
+    "join_lab_branch": """
+        SELECT source, b.id, lab_branch_id, kind IS NOT NULL AS branch_known
+        FROM (${all_bookings}) b
+        LEFT JOIN lookups ON kind = 'labs_branches' AND lookups.id = lab_branch_id""",
+    "join_creator": _of_bookings("booking_by_id, created_by_name"),
+    "join_lab_test": _of_test_rows("title, lab_type, test_and_package_id"),
+    "join_test_master": "SELECT * EXCLUDE (test_name, test_type) FROM (${detailed_test_rows})",
+    "patient_attributes": _of_bookings(
+        "family_member_id, customer_name AS name, customer_gender AS gender, customer_age AS age"
+    ),
+    "customer_type": _of_bookings("booking_admin_type, customer_type"),
+    "booking_stage": _of_bookings("booking_tracking_id, booking_stage"),
+    "channel": _of_bookings(
+        "booking_by, promocode, total_admin_commission, fixed_admin_commission, channel"
+    ),
+    "booked_test_name": _of_test_rows("title, master_name, test_name"),
+    "booked_test_type": _of_test_rows("title, lab_type, master_type, test_type"),
+    "lab_mrp": _of_bookings("total_actual_amount, discount_amount, lab_mrp"),
+    "collapse_by_booking": """
+        SELECT * FROM (${all_bookings}) LEFT JOIN (${listed_tests}) USING (source, id)""",
+    "listed_test_names": _of_bookings("tests"),
+    "listed_test_types": _of_bookings("tests_type"),
+    "time_parts": _of_bookings(
+        "booking_time, booking_time // 3600 AS hour, booking_time % 3600 // 60 AS minute"
+    ),
+    "time_add": _of_bookings("booking_time, booking_time + 1800 AS one_slot_later"),
+    "minute_bucket": _of_bookings(
+        "booking_time % 3600 // 60 AS minute, booking_time % 3600 // 1800 * 30 AS bucket"
+    ),
+    "zero_pad": _of_bookings(
+        "booking_time // 3600 AS hour, printf('%02d', booking_time // 3600) AS padded"
+    ),
+    "slot_label": _of_bookings("booking_time, slot"),
+    "run_date": _of_bookings(
+        "booking_date, age_on AS run_date, (booking_date - age_on)::INTEGER AS days_ahead"
+    ),
+    "date_shift": _of_bookings("booking_date, booking_date + 1 AS next_day"),
+    "full_name": """
+        SELECT id, first_name, last_name, first_name || ' ' || last_name AS name FROM customers""",
+    "age_years": """
+        SELECT id, dob, ${completed_years} AS age
+        FROM (SELECT *, DATE '2025-02-28' AS age_on FROM customers)""",
+    "format_timestamp": _of_bookings(
+        "created_at, date_trunc('second', created_at)::VARCHAR AS cell"
+    ),
+    "format_date": _of_bookings("booking_date, strftime(booking_date, '%Y-%m-%d') AS cell"),
+    "format_duration": _of_bookings("booking_time, ${duration_text} AS cell"),
+    "blank_nulls": _of_bookings(
+        """concat(phlebo_id) AS phlebo_id, concat(booking_date) AS booking_date,
+        concat(booking_note) AS booking_note, concat(redeem_coin) AS redeem_coin"""
+    ),
+    "report_projection": "SELECT ${report_columns} FROM (${described_bookings})",
+    "format_for_export": "${report_cells}",
+    "headed_export": "${report_cells}",
+    "exported_row_count": """
+        SELECT count(*) AS rows_reported, count(*) AS rows_found FROM (${all_bookings})""",
+    "snapshot_overwrite": "SELECT * FROM bookings",
+}
