@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def train_chance(
     )
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-4, tol=1e-3),
+        LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5),
     ]
     fitted = Pipeline(stages=stages).fit(materialize(cells.union(prior), "examples"))
     save_model(examples.sparkSession, fitted, model_folder)
@@ -40,7 +41,7 @@ def with_chance(
     """Add the chance that the saved model gives each row. A null feature counts as 0."""
     model = load_model(rows.sparkSession, model_folder)
     scored = model.transform(rows.select("*", *_numeric(features)))
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
 def _numeric(features: Mapping[str, Column]) -> list[Column]:

@@ -50,6 +50,11 @@ def within_key_range(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.where(_in_key_range(key, wanted))
 
 
+def matching_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """A semi join that reads only the rows whose key lies within the range of `wanted`."""
+    return within_key_range(rows, key, wanted).join(wanted, key, "left_semi")
+
+
 def without_keys(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """An anti join that shuffles only the rows whose key lies within the range of `unwanted`."""
     at_risk = _in_key_range(key, unwanted)

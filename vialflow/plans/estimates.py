@@ -12,6 +12,7 @@ from vialflow.functions.clock import month_start
 from vialflow.functions.nulls import all_present
 from vialflow.functions.numbers import from_cents, to_cents
 from vialflow.plans.bookings import PATIENT_KEY, all_bookings, all_test_rows
+from vialflow.sinks.dataset import read_table
 from vialflow.sources.schemas import MONEY
 from vialflow.sources.tables import Source, open_tables
 
@@ -38,12 +39,14 @@ def patient_sketches(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def patient_reach(sketches: DataFrame) -> DataFrame:
+def patient_reach(spark: SparkSession, sketches: str) -> DataFrame:
     """Distinct patients per city and month, per city, per month and overall.
 
-    It takes `patient_sketches` and nothing else. Null stands for all cities or all months.
+    It reads only the `patient_sketches` that are published in the folder `sketches`. Null stands
+    for all cities or all months.
     """
-    return sketches.cube("city_id", "booking_month").agg(
+    stored = read_table(spark, sketches)
+    return stored.cube("city_id", "booking_month").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients"),
         F.sum("bookings").alias("bookings"),
     )

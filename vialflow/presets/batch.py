@@ -108,5 +108,6 @@ def retest_reminders(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_patient_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sketches, then total them from storage."""
-    sketches = estimates.patient_sketches(spark, folder)
-    return estimates.patient_reach(publish_table(sketches, scratch_folder(spark, "sketches")))
+    sketches = scratch_folder(spark, "sketches")
+    publish_table(estimates.patient_sketches(spark, folder), sketches)
+    return estimates.patient_reach(spark, sketches)

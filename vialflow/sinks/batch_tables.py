@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.operators.joins import matching_rows
 from vialflow.operators.ordered import last_per_group
 from vialflow.sinks.dataset import Dataset
 
@@ -52,6 +53,12 @@ class AppendTable(_BatchTable):
         version = self.dataset.current()
         return version.read(*version.parts)
 
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of `rows` whose key the table does not have yet."""
+        if not self.exists():
+            return rows
+        return rows.join(matching_rows(self.read(), key, rows), key, "left_anti")
+
 
 class UpsertTable(_BatchTable):
     """A table with one row per key, in which a newer row replaces or deletes an older one."""

@@ -9,7 +9,7 @@ from vialflow.functions.clock import clock_literal, slot_label
 from vialflow.functions.nulls import is_true
 from vialflow.functions.numbers import sum_if
 from vialflow.functions.rules import is_cancelled
-from vialflow.operators.joins import join_back, union_all, within_key_range
+from vialflow.operators.joins import join_back, matching_rows, union_all
 from vialflow.plans.changes import is_delete, is_insert, latest_changes
 from vialflow.sinks.batch_tables import UpsertTable
 from vialflow.sinks.dataset import Dataset
@@ -37,12 +37,8 @@ def slot_load(feeds: Feeds, target: str) -> StreamJob:
 
     def apply(changes: DataFrame, batch: int) -> None:
         with cached(latest_changes(changes)) as arrived:
-
-            def same_bookings(rows: DataFrame) -> DataFrame:
-                return within_key_range(rows, "id", arrived).join(arrived, "id", "left_semi")
-
             if placements.exists():
-                before = placements.read(same_bookings)
+                before = placements.read(lambda rows: matching_rows(rows, "id", arrived))
                 after = latest_changes(before.unionByName(arrived))
                 slots = before.unionByName(arrived).select(*_SLOT).distinct()
                 stored = loads.read(lambda rows: join_back(rows, slots, _SLOT, "left_semi"))

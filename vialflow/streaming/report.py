@@ -67,21 +67,22 @@ def live_report(
 
 
 def booking_enrichment(feeds: Feeds, target: str) -> StreamJob:
-    """Append each new booking once, with what dispatch needs to know about it."""
+    """Append each new booking once, with what dispatch needs to know about it.
+
+    Repeats are recognised from the table itself. A stream with state of its own would run without
+    adaptive execution, which is what spreads a large account's bookings over many tasks.
+    """
     table = AppendTable(feeds.spark, f"{target}/bookings")
     needed = ["change_id", "id", "booking_date", "booking_time", "booking_admin_type"]
     linking = ["customer_id", "family_member_id", "address_id", "city_id", "lab_id"]
 
     def apply(inserts: DataFrame, batch: int) -> None:
-        with cached(inserts) as bookings:
-            table.append(_for_dispatch(bookings, NarrowedTables(feeds.tables(), bookings)), batch)
-
-    inserts = (
-        feeds.stream("booking_changes")
-        .where(is_insert())
-        .select(*needed, *linking, *rules.CHANNEL_COLUMNS)
-        .dropDuplicates(["change_id"])
-    )
+        with cached(inserts.distinct()) as bookings:
+            tables = NarrowedTables(feeds.tables(), bookings)
+            table.append(_for_dispatch(table.unseen(bookings, "change_id"), tables), batch)
+
+    inserts = feeds.stream("booking_changes").where(is_insert())
+    inserts = inserts.select(*needed, *linking, *rules.CHANNEL_COLUMNS)
     return StreamJob([each_batch(inserts, target, apply)], table.read)
 
 
