@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, final_plan, rows_of
 from vialflow.operators.components import connected_components
 from vialflow.operators.cooccurrence import cooccurrences
 from vialflow.operators.edit_distance import within_edit_distance
-from vialflow.operators.joins import join_back, within_key_range, without_keys
+from vialflow.operators.joins import join_back, matching_rows, within_key_range
 from vialflow.operators.ordered import GROUP_ROWS_SETTING, ordered_groups
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.operators.sampling import stratified_sample
@@ -83,8 +83,7 @@ def test_key_ranges_cope_with_nulls_and_with_no_keys(spark):
     some, none = rows.where("key IN (2, 4)"), rows.where("key > 9")
     assert sorted(rows_of(within_key_range(rows, "key", some))) == [(2,), (3,), (4,)]
     assert within_key_range(rows, "key", none).isEmpty()
-    assert_same_rows(rows_of(without_keys(rows, "key", some)), [(None,), (1,), (3,), (5,)])
-    assert without_keys(rows, "key", none).count() == 6
+    assert sorted(rows_of(matching_rows(rows, "key", some))) == [(2,), (4,)]
 
 
 def test_quantiles_are_exact_across_bands_and_repeats(spark):

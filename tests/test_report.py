@@ -5,8 +5,19 @@ import pytest
 
 from tests.support import final_plan, records, rows_of, write_tables
 from vialflow.functions.clock import resolve_date
+from vialflow.jobs.layout import lay_out_tables
+from vialflow.plans.bookings import unique_bookings
 from vialflow.plans.report import booking_channels, booking_report
 from vialflow.presets import RUN_DATE
+from vialflow.sources.tables import open_tables
+
+# Spark's size thresholds, scaled down until the sample is planned like very large tables.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.fixture(scope="module")
@@ -116,15 +127,20 @@ def test_only_the_needed_columns_are_read(spark, sample):
 def test_hot_keys_are_split_once_nothing_can_be_broadcast(spark, sample, configure):
     report = booking_report(spark, sample, date(2023, 1, 1), days_ahead=1000)
     expected = rows_of(report.select("*"))
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
-    )
+    configure(AS_IF_LARGE)
     plan = final_plan(report)
     assert "Broadcast" not in plan
     assert re.search(r"SortMergeJoin\(skew=true\) \[family_member_id", plan)
     assert rows_of(report) == expected
+
+
+def test_bucketed_tables_are_joined_in_place_and_hot_keys_still_split(
+    spark, sample, target, configure
+):
+    source = lay_out_tables(spark, sample, "bucketed_sample", target)
+    configure(AS_IF_LARGE)
+    assert "Exchange" not in final_plan(unique_bookings(open_tables(spark, source)))
+    plan = final_plan(booking_report(spark, source, date(2023, 1, 1), days_ahead=1000))
+    for table in ("customers", "customer_family_members", "customer_addresses"):
+        assert re.search(rf"bucketed_sample.{table}\[.*Bucketed: true", plan)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[family_member_id", plan)

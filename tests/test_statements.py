@@ -26,6 +26,7 @@ RESULTS = [
     batch.archive_bookings,
     batch.booking_report,
     batch.booking_report_backfill,
+    batch.booking_report_bucketed,
     batch.booking_validation,
     batch.booking_versions,
     batch.customer_value,

@@ -13,7 +13,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vialflow.jobs import archive, backfill, drills, dump_load, merge, refresh, snapshot, validation
+from vialflow.jobs import (
+    archive,
+    backfill,
+    drills,
+    dump_load,
+    layout,
+    merge,
+    refresh,
+    snapshot,
+    validation,
+)
 from vialflow.models import cancellation, demand, propensity, recommendations, segments, turnaround
 from vialflow.plans import (
     baskets,
@@ -41,7 +51,7 @@ log = logging.getLogger(__name__)
 
 # Every public function of these modules whose first parameter is `spark` or `feeds` is a command.
 _MODULES = [
-    *[refresh, snapshot, dump_load, backfill, merge, archive, validation, drills],
+    *[refresh, snapshot, dump_load, layout, backfill, merge, archive, validation, drills],
     *[report, changes, quality, dispatch, stages, revenue, customers, identity, catalogue],
     *[baskets, estimates],
     *[cancellation, demand, propensity, recommendations, segments, turnaround],

@@ -10,42 +10,53 @@ from vialflow.concurrency import for_each
 from vialflow.functions.nulls import is_true
 from vialflow.functions.numbers import or_zero
 from vialflow.functions.rules import is_cancelled, is_completed
-from vialflow.operators.joins import without_keys
 from vialflow.plans.bookings import BOOKING_KEY, all_bookings, all_test_rows
 from vialflow.sinks.dataset import Dataset
 from vialflow.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
+# Each live table, with its column that holds the booking's id.
+_LIVE_TABLES = {"bookings": "id", "booking_tests": "booking_id"}
+
 
 def archive_bookings(spark: SparkSession, source: Source, target: str, before: date) -> int:
     """Archive the completed and cancelled bookings dated before `before`; return their number.
 
     The two booking tables and two test tables of `source` are published to `target` with the
-    bookings moved; from then on `target` can be its own source. A moved booking replaces an
-    archived one with its id, test rows included. All four tables change in one commit, so a run
-    that stops between them changes nothing and can simply be repeated.
+    bookings moved. A moved booking replaces an archived one with its id, test rows included. All
+    four tables change in one commit, so a run that stops between them can simply be repeated.
+
+    After that, give `target` as the source too. The archive is stored in ranges of ids, and such a
+    run leaves the ranges below its lowest moved id as they are, which is most of the archive.
     """
-    tables = open_tables(spark, source)
-    live, live_tests = tables["bookings"], tables["booking_tests"]
+    tables, dataset = open_tables(spark, source), Dataset(spark, target)
+    in_place = str(source).rstrip("/") == dataset.root.uri
     is_due = (F.col("booking_date") < before) & (is_completed() | is_cancelled())
-    due = live.where(is_due)
-    due_ids = due.select(F.col("id").alias("booking_id"))
-    due_tests = live_tests.join(due_ids, "booking_id", "left_semi")
-    history = without_keys(tables["history_bookings"], "id", due)
-    history_tests = without_keys(tables["history_booking_tests"], "booking_id", due_ids)
-    results = {
-        "bookings": live.where(~is_true(is_due)),
-        "booking_tests": live_tests.join(due_ids, "booking_id", "left_anti"),
-        "history_bookings": history.unionByName(due),
-        "history_booking_tests": history_tests.unionByName(due_tests),
-    }
-    moved = due.count()
-    if moved or str(source) != str(target):
-        with Dataset(spark, target).publish() as draft:
-            draft.keep(draft.previous.parts)
-            for_each(spark, results, lambda name: draft.write(name, results[name]))
-            draft.facts["moved"] = moved
+    due = tables["bookings"].where(is_due).select("id")
+    moved, lowest = due.agg(F.count("*"), or_zero(F.min("id"))).first()
+    if in_place and not moved:
+        return 0
+
+    with dataset.publish() as draft:
+        earlier_ends = draft.previous.facts.get("range_ends", []) if in_place else []
+        kept_ends = [end for end in earlier_ends if end < lowest]
+        draft.keep(part for part in draft.previous.parts if not part.startswith("history_"))
+        results = {}
+        for live, key in _LIVE_TABLES.items():
+            archive, due_ids = f"history_{live}", due.toDF(key)
+            draft.keep(f"{archive}/below-{end}" for end in kept_ends)
+            reopened = tables[archive]
+            if kept_ends:
+                reopened = reopened.where((F.col(key) >= kept_ends[-1]) | F.col(key).isNull())
+            is_below = F.col(key) < lowest
+            staying = reopened.where(~is_true(is_below)).join(due_ids, key, "left_anti")
+            arriving = tables[live].join(due_ids, key, "left_semi")
+            results[f"{archive}/below-{lowest}"] = reopened.where(is_below)
+            results[f"{archive}/rest"] = staying.unionByName(arriving)
+            results[live] = tables[live].join(due_ids, key, "left_anti")
+        for_each(spark, results, lambda name: draft.write(name, results[name]))
+        draft.facts.update(moved=moved, range_ends=[*kept_ends, lowest])
     log.info("archived %d bookings dated before %s", moved, before)
     return moved
 

@@ -59,7 +59,7 @@ def _load_table(spark: SparkSession, path: str, name: str, draft: Draft) -> dict
 def rejected_records(spark: SparkSession, target: str) -> DataFrame:
     """The records that the last load set aside, with their raw text and what was wrong."""
     version = Dataset(spark, target).current()
-    parts = [part for part in version.parts if part.startswith("rejected/")]
+    parts = version.named("rejected")
     return version.read(*parts) if parts else spark.createDataFrame([], _REJECTED_COLUMNS)
 
 

@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.functions.nulls import is_true
-
 
 def look_up(
     rows: DataFrame,
@@ -47,7 +45,8 @@ def within_key_range(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     The two bounds reach the scan, so a table stored in key order is mostly not read at all.
     """
-    return rows.where(_in_key_range(key, wanted))
+    low, high = wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar()
+    return rows.where(F.col(key).between(low, high))
 
 
 def matching_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -55,22 +54,10 @@ def matching_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return within_key_range(rows, key, wanted).join(wanted, key, "left_semi")
 
 
-def without_keys(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
-    """An anti join that shuffles only the rows whose key lies within the range of `unwanted`."""
-    at_risk = _in_key_range(key, unwanted)
-    return rows.where(~is_true(at_risk)).unionByName(
-        rows.where(at_risk).join(unwanted, key, "left_anti")
-    )
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _in_key_range(key: str, others: DataFrame) -> Column:
-    return F.col(key).between(others.agg(F.min(key)).scalar(), others.agg(F.max(key)).scalar())
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -19,8 +19,12 @@ from vialflow.sources.tables import Source, open_tables
 # 2^13 registers or samples per distinct-count sketch, for a standard error of about 1.1%.
 _SKETCH_BITS = 13
 
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 2000
+# The size of a KLL quantile sketch, which puts a rank off by about 0.04% of the values.
+_QUANTILE_SKETCH_SIZE = 8192
+
+# Where groups are few, the sketches of all tasks are merged in this many lots and then together,
+# so that no task has to merge one sketch for every file.
+_MERGE_LOTS = 256
 
 # The table of lab pairs is computed in this many rows and columns of tiles.
 _LAB_TILES = 8
@@ -76,18 +80,23 @@ def approx_revenue_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and the 90th and 99th percentile of booking revenue, per city and overall."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     cents = to_cents(F.col("total_paid_amount"))
-    found = F.percentile_approx(cents, list(shares.values()), _QUANTILE_ACCURACY)
-    return (
+    scopes = (
         all_bookings(open_tables(spark, source))
         .where(F.col("total_paid_amount").isNotNull())
+        .groupBy("city_id", _merge_lot())
+        .agg(F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .rollup("city_id")
         .agg(
             F.when(F.grouping("city_id") == 1, "all").otherwise("city").alias("scope"),
-            F.count("*").alias("bookings"),
-            *[from_cents(found[i]).cast(MONEY).alias(name) for i, name in enumerate(shares)],
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .select("scope", "city_id", "bookings", *shares)
     )
+    quantiles = [
+        from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))).cast(MONEY).alias(name)
+        for name, share in shares.items()
+    ]
+    bookings = F.kll_sketch_get_n_bigint("sketch").alias("bookings")
+    return scopes.select("scope", "city_id", bookings, *quantiles)
 
 
 def approx_heavy_tests(
@@ -99,12 +108,20 @@ def approx_heavy_tests(
     to keep that below a quarter of `share`, and the line is drawn at three quarters.
     """
     most_found, counters = int(2 / share), int(16 / share)
-    leaders = F.call_function("approx_top_k", "test_id", F.lit(most_found), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(test_id, {counters})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {most_found})")
     return (
         all_test_rows(open_tables(spark, source))
         .where(F.col("test_id").isNotNull())
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias("test_id", "estimated_rows"), "total_rows")
+        .groupBy(_merge_lot())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Unlike no grouping, a constant one gives no row for empty tables.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .select(F.inline(leaders).alias("test_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * float(share * 3 / 4))
     )
 
@@ -118,15 +135,18 @@ def approx_lab_overlap(spark: SparkSession, source: Source) -> DataFrame:
     labs = (
         all_bookings(open_tables(spark, source))
         .where(all_present("lab_id", "customer_id"))
-        .groupBy("lab_id")
+        .groupBy("lab_id", _merge_lot())
         .agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))
+        .groupBy("lab_id")
+        .agg(F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"))
         .withColumn("own", F.pmod(F.xxhash64("lab_id"), F.lit(_LAB_TILES)))
         .withColumn("other", F.explode(F.lit(list(range(_LAB_TILES)))))
     )
 
     def side(name: str, row: str, column: str) -> DataFrame:
         tile = F.col(row) * _LAB_TILES + F.col(column)
-        return labs.select(tile, "lab_id", "sketch").toDF("tile", f"lab_{name}", name)
+        placed = labs.select(tile, "lab_id", "sketch").toDF("tile", f"lab_{name}", name)
+        return placed.repartition(2 * _LAB_TILES, "tile").hint("merge")
 
     def estimate(sketch: Column) -> Column:
         return F.theta_sketch_estimate(sketch).cast("bigint")
@@ -143,3 +163,7 @@ def approx_lab_overlap(spark: SparkSession, source: Source) -> DataFrame:
             F.least(estimate(F.theta_intersection("a", "b")), either).alias("shared_customers"),
         )
     )
+
+
+def _merge_lot() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LOTS)).alias("lot")

@@ -12,7 +12,7 @@ from vialflow.operators.joins import within_key_range
 from vialflow.operators.profile import profile_columns
 from vialflow.plans import links
 from vialflow.plans.bookings import all_bookings, all_test_rows, upcoming_bookings
-from vialflow.sources.tables import Source, Tables, open_tables
+from vialflow.sources.tables import NarrowedTables, Source, Tables, open_tables
 
 # The report's columns in order, each with its header in the published sheet.
 REPORT_HEADERS = {
@@ -71,6 +71,8 @@ def report_rows(
     """
     if test_rows is None:
         test_rows = within_key_range(all_test_rows(tables), "id", bookings)
+    if tables.is_bucketed:
+        tables = NarrowedTables(tables, bookings)
     linked = (
         links.with_test_lists(bookings, test_rows, tables)
         .transform(links.with_patient, tables)

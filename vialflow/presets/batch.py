@@ -1,10 +1,11 @@
 """The batch jobs and the plans that depend on a date."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vialflow.jobs import archive, backfill, drills, merge, refresh, validation
+from vialflow.jobs import archive, backfill, drills, layout, merge, refresh, validation
 from vialflow.plans import catalogue, changes, customers, dispatch, estimates, report, stages
 from vialflow.presets import COPIED_AT, RUN_DATE
 from vialflow.sinks.dataset import publish_table
@@ -15,6 +16,12 @@ def booking_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.booking_report(spark, folder, RUN_DATE)
 
 
+def booking_report_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report, from a bucketed copy of the tables."""
+    database, location = f"vialflow_{uuid.uuid4().hex}", scratch_folder(spark, "bucketed")
+    return booking_report(spark, layout.lay_out_tables(spark, folder, database, location))
+
+
 def refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "report")
     refresh.refresh_report(spark, folder, target, RUN_DATE)

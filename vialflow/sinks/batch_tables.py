@@ -35,7 +35,7 @@ class _BatchTable:
             return
         with self.dataset.publish() as draft:
             parts = list(draft.previous.parts)
-            kept = len(parts) - _parts_to_absorb(draft.previous.number + 1)
+            kept = len(parts) - _parts_to_absorb(draft.number)
             if parts[kept:]:
                 rows = combine(rows.unionByName(draft.previous.read(*parts[kept:])))
             draft.keep(parts[:kept])

@@ -12,9 +12,11 @@ still be using it; `unused_folders` tells a retention job what has been supersed
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any, TypedDict
 from urllib.parse import unquote
 
@@ -49,6 +51,10 @@ class Version:
             raise NotPublished(f"{self.root.uri} has no published part called {name}")
         return self.root / self.parts[name]["folder"]
 
+    def named(self, name: str) -> list[str]:
+        """The parts that are called `name` or `name/<something>`."""
+        return [part for part in self.parts if part.partition("/")[0] == name]
+
     def read(self, *names: str) -> DataFrame:
         """The rows of one or more Parquet parts that have the same columns."""
         if not names:
@@ -62,8 +68,8 @@ class Draft:
 
     def __init__(self, previous: Version):
         self.previous = previous
-        self.label = f"{previous.number + 1:012d}"
-        self.folder = OwnFolder(previous.spark, previous.root / "data", self.label)
+        self.number = previous.number + 1
+        self.folder = OwnFolder(previous.spark, previous.root / "data", f"{self.number:012d}")
         self.parts: dict[str, Part] = {}
         self.facts: dict[str, Any] = {}
 
@@ -106,10 +112,19 @@ class Dataset:
         self.root = Folder(spark, root)
 
     def current(self) -> Version:
-        """The newest complete version; number 0, with no parts, before the first."""
-        commit = self.root.last_name("_commits/*.json")
-        recorded = json.loads(self.root.read_text(f"_commits/{commit}")) if commit else {}
-        return Version(self.spark, self.root, **recorded)
+        """The newest complete version; number 0, with no parts, before the first.
+
+        Commits are numbered without gaps, so a few probes find the newest. Listing them would get
+        slower with every batch of a stream.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self.root.exists(_commit_file(number))
+
+        free = next(filter(is_free, (2**power for power in count())))
+        newest = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        recorded = json.loads(self.root.read_text(_commit_file(newest))) if newest else {}
+        return Version(self.spark, self.root, newest, **recorded)
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
@@ -120,8 +135,8 @@ class Dataset:
         except Exception:
             draft.folder.discard()
             raise
-        commit = {"number": draft.previous.number + 1, "parts": draft.parts, "facts": draft.facts}
-        self.root.create_text(f"_commits/{draft.label}.json", json.dumps(commit, indent=1))
+        commit = json.dumps({"parts": draft.parts, "facts": draft.facts}, indent=1)
+        self.root.create_text(_commit_file(draft.number), commit)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned runs. A draft still being written is not listed."""
@@ -144,3 +159,7 @@ def publish_table(rows: DataFrame, target: str) -> DataFrame:
 def read_table(spark: SparkSession, target: str) -> DataFrame:
     """The rows that `publish_table` last put in `target`."""
     return Dataset(spark, target).current().read("table")
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"

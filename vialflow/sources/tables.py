@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.schemas import LARGE_DIMENSIONS, LOOKUP_KINDS, TABLES, TEST_ROW_OWNERS, ddl
+from vialflow.sources.schemas import LARGE_DIMENSIONS, LOOKUP_KINDS, TABLES, ddl
 
 
 class Tables(ABC):
     """The source tables by name, each with its declared columns and types."""
 
+    # Whether the large tables can be joined on their id without being shuffled.
+    is_bucketed = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
@@ -44,26 +47,41 @@ class ParquetTables(Tables):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        self._folder = str(folder)
-        self._published = Dataset(spark, self._folder).current()
+        self._published = Dataset(spark, folder).current()
+
+    def stored_columns(self, name: str) -> list[str]:
+        return self.spark.read.parquet(*self._paths(name)).columns
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(*self._paths(name))
 
-    def path(self, name: str) -> str:
-        if name in self._published.parts:
-            return self._published.path(name)
-        return f"{self._folder}/{name}.parquet"
+    def _paths(self, name: str) -> list[str]:
+        parts = [self._published.path(part) for part in self._published.named(name)]
+        return parts or [self._published.root / f"{name}.parquet"]
+
+
+class CatalogTables(Tables):
+    """Tables in a database of Spark's catalog, laid out as `jobs.layout` does it."""
+
+    is_bucketed = True
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark)
+        self._database = database
 
     def stored_columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(self.path(name)).columns
+        return self.spark.table(f"{self._database}.{name}").columns
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
+        declared = [F.col(column).cast(kind) for column, kind in TABLES[name].items()]
+        return self.spark.table(f"{self._database}.{name}").select(declared)
 
 
 class NarrowedTables(Tables):
-    """Tables of which the large ones keep only the rows that some few bookings refer to.
+    """Tables of which the `LARGE_DIMENSIONS` keep only the rows that some bookings refer to.
 
-    An outer join cannot broadcast its outer side, so a small batch of bookings would have the
-    large tables shuffled whole. A semi join can, and filters them while they are scanned.
+    This pays where those rows can be picked without shuffling the table: when the bookings are few
+    enough for their ids to be broadcast, or when the table is bucketed.
     """
 
     def __init__(self, tables: Tables, bookings: DataFrame):
@@ -78,18 +96,19 @@ class NarrowedTables(Tables):
         return self._tables.stored_columns(name)
 
     def _read(self, name: str) -> DataFrame:
-        if name in LARGE_DIMENSIONS:
-            key, link = "id", LARGE_DIMENSIONS[name]
-        elif name in TEST_ROW_OWNERS:
-            key, link = "booking_id", "id"
-        else:
+        if name not in LARGE_DIMENSIONS:
             return self._tables[name]
-        return self._tables[name].join(self._bookings.select(link).toDF(key), key, "left_semi")
+        ids = self._bookings.select(F.col(LARGE_DIMENSIONS[name]).alias("id")).distinct()
+        # Left partitioned by id, these rows would keep Spark from splitting a hot id's bookings.
+        return self._tables[name].join(ids, "id", "left_semi").hint("rebalance")
 
 
 Source = str | PathLike | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of `source`, which is a Parquet folder or already a `Tables`."""
-    return source if isinstance(source, Tables) else ParquetTables(spark, source)
+    """The tables of `source`: a Parquet folder, `catalog:<database>`, or already a `Tables`."""
+    if isinstance(source, Tables):
+        return source
+    scheme, _, database = str(source).partition(":")
+    return CatalogTables(spark, database) if scheme == "catalog" else ParquetTables(spark, source)

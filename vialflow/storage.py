@@ -24,12 +24,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob, in path order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names(pattern)`, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in found]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -50,9 +46,6 @@ class Folder:
             self._files.delete(pending, False)
             raise FileExistsError(self / name)
 
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or []
-
     def _path(self, name: str):
         return self._new_path(self / name)
 

@@ -5,25 +5,25 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow.sources.schemas import TABLES, ddl
-from vialflow.sources.tables import ParquetTables
-from vialflow.storage import scratch_folder
+from vialflow.sources.tables import ParquetTables, Tables
+from vialflow.storage import Folder, scratch_folder
 
 
 class Feeds:
-    """Source tables of which some are folders that keep gaining Parquet files."""
+    """Source tables of which some are folders, `<name>.parquet`, that keep gaining files."""
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
         self.spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
         self._files_per_batch = files_per_batch
 
-    def tables(self) -> ParquetTables:
+    def tables(self) -> Tables:
         """The tables as they are now, for looking things up."""
-        return ParquetTables(self.spark, self._folder)
+        return ParquetTables(self.spark, self._folder.uri)
 
     def stream(self, name: str) -> DataFrame:
         """The rows of a table as they arrive."""
-        return self._follow(name, self.tables().path(name), self._files_per_batch)
+        return self._follow(name, self._folder / f"{name}.parquet", self._files_per_batch)
 
     def _follow(self, name: str, path: str, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
@@ -32,17 +32,17 @@ class Feeds:
 
 
 class Replay(Feeds):
-    """Finished tables, played back whole in about `batches` micro-batches."""
+    """Finished tables, played back whole and unchanged in about `batches` micro-batches."""
 
     def __init__(self, spark: SparkSession, folder: str, batches: int = 3):
         super().__init__(spark, folder)
         self._batches = batches
 
     def stream(self, name: str) -> DataFrame:
-        tables = self.tables()
-        rows, path = tables[name], tables.path(name)
-        # A batch takes whole files, so a table with too few of them is first cut into more.
-        if len(rows.inputFiles()) < max(self._batches, 2):
+        rows, path = self.tables()[name], self._folder / f"{name}.parquet"
+        # A stream follows one folder and takes whole files, so a table that is not a folder of
+        # enough files is first copied into one.
+        if len(rows.inputFiles()) <= self._batches or not self._folder.exists(f"{name}.parquet"):
             path = scratch_folder(self.spark, f"replay-{name}")
             rows_per_file = math.ceil(rows.count() / self._batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vialflow.functions import rules
 from vialflow.functions.clock import in_date_window, slot_label
 from vialflow.functions.nulls import is_true
-from vialflow.operators.joins import union_all
+from vialflow.operators.joins import matching_rows, union_all
 from vialflow.plans import links
 from vialflow.plans.bookings import LIVE
 from vialflow.plans.changes import changed_after, is_delete, is_insert, latest_changes
@@ -40,7 +40,8 @@ def live_report(
 
     def listed_rows(bookings: DataFrame, tables: Tables) -> DataFrame:
         tests = tables["booking_tests"].withColumnRenamed("booking_id", "id")
-        bookings, tests = (rows.withColumn("source", F.lit(LIVE)) for rows in (bookings, tests))
+        tests = matching_rows(tests, "id", bookings).withColumn("source", F.lit(LIVE))
+        bookings = bookings.withColumn("source", F.lit(LIVE))
         return report_rows(bookings, tables, run_date, test_rows=tests, leading=["change_id"])
 
     def store(rows: DataFrame, batch: int) -> None:
