@@ -37,6 +37,8 @@ _NAMES = ["Ada", "ADA ", "Ben", "", "Éva", "Cy", "Di"]
 _BIRTHDAYS = ["1900-01-01", "1970-01-01", "2000-02-29", "2015-02-28", "2015-03-01", "2025-03-01"]
 _AMOUNTS = ["0", "0.01", "-0.05", "50", "100.10", "-250.75", "999.99", "1000", "9999999999.99"]
 _CODES = ["SAVE", "save", "save ", "", "Née", "NÉE", "plain", "lost", "twice", "unknown"]
+_STATUSES = ["completed", "COMPLETED", "Cancelled", "cancelled ", "pending"]
+_PINCODES = ["011 001", "011001", "", "011001\n"]
 _COPY = datetime(2025, 2, 28, 15)
 _INSTANTS = [
     _COPY,
@@ -78,7 +80,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "booking_admin_type": pick(range(7)),
             "booking_tracking_id": pick(range(11)),
             "status": pick(TEXTS),
-            "booking_status": pick(["completed", "COMPLETED", "Cancelled", "cancelled ", "pending"]),
+            "booking_status": pick(_STATUSES),
             "promocode": pick(_CODES),
             "booking_note": pick(TEXTS),
             "phlebo_id": hot(None, [1, 1, 2, 3, 4, 99]),
@@ -93,7 +95,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def mobile():
         digits = f"09876543{rng.randrange(25):02d}"
-        return pick([digits, digits, f"+91 {digits[:5]}-{digits[5:]}", "0000000000", "12345", "none"])
+        spaced = f"+91 {digits[:5]}-{digits[5:]}"
+        return pick([digits, digits, spaced, "0000000000", "12345", "none"])
 
     def test_rows(ids):
         return [{"booking_id": hot(60, ids), "test_id": hot(1, range(-2, 44))} for _ in range(600)]
@@ -104,8 +107,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for change_id in range(-20, 2400, 3):
         number = hot(60, [*live_ids, *range(150, 170)]) or 0
         state = states.get(number) or booking(number)
-        fresh = booking(number)
-        states[number] = state | {c: fresh[c] for c in rng.sample(list(BOOKING), rng.choice([0, 8]))}
+        fresh, altered = booking(number), rng.sample(list(BOOKING), rng.choice([0, 8]))
+        states[number] = state | {column: fresh[column] for column in altered}
         op = rng.choice(["insert", "insert", "update", "update", "update", "delete", "DELETE", "?"])
         times = {"changed_at": instant(), "published_at": rng.choice(_INSTANTS[:5])}
         changes.append({"change_id": change_id, "op": op, **times, **states[number]})
@@ -123,7 +126,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "customer_family_members": [person(number) for number in range(4)],
         "customer_addresses": [
             {"id": number, "pincode": pincode, "complete_address": pick(TEXTS)}
-            for number, pincode in enumerate(rng.sample(["011 001", "011001", "", "011001\n"], 4), 1)
+            for number, pincode in enumerate(rng.sample(_PINCODES, 4), 1)
         ],
         "lab_tests": [
             {

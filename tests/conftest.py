@@ -64,7 +64,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure the error of estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -10,9 +10,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_a_refresh_prints_its_row_count(sample, target, capsys):
-    status = main(f"refresh-report --source {sample} --target {target} --run-date 2025-02-28".split())
-    assert status == 0
-    assert json.loads(capsys.readouterr().out)["rows"] == len(select(sample, "${upcoming_bookings}"))
+    command = f"refresh-report --source {sample} --target {target} --run-date 2025-02-28"
+    assert main(command.split()) == 0
+    printed = json.loads(capsys.readouterr().out)
+    assert printed["rows"] == len(select(sample, "${upcoming_bookings}"))
 
 
 def test_a_failure_shows_in_the_exit_status(tmp_path, target):
@@ -35,8 +36,8 @@ def test_database_settings_come_from_a_file(tmp_path):
     # Settings made up for the test.
     settings = tmp_path / "database.json"
     settings.write_text('{"url": "jdbc:mysql://db.invalid/app", "properties": {"user": "reader"}}')
-    options = build_parser().parse_args(f"snapshot-database --database {settings} --target x".split())
-    assert options.database.properties == {"user": "reader"}
+    command = f"snapshot-database --database {settings} --target x"
+    assert build_parser().parse_args(command.split()).database.properties == {"user": "reader"}
 
 
 def test_every_command_explains_itself(capsys):

@@ -189,7 +189,11 @@ def before(column, limit):
     ("model", "keys", "hide"),
     [
         (predictions.cancellation_risk, ["id"], without_progress),
-        (predictions.repeat_propensity, ["customer_id"], before("created_at", datetime(2024, 12, 1))),
+        (
+            predictions.repeat_propensity,
+            ["customer_id"],
+            before("created_at", datetime(2024, 12, 1)),
+        ),
         (
             predictions.demand_forecast,
             ["city_id", "booking_date"],
@@ -215,4 +219,5 @@ def test_hiding_later_reports_changes_no_turnaround(spark, awkward, tmp_path):
     ]
     whole = predictions.turnaround_prediction(spark, awkward)
     past = predictions.turnaround_prediction(spark, write_tables(tmp_path, booking_changes=feed))
-    assert_same_rows(rows_of(past, "id", "predicted_hours"), rows_of(whole, "id", "predicted_hours"))
+    columns = ["id", "predicted_hours"]
+    assert_same_rows(rows_of(past, *columns), rows_of(whole, *columns))

@@ -22,7 +22,8 @@ ELIGIBLE_COLLECTORS = """
         INTERSECT SELECT phlebo_id FROM visits
             WHERE source = 'history' AND pincode = wanted.pincode AND pincode <> ''
         EXCEPT SELECT phlebo_id FROM visits
-            WHERE source = 'live' AND booking_date = wanted.booking_date AND slot_no = wanted.slot_no
+            WHERE source = 'live' AND booking_date = wanted.booking_date
+                AND slot_no = wanted.slot_no
     )
     FROM visits wanted
     WHERE source = 'live' AND phlebo_id IS NULL AND booking_date >= '2025-02-28' AND slot_no >= 0
@@ -54,12 +55,11 @@ MATCHING_ADDRESSES = r"""
 def crowded_slot(tmp_path):
     """Forty bookings in one slot, in two areas that share one of their few collectors."""
     bookings = [(n, RUN_DATE, 36000 + n, 1 + n % 2, None) for n in range(40)]
+    taken = (50, RUN_DATE, 36000, 1, 4)
     past = [(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 3), (5, 2, 4), (6, 2, 99)]
     return write_tables(
         tmp_path,
-        bookings=records(
-            "id booking_date booking_time address_id phlebo_id", *bookings, (50, RUN_DATE, 36000, 1, 4)
-        ),
+        bookings=records("id booking_date booking_time address_id phlebo_id", *bookings, taken),
         history_bookings=records("id address_id phlebo_id", *past),
         customer_addresses=records("id pincode", (1, "111111"), (2, "222222")),
         lookups=[{"id": number, "kind": "phlebos"} for number in range(1, 5)],
@@ -92,7 +92,8 @@ def test_completion_odds_equal_those_of_long_walks(spark, request, tables):
     chance = defaultdict(float, {(city, 9): 1.0 for city, _ in onward})
     for _ in range(1000):
         for (city, stage), moves in onward.items():
-            chance[city, stage] = sum(chance[city, to] * n for to, n in moves.items()) / moves.total()
+            completing = sum(chance[city, to] * n for to, n in moves.items())
+            chance[city, stage] = completing / moves.total()
     expected = [(*start, moves.total(), chance[start]) for start, moves in onward.items()]
     assert_same_rows(rows_of(stage_completion_odds(spark, source)), expected)
 

@@ -35,9 +35,8 @@ def csv_rows(folder) -> list[list[str]]:
 
 @pytest.fixture(scope="module")
 def three_days(tmp_path_factory):
-    bookings = records(
-        "id booking_date lab_id", (1, "2025-01-01", 1), (2, "2025-01-02", 2), (3, "2025-01-03", None)
-    )
+    rows = [(1, "2025-01-01", 1), (2, "2025-01-02", 2), (3, "2025-01-03", None)]
+    bookings = records("id booking_date lab_id", *rows)
     return write_tables(tmp_path_factory.mktemp("days"), bookings=bookings)
 
 

@@ -34,9 +34,8 @@ def clock_literal(moment: datetime) -> Column:
 def clock_seconds(moment: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a clock reading."""
     days = F.unix_date(moment.cast("date")).cast("bigint")
-    return (
-        days * DAY_SECONDS + F.hour(moment) * HOUR_SECONDS + F.minute(moment) * 60 + F.second(moment)
-    )
+    time = F.hour(moment) * HOUR_SECONDS + F.minute(moment) * 60 + F.second(moment)
+    return days * DAY_SECONDS + time
 
 
 def month_start(day: Column) -> Column:

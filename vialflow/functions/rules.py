@@ -81,6 +81,11 @@ def is_completed() -> Column:
     return F.lower("booking_status").eqNullSafe("completed")
 
 
+def relative_id() -> Column:
+    """The id of the relative who is tested; null if it is the account holder."""
+    return F.nullif("family_member_id", F.lit(ACCOUNT_HOLDER))
+
+
 def of_patient(account_holder: Column, relative: Column) -> Column:
     """Choose the value that describes the person tested.
 

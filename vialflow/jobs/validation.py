@@ -37,7 +37,7 @@ def validate_bookings(spark: SparkSession, source: Source, target: str) -> DataF
     """Sort every booking row, whole, into the part `valid` or `quarantine` of `target`.
 
     A table that lacks a declared column raises `SchemaMismatch`, since it would read as all null.
-    Returns each row's verdict, as read back from the two parts.
+    Returns each row's outcome, as read back from the two parts.
     """
     tables, dataset = open_tables(spark, source), Dataset(spark, target)
     for name in BOOKING_TABLES:

@@ -28,7 +28,8 @@ def repeat_propensity(
 
     `booked_again` is what really happened, as far as the tables know. The chance ignores it.
     """
-    return with_chance(_histories(spark, source, on), _features(), "propensity", model_folder).select(
+    histories = _histories(spark, source, on)
+    return with_chance(histories, _features(), "propensity", model_folder).select(
         "customer_id", "past_bookings", "recency_days", "booked_again", "propensity"
     )
 

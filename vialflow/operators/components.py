@@ -28,12 +28,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
         both_ways = edges.unionByName(edges.toDF("b", "a"))
         # Unlike a repartition, a rebalance lets Spark split the edges of one very busy node.
         by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-        proposed = by_node.mapInArrow(_merger(len(merges), chunk_edges), "node long, component long")
+        task = _merger(len(merges), chunk_edges)
+        proposed = by_node.mapInArrow(task, "node bigint, component bigint")
         merge = proposed.groupBy("node").agg(F.min("component").alias("component"))
         merges.append(materialize(merge, "merges"))
 
         contracted = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
-        undirected = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(undirected.distinct(), "edges")
         if edges.isEmpty():
             break

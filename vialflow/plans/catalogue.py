@@ -42,27 +42,17 @@ def revenue_by_test(spark: SparkSession, source: Source) -> DataFrame:
             F.min_by("master_id", "test_id").alias("first_master"),
         )
     )
-    # A booking without tests is treated as having one that is not in the catalogue.
-    bookings = all_bookings(tables).join(baskets, BOOKING_KEY, "left").select(
-        to_cents(or_zero("total_paid_amount")).alias("paid"),
-        F.coalesce("tests", F.lit(1)).alias("tests"),
-        F.coalesce("masters", F.array()).alias("masters"),
-        "first_master",
-    )
-
-    def portion(master: Column, cents: Column, counts_booking: Column) -> Column:
-        return F.struct(master.alias("master_id"), cents.alias("cents"), counts_booking.alias("counts"))
-
-    share, unlisted = quotient(F.col("paid"), F.col("tests")), F.col("tests") - F.size("masters")
-    portions = F.concat(
-        F.transform("masters", lambda m, i: portion(m, share, ~m.eqNullSafe(F.get("masters", i - 1)))),
-        F.array(
-            portion(F.lit(None), share * unlisted, unlisted > 0),
-            portion(F.col("first_master"), F.col("paid") % F.col("tests"), F.lit(False)),
-        ),
-    )
     masters = (
-        bookings.select(F.inline(portions))
+        all_bookings(tables)
+        .join(baskets, BOOKING_KEY, "left")
+        # A booking without tests is treated as having one that is not in the catalogue.
+        .select(
+            to_cents(or_zero("total_paid_amount")).alias("paid"),
+            F.coalesce("tests", F.lit(1)).alias("tests"),
+            F.coalesce("masters", F.array()).alias("masters"),
+            "first_master",
+        )
+        .select(F.inline(_portions()))
         .groupBy("master_id")
         .agg(F.count_if("counts").alias("bookings"), from_cents(F.sum("cents")).alias("revenue"))
         .where(F.col("bookings") > 0)
@@ -73,6 +63,25 @@ def revenue_by_test(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _portions() -> Column:
+    """A booking's `paid` cents as (master, cents, whether this counts the booking for the master).
+
+    There is one for each of its tests in the catalogue, one for all the others together, and one
+    for the cents that are left over.
+    """
+    share, unlisted = quotient(F.col("paid"), F.col("tests")), F.col("tests") - F.size("masters")
+
+    def portion(master: Column, cents: Column, counts: Column) -> Column:
+        return F.struct(master.alias("master_id"), cents.alias("cents"), counts.alias("counts"))
+
+    def listed(master: Column, place: Column) -> Column:
+        return portion(master, share, ~master.eqNullSafe(F.get("masters", place - 1)))
+
+    others = portion(F.lit(None), share * unlisted, unlisted > 0)
+    left_over = portion(F.col("first_master"), F.col("paid") % F.col("tests"), F.lit(False))
+    return F.concat(F.transform("masters", listed), F.array(others, left_over))
+
+
 def top_tests_by_city(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """Each city's most booked tests, by their lower-cased names in the report."""
     tables = open_tables(spark, source)
@@ -128,9 +137,9 @@ def retest_reminders(
     merged before the shuffle and has at most one entry per calendar day.
     """
     tables = open_tables(spark, source)
-    visits = unique_bookings(tables).where(all_present(*PATIENT_KEY, "booking_date") & ~is_cancelled())
+    is_visit = all_present(*PATIENT_KEY, "booking_date") & ~is_cancelled()
     habits = (
-        links.with_masters(visits, tables)
+        links.with_masters(unique_bookings(tables).where(is_visit), tables)
         .withColumn("master_id", F.explode("masters"))
         .groupBy(*PATIENT_KEY, "master_id")
         .agg(F.sort_array(F.collect_set("booking_date")).alias("dates"))
@@ -177,5 +186,6 @@ def catalogue_title_matching(
     return (
         orphans.join(nearest, "text", "left")
         .join(usage, "test_id", "left")
-        .select("test_id", "title", "master_id", "distance", or_zero("test_rows").alias("test_rows"))
+        .fillna(0, "test_rows")
+        .select("test_id", "title", "master_id", "distance", "test_rows")
     )

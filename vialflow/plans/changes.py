@@ -58,11 +58,11 @@ def booking_versions(spark: SparkSession, source: Source) -> DataFrame:
     A version opens when one of `VERSIONED_COLUMNS` changes or the booking appears, and lasts until
     the next one opens or the booking is deleted.
     """
-    state = F.struct(*VERSIONED_COLUMNS, "op_is_delete")
-    opens = ~F.col("op_is_delete")
+    state = F.struct(*VERSIONED_COLUMNS, "deleted")
+    opens = ~F.col("deleted")
     changes = open_tables(spark, source)["booking_changes"]
     return (
-        change_sequences(changes, "changed_at", is_delete().alias("op_is_delete"), *VERSIONED_COLUMNS)
+        change_sequences(changes, "changed_at", is_delete().alias("deleted"), *VERSIONED_COLUMNS)
         .with_previous("previous_state", state)
         .then(lambda rows: rows.where(~state.eqNullSafe(F.col("previous_state"))))
         .with_next("valid_to", F.col("changed_at"))
@@ -114,7 +114,8 @@ def report_history_replay(
     """
     shown = ["booking_date", "booking_time", "phlebo_id", "booking_stage", "booking_status"]
     day = F.col("changed_at").cast("date")
-    that_days_run = day.cast("timestamp_ntz") + (datetime.combine(date.min, run_time) - datetime.min)
+    after_midnight = datetime.combine(date.min, run_time) - datetime.min
+    that_days_run = day.cast("timestamp_ntz") + after_midnight
     next_run = F.when(F.col("changed_at") <= that_days_run, day).otherwise(date_shift(day, 1))
     newest_per_run = (
         open_tables(spark, source)["booking_changes"]

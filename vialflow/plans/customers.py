@@ -18,7 +18,13 @@ from vialflow.sources.tables import Source, Tables, open_tables
 from vialflow.storage import materialize
 
 # The columns of `customer_type_mix`, by booking_admin_type.
-_TYPE_COLUMNS = {1: "platform_new", 2: "platform_repeat", 3: "lab_new", 4: "lab_repeat", 5: "corporate"}
+_TYPE_COLUMNS = {
+    1: "platform_new",
+    2: "platform_repeat",
+    3: "lab_new",
+    4: "lab_repeat",
+    5: "corporate",
+}
 _NEW_TYPES = [1, 3]
 _REPEAT_TYPES = [2, 4]
 

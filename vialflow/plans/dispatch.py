@@ -163,12 +163,13 @@ def pincode_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
     bookings = sum_if(F.col("is_lab"), "rows")
     named_lab = F.col("lab_id").isNotNull()
+    busiest_first = F.when(named_lab, F.struct(-F.col("rows"), "lab_id"))
     return per_party.groupBy("area").agg(
         bookings.alias("bookings"),
         F.count("customer_id").alias("customers"),
         F.count("phlebo_id").alias("phlebos"),
         money_total(F.when(F.col("is_lab"), F.col("paid"))).alias("revenue"),
-        F.min_by("lab_id", F.when(named_lab, F.struct(-F.col("rows"), "lab_id"))).alias("top_lab_id"),
+        F.min_by("lab_id", busiest_first).alias("top_lab_id"),
         (F.max(F.when(named_lab, F.col("rows"))) / bookings).alias("top_lab_share"),
     )
 

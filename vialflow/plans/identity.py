@@ -26,9 +26,8 @@ def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     """
     tables = open_tables(spark, source)
     accounts = tables["customers"].withColumnRenamed("id", "customer_id")
-    keys = accounts.select(
-        F.col("customer_id").alias("a"), F.explode(F.array(_phone_key(), _person_key())).alias("key")
-    ).where(F.col("key").isNotNull())
+    key = F.explode(F.array(_phone_key(), _person_key())).alias("key")
+    keys = accounts.select(F.col("customer_id").alias("a"), key).where(F.col("key").isNotNull())
     shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("accounts"))
     edges = join_back(keys, shared.where(F.col("accounts") > 1), ["key"]).where("a <> b")
 

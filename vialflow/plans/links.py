@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.text import distinct_list, full_name
-from vialflow.operators.joins import look_up
+from vialflow.operators.joins import look_up, union_all
 from vialflow.plans.bookings import BOOKING_KEY, all_test_rows
 from vialflow.sources.tables import Tables
 
@@ -51,7 +51,7 @@ def with_customer(rows: DataFrame, tables: Tables) -> DataFrame:
 def with_relative(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the `relative`'s name, gender and dob. Nothing ties a relative to one account."""
     relatives = tables["customer_family_members"]
-    return look_up(rows, "family_member_id", relatives, {"relative": _person()})
+    return look_up(rows, rules.relative_id(), relatives, {"relative": _person()})
 
 
 def with_patient(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -83,8 +83,15 @@ def with_channel(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_test_rows(bookings: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each booking once per `test_id` in its own test table, or once with a null."""
-    return bookings.join(all_test_rows(tables), BOOKING_KEY, "left")
+    """Repeat each booking once per `test_id` in its own test table, or once with a null.
+
+    This is a left join in two halves, because Spark can split the rows of a booking with very many
+    tests over several tasks only in an inner join.
+    """
+    test_rows = all_test_rows(tables)
+    tested = test_rows.groupBy(*BOOKING_KEY).agg(F.lit(True).alias("_tested"))
+    untested = bookings.join(tested, BOOKING_KEY, "left").where("_tested IS NULL").drop("_tested")
+    return union_all([bookings.join(test_rows, BOOKING_KEY), untested])
 
 
 def with_lab_test(rows: DataFrame, tables: Tables) -> DataFrame:

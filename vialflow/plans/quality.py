@@ -91,12 +91,12 @@ def _link_coverage(
             F.lit(rows).alias("rows"),
         )
 
-    uses = [
-        tables[table].select(F.inline(F.array([link(table, c, _link_value(c), 1) for c in columns])))
-        for table, columns in table_links.items()
-    ]
-    # These rows weigh nothing, but give the links of an empty table a line too.
-    unused = [link(table, c, F.lit(None), 0) for table in table_links for c in table_links[table]]
+    uses, unused = [], []
+    for table, columns in table_links.items():
+        cells = [link(table, column, _link_value(column), rows=1) for column in columns]
+        uses.append(tables[table].select(F.inline(F.array(cells))))
+        # These weigh nothing, but give the links of an empty table a line too.
+        unused += [link(table, column, F.lit(None), rows=0) for column in columns]
     values = (
         union_all([*uses, tables.spark.range(1).select(F.inline(F.array(unused)))])
         .groupBy("table_name", "column_name", "target", "value")
@@ -118,7 +118,7 @@ def _link_value(column: str) -> Column:
     if column == "promocode":
         return F.lower(column)
     if column == "family_member_id":
-        return F.nullif(column, F.lit(rules.ACCOUNT_HOLDER))
+        return rules.relative_id()
     return F.col(column)
 
 
@@ -264,7 +264,7 @@ def shared_family_members(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def amount_outliers(spark: SparkSession, source: Source, spreads: int = 3) -> DataFrame:
-    """The bookings whose revenue lies over `spreads` interquartile ranges beyond its lab's quartiles.
+    """The bookings whose revenue is over `spreads` interquartile ranges off the lab's quartiles.
 
     The quartiles are exact, also for a lab that has a large share of all bookings.
     """

@@ -103,7 +103,7 @@ def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
         *[or_zero(F.when(is_busy, F.col(name))).alias(name) for name in ("bookings", "revenue")],
     )
     week = days.rowsBetween(-6, Window.currentRow)
-    month = Window.partitionBy("city_id", month_start(F.col("booking_date"))).orderBy("booking_date")
+    month = days.partitionBy("city_id", month_start(F.col("booking_date")))
     return calendar.withColumns(
         {
             "revenue_7d": F.sum("revenue").over(week).cast(MONEY_TOTAL),

@@ -25,7 +25,7 @@ STEP_SQL = {
     "join_family_member": """
         SELECT source, b.id, family_member_id, first_name || ' ' || last_name AS name, gender, dob
         FROM (${all_bookings}) b
-        LEFT JOIN customer_family_members member ON member.id = family_member_id""",
+        LEFT JOIN customer_family_members member ON member.id = nullif(family_member_id, 0)""",
     "join_address": _of_bookings("address_id, pincode, complete_address"),
     "join_lab": _of_bookings("lab_id, lab_name"),
     "join_lab_branch": """

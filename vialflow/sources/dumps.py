@@ -21,7 +21,7 @@ ZERO_DATE = "0000-00-00"
 _ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
 
 # What each type must look like. A cast alone would also accept, and silently alter, other text.
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"[+-]?\d{4,}-\d\d-\d\d"
 _SHAPES = {
     "int": r"-?\d+",
     "bigint": r"-?\d+",
