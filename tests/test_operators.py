@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, final_plan, rows_of
 from vialflow.operators.components import connected_components
 from vialflow.operators.cooccurrence import cooccurrences
 from vialflow.operators.edit_distance import within_edit_distance
+from vialflow.operators.itemsets import frequent_itemsets
 from vialflow.operators.joins import join_back, matching_rows, within_key_range
 from vialflow.operators.ordered import GROUP_ROWS_SETTING, ordered_groups
 from vialflow.operators.ranks import cumulative_counts, quantile
@@ -191,3 +192,15 @@ def test_cooccurrences_equal_counted_pairs(spark, configure, chunk_items):
         rows_of(cooccurrences(rows, "items", chunk_items)),
         [(None, None, len(baskets)), *[(*pair, count) for pair, count in pairs.items()]],
     )
+
+
+def test_frequent_itemsets_equal_counted_subsets(spark):
+    rng = random.Random(6)
+    baskets = [sorted(rng.sample(range(-3, 12), rng.choice([0, 1, 2, 4, 9]))) for _ in range(150)]
+    baskets += [[-3, 0, 2, 5, 7, 10, 11]] * 5
+    subsets = Counter(s for items in baskets for n in range(2, 10) for s in combinations(items, n))
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
+    assert_same_rows(
+        rows_of(frequent_itemsets(rows, "items", min_baskets=5)),
+        [(list(subset), count) for subset, count in subsets.items() if count >= 5],
+    )

@@ -11,6 +11,7 @@ from vialflow.plans import (
     customers,
     dispatch,
     identity,
+    integrity,
     quality,
     report,
     revenue,
@@ -57,8 +58,8 @@ RESULTS = [
     dispatch.pincode_demand,
     dispatch.slot_demand,
     identity.customer_identity_clusters,
+    integrity.dangling_references,
     quality.amount_outliers,
-    quality.dangling_references,
     quality.duplicate_bookings,
     quality.history_live_overlap,
     quality.promocode_conflicts,
@@ -86,7 +87,7 @@ MULTI_PASS_RESULTS = [
     batch.lab_report_folders,
     batch.merge_booking_changes,
     identity.customer_identity_clusters,
-    quality.dangling_references,
+    integrity.dangling_references,
 ]
 
 

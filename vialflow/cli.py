@@ -33,6 +33,7 @@ from vialflow.plans import (
     dispatch,
     estimates,
     identity,
+    integrity,
     quality,
     report,
     revenue,
@@ -52,8 +53,8 @@ log = logging.getLogger(__name__)
 # Every public function of these modules whose first parameter is `spark` or `feeds` is a command.
 _MODULES = [
     *[refresh, snapshot, dump_load, layout, backfill, merge, archive, validation, drills],
-    *[report, changes, quality, dispatch, stages, revenue, customers, identity, catalogue],
-    *[baskets, estimates],
+    *[report, changes, quality, integrity, dispatch, stages, revenue, customers, identity],
+    *[catalogue, baskets, estimates],
     *[cancellation, demand, propensity, recommendations, segments, turnaround],
     *[live_report, ingest, intake, live_dispatch, sessions],
 ]

@@ -87,7 +87,8 @@ def slot_label(seconds: Column, width: int = SLOT_MINUTES) -> Column:
 
     def boundary(time: Column) -> Column:
         hour, minute = time_parts(time)
-        return F.concat(zero_pad(hour), F.lit(":"), zero_pad(minute_bucket(minute, width)))
+        minutes = F.lpad(minute_bucket(minute, width).cast("string"), 2, "0")
+        return F.concat(zero_pad(hour), F.lit(":"), minutes)
 
     label = F.concat(boundary(seconds), F.lit(" - "), boundary(time_add(seconds, width)))
     return F.when(seconds >= 0, label)

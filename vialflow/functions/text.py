@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def zero_pad(number: Column) -> Column:
-    """A number with at least two digits. Unlike `lpad`, this never cuts a longer one short."""
+    """A number with at least two digits. A longer one is never cut short."""
     digits = number.cast("string")
-    return F.when(number.between(0, 9), F.concat(F.lit("0"), digits)).otherwise(digits)
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(2)), "0")
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

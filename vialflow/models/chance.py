@@ -29,7 +29,7 @@ def train_chance(
     )
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5),
+        LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4),
     ]
     fitted = Pipeline(stages=stages).fit(materialize(cells.union(prior), "examples"))
     save_model(examples.sparkSession, fitted, model_folder)

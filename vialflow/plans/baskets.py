@@ -3,11 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.operators.cooccurrence import cooccurrences
+from vialflow.operators.itemsets import frequent_itemsets
 from vialflow.operators.joins import look_up
 from vialflow.plans import links
 from vialflow.plans.bookings import all_bookings
@@ -42,24 +42,13 @@ def frequent_test_bundles(
 ) -> DataFrame:
     """Every set of two or more catalogue entries that enough bookings contain, of any size."""
     baskets = materialize(_baskets(open_tables(spark, source)), "baskets")
-    several = F.size("masters") > 1
-    total, mined = baskets.agg(F.count("*"), F.count_if(several)).first()
+    total = baskets.count()
     needed = max(min_bookings, math.ceil(total * min_support))
-    if mined < needed:
-        itemsets = spark.createDataFrame([], "items array<bigint>, freq bigint")
-    else:
-        miner = FPGrowth(
-            itemsCol="masters",
-            # The miner takes the ceiling of share times baskets; half a basket less makes it exact.
-            minSupport=(needed - 0.5) / mined,
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        itemsets = miner.fit(baskets.where(several)).freqItemsets
-    return itemsets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("bundle"),
-        F.size("items").alias("bundle_size"),
-        F.col("freq").alias("bookings"),
-        (F.col("freq") / total).alias("support"),
+    return frequent_itemsets(baskets, "masters", needed).select(
+        F.array_join(F.col("itemset").cast("array<string>"), ",").alias("bundle"),
+        F.size("itemset").alias("bundle_size"),
+        F.col("baskets").alias("bookings"),
+        (F.col("baskets") / total).alias("support"),
     )
 
 

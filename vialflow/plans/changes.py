@@ -156,7 +156,7 @@ def report_delta(
 
     in_both = listed("stored") & listed("fed")
     difference = (
-        F.when(in_both, F.when(F.col("differing_columns").isNotNull(), "changed"))
+        F.when(in_both, F.when(F.col("fed") != F.col("stored"), "changed"))
         .when(listed("fed"), "added")
         .when(listed("stored"), "removed")
     )

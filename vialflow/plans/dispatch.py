@@ -38,7 +38,7 @@ _SLOT_AND_AREA = [*_SLOT, "pincode"]
 def slot_demand(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings of each city, day and half-hour slot, and how many still lack a collector."""
     tables = open_tables(spark, source)
-    due = ~rules.is_cancelled()
+    due, time = ~rules.is_cancelled(), F.col("booking_time")
     measures = {
         "bookings": F.count("*"),
         "cancelled": F.count_if(~due),
@@ -48,8 +48,9 @@ def slot_demand(spark: SparkSession, source: Source) -> DataFrame:
     slots = (
         all_bookings(tables)
         .where(F.col("booking_date").isNotNull())
-        .groupBy("city_id", "booking_date", slot_label(F.col("booking_time")).alias("slot"))
+        .groupBy("city_id", "booking_date", F.when(time >= 0, slot_number(time)).alias("slot_no"))
         .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .withColumn("slot", slot_label(F.col("slot_no") * SLOT_SECONDS))
     )
     return links.with_city(slots, tables).select(
         "city_id", "booking_date", "slot", "city_name", *measures

@@ -3,7 +3,7 @@
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import or_zero
@@ -13,6 +13,7 @@ from vialflow.operators.joins import join_back, look_up
 from vialflow.operators.set_similarity import earlier_similar_sets
 from vialflow.plans.bookings import all_bookings
 from vialflow.sources.tables import Source, open_tables
+from vialflow.storage import materialize
 
 # Dates of birth that are typed in when the real one is not known.
 FILLER_BIRTHDAYS = [date(1900, 1, 1), date(1970, 1, 1)]
@@ -26,8 +27,7 @@ def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     """
     tables = open_tables(spark, source)
     accounts = tables["customers"].withColumnRenamed("id", "customer_id")
-    key = F.explode(F.array(_phone_key(), _person_key())).alias("key")
-    keys = accounts.select(F.col("customer_id").alias("a"), key).where(F.col("key").isNotNull())
+    keys = _identity_keys(accounts)
     shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("accounts"))
     edges = join_back(keys, shared.where(F.col("accounts") > 1), ["key"]).where("a <> b")
 
@@ -55,22 +55,31 @@ def similar_addresses(
     Similarity is the share of their words that both have, whatever the case, order and
     punctuation. Addresses of fewer than `min_words` words are fillers and are left out.
     """
-    addresses = (
-        open_tables(spark, source)["customer_addresses"]
-        .select("id", distinct_words("complete_address").alias("words"))
-        .where(F.size("words") >= max(min_words, 1))
-    )
+    texts = open_tables(spark, source)["customer_addresses"]
+    words = texts.select("id", distinct_words("complete_address").alias("words"))
+    addresses = materialize(words, "words").where(F.size("words") >= max(min_words, 1))
     return earlier_similar_sets(addresses, threshold).withColumnRenamed("id", "address_id")
 
 
-def _phone_key() -> Column:
-    """The last ten digits of the mobile number, unless they are one digit repeated."""
-    digits = F.right(F.regexp_replace("mobile_number", "[^0-9]", ""), F.lit(10))
-    return F.when((F.length(digits) == 10) & ~digits.rlike(r"^(.)\1{9}$"), digits)
-
+def _identity_keys(accounts: DataFrame) -> DataFrame:
+    """Up to two values of `key` for each account `a`: its phone number and its person.
 
-def _person_key() -> Column:
-    """Name and birthday, if all are really known, as JSON so that the parts cannot run together."""
-    first, last = folded("first_name").alias("first"), folded("last_name").alias("last")
-    known = first.isNotNull() & last.isNotNull() & ~F.col("dob").isin(FILLER_BIRTHDAYS)
-    return F.when(known, F.to_json(F.struct(first, last, F.unix_date("dob").alias("dob"))))
+    The number is its last ten digits, unless they are one digit repeated. The person is name and
+    birthday, if all are really known, with a length so that the names cannot run together.
+    """
+    digits, first, last = F.col("digits"), F.col("first"), F.col("last")
+    is_filler = digits == F.repeat(digits.substr(1, 1), 10)
+    phone = F.when((F.length(digits) == 10) & ~is_filler, digits)
+    birthday = F.when(~F.col("dob").isin(FILLER_BIRTHDAYS), F.col("dob").cast("string"))
+    person = F.concat(birthday, F.lit(":"), F.length(first).cast("string"), F.lit(":"), first, last)
+    return (
+        accounts.withColumns(
+            {
+                "digits": F.right(F.regexp_replace("mobile_number", "[^0-9]", ""), F.lit(10)),
+                "first": folded("first_name"),
+                "last": folded("last_name"),
+            }
+        )
+        .select(F.col("customer_id").alias("a"), F.explode(F.array(phone, person)).alias("key"))
+        .where(F.col("key").isNotNull())
+    )

@@ -1,24 +1,16 @@
 """Checks that find the rows which make the report blank, wrong or doubled."""
 
-from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.clock import slot_number
 from vialflow.functions.nulls import all_present
-from vialflow.functions.numbers import (
-    MONEY_TOTAL,
-    from_cents,
-    money_total,
-    or_zero,
-    sum_if,
-    to_cents,
-)
+from vialflow.functions.numbers import MONEY_TOTAL, from_cents, money_total, or_zero, to_cents
 from vialflow.functions.text import differing_fields
-from vialflow.operators.joins import join_back, look_up, union_all, within_key_range
+from vialflow.operators.joins import join_back, look_up, within_key_range
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.operators.sampling import stratified_sample
 from vialflow.plans import links
@@ -31,95 +23,8 @@ from vialflow.plans.bookings import (
     all_test_rows,
     unique_bookings,
 )
-from vialflow.sources.schemas import BOOKING, LOOKUP_KINDS, MONEY
-from vialflow.sources.tables import Source, Tables, open_tables
-
-# Every link that the report follows, as table -> column -> the table that it refers to.
-_BOOKING_LINKS = {
-    "customer_id": "customers",
-    "family_member_id": "customer_family_members",
-    "address_id": "customer_addresses",
-    "city_id": "cities",
-    "lab_id": "labs",
-    "lab_branch_id": "labs_branches",
-    "phlebo_id": "phlebos",
-    "booking_by_id": "manages",
-}
-ID_LINKS = {
-    "bookings": _BOOKING_LINKS,
-    "history_bookings": _BOOKING_LINKS,
-    "booking_tests": {"booking_id": "bookings", "test_id": "lab_tests"},
-    "history_booking_tests": {"booking_id": "history_bookings", "test_id": "lab_tests"},
-    "lab_tests": {"test_and_package_id": "tests_and_packages_masters"},
-    "promocodes": {"promocode_category": "promocode_categories"},
-}
-CODE_LINKS = {
-    "bookings": {"promocode": "promocodes"},
-    "history_bookings": {"promocode": "promocodes"},
-}
-
-
-def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
-    """For each link that the report follows, the rows where it is unset, matched or dangling."""
-    tables = open_tables(spark, source)
-    linked = {target for columns in ID_LINKS.values() for target in columns.values()}
-    ids = [tables["lookups"].where(F.col("kind").isin(*LOOKUP_KINDS)).select("kind", "id")]
-    for name in sorted(linked - set(LOOKUP_KINDS)):
-        ids.append(tables[name].select(F.lit(name).alias("kind"), "id"))
-    codes = tables["promocodes"].select(
-        F.lit("promocodes").alias("target"), _link_value("promocode").alias("value")
-    )
-    return _link_coverage(tables, ID_LINKS, union_all(ids).toDF("target", "value")).unionByName(
-        _link_coverage(tables, CODE_LINKS, codes.distinct())
-    )
-
-
-def _link_coverage(
-    tables: Tables, table_links: Mapping[str, Mapping[str, str]], targets: DataFrame
-) -> DataFrame:
-    """Check links against the distinct `value`s of each `target`, reading each table once.
-
-    Rows are counted per value before the join, so a value that many rows share is joined once.
-    """
-
-    def link(table: str, column: str, value: Column, rows: int) -> Column:
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(table_links[table][column]).alias("target"),
-            value.alias("value"),
-            F.lit(rows).alias("rows"),
-        )
-
-    uses, unused = [], []
-    for table, columns in table_links.items():
-        cells = [link(table, column, _link_value(column), rows=1) for column in columns]
-        uses.append(tables[table].select(F.inline(F.array(cells))))
-        # These weigh nothing, but give the links of an empty table a line too.
-        unused += [link(table, column, F.lit(None), rows=0) for column in columns]
-    values = (
-        union_all([*uses, tables.spark.range(1).select(F.inline(F.array(unused)))])
-        .groupBy("table_name", "column_name", "target", "value")
-        .agg(F.sum("rows").alias("rows"))
-        .join(targets.withColumn("matched", F.lit(True)), ["target", "value"], "left")
-    )
-    dangling = F.col("value").isNotNull() & F.col("matched").isNull()
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("total_rows"),
-        sum_if(F.col("value").isNull(), "rows").alias("unset_rows"),
-        sum_if(F.col("matched"), "rows").alias("matched_rows"),
-        sum_if(dangling, "rows").alias("dangling_rows"),
-        F.count_if(dangling).alias("dangling_values"),
-    )
-
-
-def _link_value(column: str) -> Column:
-    """What a link column refers to; null if it is not set."""
-    if column == "promocode":
-        return F.lower(column)
-    if column == "family_member_id":
-        return rules.relative_id()
-    return F.col(column)
+from vialflow.sources.schemas import BOOKING, MONEY
+from vialflow.sources.tables import Source, open_tables
 
 
 def history_live_overlap(spark: SparkSession, source: Source) -> DataFrame:

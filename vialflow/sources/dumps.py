@@ -20,11 +20,9 @@ ZERO_DATE = "0000-00-00"
 # How the characters that would break a record are written. A backslash itself is doubled.
 _ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
 
-# What each type must look like. A cast alone would also accept, and silently alter, other text.
+# What these types must look like. A cast alone would also accept, and silently alter, other text.
 _DATE = r"[+-]?\d{4,}-\d\d-\d\d"
 _SHAPES = {
-    "int": r"-?\d+",
-    "bigint": r"-?\d+",
     MONEY: r"-?\d+(\.\d\d?)?",
     "date": _DATE,
     "timestamp_ntz": _DATE + r" \d\d:\d\d:\d\d(\.\d{1,6})?",
@@ -33,7 +31,8 @@ _SHAPES = {
 
 def write_dump(rows: DataFrame, path: str) -> None:
     """Dump `rows` into a new folder, in which every file starts with the header."""
-    rows.withColumns({name: _escaped(F.col(name)) for name in rows.columns}).write.csv(
+    texts = {name: _as_text(F.col(name), kind) for name, kind in rows.dtypes}
+    rows.withColumns(texts).write.csv(
         path,
         header=True,
         sep="\t",
@@ -51,12 +50,13 @@ def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
     It has the line's `file` and `raw` text, whether it `is_header`, the typed `record`, and the
     `problem` that makes it unreadable, if any.
     """
-    values, is_unreadable = [], {}
-    for place, (name, kind) in enumerate(columns.items()):
-        text = F.get("fields", place)
-        is_given = ~text.isin(_null_markers(kind))
-        values.append(F.when(is_given, _parsed(text, kind)).alias(name))
-        is_unreadable[name] = is_given & F.col("record")[name].isNull()
+    texts = {name: F.get("fields", place) for place, name in enumerate(columns)}
+    values = [_parsed(texts[name], kind).alias(name) for name, kind in columns.items()]
+    is_unreadable = {
+        name: F.col("record")[name].isNull() & ~texts[name].isin(_null_markers(kind))
+        for name, kind in columns.items()
+        if kind != "string"
+    }
     problem = (
         F.when(F.col("is_header"), None)
         .when(~F.is_valid_utf8("raw"), "not UTF-8")
@@ -71,7 +71,9 @@ def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
             (F.col("value") == "\t".join(columns)).alias("is_header"),
             F.split("value", "\t").alias("fields"),
         )
-        .withColumn("record", F.struct(*values))
+        # A filter on the record would repeat all the parsing in every condition, unless the record
+        # comes out of a generator.
+        .withColumn("record", F.explode(F.array(F.struct(*values))))
         .select("file", "raw", "is_header", "record", problem.alias("problem"))
     )
 
@@ -83,23 +85,22 @@ def _null_markers(kind: str) -> list[str]:
 def _parsed(text: Column, kind: str) -> Column:
     """The value that a text stands for; null if it is not one of that type."""
     if kind == "string":
-        return _unescaped(text)
-    return F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), text.try_cast(kind))
+        return F.when(text != NULL, _unescaped(text))
+    is_value = text.rlike(rf"\A{_SHAPES[kind]}\z") if kind in _SHAPES else text != NULL
+    return F.when(is_value, text.try_cast(kind))
 
 
-def _escaped(value: Column) -> Column:
-    text = value.cast("string")
-    for character, escape in {"\\": "\\\\", **_ESCAPES}.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.coalesce(text, F.lit(NULL))
+def _as_text(value: Column, kind: str) -> Column:
+    if kind == "string":
+        for character, escape in {"\\": "\\\\", **_ESCAPES}.items():
+            value = F.replace(value, F.lit(character), F.lit(escape))
+    return F.coalesce(value.cast("string"), F.lit(NULL))
 
 
 def _unescaped(text: Column) -> Column:
-    def restore(piece: Column) -> Column:
-        for character, escape in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(escape), F.lit(character))
-        return piece
-
-    # Cutting at doubled backslashes first keeps the second of them from starting an escape.
-    restored = F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
-    return F.when(text.contains("\\"), restored).otherwise(text)
+    # A doubled backslash is set aside first, so that its second half cannot start an escape. What
+    # stands in for it has a bare tab, which no value in a record can hold.
+    restored = {escape: character for character, escape in _ESCAPES.items()}
+    for old, new in {"\\\\": "\\\t", **restored, "\\\t": "\\"}.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

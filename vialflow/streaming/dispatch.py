@@ -62,7 +62,7 @@ def slot_load(feeds: Feeds, target: str) -> StreamJob:
         "phlebo_id",
         (~is_delete() & ~is_cancelled() & F.col("booking_date").isNotNull()).alias("counts"),
     )
-    return StreamJob([each_batch(changes, target, apply)], loads.read)
+    return StreamJob(feeds, [each_batch(changes, target, apply)], loads.read)
 
 
 def assignment_alerts(feeds: Feeds, target: str, minutes: int = 60) -> StreamJob:
@@ -102,4 +102,4 @@ def assignment_alerts(feeds: Feeds, target: str, minutes: int = 60) -> StreamJob
             F.max("changed_at").alias("last_changed_at"),
         )
     )
-    return StreamJob([each_batch(progress, target, apply)], alerts.read)
+    return StreamJob(feeds, [each_batch(progress, target, apply)], alerts.read)

@@ -8,12 +8,19 @@ from vialflow.sources.schemas import TABLES, ddl
 from vialflow.sources.tables import ParquetTables, Tables
 from vialflow.storage import Folder, scratch_folder
 
+_PARTITION_BYTES = 32 * 2**20
+
 
 class Feeds:
-    """Source tables of which some are folders, `<name>.parquet`, that keep gaining files."""
+    """Source tables of which some are folders, `<name>.parquet`, that keep gaining files.
+
+    `partitions` is the number of tasks that share a batch and its state. A stream keeps the number
+    that it was first started with.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
         self.spark = spark
+        self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._folder = Folder(spark, folder)
         self._files_per_batch = files_per_batch
 
@@ -32,11 +39,17 @@ class Feeds:
 
 
 class Replay(Feeds):
-    """Finished tables, played back whole and unchanged in about `batches` micro-batches."""
+    """Finished tables, played back whole and unchanged in about `batches` micro-batches.
+
+    Streams cannot merge small partitions at run time. Since the tables' size is known here, a
+    replay uses no more partitions than that size and the cluster call for.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, batches: int = 3):
         super().__init__(spark, folder)
         self._batches = batches
+        self._most_partitions = self.partitions
+        self.partitions = min(self.partitions, spark.sparkContext.defaultParallelism)
 
     def stream(self, name: str) -> DataFrame:
         rows, path = self.tables()[name], self._folder / f"{name}.parquet"
@@ -47,4 +60,6 @@ class Replay(Feeds):
             rows_per_file = math.ceil(rows.count() / self._batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             rows = self.spark.read.schema(rows.schema).parquet(path)
+        needed = Folder(self.spark, path).size() // _PARTITION_BYTES
+        self.partitions = min(max(self.partitions, needed), self._most_partitions)
         return self._follow(name, path, math.ceil(len(rows.inputFiles()) / self._batches))

@@ -36,8 +36,9 @@ def change_ingest(feeds: Feeds, target: str, late_after_seconds: int = 3600) ->
             .options(path=f"{target}/{name}", checkpointLocation=f"{target}/checkpoint/{name}")
         )
 
-    is_sound = is_true(F.col("op").isin(KNOWN_OPS))
+    is_sound = F.col("op").isNotNull() & F.col("op").isin(KNOWN_OPS)
     return StreamJob(
+        feeds,
         [land(changes.where(is_sound), "log"), land(changes.where(~is_sound), "quarantine")],
         lambda: feeds.spark.read.schema(changes.schema).parquet(f"{target}/log"),
     )

@@ -28,7 +28,7 @@ def hourly_intake(feeds: Feeds, target: str) -> StreamJob:
         )
     )
     table = UpsertTable(feeds.spark, f"{target}/hours", ["hour_start", "city_id"])
-    return StreamJob([each_batch(hours, target, table.upsert)], table.read)
+    return StreamJob(feeds, [each_batch(hours, target, table.upsert)], table.read)
 
 
 def promocode_bursts(feeds: Feeds, target: str, min_uses: int = 3) -> StreamJob:
@@ -62,4 +62,4 @@ def promocode_bursts(feeds: Feeds, target: str, min_uses: int = 3) -> StreamJob:
         .where(F.col("uses") >= min_uses)
     )
     table = UpsertTable(feeds.spark, f"{target}/windows", keys)
-    return StreamJob([each_batch(windows, target, table.upsert)], table.read)
+    return StreamJob(feeds, [each_batch(windows, target, table.upsert)], table.read)

@@ -1,21 +1,33 @@
 """Starting, stopping and resuming streaming jobs."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from vialflow.streaming.feeds import Feeds
+
+# No late row is dropped, so the state must be able to outgrow the heap. A session's own choice of
+# these settings is respected.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The queries that maintain a result, and the way to `read` it.
+    """The queries that maintain a result from some `feeds`, and the way to `read` it.
 
     Their checkpoints lie in the same target folder as the result, so a job that is built again
     for that target resumes where it stopped.
     """
 
+    feeds: Feeds
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
@@ -29,11 +41,16 @@ class StreamJob:
         self._run(processingTime=every)
 
     def _run(self, **trigger: bool | str) -> None:
+        spark = self.feeds.spark
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        settings["spark.sql.shuffle.partitions"] = str(self.feeds.partitions)
         with ExitStack() as started:
             running = []
-            for writer in self.writers:
-                running.append(writer.trigger(**trigger).start())
-                started.callback(running[-1].stop)
+            # A query copies the session's settings when it starts.
+            with _temporarily(spark, settings):
+                for writer in self.writers:
+                    running.append(writer.trigger(**trigger).start())
+                    started.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
 
@@ -57,3 +74,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            if before is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield

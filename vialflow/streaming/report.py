@@ -62,6 +62,7 @@ def live_report(
         store(listed_rows(copied.where(in_window), feeds.tables()), _COPY_BATCH)
     changes = feeds.stream("booking_changes").where(changed_after(copied_at))
     return StreamJob(
+        feeds,
         [each_batch(changes, target, apply)],
         lambda: table.read().select(*REPORT_HEADERS).orderBy("booking_date", "id"),
     )
@@ -84,7 +85,7 @@ def booking_enrichment(feeds: Feeds, target: str) -> StreamJob:
 
     inserts = feeds.stream("booking_changes").where(is_insert())
     inserts = inserts.select(*needed, *linking, *rules.CHANNEL_COLUMNS)
-    return StreamJob([each_batch(inserts, target, apply)], table.read)
+    return StreamJob(feeds, [each_batch(inserts, target, apply)], table.read)
 
 
 def _for_dispatch(bookings: DataFrame, tables: Tables) -> DataFrame:
@@ -134,4 +135,4 @@ def booked_test_lists(feeds: Feeds, target: str) -> StreamJob:
         .drop("has_booking")
     )
     table = UpsertTable(feeds.spark, f"{target}/lists", ["id"])
-    return StreamJob([each_batch(lists, target, table.upsert)], table.read)
+    return StreamJob(feeds, [each_batch(lists, target, table.upsert)], table.read)

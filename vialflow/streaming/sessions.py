@@ -43,7 +43,7 @@ def booking_sessions(feeds: Feeds, target: str, pause_minutes: int = 30) -> Stre
     bookings = feeds.stream("bookings").where(all_present("customer_id", "created_at"))
     bookings = bookings.select("customer_id", "family_member_id", "created_at", "total_paid_amount")
     return StreamJob(
-        [each_batch(bookings, target, apply)], lambda: sessions.read().drop("first_period")
+        feeds, [each_batch(bookings, target, apply)], lambda: sessions.read().drop("first_period")
     )
 
 
