@@ -18,6 +18,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+SPLIT_JOIN_TO_RELATIVES = r"SortMergeJoin\(skew=true\) \[[^\]]*family_member_id"
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +131,7 @@ def test_hot_keys_are_split_once_nothing_can_be_broadcast(spark, sample, configu
     configure(AS_IF_LARGE)
     plan = final_plan(report)
     assert "Broadcast" not in plan
-    assert re.search(r"SortMergeJoin\(skew=true\) \[family_member_id", plan)
+    assert re.search(SPLIT_JOIN_TO_RELATIVES, plan)
     assert rows_of(report) == expected
 
 
@@ -143,4 +144,4 @@ def test_bucketed_tables_are_joined_in_place_and_hot_keys_still_split(
     plan = final_plan(booking_report(spark, source, date(2023, 1, 1), days_ahead=1000))
     for table in ("customers", "customer_family_members", "customer_addresses"):
         assert re.search(rf"bucketed_sample.{table}\[.*Bucketed: true", plan)
-    assert re.search(r"SortMergeJoin\(skew=true\) \[family_member_id", plan)
+    assert re.search(SPLIT_JOIN_TO_RELATIVES, plan)

@@ -56,7 +56,8 @@ class Landing:
 
 
 @pytest.fixture
-def landing(spark, tmp_path):
+def landing(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
     return Landing(spark, tmp_path)
 
 

@@ -117,11 +117,11 @@ def demographics_by_test(
 ) -> DataFrame:
     """Bookings and patients per catalogue entry, gender and ten-year age band on `run_date`."""
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
-    dob = F.col("patient.dob")
+    dob = F.col("patient_dob")
     age_band = F.when(dob <= run_date, quotient(age_years(dob, run_date), 10) * 10).cast("int")
     return (
         links.with_patient(links.with_masters(all_bookings(tables), tables), tables)
-        .withColumns({"gender": non_empty(F.lower("patient.gender")), "age_band": age_band})
+        .withColumns({"gender": non_empty(F.lower("patient_gender")), "age_band": age_band})
         .withColumn("master_id", F.explode("masters"))
         .groupBy("master_id", "gender", "age_band")
         .agg(F.count("*").alias("bookings"), F.count_distinct(*PATIENT_KEY).alias("patients"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.clock import clock_literal, date_shift, in_date_window
-from vialflow.functions.nulls import all_present, is_true
+from vialflow.functions.nulls import all_present
 from vialflow.functions.text import differing_fields
 from vialflow.operators.ordered import OrderedGroups, last_per_group, ordered_groups
 from vialflow.sources.schemas import BOOKING
@@ -149,54 +149,46 @@ def report_delta(
     two days, also has the changes up to `refreshed_at`.
     """
     tables = open_tables(spark, source)
-    between = changed_after(copied_at) & ~changed_after(refreshed_at)
-
-    def listed(state: str) -> Column:
-        return is_true(in_date_window(F.col(f"{state}.booking_date"), copied_at.date()))
-
-    in_both = listed("stored") & listed("fed")
+    changes = tables["booking_changes"].where(changed_after(copied_at))
+    in_window = in_date_window(F.col("booking_date"), copied_at.date())
     difference = (
-        F.when(in_both, F.when(F.col("fed") != F.col("stored"), "changed"))
-        .when(listed("fed"), "added")
-        .when(listed("stored"), "removed")
+        F.when(F.col("stored").isNull(), "added")
+        .when(F.col("fed").isNull(), "removed")
+        .otherwise("changed")
     )
-    return (
-        _beside_stored_rows(tables["booking_changes"].where(between), tables)
-        .select(
-            "id",
-            difference.alias("difference"),
-            F.when(in_both, F.col("differing_columns")).alias("changed_columns"),
-        )
-        .where(F.col("difference").isNotNull())
+    return _disagreements(changes.where(~changed_after(refreshed_at)), tables, in_window).select(
+        "id", difference.alias("difference"), F.col("differing_columns").alias("changed_columns")
     )
 
 
 def feed_snapshot_drift(spark: SparkSession, source: Source, copied_at: datetime) -> DataFrame:
     """The bookings on which the feed and the live table disagree, which points to lost changes."""
     tables = open_tables(spark, source)
+    changes = tables["booking_changes"].where(~changed_after(copied_at))
     finding = (
         F.when(F.col("fed").isNull(), "not_deleted")
         .when(F.col("stored").isNull(), "missing")
         .otherwise("different")
     )
-    return (
-        _beside_stored_rows(tables["booking_changes"].where(~changed_after(copied_at)), tables)
-        .where(~F.col("fed").eqNullSafe(F.col("stored")))
-        .select("id", "change_id", finding.alias("finding"), "differing_columns")
+    return _disagreements(changes, tables, counts=F.lit(True)).select(
+        "id", "change_id", finding.alias("finding"), "differing_columns"
     )
 
 
-def _beside_stored_rows(changes: DataFrame, tables: Tables) -> DataFrame:
-    """Each changed booking as `fed` by its latest change and as `stored` in the live table.
+def _disagreements(changes: DataFrame, tables: Tables, counts: Column) -> DataFrame:
+    """The bookings that differ as `fed` by their latest change and as `stored` in the live table.
 
-    A side on which the booking does not exist is null. If it exists on both, `differing_columns`
-    names those in which they disagree.
+    A side is null if the booking does not exist there or does not meet `counts`. If neither is,
+    `differing_columns` names those in which they disagree.
     """
+    booking = F.struct(*BOOKING)
     fed = latest_changes(changes).select(
-        "id", "change_id", F.when(~is_delete(), F.struct(*BOOKING)).alias("fed")
+        "id", "change_id", F.when(counts & ~is_delete(), booking).alias("fed")
     )
-    stored = tables["bookings"].select("id", F.struct(*BOOKING).alias("stored"))
+    stored = tables["bookings"].where(counts).select("id", booking.alias("stored"))
     differing = differing_fields(F.col("fed"), F.col("stored"), BOOKING)
-    return fed.join(stored, "id", "left").withColumn(
-        "differing_columns", F.when(all_present("fed", "stored"), differing)
+    return (
+        fed.join(stored, "id", "left")
+        .where(~F.col("fed").eqNullSafe(F.col("stored")))
+        .withColumn("differing_columns", F.when(all_present("fed", "stored"), differing))
     )

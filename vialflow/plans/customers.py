@@ -49,9 +49,9 @@ def patient_register(
     )
     return links.with_address(links.with_patient(patients, tables), tables).select(
         *PATIENT_KEY,
-        F.col("patient.name").alias("patient_name"),
-        "patient.gender",
-        age_years(F.col("patient.dob"), resolve_date(spark, run_date)).alias("age"),
+        "patient_name",
+        F.col("patient_gender").alias("gender"),
+        age_years(F.col("patient_dob"), resolve_date(spark, run_date)).alias("age"),
         "mobile_number",
         "bookings",
         "first_date",

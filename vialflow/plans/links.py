@@ -43,22 +43,25 @@ def with_address(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_customer(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add `mobile_number` and the `account_holder`'s name, gender and dob."""
-    columns = {"mobile_number": "mobile_number", "account_holder": _person()}
+    """Add `mobile_number`, `holder_name`, `holder_gender` and `holder_dob` of the account."""
+    columns = {"mobile_number": "mobile_number", **_person("holder")}
     return look_up(rows, "customer_id", tables["customers"], columns)
 
 
 def with_relative(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the `relative`'s name, gender and dob. Nothing ties a relative to one account."""
+    """Add `relative_name`, `relative_gender` and `relative_dob`, whichever account booked."""
     relatives = tables["customer_family_members"]
-    return look_up(rows, rules.relative_id(), relatives, {"relative": _person()})
+    return look_up(rows, rules.relative_id(), relatives, _person("relative"))
 
 
 def with_patient(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the `patient`'s name, gender and dob, and the account's `mobile_number`."""
-    linked = with_relative(with_customer(rows, tables), tables)
-    patient = rules.of_patient(F.col("account_holder"), F.col("relative"))
-    return linked.select(*rows.columns, "mobile_number", patient.alias("patient"))
+    """Add `patient_name`, `patient_gender`, `patient_dob` and the account's `mobile_number`."""
+    patient = {
+        f"patient_{fact}": rules.of_patient(F.col(f"holder_{fact}"), F.col(f"relative_{fact}"))
+        for fact in ("name", "gender", "dob")
+    }
+    linked = with_relative(with_customer(rows, tables), tables).withColumns(patient)
+    return linked.select(*rows.columns, "mobile_number", *patient)
 
 
 def with_promo_category(rows: DataFrame, tables: Tables, code: str = "promocode") -> DataFrame:
@@ -149,5 +152,5 @@ def with_masters(bookings: DataFrame, tables: Tables, listed_only: bool = False)
     return bookings.join(masters, BOOKING_KEY)
 
 
-def _person() -> Column:
-    return F.struct(full_name().alias("name"), "gender", "dob")
+def _person(role: str) -> dict[str, Column | str]:
+    return {f"{role}_name": full_name(), f"{role}_gender": "gender", f"{role}_dob": "dob"}

@@ -10,7 +10,7 @@ from vialflow.functions.clock import slot_number
 from vialflow.functions.nulls import all_present
 from vialflow.functions.numbers import MONEY_TOTAL, from_cents, money_total, or_zero, to_cents
 from vialflow.functions.text import differing_fields
-from vialflow.operators.joins import join_back, look_up, within_key_range
+from vialflow.operators.joins import join_back, look_up, matching_rows, within_key_range
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.operators.sampling import stratified_sample
 from vialflow.plans import links
@@ -25,6 +25,7 @@ from vialflow.plans.bookings import (
 )
 from vialflow.sources.schemas import BOOKING, MONEY
 from vialflow.sources.tables import Source, open_tables
+from vialflow.storage import materialize
 
 
 def history_live_overlap(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,6 +33,8 @@ def history_live_overlap(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     live = tables["bookings"].select("id", F.struct(*BOOKING).alias(LIVE))
     history = tables["history_bookings"].select("id", F.struct(*BOOKING).alias(HISTORY))
+    # Few ids are in both tables. Finding them first spares the other rows the shuffles below.
+    in_both = materialize(matching_rows(history, "id", live).select("id"), "overlap")
     in_live, in_history = F.col("in_live"), F.col("in_history")
     counts = {
         "tests_in_both": in_live & in_history,
@@ -39,15 +42,17 @@ def history_live_overlap(spark: SparkSession, source: Source) -> DataFrame:
         "tests_history_only": ~in_live,
     }
     tests = (
-        within_key_range(all_test_rows(tables), "id", live)
+        within_key_range(all_test_rows(tables), "id", in_both)
         .where(F.col("test_id").isNotNull())
         .groupBy("id", "test_id")
         .agg(*[F.max(F.col("source") == side).alias(f"in_{side}") for side in (LIVE, HISTORY)])
+        .join(in_both, "id", "left_semi")
         .groupBy("id")
         .agg(*[F.count_if(holds).alias(name) for name, holds in counts.items()])
     )
     return (
-        live.join(within_key_range(history, "id", live), "id")
+        matching_rows(live, "id", in_both)
+        .join(matching_rows(history, "id", in_both), "id")
         .join(tests, "id", "left")
         .select(
             "id",
@@ -164,7 +169,7 @@ def shared_family_members(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("accounts") > 1)
     )
     return links.with_relative(members, tables).select(
-        "family_member_id", F.col("relative.name").alias("member_name"), *members.columns[1:]
+        "family_member_id", F.col("relative_name").alias("member_name"), *members.columns[1:]
     )
 
 

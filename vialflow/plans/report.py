@@ -85,9 +85,9 @@ def report_rows(
     )
     derived = {
         "slot": slot_label(F.col("booking_time")),
-        "customer_name": F.col("patient.name"),
-        "customer_gender": F.col("patient.gender"),
-        "customer_age": age_years(F.col("patient.dob"), age_on),
+        "customer_name": F.col("patient_name"),
+        "customer_gender": F.col("patient_gender"),
+        "customer_age": age_years(F.col("patient_dob"), age_on),
         "customer_type": rules.customer_type(brand),
         "booking_stage": rules.booking_stage(),
         "lab_mrp": rules.lab_mrp(),

@@ -64,11 +64,12 @@ def join_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_customer(spark: SparkSession, folder: str) -> DataFrame:
     rows = _bookings(spark, folder, links.with_customer)
-    return _show(rows, "customer_id", "mobile_number", "account_holder.*")
+    return _show(rows, "customer_id", "mobile_number", "holder_name", "holder_gender", "holder_dob")
 
 
 def join_family_member(spark: SparkSession, folder: str) -> DataFrame:
-    return _show(_bookings(spark, folder, links.with_relative), "family_member_id", "relative.*")
+    rows = _bookings(spark, folder, links.with_relative)
+    return _show(rows, "family_member_id", "relative_name", "relative_gender", "relative_dob")
 
 
 def join_address(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,9 +102,9 @@ def join_test_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    age = clock.age_years(F.col("patient.dob"), RUN_DATE)
+    age = clock.age_years(F.col("patient_dob"), RUN_DATE)
     rows = _bookings(spark, folder, links.with_patient)
-    return _show(rows, "family_member_id", "patient.name", "patient.gender", age=age)
+    return _show(rows, "family_member_id", "patient_name", "patient_gender", age=age)
 
 
 def customer_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,11 +19,13 @@ STEP_SQL = {
     "join_phlebo": _of_bookings("phlebo_id, phlebo_name"),
     "join_city": _of_bookings("city_id, city_name"),
     "join_customer": """
-        SELECT source, b.id, customer_id, mobile_number, first_name || ' ' || last_name AS name,
-            gender, dob
+        SELECT source, b.id, customer_id, mobile_number,
+            first_name || ' ' || last_name AS holder_name,
+            gender AS holder_gender, dob AS holder_dob
         FROM (${all_bookings}) b LEFT JOIN customers holder ON holder.id = customer_id""",
     "join_family_member": """
-        SELECT source, b.id, family_member_id, first_name || ' ' || last_name AS name, gender, dob
+        SELECT source, b.id, family_member_id, first_name || ' ' || last_name AS relative_name,
+            gender AS relative_gender, dob AS relative_dob
         FROM (${all_bookings}) b
         LEFT JOIN customer_family_members member ON member.id = nullif(family_member_id, 0)""",
     "join_address": _of_bookings("address_id, pincode, complete_address"),
@@ -36,7 +38,8 @@ STEP_SQL = {
     "join_lab_test": _of_test_rows("title, lab_type, test_and_package_id"),
     "join_test_master": "SELECT * EXCLUDE (test_name, test_type) FROM (${detailed_test_rows})",
     "patient_attributes": _of_bookings(
-        "family_member_id, customer_name AS name, customer_gender AS gender, customer_age AS age"
+        """family_member_id, customer_name AS patient_name, customer_gender AS patient_gender,
+        customer_age AS age"""
     ),
     "customer_type": _of_bookings("booking_admin_type, customer_type"),
     "booking_stage": _of_bookings("booking_tracking_id, booking_stage"),

@@ -27,8 +27,13 @@ class _BatchTable:
         return bool(self.dataset.current().parts)
 
     def _commit(
-        self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame], **facts: Any
+        self,
+        rows: DataFrame,
+        batch: int,
+        combine: Callable[[DataFrame, bool], DataFrame],
+        **facts: Any,
     ) -> None:
+        """`combine` gets the rows of the parts being merged, and whether those are all parts."""
         if batch <= self.dataset.current().facts.get("batch", batch - 1):
             # The rows must be computed all the same: that is what advances the stream's state.
             rows.write.format("noop").mode("append").save()
@@ -37,7 +42,7 @@ class _BatchTable:
             parts = list(draft.previous.parts)
             kept = len(parts) - _parts_to_absorb(draft.number)
             if parts[kept:]:
-                rows = combine(rows.unionByName(draft.previous.read(*parts[kept:])))
+                rows = combine(rows.unionByName(draft.previous.read(*parts[kept:])), kept == 0)
             draft.keep(parts[:kept])
             draft.write(f"up-to-{batch}", rows)
             draft.facts.update(facts, batch=batch)
@@ -47,7 +52,7 @@ class AppendTable(_BatchTable):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        self._commit(rows, batch, combine=lambda together: together)
+        self._commit(rows, batch, combine=lambda together, _: together)
 
     def read(self) -> DataFrame:
         version = self.dataset.current()
@@ -83,10 +88,20 @@ class UpsertTable(_BatchTable):
             "_deleted": F.lit(False) if deletes is None else deletes,
             "_newness": F.lit(batch if newness is None else newness).cast("bigint"),
         }
-        self._commit(rows.withColumns(marks), batch, self._newest, **facts)
+
+        def combine(together: DataFrame, is_everything: bool) -> DataFrame:
+            # A deletion is remembered for as long as an older row may exist or still arrive.
+            newest = self._newest(together)
+            return newest.where(~F.col("_deleted")) if is_everything and newness is None else newest
+
+        self._commit(rows.withColumns(marks), batch, combine, **facts)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` may pick keys before the versions of a key are compared."""
+        """The current rows.
+
+        `narrow` filters the stored rows before those of a key are compared. If it keeps a row, it
+        must keep that key's newer ones too.
+        """
         version = self.dataset.current()
         rows = version.read(*version.parts)
         if narrow:

@@ -100,7 +100,7 @@ def _for_dispatch(bookings: DataFrame, tables: Tables) -> DataFrame:
             "id",
             "booking_date",
             slot_label(F.col("booking_time")).alias("slot"),
-            F.col("patient.name").alias("customer_name"),
+            F.col("patient_name").alias("customer_name"),
             "mobile_number",
             "pincode",
             "city_name",

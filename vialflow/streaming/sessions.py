@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialflow.functions.clock import clock_seconds
@@ -23,7 +23,7 @@ def booking_sessions(feeds: Feeds, target: str, pause_minutes: int = 30) -> Stre
     Spark's session windows need a watermark, which would drop late bookings, and sort all of an
     account's rows in one task. Here time is cut into periods as long as the pause, so a period
     never spans two sessions. Bookings are added up per period, and sessions are chains of periods.
-    A batch rewrites only the sessions that it adds to.
+    A batch looks only as far back as it must, and rewrites only the sessions that it adds to.
     """
     pause = timedelta(minutes=pause_minutes)
     tallies = AppendTable(feeds.spark, f"{target}/tallies")
@@ -32,7 +32,10 @@ def booking_sessions(feeds: Feeds, target: str, pause_minutes: int = 30) -> Stre
     def apply(bookings: DataFrame, batch: int) -> None:
         tallies.append(_tally(bookings, pause).withColumn("batch", F.lit(batch)), batch)
         stored = tallies.read()
-        active = stored.where(F.col("batch") == batch).select("customer_id").distinct()
+        arrived = stored.where(F.col("batch") == batch)
+        if sessions.exists():
+            stored = stored.where(F.col("period") >= _earliest_period(arrived, sessions, pause))
+        active = arrived.select("customer_id").distinct()
         theirs = join_back(stored, active, ["customer_id"], "left_semi")
         with cached(_chained_periods(theirs, pause).where(F.col("batch") == batch)) as periods:
             # Any later period of a session may have begun one of its own until now.
@@ -57,6 +60,14 @@ def _tally(bookings: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def _earliest_period(arrived: DataFrame, sessions: UpsertTable, pause: timedelta) -> Column:
+    """A period before which no session starts that the new tallies can be part of."""
+    is_recent = F.col("session_end") >= arrived.agg(F.min("first_at") - pause).scalar()
+    recent = sessions.read(lambda rows: rows.where(is_recent))
+    starts = arrived.select("period").union(recent.select("first_period"))
+    return starts.agg(F.min("period")).scalar()
+
+
 def _chained_periods(tallies: DataFrame, pause: timedelta) -> DataFrame:
     """Each busy period with its session's `first_period` and the last `batch` to add to that."""
     in_order = Window.partitionBy("customer_id").orderBy("period")
