@@ -1,5 +1,7 @@
 """Every batch result that SQL can state equals its SQL definition."""
 
+import inspect
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -18,7 +20,6 @@ from vialflow.plans import (
     stages,
 )
 from vialflow.presets import batch, steps
-from vialflow.presets.steps_sql import STEP_SQL
 from vialflow.statements import statement
 
 RESULTS = [
@@ -90,6 +91,12 @@ MULTI_PASS_RESULTS = [
     integrity.dangling_references,
 ]
 
+STEPS = [
+    step
+    for name, step in inspect.getmembers(steps, inspect.isfunction)
+    if step.__module__ == steps.__name__ and not name.startswith("_")
+]
+
 
 @pytest.mark.parametrize("result", RESULTS)
 def test_on_the_sample(spark, sample, result):
@@ -107,6 +114,6 @@ def test_on_empty_tables(spark, empty, result):
     assert_matches_sql(result(spark, empty), empty, statement(result.__name__))
 
 
-@pytest.mark.parametrize("name", STEP_SQL)
-def test_report_step(spark, awkward, name):
-    assert_matches_sql(getattr(steps, name)(spark, awkward), awkward, statement(name))
+@pytest.mark.parametrize("step", STEPS)
+def test_report_step(spark, awkward, step):
+    assert_matches_sql(step(spark, awkward), awkward, statement(step.__name__))

@@ -8,14 +8,12 @@ statement stands for the statement of that name.
 from pathlib import Path
 from string import Template
 
-from vialflow.presets.steps_sql import STEP_SQL
-
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement(name: str) -> str:
     """The complete SQL that defines the result called `name`."""
-    return expand(STEP_SQL.get(name) or _FILES[name].read_text(encoding="utf-8"))
+    return expand(_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:
