@@ -4,8 +4,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_same_rows, change, records, rows_of, select, write_tables
-from vialflow.operators.ordered import GROUP_ROWS_SETTING
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    change,
+    records,
+    rows_of,
+    select,
+    write_tables,
+)
 from vialflow.plans.dispatch import phlebo_assignment
 from vialflow.plans.identity import similar_addresses
 from vialflow.plans.quality import audit_sample
@@ -68,7 +75,7 @@ def crowded_slot(tmp_path):
 
 @pytest.mark.parametrize("tables", ["large_sample", "awkward", "crowded_slot", "empty"])
 def test_proposed_collectors_keep_the_rules(spark, request, configure, tables):
-    configure({GROUP_ROWS_SETTING: 10})
+    configure(AS_IF_LARGE)
     source = request.getfixturevalue(tables)
     expected = select(source, ELIGIBLE_COLLECTORS)
     proposals = phlebo_assignment(spark, source, RUN_DATE).collect()

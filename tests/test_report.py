@@ -3,7 +3,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import final_plan, records, rows_of, write_tables
+from tests.support import AS_IF_LARGE, final_plan, records, rows_of, write_tables
 from vialflow.functions.clock import resolve_date
 from vialflow.jobs.layout import lay_out_tables
 from vialflow.plans.bookings import unique_bookings
@@ -11,13 +11,6 @@ from vialflow.plans.report import booking_channels, booking_report
 from vialflow.presets import RUN_DATE
 from vialflow.sources.tables import open_tables
 
-# Spark's size thresholds, scaled down until the sample is planned like very large tables.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
 SPLIT_JOIN_TO_RELATIVES = r"SortMergeJoin\(skew=true\) \[[^\]]*family_member_id"
 
 

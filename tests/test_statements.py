@@ -4,8 +4,7 @@ import inspect
 
 import pytest
 
-from tests.support import assert_matches_sql
-from vialflow.operators.ordered import GROUP_ROWS_SETTING
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from vialflow.plans import (
     baskets,
     catalogue,
@@ -104,8 +103,8 @@ def test_on_the_sample(spark, sample, result):
 
 
 @pytest.mark.parametrize("result", RESULTS)
-def test_on_awkward_tables_with_groups_split(spark, awkward, configure, result):
-    configure({GROUP_ROWS_SETTING: 7})
+def test_on_awkward_tables_planned_as_if_large(spark, awkward, configure, result):
+    configure(AS_IF_LARGE)
     assert_matches_sql(result(spark, awkward), awkward, statement(result.__name__))
 
 
@@ -117,3 +116,17 @@ def test_on_empty_tables(spark, empty, result):
 @pytest.mark.parametrize("step", STEPS)
 def test_report_step(spark, awkward, step):
     assert_matches_sql(step(spark, awkward), awkward, statement(step.__name__))
+
+
+@pytest.mark.parametrize(
+    "result", [stages.stage_durations, identity.customer_identity_clusters, batch.customer_value]
+)
+def test_after_losing_all_that_the_executors_held(spark, awkward, configure, result):
+    configure(AS_IF_LARGE)
+    rows = result(spark, awkward)
+    rows.collect()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    running = spark.sparkContext._jsc.sc().env()
+    running.mapOutputTracker().removeOutputsOnExecutor(running.executorId())
+    assert_matches_sql(rows, awkward, statement(result.__name__))

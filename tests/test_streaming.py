@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
     change,
@@ -57,7 +58,7 @@ class Landing:
 
 @pytest.fixture
 def landing(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": 2})
     return Landing(spark, tmp_path)
 
 

@@ -55,21 +55,28 @@ def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
         F.struct(F.lit(link.table).alias("table_name"), F.lit(link.column).alias("column_name"))
         for link in LINKS
     ]
-    # The links of an empty table have no rows to be found by, but still get a line.
-    return (
-        spark.tvf.posexplode(F.array(names))
-        .selectExpr("pos AS link", "col.*")
-        .join(_link_coverage(tables, ids).union(_link_coverage(tables, codes)), "link", "left")
-        .drop("link")
-        .fillna(0)
+    dangling = F.col("is_set") & F.col("matched").isNull()
+    coverage = (
+        union_all([_linked_values(tables, ids), _linked_values(tables, codes)])
+        .groupBy("link")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            sum_if(~F.col("is_set"), "rows").alias("unset_rows"),
+            sum_if(F.col("matched"), "rows").alias("matched_rows"),
+            sum_if(dangling, "rows").alias("dangling_rows"),
+            F.count_if(dangling).alias("dangling_values"),
+        )
     )
+    # The links of an empty table have no rows to be found by, but still get a line.
+    every_link = spark.tvf.posexplode(F.array(names)).selectExpr("pos AS link", "col.*")
+    return every_link.join(coverage, "link", "left").drop("link").fillna(0)
 
 
-def _link_coverage(tables: Tables, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """Check the links to `targets`, given as their distinct keys. `link` is the place in `LINKS`.
+def _linked_values(tables: Tables, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """For each value of the links to `targets`, its `rows` and whether it `is_set` and `matched`.
 
-    Each table is read once. Its rows are counted per value before the join, so a value that many
-    rows share is joined once.
+    The targets are given as their distinct keys, and `link` is the place in `LINKS`. Each table is
+    read once, and its rows are counted before the join, so a value that many share is joined once.
     """
     numbers = {name: F.lit(number).alias("target") for number, name in enumerate(targets)}
     cells = defaultdict(list)
@@ -78,19 +85,12 @@ def _link_coverage(tables: Tables, targets: Mapping[str, DataFrame]) -> DataFram
             value = _link_value(column).alias("value")
             cells[table].append(F.struct(F.lit(number).alias("link"), numbers[target], value))
     keys = union_all(targets[name].toDF("value").select("*", numbers[name]) for name in targets)
-    values = (
+    return (
         union_all(tables[table].select(F.inline(F.array(cells[table]))) for table in cells)
         .groupBy("link", "target", "value")
         .agg(F.count("*").alias("rows"))
         .join(keys.withColumn("matched", F.lit(True)), ["target", "value"], "left")
-    )
-    dangling = F.col("value").isNotNull() & F.col("matched").isNull()
-    return values.groupBy("link").agg(
-        F.sum("rows").alias("total_rows"),
-        sum_if(F.col("value").isNull(), "rows").alias("unset_rows"),
-        sum_if(F.col("matched"), "rows").alias("matched_rows"),
-        sum_if(dangling, "rows").alias("dangling_rows"),
-        F.count_if(dangling).alias("dangling_values"),
+        .select("link", "rows", F.col("value").isNotNull().alias("is_set"), "matched")
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result; they only decide how well a job copes with large, skewed input.
+# No job needs these to be right; they decide how well it copes with large, skewed input.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spark 4.1 skips the shuffle after a union of equally partitioned inputs, but then mixes up the
+    # partitions if one input is a reused shuffle. No job here has that shape; yours might.
+    "spark.sql.unionOutputPartitioning": "false",
     # The JVM only interprets a longer generated method, which is slower than not fusing operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression doubles the time to build a wide plan.

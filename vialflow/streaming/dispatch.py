@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.clock import clock_literal, slot_label
 from vialflow.functions.nulls import is_true
-from vialflow.functions.numbers import sum_if
+from vialflow.functions.numbers import or_zero, sum_if
 from vialflow.functions.rules import is_cancelled
-from vialflow.operators.joins import join_back, matching_rows, union_all
+from vialflow.operators.joins import join_back, look_up, matching_rows, union_all, within_key_range
 from vialflow.plans.changes import is_delete, is_insert, latest_changes
 from vialflow.sinks.batch_tables import UpsertTable
 from vialflow.sinks.dataset import Dataset
@@ -17,6 +17,7 @@ from vialflow.streaming.feeds import Feeds
 from vialflow.streaming.job import StreamJob, cached, each_batch
 
 _SLOT = ["city_id", "booking_date", "slot"]
+_LOAD = ["visits", "unassigned"]
 
 
 def slot_load(feeds: Feeds, target: str) -> StreamJob:
@@ -28,43 +29,55 @@ def slot_load(feeds: Feeds, target: str) -> StreamJob:
     placements = UpsertTable(feeds.spark, f"{target}/placements", ["id"])
     loads = UpsertTable(feeds.spark, f"{target}/loads", _SLOT)
 
-    def load_of(visits: DataFrame, sign: int) -> DataFrame:
-        signed = visits.where("counts").withColumn("sign", F.lit(sign))
-        return signed.groupBy(*_SLOT).agg(
-            F.sum("sign").alias("visits"),
-            sum_if(F.col("phlebo_id").isNull(), "sign").alias("unassigned"),
-        )
-
     def apply(changes: DataFrame, batch: int) -> None:
         with cached(latest_changes(changes)) as arrived:
+            known = arrived.limit(0)
             if placements.exists():
-                before = placements.read(lambda rows: matching_rows(rows, "id", arrived))
-                after = latest_changes(before.unionByName(arrived))
-                slots = before.unionByName(arrived).select(*_SLOT).distinct()
-                stored = loads.read(lambda rows: join_back(rows, slots, _SLOT, "left_semi"))
-                totals = (
-                    union_all([stored, load_of(before, -1), load_of(after, 1)])
-                    .groupBy(*_SLOT)
-                    .agg(*[F.sum(name).alias(name) for name in ("visits", "unassigned")])
-                )
-            else:
-                after, totals = arrived, load_of(arrived, 1)
-            # The loads go first, since they need the placements from before this batch.
-            loads.upsert(totals, batch, deletes=F.col("visits") == 0)
-            placements.upsert(after, batch)
-
-    changes = feeds.stream("booking_changes").select(
-        "id",
-        "change_id",
+                known = placements.read(lambda rows: matching_rows(rows, "id", arrived))
+            with cached(_moves(arrived, known)) as moves:
+                # The loads go first, since a repeat of the batch needs the old placements.
+                loads.upsert(_new_loads(moves, loads), batch, deletes=F.col("visits") == 0)
+                placements.upsert(moves.drop("old_place"), batch)
+
+    place = F.struct(
         "city_id",
         "booking_date",
         slot_label(F.col("booking_time")).alias("slot"),
-        "phlebo_id",
-        (~is_delete() & ~is_cancelled() & F.col("booking_date").isNotNull()).alias("counts"),
+        F.col("phlebo_id").isNull().alias("is_unassigned"),
     )
+    counts = ~is_delete() & ~is_cancelled() & F.col("booking_date").isNotNull()
+    changes = feeds.stream("booking_changes")
+    changes = changes.select("id", "change_id", F.when(counts, place).alias("place"))
     return StreamJob(feeds, [each_batch(changes, target, apply)], loads.read)
 
 
+def _moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived placements that are newer than the known ones, each with its `old_place`."""
+    return (
+        look_up(arrived, "id", known, {"old_change_id": "change_id", "old_place": "place"})
+        .where("old_change_id IS NULL OR change_id > old_change_id")
+        .drop("old_change_id")
+    )
+
+
+def _new_loads(moves: DataFrame, loads: UpsertTable) -> DataFrame:
+    """The totals of the slots that the moves enter or leave."""
+    steps = union_all(
+        moves.where(F.col(place).isNotNull()).select(f"{place}.*", F.lit(step).alias("step"))
+        for place, step in [("place", 1), ("old_place", -1)]
+    )
+    shifts = steps.groupBy(*_SLOT).agg(
+        F.sum("step").alias("visits"), sum_if(F.col("is_unassigned"), "step").alias("unassigned")
+    )
+    if not loads.exists():
+        return shifts
+    stored = loads.read(lambda rows: within_key_range(rows, "booking_date", steps))
+    stored = stored.select(*_SLOT, F.struct(*_LOAD).alias("stored"))
+    return join_back(shifts, stored, _SLOT, "left").select(
+        *_SLOT, *[(F.col(name) + or_zero(f"stored.{name}")).alias(name) for name in _LOAD]
+    )
+
+
 def assignment_alerts(feeds: Feeds, target: str, minutes: int = 60) -> StreamJob:
     """An alert for each booking that had no collector `minutes` after it was placed.
 
