@@ -34,6 +34,7 @@ def spark():
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -11,17 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from vialflow.operators.ordered import GROUP_ROWS_SETTING
+from vialflow.operators.skew import GROUP_ROWS_SETTING
 from vialflow.sources.schemas import MONEY, TABLES
 from vialflow.statements import expand
 
-# Size thresholds, scaled down until small tables are planned like very large ones.
+# Settings under which small tables are planned like very large ones.
 AS_IF_LARGE = {
     GROUP_ROWS_SETTING: 7,
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Spark's own defaults, because the jobs must not depend on the library's session.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.unionOutputPartitioning": True,

@@ -10,16 +10,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, rows_of
 from vialflow.operators.components import connected_components
 from vialflow.operators.cooccurrence import cooccurrences
 from vialflow.operators.edit_distance import within_edit_distance
 from vialflow.operators.itemsets import frequent_itemsets
-from vialflow.operators.joins import join_back, matching_rows, within_key_range
-from vialflow.operators.ordered import GROUP_ROWS_SETTING, ordered_groups
+from vialflow.operators.joins import join_back, look_up, matching_rows, within_key_range
+from vialflow.operators.ordered import ordered_groups
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.operators.sampling import stratified_sample
 from vialflow.operators.set_similarity import earlier_similar_sets
+from vialflow.operators.skew import GROUP_ROWS_SETTING, salted_look_up, with_group_aggregates
 
 
 @pytest.fixture
@@ -63,6 +64,24 @@ def test_a_large_group_is_spread_over_tasks(skewed, configure):
     assert max(Counter(task for key, _, task in placed if key == 0).values()) < 500
 
 
+def test_a_salted_look_up_equals_a_plain_one_and_spreads_hot_links(spark, skewed, configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
+    names = spark.range(150).selectExpr("id", "concat('no. ', id) AS name")
+    salted = salted_look_up(skewed, "key", names, {"name": "name"}, spread_by=["id"])
+    assert_same_rows(rows_of(salted), rows_of(look_up(skewed, "key", names, {"name": "name"})))
+    tasks = Counter(task for _, task in rows_of(salted.select("name", F.spark_partition_id())))
+    assert max(tasks.values()) < 750
+
+
+def test_group_aggregates_equal_a_window_and_spread_hot_groups(skewed, configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
+    size = F.count("*").alias("size")
+    actual = with_group_aggregates(skewed, ["key"], size, spread_by="id", having="size > 5")
+    expected = skewed.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    assert_same_rows(rows_of(actual), rows_of(expected.where("size > 5")))
+    assert max(Counter(rows_of(actual.select(F.spark_partition_id()))).values()) < 500
+
+
 def test_joining_back_lets_spark_split_a_hot_group(skewed, configure):
     configure(
         {

@@ -11,7 +11,7 @@ from vialflow.plans.report import booking_channels, booking_report
 from vialflow.presets import RUN_DATE
 from vialflow.sources.tables import open_tables
 
-SPLIT_JOIN_TO_RELATIVES = r"SortMergeJoin\(skew=true\) \[[^\]]*family_member_id"
+SALTED_JOIN = r"Join\S* \[_link#\w+, _salt#"
 
 
 @pytest.fixture(scope="module")
@@ -118,13 +118,14 @@ def test_only_the_needed_columns_are_read(spark, sample):
     assert "booking_note" not in final_plan(booking_channels(spark, sample))
 
 
-def test_hot_keys_are_split_once_nothing_can_be_broadcast(spark, sample, configure):
-    report = booking_report(spark, sample, date(2023, 1, 1), days_ahead=1000)
-    expected = rows_of(report.select("*"))
+def test_hot_keys_are_split_once_no_table_can_be_broadcast(spark, sample, configure):
+    everything = {"run_date": date(2023, 1, 1), "days_ahead": 1000}
+    expected = rows_of(booking_report(spark, sample, **everything))
     configure(AS_IF_LARGE)
+    report = booking_report(spark, sample, **everything)
     plan = final_plan(report)
-    assert "Broadcast" not in plan
-    assert re.search(SPLIT_JOIN_TO_RELATIVES, plan)
+    assert all("_link" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert len(re.findall(SALTED_JOIN, plan)) == 3
     assert rows_of(report) == expected
 
 
@@ -137,4 +138,4 @@ def test_bucketed_tables_are_joined_in_place_and_hot_keys_still_split(
     plan = final_plan(booking_report(spark, source, date(2023, 1, 1), days_ahead=1000))
     for table in ("customers", "customer_family_members", "customer_addresses"):
         assert re.search(rf"bucketed_sample.{table}\[.*Bucketed: true", plan)
-    assert re.search(SPLIT_JOIN_TO_RELATIVES, plan)
+    assert len(re.findall(SALTED_JOIN, plan)) == 3

@@ -57,6 +57,8 @@ def test_a_repeated_batch_is_appended_once(spark, target):
     for batch in (0, 0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert sorted(rows_of(table.read())) == [(0,), (1,)]
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        table.append(spark.range(1), 0)
 
 
 def test_upserts_stay_right_while_their_parts_are_merged(spark, target):

@@ -21,9 +21,9 @@ def look_up(
 ) -> DataFrame:
     """Add `columns` of the dimension row whose unique `key` equals `link`, or nulls without one."""
     offered = dimension.select(
-        F.col(key).alias("_key"), *[_column(value).alias(name) for name, value in columns.items()]
+        F.col(key).alias("_key"), *[as_column(value).alias(name) for name, value in columns.items()]
     )
-    return rows.join(offered, _column(link) == F.col("_key"), "left").drop("_key")
+    return rows.join(offered, as_column(link) == F.col("_key"), "left").drop("_key")
 
 
 def join_back(
@@ -31,9 +31,8 @@ def join_back(
 ) -> DataFrame:
     """Join rows to an aggregate of their groups. A null key is a group like any other.
 
-    This replaces a window over the whole group, which would put a hot group into one task. Spark
-    can only split a skewed join when both sides come straight from a shuffle. Plain equality would
-    reuse the aggregate's partitions and so rule that out; null-safe equality does not.
+    Spark can only split a skewed join when both sides come straight from a shuffle. Plain equality
+    would reuse the aggregate's partitions and so rule that out; null-safe equality does not.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -59,5 +58,5 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _column(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -9,17 +9,9 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import or_zero
 from vialflow.operators.joins import join_back
+from vialflow.operators.skew import large_groups
 from vialflow.storage import materialize
 
-# A group with more rows than this session setting allows is cut into blocks.
-GROUP_ROWS_SETTING = "spark.vialflow.maxGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
-
-# These two bound everything that is collected or broadcast here. A group that is not among the
-# largest holds under 0.01% of all rows, and is processed whole like any small one.
-_MOST_SPLIT_GROUPS = 10_000
-_MOST_BLOCKS = 20_000
-
 _BLOCK = "_block"
 _UNSPLIT = -1
 
@@ -112,24 +104,19 @@ def ordered_groups(
     removes. The groups' sizes are counted right away, from `sized_by` if that is a cheaper
     superset of the rows; they decide only how the work is divided.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size")).take(_MOST_SPLIT_GROUPS)
-    if not large:
+    large = large_groups(rows if sized_by is None else sized_by, keys)
+    if large is None:
         # Partitioning first lets the removal of copies and the window share one shuffle.
         unique = rows.repartition(*keys).distinct() if drop_copies else rows
         return OrderedGroups(unique, keys, order, False)
 
     unique = rows.distinct() if drop_copies else rows
-    large_keys = F.broadcast(spark.createDataFrame(large, sizes.schema).drop("_size"))
-    blocks = min(sum(group["_size"] for group in large) // limit + 1, _MOST_BLOCKS)
     split = (
-        join_back(unique, large_keys, keys, "left_semi")
-        .repartitionByRange(blocks, *keys, *order)
+        join_back(unique, large.table, keys, "left_semi")
+        .repartitionByRange(large.pieces, *keys, *order)
         .withColumn(_BLOCK, F.spark_partition_id())
     )
-    unsplit = join_back(unique, large_keys, keys, "left_anti").withColumn(_BLOCK, F.lit(_UNSPLIT))
+    unsplit = join_back(unique, large.table, keys, "left_anti").withColumn(_BLOCK, F.lit(_UNSPLIT))
     # Range bounds differ from one evaluation to the next, so the blocks are fixed in storage.
     return OrderedGroups(materialize(split, "blocks").unionByName(unsplit), keys, order, True)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vialflow.functions.numbers import quotient
 from vialflow.operators.joins import join_back
 from vialflow.operators.ranks import with_rows_before
+from vialflow.storage import materialize
 
 # The top 12 of a lot's 64 bits name its band.
 _BAND_SHIFT = 52
@@ -33,8 +34,9 @@ def stratified_sample(
         .where(F.col("rows_before") < F.col("drawn"))
     )
     place = F.row_number().over(Window.partitionBy(*band).orderBy("_lot", key))
+    # Once they are stored, Spark sees how few the bands are and shuffles only the rows in them.
     return (
-        join_back(lots, drawn_bands, band)
+        join_back(lots, materialize(drawn_bands, "bands"), band)
         .withColumn("_place", F.col("rows_before") + place)
         .where(F.col("_place") <= F.col("drawn"))
         .select(*rows.columns, "group_rows", "drawn")

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import or_zero, quotient
-from vialflow.operators.joins import join_back, look_up, union_all
+from vialflow.operators.joins import look_up, union_all
 from vialflow.operators.ordered import first_per_group
+from vialflow.operators.skew import with_group_aggregates
 from vialflow.storage import materialize
 
 # Up to this many unshared words, signatures are whole subsets.
@@ -39,13 +40,14 @@ def earlier_similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    sets = rows.groupBy("words").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    sets = materialize(sets, "sets")
-    copies = (
-        join_back(rows, sets.where("copies > 1").withColumnRenamed("id", "match_id"), ["words"])
-        .where("id <> match_id")
-        .select("id", "match_id", F.lit(1.0).alias("similarity"))
+    # Leading with a hash lets Spark sort by a number and only rarely compare the arrays.
+    digested = rows.withColumn("digest", F.xxhash64("words"))
+    rows = with_group_aggregates(
+        digested, ["digest", "words"], F.min("id").alias("match_id"), spread_by="id"
     )
+    rows = materialize(rows.drop("digest"), "sets")
+    sets = rows.where("id = match_id").select("id", "words")
+    copies = rows.where("id <> match_id").selectExpr("id", "match_id", "1D AS similarity")
 
     signatures = materialize(_signatures(_hashes(sets, threshold), threshold), "signatures")
     holders = signatures.withColumnsRenamed({c: f"match_{c}" for c in ("id", "size", "skipped")})
@@ -85,7 +87,7 @@ def _hashes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     is_large = _rare_words(F.size("hashes"), threshold).isNotNull()
     words = hashed.where(is_large).select("id", F.explode("hashes").alias("hash"))
     rarest_first = (
-        join_back(words, words.groupBy("hash").count(), ["hash"])
+        with_group_aggregates(words, ["hash"], F.count("*").alias("count"), spread_by="id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"))
     )

@@ -117,10 +117,10 @@ def demographics_by_test(
 ) -> DataFrame:
     """Bookings and patients per catalogue entry, gender and ten-year age band on `run_date`."""
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
-    dob = F.col("patient_dob")
+    bookings, dob = all_bookings(tables), F.col("patient_dob")
     age_band = F.when(dob <= run_date, quotient(age_years(dob, run_date), 10) * 10).cast("int")
     return (
-        links.with_patient(links.with_masters(all_bookings(tables), tables), tables)
+        links.with_patient(links.with_masters(bookings, tables), tables, sized_by=bookings)
         .withColumns({"gender": non_empty(F.lower("patient_gender")), "age_band": age_band})
         .withColumn("master_id", F.explode("masters"))
         .groupBy("master_id", "gender", "age_band")
@@ -157,7 +157,7 @@ def retest_reminders(
         .withColumn("due_date", F.date_add("last_date", "usual_gap_days"))
         .where(F.col("due_date") <= resolve_date(spark, run_date))
     )
-    return links.with_customer(due, tables).select(
+    return links.with_customer(due, tables, sized_by=all_bookings(tables)).select(
         *PATIENT_KEY, "master_id", "mobile_number", *measures, "due_date"
     )
 

@@ -47,7 +47,9 @@ def patient_register(
             F.max_by("address_id", F.struct("booking_date", "id")).alias("address_id"),
         )
     )
-    return links.with_address(links.with_patient(patients, tables), tables).select(
+    bookings = all_bookings(tables)
+    described = links.with_patient(patients, tables, sized_by=bookings)
+    return links.with_address(described, tables, sized_by=bookings).select(
         *PATIENT_KEY,
         "patient_name",
         F.col("patient_gender").alias("gender"),

@@ -77,7 +77,8 @@ def phlebo_run_sheet(spark: SparkSession, source: Source) -> DataFrame:
     )
     gap = F.col("booking_time") - F.col("before.booking_time")
     same_address = is_true(F.col("address_id") == F.col("before.address_id"))
-    return links.with_phlebo(links.with_address(in_order.rows, tables), tables).select(
+    located = links.with_address(in_order.rows, tables, sized_by=all_bookings(tables))
+    return links.with_phlebo(located, tables).select(
         "id",
         "phlebo_id",
         "phlebo_name",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from vialflow.functions.numbers import or_zero
 from vialflow.functions.text import distinct_words, folded
 from vialflow.operators.components import connected_components
-from vialflow.operators.joins import join_back, look_up
+from vialflow.operators.joins import look_up
 from vialflow.operators.set_similarity import earlier_similar_sets
+from vialflow.operators.skew import with_group_aggregates
 from vialflow.plans.bookings import all_bookings
 from vialflow.sources.tables import Source, open_tables
 from vialflow.storage import materialize
@@ -27,24 +28,30 @@ def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     """
     tables = open_tables(spark, source)
     accounts = tables["customers"].withColumnRenamed("id", "customer_id")
-    keys = _identity_keys(accounts)
-    shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("accounts"))
-    edges = join_back(keys, shared.where(F.col("accounts") > 1), ["key"]).where("a <> b")
+    edges = with_group_aggregates(
+        _identity_keys(accounts),
+        ["key"],
+        F.min("a").alias("b"),
+        F.count("*").alias("accounts"),
+        spread_by="a",
+        having="accounts > 1",
+    )
+    components = connected_components(edges.where("a <> b"))
 
     bookings = all_bookings(tables).groupBy("customer_id").agg(F.count("*").alias("bookings"))
-    members = look_up(
-        accounts, "customer_id", connected_components(edges), {"component": "component"}, key="node"
-    ).select("customer_id", F.coalesce("component", "customer_id").alias("component"))
-    clusters = (
-        members.join(bookings, "customer_id", "left")
-        .groupBy("component")
-        .agg(
-            F.min("customer_id").alias("cluster_id"),
-            F.count("*").alias("cluster_size"),
-            or_zero(F.sum("bookings")).alias("cluster_bookings"),
-        )
+    members = (
+        look_up(accounts, "customer_id", components, {"component": "component"}, key="node")
+        .withColumn("component", F.coalesce("component", "customer_id"))
+        .join(bookings, "customer_id", "left")
     )
-    return join_back(members, clusters, ["component"]).drop("component")
+    return with_group_aggregates(
+        members,
+        ["component"],
+        F.min("customer_id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        or_zero(F.sum("bookings")).alias("cluster_bookings"),
+        spread_by="customer_id",
+    ).select("customer_id", "cluster_id", "cluster_size", "cluster_bookings")
 
 
 def similar_addresses(

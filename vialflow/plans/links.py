@@ -1,14 +1,19 @@
 """The links from a booking to the tables around it.
 
 Unless it says otherwise, a function keeps every row: a null or dangling link gives null columns.
+Links to the tables that grow with the business are salted. Their hot values are looked for in
+`sized_by`, which saves computing `rows` twice if those come out of earlier joins.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.text import distinct_list, full_name
 from vialflow.operators.joins import look_up, union_all
+from vialflow.operators.skew import salted_look_up
 from vialflow.plans.bookings import BOOKING_KEY, all_test_rows
 from vialflow.sources.tables import Tables
 
@@ -37,31 +42,32 @@ def with_creator(rows: DataFrame, tables: Tables) -> DataFrame:
     return look_up(rows, "booking_by_id", staff, {"created_by_name": full_name()})
 
 
-def with_address(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_address(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
     columns = {"pincode": "pincode", "complete_address": "complete_address"}
-    return look_up(rows, "address_id", tables["customer_addresses"], columns)
+    return _in_large_table(rows, "address_id", tables["customer_addresses"], columns, sized_by)
 
 
-def with_customer(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_customer(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
     """Add `mobile_number`, `holder_name`, `holder_gender` and `holder_dob` of the account."""
     columns = {"mobile_number": "mobile_number", **_person("holder")}
-    return look_up(rows, "customer_id", tables["customers"], columns)
+    return _in_large_table(rows, "customer_id", tables["customers"], columns, sized_by)
 
 
-def with_relative(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_relative(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
     """Add `relative_name`, `relative_gender` and `relative_dob`, whichever account booked."""
     relatives = tables["customer_family_members"]
-    return look_up(rows, rules.relative_id(), relatives, _person("relative"))
+    return _in_large_table(rows, rules.relative_id(), relatives, _person("relative"), sized_by)
 
 
-def with_patient(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_patient(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
     """Add `patient_name`, `patient_gender`, `patient_dob` and the account's `mobile_number`."""
     patient = {
         f"patient_{fact}": rules.of_patient(F.col(f"holder_{fact}"), F.col(f"relative_{fact}"))
         for fact in ("name", "gender", "dob")
     }
-    linked = with_relative(with_customer(rows, tables), tables).withColumns(patient)
-    return linked.select(*rows.columns, "mobile_number", *patient)
+    sized_by = rows if sized_by is None else sized_by
+    linked = with_relative(with_customer(rows, tables, sized_by), tables, sized_by)
+    return linked.withColumns(patient).select(*rows.columns, "mobile_number", *patient)
 
 
 def with_promo_category(rows: DataFrame, tables: Tables, code: str = "promocode") -> DataFrame:
@@ -152,5 +158,17 @@ def with_masters(bookings: DataFrame, tables: Tables, listed_only: bool = False)
     return bookings.join(masters, BOOKING_KEY)
 
 
+def _in_large_table(
+    rows: DataFrame,
+    link: Column | str,
+    table: DataFrame,
+    columns: Mapping[str, Column | str],
+    sized_by: DataFrame | None,
+) -> DataFrame:
+    # Rows without a booking's id are narrow aggregates, which their values tell apart.
+    identity = ["id"] if "id" in rows.columns else rows.columns
+    return salted_look_up(rows, link, table, columns, spread_by=identity, sized_by=sized_by)
+
+
 def _person(role: str) -> dict[str, Column | str]:
     return {f"{role}_name": full_name(), f"{role}_gender": "gender", f"{role}_dob": "dob"}

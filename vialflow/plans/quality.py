@@ -9,11 +9,11 @@ from vialflow.functions import rules
 from vialflow.functions.clock import slot_number
 from vialflow.functions.nulls import all_present
 from vialflow.functions.numbers import MONEY_TOTAL, from_cents, money_total, or_zero, to_cents
-from vialflow.functions.text import differing_fields
+from vialflow.functions.text import differing_fields, full_name
 from vialflow.operators.joins import join_back, look_up, matching_rows, within_key_range
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.operators.sampling import stratified_sample
-from vialflow.plans import links
+from vialflow.operators.skew import with_group_aggregates
 from vialflow.plans.bookings import (
     BOOKING_KEY,
     HISTORY,
@@ -133,17 +133,13 @@ def duplicate_bookings(spark: SparkSession, source: Source) -> DataFrame:
         .where(~rules.is_cancelled())
         .withColumn("slot_no", slot_number(F.col("booking_time")))
     )
-    repeated = (
-        bookings.groupBy(*visit)
-        .agg(
-            F.min(rules.creation_order())["id"].alias("kept_id"), F.count("*").alias("group_size")
-        )
-        .where(F.col("group_size") > 1)
+    kept_id = F.min(rules.creation_order())["id"].alias("kept_id")
+    size = F.count("*").alias("group_size")
+    repeated = with_group_aggregates(
+        bookings, visit, kept_id, size, spread_by="id", having="group_size > 1"
     )
-    return (
-        join_back(bookings, repeated, visit)
-        .where(F.col("id") != F.col("kept_id"))
-        .select("id", "kept_id", "group_size", "booking_date", "total_paid_amount")
+    return repeated.where(F.col("id") != F.col("kept_id")).select(
+        "id", "kept_id", "group_size", "booking_date", "total_paid_amount"
     )
 
 
@@ -168,8 +164,9 @@ def shared_family_members(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(F.col("accounts") > 1)
     )
-    return links.with_relative(members, tables).select(
-        "family_member_id", F.col("relative_name").alias("member_name"), *members.columns[1:]
+    relatives = tables["customer_family_members"]
+    return look_up(members, "family_member_id", relatives, {"member_name": full_name()}).select(
+        "family_member_id", "member_name", *members.columns[1:]
     )
 
 
@@ -191,11 +188,13 @@ def amount_outliers(spark: SparkSession, source: Source, spreads: int = 3) -> Da
         .agg(*[from_cents(quantile("cents", at)).cast(MONEY).alias(q) for q, at in shares.items()])
     )
     leeway = spreads * (F.col("q3") - F.col("q1"))
-    side = F.when(paid > F.col("q3") + leeway, "high").when(paid < F.col("q1") - leeway, "low")
+    fences = quartiles.withColumns({"low": F.col("q1") - leeway, "high": F.col("q3") + leeway})
+    # Once they are stored, Spark sees how few the fences are and leaves the bookings in place.
     return (
-        join_back(bookings, quartiles, ["lab_id"])
-        .withColumn("side", side)
-        .where(F.col("side").isNotNull())
+        join_back(bookings, materialize(fences, "fences"), ["lab_id"])
+        .where(~paid.between(F.col("low"), F.col("high")))
+        .withColumn("side", F.when(paid > F.col("high"), "high").otherwise("low"))
+        .drop("low", "high")
     )
 
 

@@ -75,8 +75,8 @@ def report_rows(
         tables = NarrowedTables(tables, bookings)
     linked = (
         links.with_test_lists(bookings, test_rows, tables)
-        .transform(links.with_patient, tables)
-        .transform(links.with_address, tables)
+        .transform(links.with_patient, tables, sized_by=bookings)
+        .transform(links.with_address, tables, sized_by=bookings)
         .transform(links.with_channel, tables)
         .transform(links.with_city, tables)
         .transform(links.with_lab, tables)

@@ -34,7 +34,10 @@ class _BatchTable:
         **facts: Any,
     ) -> None:
         """`combine` gets the rows of the parts being merged, and whether those are all parts."""
-        if batch <= self.dataset.current().facts.get("batch", batch - 1):
+        last_batch = self.dataset.current().facts.get("batch", batch - 1)
+        if batch < last_batch:
+            raise ValueError(f"{self.dataset.root.uri} is ahead of the stream's checkpoint")
+        if batch == last_batch:
             # The rows must be computed all the same: that is what advances the stream's state.
             rows.write.format("noop").mode("append").save()
             return

@@ -99,8 +99,7 @@ class NarrowedTables(Tables):
         if name not in LARGE_DIMENSIONS:
             return self._tables[name]
         ids = self._bookings.select(F.col(LARGE_DIMENSIONS[name]).alias("id")).distinct()
-        # Left partitioned by id, these rows would keep Spark from splitting a hot id's bookings.
-        return self._tables[name].join(ids, "id", "left_semi").hint("rebalance")
+        return self._tables[name].join(ids, "id", "left_semi")
 
 
 Source = str | PathLike | Tables

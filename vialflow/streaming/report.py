@@ -71,8 +71,8 @@ def live_report(
 def booking_enrichment(feeds: Feeds, target: str) -> StreamJob:
     """Append each new booking once, with what dispatch needs to know about it.
 
-    Repeats are recognised from the table itself. A stream with state of its own would run without
-    adaptive execution, which is what spreads a large account's bookings over many tasks.
+    Repeats are recognised from the table itself, so the stream needs no state of its own and its
+    joins can be planned by the real size of each batch.
     """
     table = AppendTable(feeds.spark, f"{target}/bookings")
     needed = ["change_id", "id", "booking_date", "booking_time", "booking_admin_type"]
@@ -91,7 +91,7 @@ def booking_enrichment(feeds: Feeds, target: str) -> StreamJob:
 def _for_dispatch(bookings: DataFrame, tables: Tables) -> DataFrame:
     return (
         links.with_patient(bookings, tables)
-        .transform(links.with_address, tables)
+        .transform(links.with_address, tables, sized_by=bookings)
         .transform(links.with_city, tables)
         .transform(links.with_lab, tables)
         .transform(links.with_channel, tables)

@@ -63,6 +63,7 @@ def _tally(bookings: DataFrame, pause: timedelta) -> DataFrame:
 def _earliest_period(arrived: DataFrame, sessions: UpsertTable, pause: timedelta) -> Column:
     """A period before which no session starts that the new tallies can be part of."""
     is_recent = F.col("session_end") >= arrived.agg(F.min("first_at") - pause).scalar()
+    # This may also bring back absorbed sessions, but none of those starts before its absorber.
     recent = sessions.read(lambda rows: rows.where(is_recent))
     starts = arrived.select("period").union(recent.select("first_period"))
     return starts.agg(F.min("period")).scalar()
