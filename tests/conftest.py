@@ -20,8 +20,8 @@ settings.load_profile("spark")
 # A zone with daylight saving, so that any clock time that passes through it shows up.
 TIME_ZONE = "America/New_York"
 
-# The tests are many short jobs, which spend their time warming up rather than computing.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The code cache is sized for the generated code of hundreds of different queries.
+JVM_OPTIONS = f"-Duser.timezone={TIME_ZONE} -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE} {QUICK_JVM}",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",

@@ -103,3 +103,9 @@ def test_a_lab_without_bookings_loses_its_folder(spark, three_days, target):
     found = rows_of(read_lab_reports(spark, target), "lab_id", "id")
     assert_same_rows(found, [(2, "2"), (None, "3")])
     assert not Path(Dataset(spark, target).current().path(LAB_SHEETS), "lab_id=1").exists()
+
+
+def test_lab_reports_carry_the_brand(spark, tmp_path, target):
+    bookings = records("id booking_date booking_admin_type", (1, RUN_DATE, 2))
+    publish_lab_reports(spark, write_tables(tmp_path, bookings=bookings), target, RUN_DATE, "Acme")
+    assert rows_of(read_lab_reports(spark, target), "customer_type") == [("P2 - Acme Repeat",)]

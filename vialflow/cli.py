@@ -130,7 +130,7 @@ def _run(spark: SparkSession, job: Callable, output: str | None = None, **option
     elif isinstance(result, DataFrame):
         result.show()
     elif result is not None:
-        print(json.dumps(result, default=dataclasses.asdict))
+        print(result if isinstance(result, str) else json.dumps(result, default=dataclasses.asdict))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -5,18 +5,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.functions.rules import DEFAULT_BRAND
 from vialflow.plans.bookings import all_bookings
 from vialflow.plans.report import report_rows
 from vialflow.sinks.dataset import Dataset
 from vialflow.sources.tables import Source, Tables, open_tables
 
 
-def backfill_report(spark: SparkSession, source: Source, target: str) -> None:
+def backfill_report(
+    spark: SparkSession, source: Source, target: str, brand: str = DEFAULT_BRAND
+) -> None:
     """Replace `target` with the report rows of all dated bookings, a part per booking month.
 
     Ages are those on the day of the visit, so a stored row does not depend on when it was built.
     """
-    rows = _dated_rows(open_tables(spark, source), F.col("booking_date").isNotNull())
+    rows = _dated_rows(open_tables(spark, source), F.col("booking_date").isNotNull(), brand)
     month = F.substring(F.col("booking_date").cast("string"), 1, len("yyyy-MM"))
     # Without the rebalance every task would write a small file into every month. It also lets
     # Spark spread one large month over several tasks.
@@ -27,15 +30,18 @@ def backfill_report(spark: SparkSession, source: Source, target: str) -> None:
             draft.write("empty", rows.where("false"))
 
 
-def rebuild_month(spark: SparkSession, source: Source, target: str, month: date) -> int:
+def rebuild_month(
+    spark: SparkSession, source: Source, target: str, month: date, brand: str = DEFAULT_BRAND
+) -> int:
     """Replace the month in which the date `month` lies, and return its new number of rows.
 
     The files of the other months are neither read nor written.
     """
     in_month = F.col("booking_date").between(month.replace(day=1), F.last_day(F.lit(month)))
+    rows = _dated_rows(open_tables(spark, source), in_month, brand)
     with Dataset(spark, target).publish() as draft:
         draft.keep(draft.previous.parts)
-        return draft.write(_part_name(month), _dated_rows(open_tables(spark, source), in_month))
+        return draft.write(_part_name(month), rows)
 
 
 def read_backfill(spark: SparkSession, target: str, month: date | None = None) -> DataFrame:
@@ -44,8 +50,9 @@ def read_backfill(spark: SparkSession, target: str, month: date | None = None) -
     return version.read(_part_name(month)) if month else version.read(*version.parts)
 
 
-def _dated_rows(tables: Tables, wanted: Column) -> DataFrame:
-    return report_rows(all_bookings(tables).where(wanted), tables, age_on=F.col("booking_date"))
+def _dated_rows(tables: Tables, wanted: Column, brand: str) -> DataFrame:
+    bookings = all_bookings(tables).where(wanted)
+    return report_rows(bookings, tables, age_on=F.col("booking_date"), brand=brand)
 
 
 def _part_name(month: date) -> str:

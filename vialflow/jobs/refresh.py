@@ -99,7 +99,11 @@ def revenue_cell() -> Column:
 
 
 def publish_lab_reports(
-    spark: SparkSession, source: Source, target: str, run_date: date | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    run_date: date | None = None,
+    brand: str = DEFAULT_BRAND,
 ) -> DataFrame:
     """Publish the report as one folder per lab, so that no lab sees another's bookings.
 
@@ -108,7 +112,7 @@ def publish_lab_reports(
     """
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
     bookings = upcoming_bookings(tables, run_date)
-    report = report_rows(bookings, tables, run_date, leading=["lab_id", "source"])
+    report = report_rows(bookings, tables, run_date, leading=["lab_id", "source"], brand=brand)
     # A range sort gives a large lab several files, where grouping by lab would give it one task.
     ordered = report.orderBy("lab_id", *REPORT_ORDER).drop("source")
     cells = format_cells(ordered, REPORT_DURATIONS, unchanged=["lab_id"])

@@ -136,7 +136,8 @@ def _rank_with_joins(
     histories = histories.withColumn("entries", F.size("masters"))
     pointed_to = histories.withColumn("had", F.explode("masters")).join(affinities, "had")
     # A candidate that nothing points to can only win on popularity, so only if it is among the
-    # most popular ones, counting as many as could be booked already or placed.
+    # most popular ones, counting as many as could be booked already or placed. The window that
+    # ranks them has one row per catalogue entry.
     most_popular = Window.orderBy(F.desc("popularity"), "master_id")
     charts = candidates.select("master_id", F.row_number().over(most_popular).alias("rank"))
     popular = (

@@ -23,7 +23,11 @@ _COPY_BATCH = -1
 
 
 def live_report(
-    feeds: Feeds, target: str, copied_at: datetime, run_date: date | None = None
+    feeds: Feeds,
+    target: str,
+    copied_at: datetime,
+    run_date: date | None = None,
+    brand: str = rules.DEFAULT_BRAND,
 ) -> StreamJob:
     """The live half of the report, from the live table as of `copied_at` and the later changes.
 
@@ -42,7 +46,9 @@ def live_report(
         tests = tables["booking_tests"].withColumnRenamed("booking_id", "id")
         tests = matching_rows(tests, "id", bookings).withColumn("source", F.lit(LIVE))
         bookings = bookings.withColumn("source", F.lit(LIVE))
-        return report_rows(bookings, tables, run_date, test_rows=tests, leading=["change_id"])
+        return report_rows(
+            bookings, tables, run_date, test_rows=tests, leading=["change_id"], brand=brand
+        )
 
     def store(rows: DataFrame, batch: int) -> None:
         has_left = F.col("booking_date").isNull()
@@ -68,7 +74,7 @@ def live_report(
     )
 
 
-def booking_enrichment(feeds: Feeds, target: str) -> StreamJob:
+def booking_enrichment(feeds: Feeds, target: str, brand: str = rules.DEFAULT_BRAND) -> StreamJob:
     """Append each new booking once, with what dispatch needs to know about it.
 
     Repeats are recognised from the table itself, so the stream needs no state of its own and its
@@ -81,14 +87,14 @@ def booking_enrichment(feeds: Feeds, target: str) -> StreamJob:
     def apply(inserts: DataFrame, batch: int) -> None:
         with cached(inserts.distinct()) as bookings:
             tables = NarrowedTables(feeds.tables(), bookings)
-            table.append(_for_dispatch(table.unseen(bookings, "change_id"), tables), batch)
+            table.append(_for_dispatch(table.unseen(bookings, "change_id"), tables, brand), batch)
 
     inserts = feeds.stream("booking_changes").where(is_insert())
     inserts = inserts.select(*needed, *linking, *rules.CHANNEL_COLUMNS)
     return StreamJob(feeds, [each_batch(inserts, target, apply)], table.read)
 
 
-def _for_dispatch(bookings: DataFrame, tables: Tables) -> DataFrame:
+def _for_dispatch(bookings: DataFrame, tables: Tables, brand: str) -> DataFrame:
     return (
         links.with_patient(bookings, tables)
         .transform(links.with_address, tables, sized_by=bookings)
@@ -105,7 +111,7 @@ def _for_dispatch(bookings: DataFrame, tables: Tables) -> DataFrame:
             "pincode",
             "city_name",
             "lab_name",
-            rules.customer_type().alias("customer_type"),
+            rules.customer_type(brand).alias("customer_type"),
             "channel",
         )
     )
