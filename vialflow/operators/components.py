@@ -1,85 +1,89 @@
 """Connected components of a graph whose nodes are 64-bit integers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.operators.joins import look_up
-from vialflow.storage import materialize
+from vialflow.operators.skew import salted_look_up
+from vialflow.storage import Scratch, materialize
+from vialflow.workers import map_batches
 
 # An odd number, so that multiplying by its powers reorders the 64-bit integers without collisions.
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
     """Give each `node` of the edges between `a` and `b` a `component`, which is one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node is
     merged into a randomly ranked one nearby. That shrinks the graph by a constant factor, so even
     one long chain takes a logarithmic number of steps. To need fewer, a task merges all that is
-    connected within each `chunk_edges` edges it reads. Every step is kept in shared storage.
+    connected within each `chunk_edges` edges it reads. The steps are kept in shared storage until
+    the result is, and the joins on a busy node or a giant component are salted.
     """
-    merges = []
-    edges = materialize(edges.select("a", "b"), "edges")
-    while True:
-        both_ways = edges.unionByName(edges.toDF("b", "a"))
-        # Unlike a repartition, a rebalance lets Spark split the edges of one very busy node.
-        by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-        task = _merger(len(merges), chunk_edges)
-        proposed = by_node.mapInArrow(task, "node bigint, component bigint")
-        merge = proposed.groupBy("node").agg(F.min("component").alias("component"))
-        merges.append(materialize(merge, "merges"))
-
-        contracted = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
-        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(undirected.distinct(), "edges")
-        if edges.isEmpty():
-            break
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = _renamed(merge, "component", components)
-    return components
+    with Scratch(edges.sparkSession, "contraction") as scratch:
+        merges = []
+        while True:
+            undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            edges = scratch.materialize(undirected.distinct())
+            chunks = max(1, ceil(edges.count() / chunk_edges))
+            task = partial(_merge_partition, step=len(merges), chunk_edges=chunk_edges)
+            proposed = map_batches(
+                edges.coalesce(chunks), task, "node bigint, component bigint, rank bigint"
+            )
+            if chunks == 1:
+                break
+            lowest = proposed.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
+            merges.append(scratch.materialize(lowest))
+            edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a <> b")
+
+        components = proposed.drop("rank")
+        for merge in reversed(merges):
+            components = _renamed(merge, "component", components)
+        return materialize(components, "components")
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the sets of `a[i]` and `b[i]`. `root` names each element's set by its least element."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by those that they were merged into."""
-    linked = look_up(rows, column, merge, {"_merged": "component"}, key="node")
+    merged = {"_merged": "component"}
+    linked = salted_look_up(rows, column, merge, merged, key="node", spread_by=rows.columns)
     return linked.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _merger(
-    step: int, chunk_edges: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task of one step. It is self-contained, so executors need not import this package."""
-    scrambler = np.uint64(pow(_SCRAMBLER, step + 1, 2**64))
-
-    def merge_chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
-        _, first_seen, ranks = np.unique(
-            ends.view(np.uint64) * scrambler, return_index=True, return_inverse=True
-        )
-        nodes, (a, b) = ends[first_seen], np.split(ranks, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        own = np.unique(a)
-        return pa.record_batch({"node": nodes[own], "component": nodes[root[own]]})
-
-    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += len(batch)
-            if size >= chunk_edges:
-                yield merge_chunk(chunk)
-                chunk, size = [], 0
-        if size:
-            yield merge_chunk(chunk)
-
-    return merge_partition
+def _merge_partition(
+    batches: Iterator[pa.RecordBatch], step: int, chunk_edges: int
+) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += len(batch)
+        if size >= chunk_edges:
+            yield _merge_chunk(chunk, step)
+            chunk, size = [], 0
+    if size:
+        yield _merge_chunk(chunk, step)
+
+
+def _merge_chunk(batches: list[pa.RecordBatch], step: int) -> pa.RecordBatch:
+    ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
+    scrambled = ends.view(np.uint64) * np.uint64(pow(_SCRAMBLER, step + 1, 2**64))
+    ranks, first_seen, numbers = np.unique(
+        scrambled.view(np.int64), return_index=True, return_inverse=True
+    )
+    nodes = ends[first_seen]
+    root = unite(np.arange(len(nodes)), *np.split(numbers, 2))
+    return pa.record_batch({"node": nodes, "component": nodes[root], "rank": ranks[root]})

@@ -1,6 +1,6 @@
 """Joins and unions.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its
+No table is forced into a broadcast. Spark broadcasts a side whose measured size is under its
 threshold and shuffles it otherwise, and the joins are shaped so that adaptive execution can then
 split the partition of a hot key over many tasks.
 """
@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The size of the bitmap in `probably_matching`: 64 million bits, at most 16 MB with their keys.
+_BITMAP_WORDS = 1 << 20
+
 
 def look_up(
     rows: DataFrame,
@@ -53,6 +56,21 @@ def matching_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return within_key_range(rows, key, wanted).join(wanted, key, "left_semi")
 
 
+def probably_matching(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Drop most of the rows that cannot join to `wanted`, without shuffling any of them.
+
+    Every wanted key sets one bit of a bitmap. Its size is fixed, so it can be broadcast however
+    many keys there are; more keys only let more of the other rows through to the exact join. The
+    key columns must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -7,36 +7,35 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vialflow.functions.numbers import or_zero
+from vialflow.functions.numbers import or_zero, quotient
 from vialflow.operators.joins import join_back
-from vialflow.operators.skew import large_groups
+from vialflow.operators.skew import group_row_limit, large_groups
 from vialflow.storage import materialize
 
 _BLOCK = "_block"
-_UNSPLIT = -1
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each group in a fixed order; made by `ordered_groups`.
 
-    A plain window sorts a whole group in one task. Here a large group is cut into consecutive
-    blocks. The window runs within each block, and a table with one row per block carries values
-    across the cuts, so results equal the plain window's. Without large groups it is just that.
+    A plain window sorts a whole group in one task, which suits only the small groups. A large one
+    is cut into consecutive blocks. The window runs within each block, and a table with one row per
+    block carries values across the cuts, so results equal the plain window's.
     """
 
-    _rows: DataFrame
+    _small: DataFrame
+    _blocks: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _has_blocks: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK)
+        return self._small.unionByName(self._blocks.drop(_BLOCK))
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the rows or add columns to them, keeping the groups and their order."""
-        return replace(self, _rows=step(self._rows))
+        return replace(self, _small=step(self._small), _blocks=step(self._blocks))
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null `value` among the earlier rows of the group."""
@@ -49,13 +48,14 @@ class OrderedGroups:
     def with_running_count(self, name: str, counts: Column | None = None) -> Self:
         """Add how many rows of the group there are so far, or how many for which `counts` holds."""
         count = F.count("*") if counts is None else F.count_if(counts)
-        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._rows.withColumn(name, count.over(so_far))
-        if self._has_blocks:
-            earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-            rows = self._with_carry(rows, count, F.sum("_carry").over(earlier))
-            rows = rows.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
-        return replace(self, _rows=rows)
+        earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+
+        def add_count(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return rows.withColumn(name, count.over(so_far))
+
+        carried = {name: F.col(name) + or_zero("_carry")}
+        return self._with_window(add_count, count, F.sum("_carry").over(earlier), carried)
 
     def _with_nearest(
         self, name: str, value: Column, offset: str, at_edge: Callable[[Column, Column], Column]
@@ -63,28 +63,30 @@ class OrderedGroups:
         def nearest(column: str, window: WindowSpec) -> Column:
             return F.expr(f"{offset}(`{column}`) IGNORE NULLS").over(window)
 
-        rows = self._rows.withColumn(name, value)
-        rows = rows.withColumn(name, nearest(name, self._within_block()))
-        if self._has_blocks:
-            edge = at_edge(value, F.when(value.isNotNull(), F.struct(*self._order)))
-            rows = self._with_carry(rows, edge, nearest("_carry", self._across_blocks()))
-            rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-        return replace(self, _rows=rows)
+        def add_nearest(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn(name, value).withColumn(name, nearest(name, window))
+
+        edge = at_edge(value, F.when(value.isNotNull(), F.struct(*self._order)))
+        carry = nearest("_carry", self._across_blocks())
+        return self._with_window(add_nearest, edge, carry, {name: F.coalesce(name, "_carry")})
+
+    def _with_window(
+        self,
+        add: Callable[[DataFrame, WindowSpec], DataFrame],
+        summary: Column,
+        carry: Column,
+        carried: dict[str, Column],
+    ) -> Self:
+        """Run `add` over each small group and each block, then correct the blocks by `carried`.
 
-    def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        """Add `_carry`, a window over the `summary` aggregates of the group's blocks."""
+        That may use `_carry`, which is the window `carry` over the blocks' `summary` aggregates.
+        """
         block = [*self._keys, _BLOCK]
-        carries = (
-            self._rows.where(F.col(_BLOCK) != _UNSPLIT)
-            .groupBy(*block)
-            .agg(summary.alias("_carry"))
-            .withColumn("_carry", carry)
-        )
-        return join_back(rows, F.broadcast(carries), block, "left")
-
-    def _within_block(self) -> WindowSpec:
-        block = [_BLOCK] if self._has_blocks else []
-        return Window.partitionBy(*self._keys, *block).orderBy(*self._order)
+        summaries = self._blocks.groupBy(*block).agg(summary.alias("_carry"))
+        small = add(self._small, Window.partitionBy(*self._keys).orderBy(*self._order))
+        blocks = add(self._blocks, Window.partitionBy(*block).orderBy(*self._order))
+        blocks = join_back(blocks, summaries.withColumn("_carry", carry), block)
+        return replace(self, _small=small, _blocks=blocks.withColumns(carried).drop("_carry"))
 
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(_BLOCK)
@@ -105,20 +107,15 @@ def ordered_groups(
     superset of the rows; they decide only how the work is divided.
     """
     large = large_groups(rows if sized_by is None else sized_by, keys)
-    if large is None:
+    small = join_back(rows, large, keys, "left_anti")
+    split = join_back(rows, large, keys, "left_semi")
+    if drop_copies:
         # Partitioning first lets the removal of copies and the window share one shuffle.
-        unique = rows.repartition(*keys).distinct() if drop_copies else rows
-        return OrderedGroups(unique, keys, order, False)
-
-    unique = rows.distinct() if drop_copies else rows
-    split = (
-        join_back(unique, large.table, keys, "left_semi")
-        .repartitionByRange(large.pieces, *keys, *order)
-        .withColumn(_BLOCK, F.spark_partition_id())
-    )
-    unsplit = join_back(unique, large.table, keys, "left_anti").withColumn(_BLOCK, F.lit(_UNSPLIT))
+        small, split = small.repartition(*keys).distinct(), split.distinct()
+    block = quotient(F.monotonically_increasing_id(), group_row_limit(rows.sparkSession))
     # Range bounds differ from one evaluation to the next, so the blocks are fixed in storage.
-    return OrderedGroups(materialize(split, "blocks").unionByName(unsplit), keys, order, True)
+    blocks = materialize(split.orderBy(*keys, *order).withColumn(_BLOCK, block), "blocks")
+    return OrderedGroups(small, blocks, keys, order)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

@@ -1,51 +1,60 @@
 """Finding the groups that are too large for one task, and joining on their keys."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import quotient
-from vialflow.operators.joins import as_column, join_back, look_up
+from vialflow.operators.joins import as_column, join_back
+from vialflow.storage import materialize
 
 # A group with more rows than this session setting allows is cut into pieces.
 GROUP_ROWS_SETTING = "spark.vialflow.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
-# These two bound all that is collected or broadcast for the sake of skew. A group that is not among
-# the largest holds under 0.01% of the rows, and is processed whole like any small one.
-_MOST_GROUPS = 10_000
-_MOST_PIECES = 20_000
-
 _SALTS = 1024
 
 
-@dataclass(frozen=True)
-class LargeGroups:
-    """A broadcast table of the groups' keys and the `_pieces` each needs, and the pieces in all."""
+def group_row_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
-    table: DataFrame
-    pieces: int
 
+def large_groups(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> DataFrame:
+    """The keys of all groups above the session's limit, and the `_pieces` that each needs.
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-    """Count the groups right away and return the large ones, if there are any."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    largest = (
-        rows.groupBy(*keys)
-        .agg((quotient(F.count("*") - 1, limit) + 1).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"))
-        .limit(_MOST_GROUPS)
-        .withColumn("_pieces", F.least("_pieces", F.lit(_MOST_PIECES)))
-    )
-    found = largest.toArrow()
-    if not found.num_rows:
-        return None
-    table = F.broadcast(spark.createDataFrame(found, largest.schema))
-    return LargeGroups(table, min(sum(found["_pieces"].to_pylist()), _MOST_PIECES))
+    The table is stored, so Spark knows its size and broadcasts it only while that is small. If
+    `rows` are aggregates, `counted_in` names the column that says how many rows each stands for.
+    """
+    size = F.sum(counted_in) if counted_in else F.count("*")
+    pieces = quotient(size - 1, group_row_limit(rows.sparkSession)) + 1
+    counted = rows.groupBy(*keys).agg(pieces.alias("_pieces"))
+    return materialize(counted.where(F.col("_pieces") > 1), "large-groups")
+
+
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[Column | str],
+    large: DataFrame | None = None,
+) -> DataFrame:
+    """Join `many`, whose keys may be hot or null, to `one`, which has about a row for each key.
+
+    The rows of a large group are dealt into pieces by `spread_by`, and the group's row in `one` is
+    copied to each piece. Pass `large` if the `large_groups` of `many` are known already.
+    """
+    large = large_groups(many, keys) if large is None else large
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_back(side, large, keys, "left").withColumn("_salt", salt).drop("_pieces")
+
+    dealt = salted(many, F.pmod(F.xxhash64(*spread_by), pieces))
+    copied = salted(one, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_look_up(
@@ -53,31 +62,24 @@ def salted_look_up(
     link: Column | str,
     dimension: DataFrame,
     columns: Mapping[str, Column | str],
+    key: str = "id",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """`look_up` in a dimension of any size, by a link that may have hot values, null included.
 
-    A dimension under Spark's broadcast threshold needs no shuffle. For a larger one, the rows of
-    each hot value are dealt into pieces by the `spread_by` columns, and its one dimension row is
-    copied to each piece. Values are counted in `sized_by` if that is cheaper to read than `rows`.
+    Values are counted in `sized_by` if that is cheaper to read than `rows`.
     """
-    linked = {"_link": as_column(link)}
-    counted = rows if sized_by is None else sized_by
-    hot = None if _is_small(dimension) else large_groups(counted.withColumns(linked), ["_link"])
-    if hot is None:
-        return look_up(rows, link, dimension, columns)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_back(side, hot.table, ["_link"], "left").withColumn("_salt", salt)
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = salted(rows.withColumns(linked), F.pmod(F.xxhash64(*spread_by), pieces))
-    copied = salted(
-        dimension.withColumn("_link", F.col("id")), F.explode(F.sequence(F.lit(0), pieces - 1))
-    ).select("_link", "_salt", *[as_column(value).alias(name) for name, value in columns.items()])
-    return dealt.join(copied, ["_link", "_salt"], "left").drop("_link", "_salt", "_pieces")
+    offered = dimension.select(
+        F.col(key).alias("_link"),
+        *[as_column(value).alias(name) for name, value in columns.items()],
+    )
+    counted = (rows if sized_by is None else sized_by).select(as_column(link).alias("_link"))
+    large = large_groups(counted, ["_link"])
+    linked = rows.withColumn("_link", as_column(link))
+    joined = salted_join(linked, offered, ["_link"], "left", spread_by=spread_by, large=large)
+    return joined.drop("_link")
 
 
 def with_group_aggregates(
@@ -96,8 +98,3 @@ def with_group_aggregates(
         .withColumn("_salt", F.explode("_salt"))
     )
     return join_back(salted, groups, [*keys, "_salt"]).drop("_salt")
-
-
-def _is_small(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    @property
+    def qualified(self) -> str:
+        """The absolute URI with its scheme, for readers that do not share Hadoop's defaults."""
+        return self._files.makeQualified(self._new_path(self.uri)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -39,11 +45,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         final, pending = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(pending, final):
@@ -90,7 +99,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a cache, it also
     gives the optimizer the true size of the rows and lets later steps read single columns.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Scratch(OwnFolder):
+    """Shared storage for the steps of one computation, discarded when its `with` block ends.
+
+    What the computation returns must not read from it; store that with the plain `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{shared_folder(spark)}/vialflow", label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.discard()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(rows, self / uuid.uuid4().hex)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
