@@ -111,6 +111,29 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def types_of(frame: DataFrame) -> str:
+    return " ".join(kind for _, kind in frame.dtypes)
+
+
+def shuffled_rows(frame: DataFrame) -> list[tuple[set[str], int]]:
+    """Run `frame` and return the columns and the number of rows of each of its shuffles."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from walk(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield set(node.schema().fieldNames()), written
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run `frame` and return the plan that adaptive execution ended up with."""
     frame.collect()

@@ -2,6 +2,7 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import TEXTS
@@ -71,6 +72,32 @@ def test_a_failed_refresh_is_reported_and_publishes_nothing(spark, tmp_path, tar
         read_report(spark, target)
 
 
+def test_a_source_that_lacks_a_column_is_refused_and_the_sheet_stays(spark, tmp_path, target):
+    source = write_tables(tmp_path, bookings=records("id booking_date", (1, RUN_DATE)))
+    file = Path(source, "bookings.parquet")
+    table = pq.read_table(file)
+    pq.write_table(table.select(table.column_names[::-1]).append_column("extra", [[1]]), file)
+    sheet = refresh_report(spark, source, target, RUN_DATE)
+    published = set(Path(target).rglob("*"))
+
+    pq.write_table(table.rename_columns({"booking_date": "visit_date"}), file)
+    with pytest.raises(RefreshFailed, match="lacks bookings.booking_date") as failure:
+        refresh_report(spark, source, target, RUN_DATE)
+    assert failure.value.missing == ["bookings.booking_date"]
+    assert set(Path(target).rglob("*")) == published and len(csv_rows(sheet.path)) == 1
+
+
+def test_one_catalog_table_always_shows_the_newest_sheet(spark, three_days, tmp_path):
+    def shown_after(run_date):
+        refresh_report(spark, three_days, f"{tmp_path}/the lab's", run_date, table="newest_sheet")
+        return sorted(rows_of(spark.sql("SELECT `Booking Id` FROM newest_sheet")))
+
+    assert shown_after(date(2025, 1, 1)) == [("1",), ("2",)]
+    assert shown_after(date(2025, 1, 3)) == [("3",)]
+    assert shown_after(date(2030, 1, 1)) == []
+    assert spark.table("newest_sheet").columns == HEADER
+
+
 def test_files_of_a_killed_refresh_are_never_read(spark, three_days, target):
     abandoned = []
 

@@ -1,12 +1,12 @@
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.support import AS_IF_LARGE, final_plan, records, rows_of, write_tables
-from vialflow.functions.clock import resolve_date
+from tests.support import AS_IF_LARGE, final_plan, records, rows_of, shuffled_rows, write_tables
 from vialflow.jobs.layout import lay_out_tables
-from vialflow.plans.bookings import unique_bookings
+from vialflow.plans.bookings import all_test_rows, own_test_rows, unique_bookings, upcoming_bookings
 from vialflow.plans.report import booking_channels, booking_report
 from vialflow.presets import RUN_DATE
 from vialflow.sources.tables import open_tables
@@ -95,7 +95,7 @@ def test_the_window_can_be_widened(spark, worked_example):
 
 
 def test_the_run_date_is_today_by_default_and_the_brand_is_a_setting(spark, tmp_path):
-    today = resolve_date(spark, None)
+    today = datetime.now(ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))).date()
     # Tomorrow stays in the window even if midnight passes during the test.
     rows = [(days, today + timedelta(days), 1) for days in (-1, 1, 3)]
     source = write_tables(tmp_path, bookings=records("id booking_date booking_admin_type", *rows))
@@ -106,6 +106,7 @@ def test_the_run_date_is_today_by_default_and_the_brand_is_a_setting(spark, tmp_
 def test_the_window_reaches_the_scans_and_the_plan_stays_in_the_jvm(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(booking_report(spark, sample, RUN_DATE))
+    plan += final_plan(upcoming_bookings(open_tables(spark, sample), RUN_DATE))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     bookings = [scan for scan in scans if "bookings.parquet" in scan]
     test_rows = [scan for scan in scans if "booking_tests.parquet" in scan]
@@ -114,6 +115,33 @@ def test_the_window_reaches_the_scans_and_the_plan_stays_in_the_jvm(spark, sampl
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
+def test_no_table_is_shuffled_whole_even_with_an_old_id_in_the_window(spark, tmp_path, configure):
+    def bookings(ids):
+        linked = ("id", "customer_id", "family_member_id", "address_id")
+        day = {1: RUN_DATE, 2500: RUN_DATE, 5000: RUN_DATE}
+        return [dict.fromkeys(linked, n) | {"booking_date": day.get(n, "2024-01-01")} for n in ids]
+
+    archived, live = range(1, 4000), range(4000, 5001)
+    people = [{"id": number} for number in range(1, 5001)]
+    source = write_tables(
+        tmp_path,
+        history_bookings=bookings(archived),
+        bookings=bookings(live),
+        history_booking_tests=[{"booking_id": n, "test_id": n} for n in [*archived, 5000]] * 2,
+        booking_tests=[{"booking_id": n, "test_id": n} for n in live] * 2,
+        customers=people,
+        customer_family_members=people,
+        customer_addresses=people,
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffles = shuffled_rows(booking_report(spark, source, RUN_DATE))
+    shuffled = {column for columns, _ in shuffles for column in columns}
+    assert {"mobile_number", "relative_name", "pincode", "test_id"} <= shuffled
+    assert max(rows for _, rows in shuffles) < 20
+    tables = open_tables(spark, source)
+    assert own_test_rows(upcoming_bookings(tables, RUN_DATE), all_test_rows(tables)).count() == 6
+
+
 def test_only_the_needed_columns_are_read(spark, sample):
     assert "booking_note" not in final_plan(booking_channels(spark, sample))
 
@@ -124,7 +152,7 @@ def test_hot_keys_are_split_once_no_table_can_be_broadcast(spark, sample, config
     configure(AS_IF_LARGE)
     report = booking_report(spark, sample, **everything)
     plan = final_plan(report)
-    assert all("_link" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert all("_word" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
     assert len(re.findall(SALTED_JOIN, plan)) == 3
     assert rows_of(report) == expected
 

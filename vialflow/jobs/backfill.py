@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.rules import DEFAULT_BRAND
 from vialflow.plans.bookings import all_bookings
-from vialflow.plans.report import report_rows
+from vialflow.plans.report import report_rows, window_report_rows
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.tables import Source, Tables, open_tables
+from vialflow.sources.schemas import REPORT_TABLES
+from vialflow.sources.tables import Source, open_tables
 
 
 def backfill_report(
@@ -19,7 +20,10 @@ def backfill_report(
 
     Ages are those on the day of the visit, so a stored row does not depend on when it was built.
     """
-    rows = _dated_rows(open_tables(spark, source), F.col("booking_date").isNotNull(), brand)
+    tables = open_tables(spark, source)
+    tables.require(REPORT_TABLES)
+    dated = all_bookings(tables).where(F.col("booking_date").isNotNull())
+    rows = report_rows(dated, tables, F.col("booking_date"), brand=brand)
     month = F.substring(F.col("booking_date").cast("string"), 1, len("yyyy-MM"))
     # Without the rebalance every task would write a small file into every month. It also lets
     # Spark spread one large month over several tasks.
@@ -38,7 +42,10 @@ def rebuild_month(
     The files of the other months are neither read nor written.
     """
     in_month = F.col("booking_date").between(month.replace(day=1), F.last_day(F.lit(month)))
-    rows = _dated_rows(open_tables(spark, source), in_month, brand)
+    tables = open_tables(spark, source)
+    tables.require(REPORT_TABLES)
+    bookings = all_bookings(tables).where(in_month)
+    rows = window_report_rows(bookings, tables, F.col("booking_date"), brand=brand)
     with Dataset(spark, target).publish() as draft:
         draft.keep(draft.previous.parts)
         return draft.write(_part_name(month), rows)
@@ -50,10 +57,5 @@ def read_backfill(spark: SparkSession, target: str, month: date | None = None) -
     return version.read(_part_name(month)) if month else version.read(*version.parts)
 
 
-def _dated_rows(tables: Tables, wanted: Column, brand: str) -> DataFrame:
-    bookings = all_bookings(tables).where(wanted)
-    return report_rows(bookings, tables, age_on=F.col("booking_date"), brand=brand)
-
-
 def _part_name(month: date) -> str:
     return f"{month.year:04d}-{month.month:02d}"

@@ -19,11 +19,11 @@ from vialflow.plans.report import (
     REPORT_HEADERS,
     REPORT_ORDER,
     booking_report,
-    report_rows,
+    window_report_rows,
 )
 from vialflow.sinks.dataset import Dataset
-from vialflow.sinks.sheet import format_cells, read_sheet, write_sheet
-from vialflow.sources.schemas import MONEY
+from vialflow.sinks.sheet import format_cells, name_sheet, read_sheet, write_sheet
+from vialflow.sources.schemas import MONEY, REPORT_TABLES, IncompleteSource
 from vialflow.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,15 @@ LAB_SHEETS = "labs"
 
 
 class RefreshFailed(RuntimeError):
-    """A refresh did not finish. Readers still get the last report that did."""
+    """A refresh did not finish. Readers still get the last report that did.
+
+    `missing` names the tables and columns that the source lacks, if that was the reason.
+    """
+
+    def __init__(self, run_date: date, reason: Exception):
+        self.missing = reason.missing if isinstance(reason, IncompleteSource) else []
+        because = f": {reason}" if self.missing else ""
+        super().__init__(f"the report for {run_date} was not published{because}")
 
 
 @dataclass(frozen=True)
@@ -69,16 +77,21 @@ def refresh_report(
     run_date: date | None = None,
     brand: str = DEFAULT_BRAND,
     audit: Audit | None = None,
+    table: str | None = None,
 ) -> WrittenSheet:
     """Build the report for today and tomorrow and make it the sheet that `target` shows.
 
     Returns the sheet with its row count, or raises `RefreshFailed` and leaves `target` as it was.
+    A source that lacks a declared table or column is refused before anything is written. `table`
+    names a table of Spark's catalog that always shows the newest sheet, for any SQL client to read.
     """
     run_date = resolve_date(spark, run_date)
     try:
         sheet = publish_sheet(booking_report(spark, source, run_date, brand=brand), target, audit)
     except Exception as error:
-        raise RefreshFailed(f"the report for {run_date} was not published") from error
+        raise RefreshFailed(run_date, error) from error
+    if table:
+        name_sheet(spark, sheet.path, REPORT_HEADERS, table)
     log.info("published the report for %s with %d rows", run_date, sheet.rows)
     return sheet
 
@@ -111,8 +124,9 @@ def publish_lab_reports(
     Returns a line per folder, as read back, with its rows and revenue.
     """
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
-    bookings = upcoming_bookings(tables, run_date)
-    report = report_rows(bookings, tables, run_date, leading=["lab_id", "source"], brand=brand)
+    tables.require(REPORT_TABLES)
+    bookings, leading = upcoming_bookings(tables, run_date), ["lab_id", "source"]
+    report = window_report_rows(bookings, tables, run_date, leading=leading, brand=brand)
     # A range sort gives a large lab several files, where grouping by lab would give it one task.
     ordered = report.orderBy("lab_id", *REPORT_ORDER).drop("source")
     cells = format_cells(ordered, REPORT_DURATIONS, unchanged=["lab_id"])

@@ -9,7 +9,6 @@ from vialflow.functions.nulls import all_present, is_true
 from vialflow.functions.text import names_where
 from vialflow.plans.bookings import BOOKING_KEY, PATIENT_KEY, all_bookings
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.schemas import BOOKING_TABLES, require_columns
 from vialflow.sources.tables import Source, open_tables
 
 VALID = "valid"
@@ -36,12 +35,9 @@ def failed_rules() -> Column:
 def validate_bookings(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Sort every booking row, whole, into the part `valid` or `quarantine` of `target`.
 
-    A table that lacks a declared column raises `SchemaMismatch`, since it would read as all null.
     Returns each row's outcome, as read back from the two parts.
     """
     tables, dataset = open_tables(spark, source), Dataset(spark, target)
-    for name in BOOKING_TABLES:
-        require_columns(name, tables.stored_columns(name))
     is_valid = F.col("failed_rules").isNull()
     judged = (
         all_bookings(tables)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of the bitmap in `probably_matching`: 64 million bits, at most 16 MB with their keys.
+# The size of the bitmap in `probably_matching`: 64 million bits, under 50 MB as a broadcast table.
 _BITMAP_WORDS = 1 << 20
 
 

@@ -47,14 +47,23 @@ def salted_join(
     copied to each piece. Pass `large` if the `large_groups` of `many` are known already.
     """
     large = large_groups(many, keys) if large is None else large
-    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt, copied = _dealt(many, large, keys, spread_by), _copied(one, large, keys)
+    return dealt.join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_back(side, large, keys, "left").withColumn("_salt", salt).drop("_pieces")
 
-    dealt = salted(many, F.pmod(F.xxhash64(*spread_by), pieces))
-    copied = salted(one, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def salted_fan_out(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join `one`, whose keys are unique, to `many`, which may have very many rows for a key.
+
+    Even equal rows of `many` are spread, by their position, so it must come straight from files.
+    """
+    large = large_groups(many, keys)
+    dealt = _dealt(many, large, keys, [F.monotonically_increasing_id()])
+    return (
+        _copied(one, large, keys)
+        .join(dealt.withColumn("_matched", F.lit(True)), [*keys, "_salt"], "left")
+        .where("_matched OR _pieces IS NULL")
+        .drop("_salt", "_pieces", "_matched")
+    )
 
 
 def salted_look_up(
@@ -65,23 +74,28 @@ def salted_look_up(
     key: str = "id",
     *,
     spread_by: Sequence[Column | str],
-    sized_by: DataFrame | None = None,
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """`look_up` in a dimension of any size, by a link that may have hot values, null included.
 
-    Values are counted in `sized_by` if that is cheaper to read than `rows`.
+    Pass `large` if the link's `hot_links` are known already.
     """
     offered = dimension.select(
         F.col(key).alias("_link"),
         *[as_column(value).alias(name) for name, value in columns.items()],
     )
-    counted = (rows if sized_by is None else sized_by).select(as_column(link).alias("_link"))
-    large = large_groups(counted, ["_link"])
     linked = rows.withColumn("_link", as_column(link))
     joined = salted_join(linked, offered, ["_link"], "left", spread_by=spread_by, large=large)
     return joined.drop("_link")
 
 
+def hot_links(rows: DataFrame, links: Mapping[str, Column | str]) -> dict[str, DataFrame]:
+    """The large groups of several links of one type, counted in a single pass over the rows."""
+    values = F.posexplode(F.array(*map(as_column, links.values()))).alias("_nth", "_link")
+    large = large_groups(rows.select(values), ["_nth", "_link"])
+    return {name: large.where(F.col("_nth") == nth).drop("_nth") for nth, name in enumerate(links)}
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: str, having: str = "true"
 ) -> DataFrame:
@@ -98,3 +112,15 @@ def with_group_aggregates(
         .withColumn("_salt", F.explode("_salt"))
     )
     return join_back(salted, groups, [*keys, "_salt"]).drop("_salt")
+
+
+def _dealt(
+    many: DataFrame, large: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
+) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
+    return join_back(many, large, keys, "left").withColumn("_salt", salt).drop("_pieces")
+
+
+def _copied(one: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
+    return join_back(one, large, keys, "left").withColumn("_salt", F.explode(salts))

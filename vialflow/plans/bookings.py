@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.clock import in_date_window
+from vialflow.operators.joins import probably_matching, within_key_range
 from vialflow.sources.tables import Tables
 
 LIVE = "live"
@@ -45,3 +46,13 @@ def all_test_rows(tables: Tables) -> DataFrame:
     """`source`, `id` and `test_id` of every test row, with or without a booking."""
     rows = tag_and_union(tables["history_booking_tests"], tables["booking_tests"])
     return rows.withColumnRenamed("booking_id", "id")
+
+
+def own_test_rows(bookings: DataFrame, test_rows: DataFrame) -> DataFrame:
+    """Those of the test rows that belong to some stored bookings.
+
+    Ids rise with time, so their range usually spares most of the archive's files. A bitmap of the
+    ids drops the other rows before any shuffle, even if one old booking has opened that range.
+    """
+    likely = probably_matching(within_key_range(test_rows, "id", bookings), ["id"], bookings)
+    return likely.join(bookings, BOOKING_KEY, "left_semi")

@@ -119,8 +119,9 @@ def demographics_by_test(
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
     bookings, dob = all_bookings(tables), F.col("patient_dob")
     age_band = F.when(dob <= run_date, quotient(age_years(dob, run_date), 10) * 10).cast("int")
+    hot = links.count_links(bookings, "customers", "customer_family_members")
     return (
-        links.with_patient(links.with_masters(bookings, tables), tables, sized_by=bookings)
+        links.with_patient(links.with_masters(bookings, tables), tables, hot)
         .withColumns({"gender": non_empty(F.lower("patient_gender")), "age_band": age_band})
         .withColumn("master_id", F.explode("masters"))
         .groupBy("master_id", "gender", "age_band")
@@ -157,7 +158,8 @@ def retest_reminders(
         .withColumn("due_date", F.date_add("last_date", "usual_gap_days"))
         .where(F.col("due_date") <= resolve_date(spark, run_date))
     )
-    return links.with_customer(due, tables, sized_by=all_bookings(tables)).select(
+    hot = links.count_links(all_bookings(tables), "customers")
+    return links.with_customer(due, tables, hot).select(
         *PATIENT_KEY, "master_id", "mobile_number", *measures, "due_date"
     )
 

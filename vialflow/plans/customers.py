@@ -48,8 +48,9 @@ def patient_register(
         )
     )
     bookings = all_bookings(tables)
-    described = links.with_patient(patients, tables, sized_by=bookings)
-    return links.with_address(described, tables, sized_by=bookings).select(
+    hot = links.count_links(bookings)
+    described = links.with_patient(patients, tables, hot)
+    return links.with_address(described, tables, hot).select(
         *PATIENT_KEY,
         "patient_name",
         F.col("patient_gender").alias("gender"),

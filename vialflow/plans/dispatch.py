@@ -17,7 +17,7 @@ from vialflow.functions.clock import (
 from vialflow.functions.nulls import all_present, is_true
 from vialflow.functions.numbers import money_total, or_zero, sum_if
 from vialflow.operators.allotment import allot
-from vialflow.operators.joins import join_back
+from vialflow.operators.joins import join_back, look_up
 from vialflow.operators.ordered import first_per_group, ordered_groups
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.plans import links
@@ -77,7 +77,8 @@ def phlebo_run_sheet(spark: SparkSession, source: Source) -> DataFrame:
     )
     gap = F.col("booking_time") - F.col("before.booking_time")
     same_address = is_true(F.col("address_id") == F.col("before.address_id"))
-    located = links.with_address(in_order.rows, tables, sized_by=all_bookings(tables))
+    hot = links.count_links(all_bookings(tables), "customer_addresses")
+    located = links.with_address(in_order.rows, tables, hot)
     return links.with_phlebo(located, tables).select(
         "id",
         "phlebo_id",
@@ -214,7 +215,11 @@ def phlebo_assignment(
     unassigned = links.with_address(live.where("phlebo_id IS NULL AND slot_no >= 0"), tables)
     unassigned = materialize(unassigned.select("id", *_SLOT_AND_AREA), "unassigned")
 
-    past = links.with_address(tables["history_bookings"].where(~rules.is_cancelled()), tables)
+    past = tables["history_bookings"].where(~rules.is_cancelled()).select("address_id", "phlebo_id")
+    # The roster bounds the rows that are left of any one address.
+    past = look_up(
+        past.dropna().distinct(), "address_id", tables["customer_addresses"], {"pincode": "pincode"}
+    )
     local = _collectors_per(past.where(F.col("pincode") != ""), ["pincode"], "local", tables)
     busy = _collectors_per(live, _SLOT, "busy", tables)
     free = F.coalesce(F.array_except("local", "busy"), "local")

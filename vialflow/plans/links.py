@@ -1,8 +1,8 @@
 """The links from a booking to the tables around it.
 
 Unless it says otherwise, a function keeps every row: a null or dangling link gives null columns.
-Links to the tables that grow with the business are salted. Their hot values are looked for in
-`sized_by`, which saves computing `rows` twice if those come out of earlier joins.
+Links to the tables that grow with the business are salted. Passing their `hot` values, counted by
+`count_links` in the bookings, saves computing `rows` twice if those come out of earlier joins.
 """
 
 from collections.abc import Mapping
@@ -12,11 +12,26 @@ from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.text import distinct_list, full_name
-from vialflow.operators.joins import look_up, union_all
-from vialflow.operators.skew import salted_look_up
+from vialflow.operators.joins import look_up
+from vialflow.operators.skew import hot_links, salted_fan_out, salted_look_up
 from vialflow.plans.bookings import BOOKING_KEY, all_test_rows
+from vialflow.sources.schemas import LARGE_DIMENSIONS
 from vialflow.sources.tables import Tables
 
+# For each of the tables that grow, the ids that very many rows link to.
+Hot = Mapping[str, DataFrame]
+
+
+def link_to(name: str) -> Column:
+    """The id by which a booking refers to a row of one of the tables that grow."""
+    is_relative = name == "customer_family_members"
+    return rules.relative_id() if is_relative else F.col(LARGE_DIMENSIONS[name])
+
+
+def count_links(bookings: DataFrame, *names: str) -> Hot:
+    """Find the hot links to these tables, or to all that grow, in one pass over the bookings."""
+    return hot_links(bookings, {name: link_to(name) for name in names or LARGE_DIMENSIONS})
+
 
 def with_city(rows: DataFrame, tables: Tables) -> DataFrame:
     return look_up(rows, "city_id", tables.lookup("cities"), {"city_name": "name"})
@@ -42,31 +57,30 @@ def with_creator(rows: DataFrame, tables: Tables) -> DataFrame:
     return look_up(rows, "booking_by_id", staff, {"created_by_name": full_name()})
 
 
-def with_address(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
+def with_address(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
     columns = {"pincode": "pincode", "complete_address": "complete_address"}
-    return _in_large_table(rows, "address_id", tables["customer_addresses"], columns, sized_by)
+    return _in_large_table(rows, tables, "customer_addresses", columns, hot)
 
 
-def with_customer(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
+def with_customer(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
     """Add `mobile_number`, `holder_name`, `holder_gender` and `holder_dob` of the account."""
     columns = {"mobile_number": "mobile_number", **_person("holder")}
-    return _in_large_table(rows, "customer_id", tables["customers"], columns, sized_by)
+    return _in_large_table(rows, tables, "customers", columns, hot)
 
 
-def with_relative(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
+def with_relative(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
     """Add `relative_name`, `relative_gender` and `relative_dob`, whichever account booked."""
-    relatives = tables["customer_family_members"]
-    return _in_large_table(rows, rules.relative_id(), relatives, _person("relative"), sized_by)
+    return _in_large_table(rows, tables, "customer_family_members", _person("relative"), hot)
 
 
-def with_patient(rows: DataFrame, tables: Tables, sized_by: DataFrame | None = None) -> DataFrame:
+def with_patient(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
     """Add `patient_name`, `patient_gender`, `patient_dob` and the account's `mobile_number`."""
     patient = {
         f"patient_{fact}": rules.of_patient(F.col(f"holder_{fact}"), F.col(f"relative_{fact}"))
         for fact in ("name", "gender", "dob")
     }
-    sized_by = rows if sized_by is None else sized_by
-    linked = with_relative(with_customer(rows, tables, sized_by), tables, sized_by)
+    hot = hot or count_links(rows, "customers", "customer_family_members")
+    linked = with_relative(with_customer(rows, tables, hot), tables, hot)
     return linked.withColumns(patient).select(*rows.columns, "mobile_number", *patient)
 
 
@@ -92,15 +106,8 @@ def with_channel(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_test_rows(bookings: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each booking once per `test_id` in its own test table, or once with a null.
-
-    This is a left join in two halves, because Spark can split the rows of a booking with very many
-    tests over several tasks only in an inner join.
-    """
-    test_rows = all_test_rows(tables)
-    tested = test_rows.groupBy(*BOOKING_KEY).agg(F.lit(True).alias("_tested"))
-    untested = bookings.join(tested, BOOKING_KEY, "left").where("_tested IS NULL").drop("_tested")
-    return union_all([bookings.join(test_rows, BOOKING_KEY), untested])
+    """Repeat each booking once per `test_id` in its own test table, or once with a null."""
+    return salted_fan_out(bookings, all_test_rows(tables).where("id IS NOT NULL"), BOOKING_KEY)
 
 
 def with_lab_test(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -159,15 +166,13 @@ def with_masters(bookings: DataFrame, tables: Tables, listed_only: bool = False)
 
 
 def _in_large_table(
-    rows: DataFrame,
-    link: Column | str,
-    table: DataFrame,
-    columns: Mapping[str, Column | str],
-    sized_by: DataFrame | None,
+    rows: DataFrame, tables: Tables, name: str, columns: Mapping[str, Column | str], hot: Hot | None
 ) -> DataFrame:
     # Rows without a booking's id are narrow aggregates, which their values tell apart.
     identity = ["id"] if "id" in rows.columns else rows.columns
-    return salted_look_up(rows, link, table, columns, spread_by=identity, sized_by=sized_by)
+    large = hot[name] if hot else None
+    link = link_to(name)
+    return salted_look_up(rows, link, tables[name], columns, spread_by=identity, large=large)
 
 
 def _person(role: str) -> dict[str, Column | str]:

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.clock import age_years, resolve_date, slot_label
-from vialflow.operators.joins import within_key_range
 from vialflow.operators.profile import profile_columns
 from vialflow.plans import links
-from vialflow.plans.bookings import all_bookings, all_test_rows, upcoming_bookings
+from vialflow.plans.bookings import all_bookings, all_test_rows, own_test_rows, upcoming_bookings
+from vialflow.sources.schemas import REPORT_TABLES
 from vialflow.sources.tables import NarrowedTables, Source, Tables, open_tables
+from vialflow.storage import materialize
 
 # The report's columns in order, each with its header in the published sheet.
 REPORT_HEADERS = {
@@ -65,18 +67,16 @@ def report_rows(
 ) -> DataFrame:
     """One report row for each of `bookings`, after its own `leading` columns, in no order.
 
-    Unless `test_rows` are given, those in the bookings' range of ids are read: ids rise with time,
-    so for a few days' bookings that is a small part of the archive. The tables that grow with the
-    business are joined first, while the rows are still narrow.
+    All test rows are read unless `test_rows` are given; see `window_report_rows` for a small part
+    of the bookings. The tables that grow with the business are joined first, while the rows are
+    still narrow.
     """
-    if test_rows is None:
-        test_rows = within_key_range(all_test_rows(tables), "id", bookings)
-    if tables.is_bucketed:
-        tables = NarrowedTables(tables, bookings)
+    test_rows = all_test_rows(tables) if test_rows is None else test_rows
+    hot = links.count_links(bookings)
     linked = (
         links.with_test_lists(bookings, test_rows, tables)
-        .transform(links.with_patient, tables, sized_by=bookings)
-        .transform(links.with_address, tables, sized_by=bookings)
+        .transform(links.with_patient, tables, hot)
+        .transform(links.with_address, tables, hot)
         .transform(links.with_channel, tables)
         .transform(links.with_city, tables)
         .transform(links.with_lab, tables)
@@ -95,6 +95,25 @@ def report_rows(
     return linked.withColumns(derived).select(*leading, *REPORT_HEADERS)
 
 
+def window_report_rows(
+    bookings: DataFrame,
+    tables: Tables,
+    age_on: Column | date,
+    *,
+    test_rows: DataFrame | None = None,
+    **options: Any,
+) -> DataFrame:
+    """`report_rows` for the bookings of a few days, at a cost that follows their number.
+
+    They are stored once. Test rows, customers, relatives and addresses are then cut down to theirs
+    while being scanned, so none of those tables is shuffled whole.
+    """
+    window = materialize(bookings, "window")
+    test_rows = own_test_rows(window, all_test_rows(tables) if test_rows is None else test_rows)
+    narrowed = NarrowedTables(tables, window)
+    return report_rows(window, narrowed, age_on, test_rows=test_rows, **options)
+
+
 def booking_report(
     spark: SparkSession,
     source: Source,
@@ -107,8 +126,10 @@ def booking_report(
     `run_date` stands in for today, both for the window and for the patients' ages.
     """
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
+    tables.require(REPORT_TABLES)
     bookings = upcoming_bookings(tables, run_date, days_ahead)
-    return report_rows(bookings, tables, run_date, brand=brand).orderBy(REPORT_ORDER).drop("source")
+    report = window_report_rows(bookings, tables, run_date, brand=brand)
+    return report.orderBy(REPORT_ORDER).drop("source")
 
 
 def booked_test_lines(spark: SparkSession, source: Source) -> DataFrame:

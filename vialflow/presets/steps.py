@@ -227,8 +227,7 @@ def blank_nulls(spark: SparkSession, folder: str) -> DataFrame:
 def report_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The report's columns for the bookings of all dates."""
     tables = open_tables(spark, folder)
-    bookings, test_rows = all_bookings(tables), all_test_rows(tables)
-    return report_rows(bookings, tables, RUN_DATE, test_rows=test_rows, leading=[])
+    return report_rows(all_bookings(tables), tables, RUN_DATE, leading=[])
 
 
 def format_for_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ that names it. Readers follow the newest commit:
     <root>/data/000000000002-<random>/<part>/...
 
 A dataset has one writer at a time. It never deletes what an earlier run wrote, since readers may
-still be using it; `unused_folders` tells a retention job what has been superseded.
+still be using it; `superseded_folders` says what can be expired.
 """
 
 import json
@@ -161,5 +161,10 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
     return Dataset(spark, target).current().read("table")
 
 
+def superseded_folders(spark: SparkSession, target: str) -> list[str]:
+    """The folders of `target` that hold only what earlier runs wrote, for you to expire."""
+    return Dataset(spark, target).unused_folders()
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"

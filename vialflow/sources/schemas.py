@@ -1,6 +1,6 @@
 """The declared columns of every source table. No reader infers a type."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 MONEY = "decimal(12,2)"
 
@@ -93,14 +93,22 @@ class SchemaMismatch(ValueError):
     """An input does not have the columns that are declared for it."""
 
 
+class IncompleteSource(SchemaMismatch):
+    """A source lacks these tables, or columns named `table.column`."""
+
+    def __init__(self, missing: Sequence[str]):
+        super().__init__(f"the source lacks {', '.join(missing)}")
+        self.missing = list(missing)
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """`columns` as a schema that Spark's readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def require_columns(table: str, found: Iterable[str]) -> None:
-    """Raise `SchemaMismatch` unless `found` has every column declared for `table`."""
+    """Raise `IncompleteSource` unless `found` has every column declared for `table`."""
     present = {name.lower() for name in found}
-    missing = [name for name in TABLES[table] if name not in present]
+    missing = [f"{table}.{name}" for name in TABLES[table] if name not in present]
     if missing:
-        raise SchemaMismatch(f"{table} lacks {', '.join(missing)}")
+        raise IncompleteSource(missing)

@@ -1,17 +1,32 @@
 """One way to read the source tables, wherever they are kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.concurrency import for_each
+from vialflow.operators.joins import probably_matching
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.schemas import LARGE_DIMENSIONS, LOOKUP_KINDS, TABLES, ddl
+from vialflow.sources.schemas import (
+    LARGE_DIMENSIONS,
+    LOOKUP_KINDS,
+    TABLES,
+    IncompleteSource,
+    ddl,
+    require_columns,
+)
 
 
 class Tables(ABC):
-    """The source tables by name, each with its declared columns and types."""
+    """The source tables by name, each with its declared columns and types.
+
+    Opening a table that is absent or lacks a declared column fails, since it would otherwise read
+    as all null. Further columns, and their order, do not matter.
+    """
 
     # Whether the large tables can be joined on their id without being shuffled.
     is_bucketed = False
@@ -29,9 +44,9 @@ class Tables(ABC):
         """One of the small tables in `LOOKUP_KINDS`."""
         return self["lookups"].where(F.col("kind") == kind).select(*LOOKUP_KINDS[kind])
 
-    @abstractmethod
-    def stored_columns(self, name: str) -> list[str]:
-        """The columns that the table really has, whatever is declared for it."""
+    def require(self, names: Iterable[str]) -> None:
+        """Open these tables side by side, so that a job fails before it has done any work."""
+        for_each(self.spark, names, self.__getitem__, at_once=len(TABLES))
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
@@ -49,15 +64,18 @@ class ParquetTables(Tables):
         super().__init__(spark)
         self._published = Dataset(spark, folder).current()
 
-    def stored_columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(*self._paths(name)).columns
-
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(*self._paths(name))
-
-    def _paths(self, name: str) -> list[str]:
         parts = [self._published.path(part) for part in self._published.named(name)]
-        return parts or [self._published.root / f"{name}.parquet"]
+        paths = parts or [self._published.root / f"{name}.parquet"]
+        try:
+            require_columns(name, self.spark.read.parquet(*paths).columns)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise IncompleteSource([name]) from error
+            # A folder that has no files yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(*paths)
 
 
 class CatalogTables(Tables):
@@ -69,19 +87,20 @@ class CatalogTables(Tables):
         super().__init__(spark)
         self._database = database
 
-    def stored_columns(self, name: str) -> list[str]:
-        return self.spark.table(f"{self._database}.{name}").columns
-
     def _read(self, name: str) -> DataFrame:
-        declared = [F.col(column).cast(kind) for column, kind in TABLES[name].items()]
-        return self.spark.table(f"{self._database}.{name}").select(declared)
+        if not self.spark.catalog.tableExists(f"{self._database}.{name}"):
+            raise IncompleteSource([name])
+        stored = self.spark.table(f"{self._database}.{name}")
+        require_columns(name, stored.columns)
+        return stored.select([F.col(column).cast(kind) for column, kind in TABLES[name].items()])
 
 
 class NarrowedTables(Tables):
-    """Tables of which the `LARGE_DIMENSIONS` keep only the rows that some bookings refer to.
+    """Tables of which the `LARGE_DIMENSIONS` keep about the rows that some bookings refer to.
 
-    This pays where those rows can be picked without shuffling the table: when the bookings are few
-    enough for their ids to be broadcast, or when the table is bucketed.
+    The others are dropped as they are scanned, so no dimension is shuffled whole: by a bitmap of
+    the bookings' links, or exactly if the table is bucketed. The bookings should be stored or
+    cached, since they are read for each dimension.
     """
 
     def __init__(self, tables: Tables, bookings: DataFrame):
@@ -92,14 +111,13 @@ class NarrowedTables(Tables):
     def lookup(self, kind: str) -> DataFrame:
         return self._tables.lookup(kind)
 
-    def stored_columns(self, name: str) -> list[str]:
-        return self._tables.stored_columns(name)
-
     def _read(self, name: str) -> DataFrame:
         if name not in LARGE_DIMENSIONS:
             return self._tables[name]
-        ids = self._bookings.select(F.col(LARGE_DIMENSIONS[name]).alias("id")).distinct()
-        return self._tables[name].join(ids, "id", "left_semi")
+        ids = self._bookings.select(F.col(LARGE_DIMENSIONS[name]).alias("id"))
+        if self._tables.is_bucketed:
+            return self._tables[name].join(ids.distinct(), "id", "left_semi")
+        return probably_matching(self._tables[name], ["id"], ids)
 
 
 Source = str | PathLike | Tables
