@@ -5,47 +5,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.plans.changes import changed_after, is_delete, latest_changes
-from vialflow.sinks.dataset import Dataset
+from vialflow.plans.changes import changed_after, is_delete, latest_states
+from vialflow.sinks.batch_tables import UpsertTable
 from vialflow.sources.schemas import BOOKING
 from vialflow.sources.tables import Source, open_tables
 
-_STATES = "states"
-
 
 def merge_booking_changes(
     spark: SparkSession, source: Source, target: str, copied_at: datetime
 ) -> list[str]:
     """Merge each day's published changes into `target`, oldest first, and return the days merged.
 
-    The first run starts from the live table, which was copied at `copied_at`. Every booking keeps
-    the `change_id` that decided it, also once deleted, so a late change can neither overwrite a
-    newer one nor bring a booking back.
+    The first run starts from the live table, which was copied at `copied_at`. A day writes only the
+    bookings that it changed. Each keeps the `change_id` that decided it, so a late change can
+    neither overwrite a newer one nor bring a booking back; a deleted one keeps nothing else.
 
     A day is recorded as done in the same commit as its result, so a stopped run resumes with the
     first unfinished day. A day that has gained rows since it was merged is merged again.
     """
-    tables, dataset = open_tables(spark, source), Dataset(spark, target)
-    if _STATES not in dataset.current().parts:
+    tables, table = open_tables(spark, source), _merged_table(spark, target)
+    if not table.exists():
         as_copied = {"change_id": F.lit(None).cast("bigint"), "op": F.lit("insert")}
-        with dataset.publish() as draft:
-            draft.write(_STATES, tables["bookings"].withColumns(as_copied))
-            draft.facts["merged"] = {}
+        copied = tables["bookings"].withColumns(as_copied)
+        table.upsert(copied, table.next_batch(), newness=F.col("change_id"), merged={})
 
     changes = tables["booking_changes"].where(changed_after(copied_at))
     published_on = F.col("published_at").cast("date")
-    merged = dataset.current().facts["merged"]
+    merged = table.dataset.current().facts["merged"]
     days = sorted(changes.groupBy(published_on).count().collect())
     pending = {day: rows for day, rows in days if merged.get(day.isoformat()) != rows}
     for day, rows in pending.items():
-        with dataset.publish() as draft:
-            states = draft.previous.read(_STATES)
-            batch = changes.where(published_on == day).select(states.columns)
-            draft.write(_STATES, latest_changes(states.unionByName(batch)))
-            draft.facts["merged"] = {**draft.previous.facts["merged"], day.isoformat(): rows}
+        merged[day.isoformat()] = rows
+        states = latest_states(changes.where(published_on == day))
+        table.upsert(states, table.next_batch(), is_delete(), F.col("change_id"), merged=merged)
     return [day.isoformat() for day in pending]
 
 
 def read_merged_bookings(spark: SparkSession, target: str) -> DataFrame:
     """The live bookings as of the last day merged into `target`."""
-    return Dataset(spark, target).current().read(_STATES).where(~is_delete()).select(*BOOKING)
+    return _merged_table(spark, target).read().select(*BOOKING)
+
+
+def _merged_table(spark: SparkSession, target: str) -> UpsertTable:
+    return UpsertTable(spark, target, ["id"])

@@ -46,6 +46,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_group(changes, ["id"], F.struct("change_id"))
 
 
+def latest_states(changes: DataFrame) -> DataFrame:
+    """Each changed booking with its deciding `change_id` and `op`; only its id if it is deleted."""
+    values = [F.when(~is_delete(), F.col(name)).alias(name) for name in BOOKING if name != "id"]
+    return latest_changes(changes.select("id", *values, "change_id", "op"))
+
+
 def change_sequences(changes: DataFrame, *columns: Column | str) -> OrderedGroups:
     """Each booking's changes in order and without copies, narrowed to `columns`."""
     narrow = changes.select("id", "change_id", *columns)

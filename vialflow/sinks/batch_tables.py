@@ -26,6 +26,10 @@ class _BatchTable:
     def exists(self) -> bool:
         return bool(self.dataset.current().parts)
 
+    def next_batch(self) -> int:
+        """The number after the last one committed, for a writer that has no numbers of its own."""
+        return self.dataset.current().facts.get("batch", -1) + 1
+
     def _commit(
         self,
         rows: DataFrame,
@@ -43,7 +47,7 @@ class _BatchTable:
             return
         with self.dataset.publish() as draft:
             parts = list(draft.previous.parts)
-            kept = len(parts) - _parts_to_absorb(draft.number)
+            kept = max(len(parts) - _parts_to_absorb(draft.number), 0)
             if parts[kept:]:
                 rows = combine(rows.unionByName(draft.previous.read(*parts[kept:])), kept == 0)
             draft.keep(parts[:kept])
@@ -87,17 +91,20 @@ class UpsertTable(_BatchTable):
 
         Later batches are newer, unless `newness` gives each row a number of its own.
         """
-        marks = {
-            "_deleted": F.lit(False) if deletes is None else deletes,
-            "_newness": F.lit(batch if newness is None else newness).cast("bigint"),
-        }
 
         def combine(together: DataFrame, is_everything: bool) -> DataFrame:
             # A deletion is remembered for as long as an older row may exist or still arrive.
             newest = self._newest(together)
             return newest.where(~F.col("_deleted")) if is_everything and newness is None else newest
 
-        self._commit(rows.withColumns(marks), batch, combine, **facts)
+        marked = self._marked(rows, deletes, batch if newness is None else newness)
+        self._commit(marked, batch, combine, **facts)
+
+    def replace(self, rows: DataFrame, batch: int, **facts: Any) -> None:
+        """Make `rows`, one per key, the whole table."""
+        with self.dataset.publish() as draft:
+            draft.write(f"up-to-{batch}", self._marked(rows, None, batch))
+            draft.facts.update(facts, batch=batch)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -113,6 +120,10 @@ class UpsertTable(_BatchTable):
             rows = self._newest(rows)
         return rows.where(~F.col("_deleted")).drop("_deleted", "_newness")
 
+    def _marked(self, rows: DataFrame, deletes: Column | None, newness: Column | int) -> DataFrame:
+        deleted = F.lit(False) if deletes is None else deletes
+        return rows.withColumns({"_deleted": deleted, "_newness": F.lit(newness).cast("bigint")})
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_group(rows, self.keys, F.struct("_newness")).select(rows.columns)
 
