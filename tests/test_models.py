@@ -12,6 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, select, write_tables
 from vialflow.models import recommendations
 from vialflow.presets import predictions
+from vialflow.sinks.dataset import Dataset
 
 TURNAROUNDS = """
     WITH firsts AS (
@@ -165,14 +166,25 @@ def test_recommendations_are_new_to_the_patient_and_beat_popularity(spark, large
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_a_model_too_large_for_memory_recommends_the_same(spark, request, target, tables):
+def test_any_tiling_ranks_like_adding_up_the_model_by_hand(spark, request, target, tables):
     source = request.getfixturevalue(tables)
     old = recommendations.patient_histories(spark, source, date(2024, 3, 1))
     recommendations.train_recommender(old, target)
+    model = Dataset(spark, target).current()
+    popularity = dict(rows_of(model.read("candidates")))
+    shares = Counter({(had, new): share for had, new, share in rows_of(model.read("affinities"))})
+
     # These histories also hold entries that the model has never seen.
-    histories = recommendations.patient_histories(spark, source, date(2025, 1, 1))
-    by_joins = recommendations.recommend(histories, target, most_in_memory=0)
-    assert_same_rows(rows_of(by_joins), rows_of(recommendations.recommend(histories, target)))
+    histories, expected = recommendations.patient_histories(spark, source, date(2025, 1, 1)), []
+    for *patient, own in rows_of(histories):
+        points = {
+            new: len(own) * popularity[new] + sum(shares[had, new] for had in own)
+            for new in sorted(popularity.keys() - own)
+        }
+        for place, (new, total) in enumerate(Counter(points).most_common(5), start=1):
+            expected.append((*patient, place, new, total / len(own) / 1e9))
+    for tiling in ({}, {"tile_patients": 700, "tile_shares": len(popularity) ** 2 // 5 + 1}):
+        assert_same_rows(rows_of(recommendations.recommend(histories, target, **tiling)), expected)
 
 
 def without_progress(rows):

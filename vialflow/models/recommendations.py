@@ -5,8 +5,9 @@ booked the second. A candidate's score is the mean of those shares over the pati
 plus a little of its overall popularity, which orders the candidates that nothing points to.
 """
 
-from collections.abc import Iterator
 from datetime import date
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.nulls import all_present
 from vialflow.operators.cooccurrence import cooccurrences
-from vialflow.operators.joins import look_up
+from vialflow.operators.joins import look_up, union_all
+from vialflow.operators.tiles import Side, map_tiles
 from vialflow.plans import links
 from vialflow.plans.bookings import PATIENT_KEY, all_bookings
 from vialflow.sinks.dataset import Dataset
 from vialflow.sources.tables import Source, open_tables
 from vialflow.storage import materialize
+from vialflow.workers import Batches
 
 # Shares are whole billionths, so that sums, and thereby ties, do not depend on their order.
 _WHOLE = 10**9
@@ -28,7 +31,8 @@ _POPULARITY_WEIGHT = 0.01
 # Added to an entry's patients, so that one with very few does not give confident shares.
 _SHRINKAGE = 10
 
-_RANKED = "place int, master_id bigint, points bigint, entries int"
+_PATIENTS_PER_BATCH = 2000
+_RANKED = "master_id bigint, points bigint, entries int"
 
 
 def recommended_tests(
@@ -77,83 +81,67 @@ def train_recommender(histories: DataFrame, model_folder: str) -> None:
 
 
 def recommend(
-    histories: DataFrame, model_folder: str, places: int = 5, most_in_memory: int = 2000
+    histories: DataFrame,
+    model_folder: str,
+    places: int = 5,
+    tile_patients: int = 10_000,
+    tile_shares: int = 2_000_000,
 ) -> DataFrame:
     """Each patient's best `places` candidates among those that are not in their history.
 
-    A model of at most `most_in_memory` candidates is sent to the tasks as a matrix, of 32 MB at
-    the default. A larger one is applied by joins, with the same result.
+    Patients are dealt into blocks of about `tile_patients`, and candidates into blocks with about
+    `tile_shares` affinities. A task ranks one block of candidates for one block of patients, so
+    neither the model nor the patients of a popular entry ever gather in one place.
     """
     model = Dataset(histories.sparkSession, model_folder).current()
-    fits = 0 < model.facts["candidates"] <= most_in_memory
-    rank = _rank_with_matrix if fits else _rank_with_joins
-    ranked = rank(histories, model.read("candidates"), model.read("affinities"), places)
-    score = F.col("points") / F.col("entries") / _WHOLE
-    return ranked.select(*PATIENT_KEY, "place", "master_id", score.alias("score"))
-
-
-def _rank_with_matrix(
-    histories: DataFrame, candidates: DataFrame, affinities: DataFrame, places: int
-) -> DataFrame:
-    ids, popularity = (c.to_numpy() for c in candidates.toArrow().sort_by("master_id").columns)
-    had, suggested, share = (c.to_numpy() for c in affinities.toArrow().columns)
-    matrix = np.zeros((len(ids), len(ids)), dtype=np.int64)
-    matrix[np.searchsorted(ids, had), np.searchsorted(ids, suggested)] = share
-    shared = histories.sparkSession.sparkContext.broadcast(matrix)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = batch["masters"].value_lengths().to_numpy()
-            masters = batch["masters"].flatten().to_numpy()
-            starts, is_known = np.cumsum(entries) - entries, np.isin(masters, ids)
-            points = np.outer(entries, popularity)
-            booked = np.zeros(points.shape, dtype=bool)
-            for nth in range(entries.max(initial=0)):
-                rows = np.flatnonzero(entries > nth)
-                rows = rows[is_known[starts[rows] + nth]]
-                own = np.searchsorted(ids, masters[starts[rows] + nth])
-                points[rows] += shared.value[own]
-                booked[rows, own] = True
-            points[booked] = -1
-            for place in range(1, places + 1):
-                best = (np.arange(len(batch)), points.argmax(axis=1))
-                found = {
-                    **{name: batch[name] for name in PATIENT_KEY},
-                    "place": np.full(len(batch), place, dtype=np.int32),
-                    "master_id": ids[best[1]],
-                    "points": points[best],
-                    "entries": entries,
-                }
-                yield pa.record_batch(found).filter(points[best] >= 0)
-                points[best] = -1
-
-    return histories.mapInArrow(rank, f"{histories.select(PATIENT_KEY).schema.toDDL()}, {_RANKED}")
-
-
-def _rank_with_joins(
-    histories: DataFrame, candidates: DataFrame, affinities: DataFrame, places: int
-) -> DataFrame:
-    histories = histories.withColumn("entries", F.size("masters"))
-    pointed_to = histories.withColumn("had", F.explode("masters")).join(affinities, "had")
-    # A candidate that nothing points to can only win on popularity, so only if it is among the
-    # most popular ones, counting as many as could be booked already or placed. The window that
-    # ranks them has one row per catalogue entry.
-    most_popular = Window.orderBy(F.desc("popularity"), "master_id")
-    charts = candidates.select("master_id", F.row_number().over(most_popular).alias("rank"))
-    popular = (
-        histories.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("entries") + places)))
-        .join(charts, "rank")
-        .withColumn("share", F.lit(0))
+    patient_blocks = max(1, ceil(histories.count() / tile_patients))
+    candidate_blocks = max(1, ceil(model.facts["candidates"] ** 2 / tile_shares))
+    scores = union_all([model.read("candidates"), model.read("affinities")])
+    ranked = map_tiles(
+        Side(histories, PATIENT_KEY, patient_blocks),
+        Side(scores, ["master_id"], candidate_blocks),
+        partial(_rank_tile, places=places),
+        f"{histories.select(PATIENT_KEY).schema.toDDL()}, {_RANKED}",
     )
     best_first = Window.partitionBy(*PATIENT_KEY).orderBy(F.desc("points"), "master_id")
-    return (
-        pointed_to.drop("had")
-        .unionByName(popular.drop("rank"))
-        .where(~F.array_contains("masters", F.col("master_id")))
-        .groupBy(*PATIENT_KEY, "entries", "master_id")
-        .agg(F.sum("share").alias("shares"))
-        .join(candidates, "master_id")
-        .withColumn("points", F.col("shares") + F.col("entries") * F.col("popularity"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-    )
+    return ranked.select(
+        *PATIENT_KEY,
+        F.row_number().over(best_first).alias("place"),
+        "master_id",
+        (F.col("points") / F.col("entries") / _WHOLE).alias("score"),
+    ).where(F.col("place") <= places)
+
+
+def _rank_tile(histories: pa.Table, scores: pa.Table, places: int) -> Batches:
+    candidates = scores.select(["master_id", "popularity"]).drop_null().sort_by("master_id")
+    affinities = scores.select(["had", "master_id", "share"]).drop_null()
+    ids, popularity = (column.to_numpy() for column in candidates.columns)
+    had, suggested, share = (column.to_numpy() for column in affinities.columns)
+    known = np.union1d(had, ids)
+    shares = np.zeros((len(known), len(ids)), np.int64)
+    shares[np.searchsorted(known, had), np.searchsorted(ids, suggested)] = share
+    is_itself = known[:, None] == ids
+
+    for batch in histories.to_batches(_PATIENTS_PER_BATCH):
+        entries = batch["masters"].value_lengths().to_numpy()
+        masters = batch["masters"].flatten().to_numpy()
+        starts, is_known = np.cumsum(entries) - entries, np.isin(masters, known)
+        points = np.outer(entries, popularity)
+        booked = np.zeros(points.shape, dtype=bool)
+        for nth in range(entries.max(initial=0)):
+            rows = np.flatnonzero(entries > nth)
+            rows = rows[is_known[starts[rows] + nth]]
+            own = np.searchsorted(known, masters[starts[rows] + nth])
+            points[rows] += shares[own]
+            booked[rows] |= is_itself[own]
+        points[booked] = -1
+        for _ in range(places):
+            best = (np.arange(len(batch)), points.argmax(axis=1))
+            found = {
+                **{name: batch[name] for name in PATIENT_KEY},
+                "master_id": ids[best[1]],
+                "points": points[best],
+                "entries": entries,
+            }
+            yield pa.record_batch(found).filter(points[best] >= 0)
+            points[best] = -1
