@@ -1,144 +1,141 @@
-"""Find, for each set, an earlier set that is nearly the same. No match is missed.
+"""Find, for each set, an earlier set that is nearly the same, with a linear number of comparisons.
 
-Two sets are only compared if they share a signature, the hash of a few of their words:
+Exact copies are found by grouping. The other sets are hashed into buckets by bands of MinHash
+values (Indyk and Motwani, 1998), and are compared only within a bucket:
 
-* A small set can lose at most two words to a match. Its signatures are all its subsets with that
-  many left out, so sharing one is as good as matching.
-* A larger set has too many such subsets. But the rarest words that it shares with a match must be
-  among its own rarest, so its signatures are the small combinations of those (the prefix filter
-  of Xiao, Wang, Lin and Yu, 2008).
-
-A set is first compared with just the earliest holder of each signature, which settles a crowd of
-near-copies in one comparison apiece. Only a set that finds no match there meets the other holders.
+* In a small bucket, a set is compared with each earlier one.
+* In a crowded bucket, it is compared with the earliest, which settles a crowd of near-copies at
+  once. While any of its sets lacks a match, the bucket is split by further MinHash values, as in an
+  LSH forest (Bawa, Condie and Ganesan, 2005). No bucket is capped or dropped.
 """
 
 from fractions import Fraction
+from functools import partial
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.functions.numbers import or_zero, quotient
 from vialflow.operators.joins import look_up, union_all
 from vialflow.operators.ordered import first_per_group
-from vialflow.operators.skew import with_group_aggregates
-from vialflow.storage import materialize
+from vialflow.operators.skew import large_groups, salted_join, salted_look_up, with_group_aggregates
+from vialflow.storage import Scratch, materialize
+from vialflow.workers import Batches, map_batches
+
+_SMALL_BUCKET = 8
 
-# Up to this many unshared words, signatures are whole subsets.
-_SUBSET_SLACK = 2
-# Beyond that: up to so many unshared words, they combine this many rare words, and then just one.
-_RARE_WORDS_BY_SLACK = {7: 3, 15: 2}
-_MOST_PICKS = 3
+# A band is as long as it can be while two sets right at the threshold share it this often.
+_BAND_CHANCE = 1 / 12
 
-_BUCKET = ["signature", "match_size", "match_skipped"]
+_BUCKETS_PER_SLICE = 20_000
 
+# Odd multipliers that spread the bits of 64-bit integers.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)
 
-def earlier_similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each `id` that has one, a smaller `match_id` with its Jaccard `similarity`.
+
+def earlier_similar_sets(rows: DataFrame, threshold: Fraction, risk: float = 0.002) -> DataFrame:
+    """For each `id` that has one, a smaller `match_id` with its exact Jaccard `similarity`.
 
     `words` is a sorted, non-empty array of distinct strings. Sets match if their similarity is at
-    least `threshold`.
+    least `threshold`. A pair right at the threshold shares no bucket with the chance `risk`, and a
+    closer pair more rarely. An exact copy is never missed.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    # Leading with a hash lets Spark sort by a number and only rarely compare the arrays.
-    digested = rows.withColumn("digest", F.xxhash64("words"))
-    rows = with_group_aggregates(
-        digested, ["digest", "words"], F.min("id").alias("match_id"), spread_by="id"
-    )
-    rows = materialize(rows.drop("digest"), "sets")
-    sets = rows.where("id = match_id").select("id", "words")
-    copies = rows.where("id <> match_id").selectExpr("id", "match_id", "1D AS similarity")
-
-    signatures = materialize(_signatures(_hashes(sets, threshold), threshold), "signatures")
-    holders = signatures.withColumnsRenamed({c: f"match_{c}" for c in ("id", "size", "skipped")})
-    earliest = holders.groupBy(*_BUCKET).agg(F.min("match_id").alias("match_id"))
-    most_shared = F.expr("least(size - skipped, match_size - match_skipped)")
-    promising = _is_similar(most_shared, F.col("size"), F.col("match_size"), threshold)
-    leads = signatures.join(earliest, "signature").where("match_id < id").where(promising)
-    leads = materialize(leads.select("id", "match_id", *_BUCKET), "leads")
-
-    settled = materialize(_verified(leads, sets, threshold), "settled")
-    unsettled = leads.join(settled, "id", "left_anti").drop("match_id")
-    remaining = unsettled.join(holders, _BUCKET).where("match_id < id")
-    return union_all([copies, settled, _verified(remaining, sets, threshold)])
-
-
-def _is_similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
-
-
-def _least_shared(size: Column, threshold: Fraction) -> Column:
-    """The fewest words that a set shares with any match."""
-    return quotient(size * threshold.numerator - 1, threshold.denominator).cast("int") + 1
-
-
-def _rare_words(shared: Column, threshold: Fraction) -> Column:
-    """How many rare words make a signature for matches that share so many; null for subsets."""
-    slack = quotient(shared * (threshold.denominator - threshold.numerator), threshold.numerator)
-    count = F.when(slack <= _SUBSET_SLACK, None)
-    for most_slack, words in _RARE_WORDS_BY_SLACK.items():
-        count = count.when(slack <= most_slack, F.least(shared, F.lit(words)))
-    return count.otherwise(1)
-
-
-def _hashes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's words as `hashes`, the rarest first where its signatures depend on that."""
-    hashed = sets.select("id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    is_large = _rare_words(F.size("hashes"), threshold).isNotNull()
-    words = hashed.where(is_large).select("id", F.explode("hashes").alias("hash"))
-    rarest_first = (
-        with_group_aggregates(words, ["hash"], F.count("*").alias("count"), spread_by="id")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"))
+    with Scratch(rows.sparkSession, "similar-sets") as scratch:
+        # Leading with a hash lets Spark sort by a number and only rarely compare the arrays.
+        digested = rows.withColumn("digest", F.xxhash64("words"))
+        grouped = with_group_aggregates(
+            digested, ["digest", "words"], F.min("id").alias("match_id"), spread_by="id"
+        )
+        grouped = scratch.materialize(grouped.drop("digest"))
+        found = [grouped.where("id <> match_id").selectExpr("id", "match_id", "1D AS similarity")]
+        if threshold < 1:
+            sets = grouped.where("id = match_id").select("id", "words")
+            found += _near_matches(sets, threshold, risk, scratch)
+        return materialize(union_all(found), "similar-sets")
+
+
+def _near_matches(
+    sets: DataFrame, threshold: Fraction, risk: float, scratch: Scratch
+) -> list[DataFrame]:
+    band = max(1, int(log(_BAND_CHANCE) / log(threshold)))
+    bands = ceil(log(risk) / log(1 - threshold**band))
+    placed = sets.withColumns(
+        {"settled": F.lit(False), "buckets": F.sequence(F.lit(1), F.lit(bands).cast("bigint"))}
     )
-    return hashed.where(~is_large).unionByName(rarest_first)
-
+    matches = []
+    while True:
+        minima = ceil(band / 2) if matches else band
+        members = _sharing_a_bucket(_split_buckets(placed, minima), scratch)
+        matches.append(scratch.materialize(_verified(_proposed_pairs(members), sets, threshold)))
+
+        crowded = members.where(F.col("size") > _SMALL_BUCKET)
+        crowded = look_up(crowded, "id", matches[-1], {"match_id": "match_id"})
+        crowded = crowded.withColumn("settled", F.col("settled") | F.col("match_id").isNotNull())
+        unsettled = scratch.materialize(crowded.where("NOT settled").select("bucket").distinct())
+        if unsettled.isEmpty():
+            return matches
+        placed = (
+            salted_join(crowded, unsettled, ["bucket"], spread_by=["id"])
+            .groupBy("id", "settled")
+            .agg(F.collect_list("bucket").alias("buckets"))
+            .join(sets, "id")
+        )
 
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's `signature`s, with its `size` and the words `skipped` as unshared to get them.
 
-    Either kind is made by picking positions: those left out of a subset, or the rare words kept.
-    """
-    size, shared = F.size("hashes"), F.col("shared")
-    least = _least_shared(size, threshold)
-    rare_words = _rare_words(shared, threshold)
-    is_subset = rare_words.isNull()
-    whole_set = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-    # Of the overlaps that use the same number of rare words, the smallest covers the others.
-    is_smallest = (shared == least) | ~rare_words.eqNullSafe(_rare_words(shared - 1, threshold))
-    rows = (
-        sets.withColumn("shared", F.explode(F.sequence(least, size)))
-        .where(is_subset | is_smallest)
-        .withColumns(
-            {
-                "picks": F.coalesce(rare_words, size - shared),
-                "among": F.coalesce(rare_words + size - shared, size),
-                "signature": F.when(is_subset, whole_set).otherwise(0),
-                "last_pick": F.lit(0),
-            }
-        )
+def _split_buckets(placed: DataFrame, band: int) -> DataFrame:
+    """Move each set from every one of its `buckets` to the `bucket` that `band` minima pick."""
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    return map_batches(
+        placed.select("id", "settled", "buckets", hashes.alias("hashes")),
+        partial(_hash_bands, band=band),
+        "id bigint, settled boolean, bucket bigint",
     )
-    for pick in range(1, _MOST_PICKS + 1):
-        places = F.sequence(F.col("last_pick") + 1, F.col("among") - F.col("picks") + pick)
-        picked = or_zero(F.try_element_at("hashes", "place"))
-        rows = rows.withColumn("place", F.explode_outer(F.when(F.col("picks") >= pick, places)))
-        rows = rows.withColumns(
-            {
-                "signature": F.col("signature").bitwiseXOR(picked),
-                "last_pick": F.coalesce("place", "last_pick"),
-            }
-        )
-    skipped = F.when(is_subset, F.col("picks")).otherwise(F.col("last_pick") - F.col("picks"))
-    return rows.select("id", "signature", size.alias("size"), skipped.alias("skipped"))
+
+
+def _hash_bands(batches: Batches, band: int) -> Batches:
+    for batch in batches:
+        all_buckets = batch["buckets"].flatten().to_numpy().view(np.uint64)
+        owners = batch["buckets"].value_parent_indices()
+        for start in range(0, len(owners), _BUCKETS_PER_SLICE):
+            rows = batch.drop_columns("buckets").take(owners[start : start + _BUCKETS_PER_SLICE])
+            sizes = rows["hashes"].value_lengths().to_numpy()
+            bucket = all_buckets[start : start + _BUCKETS_PER_SLICE] * _MIXERS[0]
+            ranks = rows["hashes"].flatten().to_numpy().view(np.uint64) ^ np.repeat(bucket, sizes)
+            for _ in range(band):
+                ranks = (ranks ^ ranks >> 32) * _MIXERS[1]
+                least = np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes)
+                bucket = (bucket ^ bucket >> 32 ^ least) * _MIXERS[0]
+            signed = pa.array(bucket.view(np.int64))
+            yield rows.drop_columns("hashes").append_column("bucket", signed)
+
+
+def _sharing_a_bucket(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries that are not alone, with their bucket's `size` and `earliest` id."""
+    summary = F.count("*").alias("size"), F.min("id").alias("earliest")
+    buckets = scratch.materialize(entries.groupBy("bucket").agg(*summary).where("size > 1"))
+    large = large_groups(buckets, ["bucket"], counted_in="size")
+    members = salted_join(entries, buckets, ["bucket"], spread_by=["id"], large=large)
+    return scratch.materialize(members)
+
+
+def _proposed_pairs(members: DataFrame) -> DataFrame:
+    seeking = members.where("NOT settled")
+    small = members.where(F.col("size") <= _SMALL_BUCKET).selectExpr("bucket", "id AS match_id")
+    pairs = seeking.where(F.col("size") <= _SMALL_BUCKET).join(small, "bucket")
+    with_earliest = seeking.selectExpr("id", "earliest AS match_id")
+    return pairs.select("id", "match_id").union(with_earliest).where("match_id < id").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Of the proposed pairs that really match, the one with the smallest `match_id` per `id`."""
-    pairs = look_up(pairs.select("id", "match_id").distinct(), "id", sets, {"own": "words"})
-    pairs = look_up(pairs, "match_id", sets, {"other": "words"})
+    pairs = salted_look_up(pairs, "match_id", sets, {"other": "words"}, spread_by=["id"])
+    pairs = look_up(pairs, "id", sets, {"own": "words"})
     shared = F.size(F.array_intersect("own", "other"))
-    size, other_size = F.size("own"), F.size("other")
-    matches = pairs.where(_is_similar(shared, size, other_size, threshold)).select(
-        "id", "match_id", (shared / (size + other_size - shared)).alias("similarity")
-    )
+    either = F.size("own") + F.size("other") - shared
+    matches = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
+    matches = matches.select("id", "match_id", (shared / either).alias("similarity"))
     return first_per_group(matches, ["id"], "match_id")
