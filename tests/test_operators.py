@@ -5,22 +5,38 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, rows_of
+from vialflow.operators import set_similarity
+from vialflow.operators.allotment import allot
 from vialflow.operators.components import connected_components
 from vialflow.operators.cooccurrence import cooccurrences
 from vialflow.operators.edit_distance import within_edit_distance
 from vialflow.operators.itemsets import frequent_itemsets
-from vialflow.operators.joins import join_back, look_up, matching_rows, within_key_range
+from vialflow.operators.joins import (
+    join_back,
+    look_up,
+    matching_rows,
+    probably_matching,
+    within_key_range,
+)
 from vialflow.operators.ordered import ordered_groups
 from vialflow.operators.ranks import cumulative_counts, quantile
 from vialflow.operators.sampling import stratified_sample
 from vialflow.operators.set_similarity import earlier_similar_sets
-from vialflow.operators.skew import GROUP_ROWS_SETTING, salted_look_up, with_group_aggregates
+from vialflow.operators.skew import (
+    GROUP_ROWS_SETTING,
+    large_groups,
+    salted_fan_out,
+    salted_look_up,
+    with_group_aggregates,
+)
+from vialflow.storage import shared_folder
 
 
 @pytest.fixture
@@ -73,6 +89,31 @@ def test_a_salted_look_up_equals_a_plain_one_and_spreads_hot_links(spark, skewed
     assert max(tasks.values()) < 750
 
 
+def test_any_number_of_large_groups_is_split_into_any_number_of_pieces(spark, configure):
+    configure({**AS_IF_LARGE, GROUP_ROWS_SETTING: 1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(265_000).selectExpr("id", "least(id div 20, 12000) AS key")
+    assert Counter(rows_of(large_groups(rows, ["key"]), "_pieces")) == {(20,): 12_000, (25_000,): 1}
+    joined = salted_look_up(rows, "key", spark.range(12_001), {"found": "id"}, spread_by=["id"])
+    tasks = joined.select("found", F.spark_partition_id()).distinct().groupBy("found").count()
+    assert tasks.where("count > 1").count() == 12_001
+
+
+def test_a_salted_fan_out_equals_a_left_join_and_spreads_equal_rows(spark, skewed, configure):
+    configure({**AS_IF_LARGE, GROUP_ROWS_SETTING: 2, "spark.sql.adaptive.enabled": False})
+    one, many = spark.range(-5, 150).toDF("key"), skewed.selectExpr("key", "value % 2 AS odd")
+    joined = salted_fan_out(one, many, ["key"])
+    assert_same_rows(rows_of(joined), rows_of(one.join(many, "key", "left")))
+    assert final_plan(joined).count("Range (") == 2
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 500
+
+
+def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 20 = 0")
+    kept = set(rows_of(probably_matching(rows, ["key"], wanted)))
+    assert kept >= set(rows_of(wanted)) and len(kept) < 10_100
+
+
 def test_group_aggregates_equal_a_window_and_spread_hot_groups(skewed, configure):
     configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
     size = F.count("*").alias("size")
@@ -153,6 +194,30 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, configure, ch
     assert sum(len(nodes) for _, nodes in components) == len(together)
 
 
+def test_an_iterative_job_keeps_none_of_its_spent_steps(spark):
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "vialflow")
+    before = set(scratch.glob("*"))
+    connected_components(spark.range(200).selectExpr("id AS a", "id + 1 AS b"), chunk_edges=150)
+    left = {path.name.rpartition("-")[0] for path in set(scratch.glob("*")) - before}
+    assert left - {"code", "large-groups"} == {"components"}
+
+
+def test_allotments_equal_serving_each_pool_in_turn(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    rng, requests = random.Random(7), []
+    for number in range(200):
+        region = 10 * rng.randrange(3)
+        choices = rng.sample(range(region, region + 10), rng.randint(0, 6))
+        requests.append((rng.choice([None, *range(7)]), number, rng.randint(0, 3), choices))
+    taken, expected = set(), []
+    for request in sorted(requests, key=lambda request: len(request[3])):
+        pool, _, wanted, choices = request
+        expected.append((*request, [c for c in choices if (pool, c) not in taken][:wanted]))
+        taken.update((pool, choice) for choice in expected[-1][-1])
+    table = spark.createDataFrame(requests, "pool int, id int, wanted long, choices array<long>")
+    assert_same_rows(rows_of(allot(table, ["pool"], ["id"])), expected)
+
+
 @pytest.mark.parametrize("most", [0, 1, 3])
 def test_edit_distance_finds_what_comparing_all_pairs_finds(spark, most):
     def distance(a, b):
@@ -192,13 +257,36 @@ def test_similar_sets_misses_nothing_at_any_size(spark, threshold):
         return Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
     rows = spark.createDataFrame(enumerate(map(sorted, sets)), "id long, words array<string>")
-    found = rows_of(earlier_similar_sets(rows, threshold))
+    found = rows_of(earlier_similar_sets(rows, threshold, risk=1e-6))
     matched = [a for a in range(len(sets)) if any(similarity(a, b) >= threshold for b in range(a))]
     assert sorted(a for a, _, _ in found) == matched
     for a, b, reported in found:
         assert b < a and similarity(a, b) >= threshold and reported == float(similarity(a, b))
 
 
+@pytest.mark.parametrize("template_words, vocabulary", [(0, 60), (10, 400)])
+def test_comparisons_of_templated_sets_grow_linearly(
+    spark, monkeypatch, template_words, vocabulary
+):
+    compared, verified = Counter(), set_similarity._verified
+
+    def count_and_verify(pairs, *others):
+        compared[count] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(set_similarity, "_verified", count_and_verify)
+    for count in (2000, 8000):
+        rng, template = random.Random(8), [*range(-template_words, 0)]
+        sets = [template + rng.sample(range(vocabulary), 14 - template_words) for _ in range(count)]
+        near = [[*words[:-2], vocabulary + n] for n, words in enumerate(sets[: count // 10])]
+        everything = [sorted(map(str, words)) for words in [*sets, *near, *sets[-50:]]]
+        rows = spark.createDataFrame(enumerate(everything), "id long, words array<string>")
+        found = {number for number, _, _ in rows_of(earlier_similar_sets(rows, Fraction(4, 5)))}
+        assert len(found & set(range(count, count + len(near)))) >= 0.97 * len(near)
+        assert found >= set(range(count + len(near), len(everything)))
+    assert compared[8000] < 6 * compared[2000]
+
+
 @pytest.mark.parametrize("chunk_items", [1, 1_000_000])
 def test_cooccurrences_equal_counted_pairs(spark, configure, chunk_items):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})

@@ -1,37 +1,54 @@
 """Share out resources that can each be given only once."""
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vialflow.operators.components import connected_components
+from vialflow.operators.skew import salted_look_up
+from vialflow.storage import materialize
+from vialflow.workers import Batches, map_batches
+
 
 def allot(requests: DataFrame, pool: Sequence[str], request: Sequence[str]) -> DataFrame:
-    """Add `allotted`: up to `wanted` of each request's `choices`, an array of resource ids.
+    """Add `allotted`: up to `wanted` of each request's `choices`, an array of 64-bit resource ids.
 
     Within a `pool` no resource is allotted twice, and a request gets fewer than it wanted only if
     all its choices are taken. Requests with the fewest choices are served first; the `request`
     columns break ties, so the outcome is repeatable.
 
-    Pools are independent and spread over the tasks. A task streams through a pool's requests and
-    remembers nothing but the resources that are taken.
+    Requests compete only if shared choices connect them, so a pool falls into regions that are
+    spread over the tasks. A task remembers nothing but the resources taken in its current region.
     """
-    schema = requests.withColumn("allotted", F.col("choices")).schema
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_pool, taken = None, set()
-        for batch in batches:
-            allotted = []
-            columns = [batch[name].to_pylist() for name in ("wanted", "choices", *pool)]
-            for wanted, choices, *this_pool in zip(*columns, strict=True):
-                if this_pool != current_pool:
-                    current_pool, taken = this_pool, set()
-                free = (choice for choice in choices if choice not in taken)
-                allotted.append(list(islice(free, wanted)))
-                taken.update(allotted[-1])
-            yield batch.append_column("allotted", pa.array(allotted, batch["choices"].type))
-
-    in_turn = requests.repartition(*pool).sortWithinPartitions(*pool, F.size("choices"), *request)
-    return in_turn.mapInArrow(serve, schema)
+    requests = materialize(requests, "requests")
+    first_choice = F.get("choices", 0)
+    rivals = requests.select(first_choice.alias("a"), F.explode("choices").alias("b"))
+    regions = connected_components(rivals)
+    region, identity = {"_region": "component"}, [*pool, *request]
+    located = salted_look_up(requests, first_choice, regions, region, "node", spread_by=identity)
+    in_turn = Window.partitionBy(*pool, "_region").orderBy(F.size("choices"), *request)
+    queued = located.withColumn("_opens", F.row_number().over(in_turn) == 1).drop("_region")
+    return map_batches(queued, _serve, requests.withColumn("allotted", F.col("choices")).schema)
+
+
+def _serve(batches: Batches) -> Batches:
+    taken = np.empty(0, np.int64)
+    for batch in batches:
+        choices = batch["choices"].flatten().to_numpy()
+        ends = np.cumsum(batch["choices"].value_lengths().to_numpy())
+        resources, numbers = np.unique(np.concatenate([choices, taken]), return_inverse=True)
+        is_taken = np.isin(resources, taken)
+        opens, wants = (batch[name].to_numpy(zero_copy_only=False) for name in ("_opens", "wanted"))
+        given = []
+        for is_first, wanted, own in zip(opens, wants, np.split(numbers, ends)):
+            if is_first:
+                is_taken[:] = False
+            given.append(own[~is_taken[own]][:wanted])
+            is_taken[given[-1]] = True
+        taken = resources[is_taken]
+        offsets = np.cumsum([0, *map(len, given)], dtype=np.int32)
+        allotted = pa.ListArray.from_arrays(offsets, resources[np.concatenate(given)])
+        yield batch.drop_columns("_opens").append_column("allotted", allotted)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.operators.cooccurrence import cooccurrences
-from vialflow.operators.joins import join_back, union_all
-from vialflow.storage import materialize
+from vialflow.operators.joins import union_all
+from vialflow.operators.skew import salted_join
+from vialflow.storage import Scratch, materialize
 
 
 def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
     """Every sorted `itemset` of two or more items in at least `min_baskets` `baskets`.
 
-    `items` is a sorted array of distinct 64-bit integers.
+    `items` is a sorted array of distinct 64-bit integers. The baskets of a popular prefix are
+    spread over tasks by all their columns, so give them an id too.
 
     Sets grow by one item per step. A basket follows each frequent set that it holds as a `prefix`,
     with the `tail` of its later items that are frequent together with that prefix, so little of
@@ -22,18 +24,22 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataF
     pairs = cooccurrences(baskets, items).where("a < b").where(is_frequent)
     pairs = pairs.select(F.array("a").alias("prefix"), F.col("b").alias("item"), "baskets")
     levels = [materialize(pairs, "itemsets")]
-    rows = baskets.select(F.array().alias("prefix"), F.col(items).alias("tail"))
-    while not levels[-1].isEmpty():
-        followers = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("followers"))
-        rows = (
-            join_back(_advance(rows, keep=2), followers.where("size(followers) > 1"), ["prefix"])
-            .select("prefix", F.array_intersect("tail", "followers").alias("tail"))
-            .where("size(tail) > 1")
-        )
-        rows = materialize(rows, "tails")
-        longer = _advance(rows, keep=1).select("prefix", F.explode("tail").alias("item"))
-        counts = longer.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
-        levels.append(materialize(counts.where(is_frequent), "itemsets"))
+    rows = baskets.select(
+        F.xxhash64("*").alias("basket"), F.array().alias("prefix"), F.col(items).alias("tail")
+    )
+    with Scratch(baskets.sparkSession, "tails") as scratch:
+        while not levels[-1].isEmpty():
+            followers = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("followers"))
+            followers = followers.where("size(followers) > 1")
+            advanced = _advance(rows, keep=2)
+            rows = scratch.materialize(
+                salted_join(advanced, followers, ["prefix"], spread_by=["basket"])
+                .select("basket", "prefix", F.array_intersect("tail", "followers").alias("tail"))
+                .where("size(tail) > 1")
+            )
+            longer = _advance(rows, keep=1).select("prefix", F.explode("tail").alias("item"))
+            counts = longer.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+            levels.append(materialize(counts.where(is_frequent), "itemsets"))
     itemset = F.array_append("prefix", F.col("item")).alias("itemset")
     return union_all(levels).select(itemset, "baskets")
 
@@ -42,6 +48,7 @@ def _advance(rows: DataFrame, keep: int) -> DataFrame:
     """Move each item that has at least `keep` others after it from the tail to the prefix."""
     movable = F.slice("tail", 1, F.greatest(F.size("tail") - keep, F.lit(0)))
     return rows.select("*", F.posexplode(movable).alias("place", "moved")).select(
+        "basket",
         F.concat("prefix", F.array("moved")).alias("prefix"),
         F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
     )

@@ -53,4 +53,4 @@ def frequent_test_bundles(
 
 
 def _baskets(tables: Tables) -> DataFrame:
-    return links.with_masters(all_bookings(tables), tables).select("masters")
+    return links.with_masters(all_bookings(tables), tables).select("id", "masters")
