@@ -1,6 +1,8 @@
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
+from tests.result_types import RESULT_TYPES
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -15,9 +18,11 @@ from tests.support import (
     change,
     records,
     rows_of,
+    types_of,
     write_table,
 )
-from vialflow.presets import COPIED_AT, streams
+from vialflow.presets import COPIED_AT, RUN_DATE, streams
+from vialflow.sinks.dataset import Dataset
 from vialflow.sources.schemas import BOOKING_CHANGE, TABLES
 from vialflow.statements import statement
 from vialflow.storage import Folder
@@ -25,10 +30,22 @@ from vialflow.streaming import dispatch, ingest, intake, report, sessions
 from vialflow.streaming.feeds import Feeds
 
 CHANGES = ["booking_changes"]
+NEXT_DAY = RUN_DATE + timedelta(days=1)
+
+
+def report_on(today, **options):
+    return partial(report.live_report, copied_at=COPIED_AT, clock=lambda: today, **options)
+
+
+def live_half(feeds, target):
+    job = report_on(RUN_DATE, with_archive=False)(feeds, target)
+    return replace(job, read=lambda: job.read().drop("source"))
+
 
 # For each statement: the job that maintains its result, and the tables that it follows.
 JOBS = {
-    "stream_live_report": (partial(report.live_report, copied_at=COPIED_AT), CHANGES),
+    "stream_live_report": (live_half, CHANGES),
+    "stream_report_rollover": (report_on(NEXT_DAY), CHANGES),
     "stream_booking_enrichment": (report.booking_enrichment, CHANGES),
     "stream_test_lists": (report.booked_test_lists, ["bookings", "booking_tests"]),
     "stream_hourly_intake": (intake.hourly_intake, CHANGES),
@@ -64,7 +81,9 @@ def landing(spark, tmp_path, configure):
 
 @pytest.mark.parametrize("name", [*JOBS, "stream_change_ingest"])
 def test_replaying_the_sample(spark, sample, name):
-    assert_matches_sql(getattr(streams, name)(spark, sample), sample, statement(name))
+    rows = getattr(streams, name)(spark, sample)
+    assert types_of(rows) == RESULT_TYPES[name]
+    assert_matches_sql(rows, sample, statement(name))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -112,8 +131,36 @@ def test_the_live_report_follows_each_batch(landing):
     assert after() == [1]
     assert after(moved(10, 1, "2025-03-02"), moved(11, 2, "2025-03-01")) == [2]
     assert after(moved(9, 1, "2025-02-28"), change(12, 2, "delete", "2025-02-28 17:00")) == []
-    with pytest.raises(ValueError, match="another run date"):
-        report.live_report(landing.feeds, landing.target, COPIED_AT, date(2025, 3, 1))
+    with pytest.raises(ValueError, match="another copy"):
+        report.live_report(landing.feeds, landing.target, COPIED_AT + timedelta(days=1))
+
+
+def test_the_window_and_the_ages_move_at_midnight_although_nothing_arrives(spark, landing):
+    days = [(1, "2025-02-28"), (2, "2025-03-01"), (3, "2025-03-02"), (4, "2025-03-09")]
+    own = {"customer_id": 1, "family_member_id": 0}
+    landing.deliver(
+        bookings=[row | own for row in records("id booking_date", *days)],
+        history_bookings=records("id booking_date", (5, "2025-03-02")),
+        customers=records("id dob", (1, "2000-03-01")),
+        booking_changes=[change(1, 4, "update", "2025-02-28 16:00", booking_date="2025-03-02")],
+    )
+    dates = [RUN_DATE]
+    job = report.live_report(landing.feeds, landing.target, COPIED_AT, clock=lambda: dates[-1])
+    assert rows_of(job.catch_up(), "id", "customer_age") == [(1, 24), (2, 24)]
+
+    shown, patience = Dataset(spark, f"{landing.target}/report"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as background:
+        following = background.submit(job.follow, "1 second")
+        dates.append(NEXT_DAY)
+        try:
+            while shown.current().facts["run_date"] != NEXT_DAY.isoformat():
+                assert not following.done() and time.monotonic() < patience
+                time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.read(), "id", "customer_age") == [(2, 25), (3, 25), (4, None), (5, None)]
+    assert rows_of(landing.run(report_on(date(2025, 3, 9)))) == []
 
 
 def test_a_slot_that_empties_disappears(landing):
@@ -146,11 +193,35 @@ def test_a_late_booking_joins_two_sessions(landing):
         found = landing.run(sessions.booking_sessions, bookings=bookings)
         return rows_of(found, "session_start", "bookings", "patients")
 
-    ten, half_past, eleven = (datetime(2025, 2, 1, *time) for time in [(10,), (10, 30), (11,)])
+    ten, half_past, eleven = (datetime(2025, 2, 1, *at) for at in [(10,), (10, 30), (11,)])
     assert_same_rows(after((1, 1, 0, ten), (2, 1, 5, eleven)), [(ten, 1, 1), (eleven, 1, 1)])
     assert after((3, 1, 5, half_past)) == [(ten, 3, 2)]
 
 
+def test_a_batch_chains_and_writes_only_the_sessions_next_to_it(spark, landing, monkeypatch):
+    def bookings(customer, minutes):
+        created = [datetime(2025, 1, 1) + timedelta(minutes=minute) for minute in minutes]
+        rows = [(customer, minute, at) for minute, at in zip(minutes, created)]
+        return records("customer_id family_member_id created_at", *rows)
+
+    never_pausing, daily = bookings(1, range(0, 10_000, 20)), bookings(2, range(0, 144_000, 1440))
+    landing.run(sessions.booking_sessions, bookings=never_pausing + daily)
+    chained, chain = [], sessions._chained
+
+    def count_and_chain(spans, pause):
+        chained.append(spans.count())
+        return chain(spans, pause)
+
+    monkeypatch.setattr(sessions, "_chained", count_and_chain)
+    late = bookings(1, [-20, 0, 10_000]) + bookings(2, [10, 144_000])
+    result = landing.run(sessions.booking_sessions, bookings=late)
+    assert rows_of(result.where("customer_id = 1"), "bookings", "patients") == [(503, 502)]
+    assert chained == [5 + 2]
+    for table, written in [("sessions", 3), ("patients", 4)]:
+        stored = Dataset(spark, f"{landing.target}/{table}").current()
+        assert stored.read(list(stored.parts)[-1]).count() == written
+
+
 def test_a_followed_job_keeps_running_until_it_is_stopped(spark, landing):
     job = intake.hourly_intake(landing.feeds, landing.target)
     with ThreadPoolExecutor(1) as background:

@@ -1,10 +1,12 @@
 """The streaming jobs, run to the end of the stored tables in several micro-batches."""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vialflow.presets import COPIED_AT
+from vialflow.presets import COPIED_AT, RUN_DATE
 from vialflow.storage import scratch_folder
 from vialflow.streaming import dispatch, ingest, intake, report, sessions
 from vialflow.streaming.feeds import Replay
@@ -12,7 +14,23 @@ from vialflow.streaming.job import StreamJob
 
 
 def stream_live_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(report.live_report, spark, folder, copied_at=COPIED_AT)
+    """The live half of the report, on a day that never ends."""
+    settings = {"copied_at": COPIED_AT, "clock": lambda: RUN_DATE, "with_archive": False}
+    return _replayed(report.live_report, spark, folder, **settings).drop("source")
+
+
+def stream_report_rollover(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole report, given the changes up to midnight and then, a day later, the rest."""
+    feeds, target = Replay(spark, folder, batches=2), scratch_folder(spark, "rollover")
+    next_day = RUN_DATE + timedelta(days=1)
+    is_early = F.col("published_at").cast("date") < next_day
+
+    def run_on(today: date, arriving: Column) -> DataFrame:
+        feeds.release("booking_changes", arriving)
+        return report.live_report(feeds, target, COPIED_AT, clock=lambda: today).catch_up()
+
+    run_on(RUN_DATE, is_early)
+    return run_on(next_day, ~is_early)
 
 
 def stream_change_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def size(self) -> int:
-        """The bytes in all files of the folder."""
-        return self._files.getContentSummary(self._new_path(self.uri)).getLength()
+    def count_data_files(self) -> int:
+        """How many entries Spark's readers take for data, empty files included."""
+        return len(self._files.globStatus(self._path("[^._]*")) or [])
 
     def names(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob, in path order."""

@@ -2,27 +2,36 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vialflow.sources.schemas import TABLES, ddl
 from vialflow.sources.tables import ParquetTables, Tables
 from vialflow.storage import Folder, scratch_folder
 
-_PARTITION_BYTES = 32 * 2**20
-
 
 class Feeds:
     """Source tables of which some are folders, `<name>.parquet`, that keep gaining files.
 
-    `partitions` is the number of tasks that share a batch and its state. A stream keeps the number
-    that it was first started with.
+    `partitions` is the number of tasks that share a batch and its state, by default the session's
+    shuffle partitions. A stream keeps the number that it was first started with.
+
+    A stream remembers the files of the last `file_age_days`, and ignores a file that was modified
+    that much earlier than the newest. That is about the file, not about how late its rows are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        files_per_batch: int = 1000,
+        partitions: int | None = None,
+        file_age_days: int = 90,
+    ):
         self.spark = spark
-        self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._folder = Folder(spark, folder)
         self._files_per_batch = files_per_batch
+        self._file_age = f"{file_age_days}d"
 
     def tables(self) -> Tables:
         """The tables as they are now, for looking things up."""
@@ -30,36 +39,41 @@ class Feeds:
 
     def stream(self, name: str) -> DataFrame:
         """The rows of a table as they arrive."""
+        self.tables().require([name])
         return self._follow(name, self._folder / f"{name}.parquet", self._files_per_batch)
 
     def _follow(self, name: str, path: str, files_per_batch: int) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        # By default a file is ignored once it is a week older than the newest one seen.
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+        limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": self._file_age}
+        return self.spark.readStream.schema(ddl(TABLES[name])).options(**limits).parquet(path)
 
 
 class Replay(Feeds):
-    """Finished tables, played back whole and unchanged in about `batches` micro-batches.
+    """Finished tables, played back unchanged in about `batches` micro-batches per release.
 
-    Streams cannot merge small partitions at run time. Since the tables' size is known here, a
-    replay uses no more partitions than that size and the cluster call for.
+    Streams cannot merge small partitions at run time, so a replay has by default no more than the
+    cluster has cores.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, batches: int = 3):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, batches: int = 3, partitions: int | None = None
+    ):
+        super().__init__(spark, folder, partitions=partitions)
+        self.partitions = partitions or min(self.partitions, spark.sparkContext.defaultParallelism)
         self._batches = batches
-        self._most_partitions = self.partitions
-        self.partitions = min(self.partitions, spark.sparkContext.defaultParallelism)
+        self._landing = Folder(spark, scratch_folder(spark, "replay"))
+        self._released_files: dict[str, int] = {}
+
+    def release(self, name: str, rows: Column | str = "true") -> None:
+        """Let some rows of a table arrive. A stream takes whole files, so they are copied."""
+        landed = Folder(self.spark, self._landing / name)
+        arriving, before = self.tables()[name].where(rows), landed.count_data_files()
+        rows_per_file = math.ceil(arriving.count() / self._batches)
+        arriving.write.option("maxRecordsPerFile", rows_per_file).parquet(landed.uri, mode="append")
+        self._released_files[name] = landed.count_data_files() - before
 
     def stream(self, name: str) -> DataFrame:
-        rows, path = self.tables()[name], self._folder / f"{name}.parquet"
-        # A stream follows one folder and takes whole files, so a table that is not a folder of
-        # enough files is first copied into one.
-        if len(rows.inputFiles()) <= self._batches or not self._folder.exists(f"{name}.parquet"):
-            path = scratch_folder(self.spark, f"replay-{name}")
-            rows_per_file = math.ceil(rows.count() / self._batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-            rows = self.spark.read.schema(rows.schema).parquet(path)
-        needed = Folder(self.spark, path).size() // _PARTITION_BYTES
-        self.partitions = min(max(self.partitions, needed), self._most_partitions)
-        return self._follow(name, path, math.ceil(len(rows.inputFiles()) / self._batches))
+        """The released rows of a table; all of them, unless `release` was called for it."""
+        if name not in self._released_files:
+            self.release(name)
+        files_per_batch = math.ceil(self._released_files[name] / self._batches)
+        return self._follow(name, self._landing / name, files_per_batch)

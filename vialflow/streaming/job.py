@@ -24,12 +24,14 @@ class StreamJob:
     """The queries that maintain a result from some `feeds`, and the way to `read` it.
 
     Their checkpoints lie in the same target folder as the result, so a job that is built again
-    for that target resumes where it stopped.
+    for that target resumes where it stopped. `tick` is called about once a second while they run,
+    for what must happen as time passes even if nothing arrives.
     """
 
     feeds: Feeds
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
+    tick: Callable[[], None] = lambda: None
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived so far, stop, and return the result."""
@@ -53,6 +55,7 @@ class StreamJob:
                     started.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
+                self.tick()
 
 
 def each_batch(

@@ -1,77 +1,130 @@
 """The report and parts of it, kept current instead of being rebuilt."""
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
-from vialflow.functions.clock import in_date_window, slot_label
+from vialflow.functions.clock import in_date_window, resolve_date, slot_label
 from vialflow.functions.nulls import is_true
 from vialflow.operators.joins import matching_rows, union_all
 from vialflow.plans import links
-from vialflow.plans.bookings import LIVE
-from vialflow.plans.changes import changed_after, is_delete, is_insert, latest_changes
-from vialflow.plans.report import REPORT_HEADERS, report_rows
+from vialflow.plans.bookings import BOOKING_KEY, LIVE, tag_and_union
+from vialflow.plans.changes import changed_after, is_insert, latest_states
+from vialflow.plans.report import REPORT_HEADERS, REPORT_ORDER, window_report_rows
 from vialflow.sinks.batch_tables import AppendTable, UpsertTable
+from vialflow.sources.schemas import BOOKING
 from vialflow.sources.tables import NarrowedTables, Tables
 from vialflow.streaming.feeds import Feeds
 from vialflow.streaming.job import StreamJob, cached, each_batch
 
-# The copied live table enters the report as the batch before the stream's first.
-_COPY_BATCH = -1
+_REPORT_COLUMNS = ["source", *REPORT_HEADERS]
 
 
 def live_report(
     feeds: Feeds,
     target: str,
     copied_at: datetime,
-    run_date: date | None = None,
     brand: str = rules.DEFAULT_BRAND,
+    clock: Callable[[], date] | None = None,
+    with_archive: bool = True,
 ) -> StreamJob:
-    """The live half of the report, from the live table as of `copied_at` and the later changes.
+    """The report, from the tables as of `copied_at` and the later changes, for the current date.
 
-    A target holds the report of one `run_date`, by default the day of the copy. A batch rebuilds
-    only the rows of the bookings that it changes. A booking that leaves the report leaves its
-    `change_id` behind, so an older change that arrives later cannot bring it back.
+    A batch rebuilds only the rows of the bookings that it changes. When the `clock`, by default
+    today's date, moves on, the whole window is rebuilt, even if no change arrives. The newest
+    change of every booking is kept for that, and so that an older one that arrives later has no
+    effect. Without the archive, the result is the live half of the report.
     """
-    run_date = run_date or copied_at.date()
-    table = UpsertTable(feeds.spark, f"{target}/report", ["id"])
-    settings = {"run_date": run_date.isoformat(), "copied_at": copied_at.isoformat()}
-    if table.dataset.current().facts.get("settings", settings) != settings:
-        raise ValueError(f"{target} holds the report of another run date or copy")
-    in_window = in_date_window(F.col("booking_date"), run_date)
-
-    def listed_rows(bookings: DataFrame, tables: Tables) -> DataFrame:
-        tests = tables["booking_tests"].withColumnRenamed("booking_id", "id")
-        tests = matching_rows(tests, "id", bookings).withColumn("source", F.lit(LIVE))
-        bookings = bookings.withColumn("source", F.lit(LIVE))
-        return report_rows(
-            bookings, tables, run_date, test_rows=tests, leading=["change_id"], brand=brand
+    clock = clock or partial(resolve_date, feeds.spark, None)
+    report = _LiveReport(feeds, target, copied_at, brand, clock, with_archive)
+    report.follow_the_date()
+    changes = feeds.stream("booking_changes").where(changed_after(copied_at))
+    writer = each_batch(changes, target, report.apply)
+    return StreamJob(feeds, [writer], report.read, report.follow_the_date)
+
+
+class _LiveReport:
+    """The two tables of a live report. The `changed` bookings are the truth, and the `rows` can be
+    rebuilt from them at any time, so a stop between their commits loses nothing.
+    """
+
+    def __init__(
+        self,
+        feeds: Feeds,
+        target: str,
+        copied_at: datetime,
+        brand: str,
+        clock: Callable[[], date],
+        with_archive: bool,
+    ):
+        self._feeds, self._brand, self._clock = feeds, brand, clock
+        self._with_archive = with_archive
+        self._changed = UpsertTable(feeds.spark, f"{target}/changed", ["id"])
+        self._rows = UpsertTable(feeds.spark, f"{target}/report", BOOKING_KEY)
+        self._settings = {"copied_at": copied_at.isoformat(), "with_archive": with_archive}
+        # Batches and ticks come from different threads.
+        self._writing = RLock()
+        facts = self._rows.dataset.current().facts
+        if facts.get("settings", self._settings) != self._settings:
+            raise ValueError(f"{target} holds the report of another copy or other tables")
+        self._shown = date.fromisoformat(facts["run_date"]) if facts else None
+
+    def read(self) -> DataFrame:
+        return self._rows.read().select(_REPORT_COLUMNS).orderBy(REPORT_ORDER)
+
+    def follow_the_date(self) -> None:
+        with self._writing:
+            today = self._clock()
+            if today == self._shown:
+                return
+            tables = self._feeds.tables()
+            live = tables["bookings"]
+            if self._changed.exists():
+                changed = self._changed.read().select(*BOOKING)
+                live = live.join(changed, "id", "left_anti").unionByName(changed)
+            bookings = self._with_source(tables, live, "history_bookings")
+            rows = self._listed(bookings, tables, today)
+            self._rows.replace(rows, self._rows.next_batch(), **self._facts(today))
+            self._shown = today
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        with self._writing, cached(latest_states(changes)) as arrived:
+            self.follow_the_date()
+            if arrived.isEmpty():
+                return
+            self._changed.upsert(arrived, batch, newness=F.col("change_id"))
+            states = self._changed.read(lambda rows: matching_rows(rows, "id", arrived))
+            bookings = states.select(F.lit(LIVE).alias("source"), *BOOKING)
+            listed = self._listed(bookings, self._feeds.tables(), self._shown)
+            # A deleted booking has no date any more, so it leaves like one that was moved away.
+            left = bookings.where(~is_true(in_date_window(F.col("booking_date"), self._shown)))
+            self._rows.upsert(
+                union_all([listed, left.select(BOOKING_KEY)]),
+                self._rows.next_batch(),
+                deletes=F.col("booking_date").isNull(),
+                **self._facts(self._shown),
+            )
+
+    def _listed(self, bookings: DataFrame, tables: Tables, run_date: date) -> DataFrame:
+        tests = self._with_source(tables, tables["booking_tests"], "history_booking_tests")
+        return window_report_rows(
+            bookings.where(in_date_window(F.col("booking_date"), run_date)),
+            tables,
+            run_date,
+            test_rows=tests.withColumnRenamed("booking_id", "id"),
+            brand=self._brand,
         )
 
-    def store(rows: DataFrame, batch: int) -> None:
-        has_left = F.col("booking_date").isNull()
-        table.upsert(rows, batch, has_left, newness=F.col("change_id"), settings=settings)
-
-    def apply(changes: DataFrame, batch: int) -> None:
-        if changes.isEmpty():
-            return
-        is_listed = is_true(in_window & ~is_delete())
-        with cached(latest_changes(changes)) as states:
-            listed, left = states.where(is_listed), states.where(~is_listed)
-            rows = listed_rows(listed, NarrowedTables(feeds.tables(), listed))
-            store(union_all([rows, left.select("id", "change_id")]), batch)
-
-    if not table.exists():
-        copied = feeds.tables()["bookings"].withColumn("change_id", F.lit(None).cast("bigint"))
-        store(listed_rows(copied.where(in_window), feeds.tables()), _COPY_BATCH)
-    changes = feeds.stream("booking_changes").where(changed_after(copied_at))
-    return StreamJob(
-        feeds,
-        [each_batch(changes, target, apply)],
-        lambda: table.read().select(*REPORT_HEADERS).orderBy("booking_date", "id"),
-    )
+    def _with_source(self, tables: Tables, live: DataFrame, archive: str) -> DataFrame:
+        return tag_and_union(tables[archive] if self._with_archive else live.where("false"), live)
+
+    def _facts(self, run_date: date) -> dict[str, object]:
+        return {"run_date": run_date.isoformat(), "settings": self._settings}
 
 
 def booking_enrichment(feeds: Feeds, target: str, brand: str = rules.DEFAULT_BRAND) -> StreamJob:
@@ -95,9 +148,10 @@ def booking_enrichment(feeds: Feeds, target: str, brand: str = rules.DEFAULT_BRA
 
 
 def _for_dispatch(bookings: DataFrame, tables: Tables, brand: str) -> DataFrame:
+    hot = links.count_links(bookings)
     return (
-        links.with_patient(bookings, tables)
-        .transform(links.with_address, tables, sized_by=bookings)
+        links.with_patient(bookings, tables, hot)
+        .transform(links.with_address, tables, hot)
         .transform(links.with_city, tables)
         .transform(links.with_lab, tables)
         .transform(links.with_channel, tables)

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.clock import clock_seconds
 from vialflow.functions.nulls import all_present, is_true
-from vialflow.functions.numbers import floor_quotient, money_total
-from vialflow.operators.joins import join_back, union_all
+from vialflow.functions.numbers import floor_quotient, money_total, or_zero
+from vialflow.operators.joins import union_all, within_key_range
 from vialflow.sinks.batch_tables import AppendTable, UpsertTable
 from vialflow.streaming.feeds import Feeds
 from vialflow.streaming.job import StreamJob, cached, each_batch
 
 _PERIOD = ["customer_id", "period"]
-_SESSION = ["customer_id", "first_period"]
+
+# A session is named after one of its periods, and keeps that name as it grows.
+_SESSION = ["customer_id", "session"]
+_PATIENT = [*_SESSION, "family_member_id"]
+_SHOWN = ["customer_id", "session_start", "session_end", "bookings", "patients", "booked_amount"]
 
 
 def booking_sessions(feeds: Feeds, target: str, pause_minutes: int = 30) -> StreamJob:
@@ -22,76 +26,112 @@ def booking_sessions(feeds: Feeds, target: str, pause_minutes: int = 30) -> Stre
 
     Spark's session windows need a watermark, which would drop late bookings, and sort all of an
     account's rows in one task. Here time is cut into periods as long as the pause, so a period
-    never spans two sessions. Bookings are added up per period, and sessions are chains of periods.
-    A batch looks only as far back as it must, and rewrites only the sessions that it adds to.
+    never spans two sessions. A batch is added up per period, and chained to just those stored
+    sessions of the same account that lie within one pause of it. Where sessions merge, the one
+    with the most patients takes in the others, so a session that never ends is never read again.
     """
     pause = timedelta(minutes=pause_minutes)
-    tallies = AppendTable(feeds.spark, f"{target}/tallies")
     sessions = UpsertTable(feeds.spark, f"{target}/sessions", _SESSION)
+    patients = AppendTable(feeds.spark, f"{target}/patients")
 
     def apply(bookings: DataFrame, batch: int) -> None:
-        tallies.append(_tally(bookings, pause).withColumn("batch", F.lit(batch)), batch)
-        stored = tallies.read()
-        arrived = stored.where(F.col("batch") == batch)
-        if sessions.exists():
-            stored = stored.where(F.col("period") >= _earliest_period(arrived, sessions, pause))
-        active = arrived.select("customer_id").distinct()
-        theirs = join_back(stored, active, ["customer_id"], "left_semi")
-        with cached(_chained_periods(theirs, pause).where(F.col("batch") == batch)) as periods:
-            # Any later period of a session may have begun one of its own until now.
-            absorbed = periods.where("period > first_period").select(*_PERIOD).toDF(*_SESSION)
-            totals = _totals(join_back(theirs, periods.drop("batch"), _PERIOD))
-            sessions.upsert(union_all([totals, absorbed]), batch, F.col("bookings").isNull())
+        period = floor_quotient(clock_seconds(F.col("created_at")), int(pause.total_seconds()))
+        with cached(bookings.withColumn("period", period)) as arrived:
+            spans = periods = _periods(arrived)
+            if sessions.exists():
+                nearby = sessions.read(lambda stored: _within_pause(stored, periods, pause))
+                spans = union_all([periods, nearby])
+            with cached(_chained(spans, pause)) as chained:
+                joining = _joining_patients(arrived, chained, patients, batch)
+                patients.append(joining.withColumn("batch", F.lit(batch)), batch)
+                joined = patients.read().where(F.col("batch") == batch)
+                sessions.upsert(_merged(chained, joined), batch, F.col("bookings").isNull())
 
     bookings = feeds.stream("bookings").where(all_present("customer_id", "created_at"))
     bookings = bookings.select("customer_id", "family_member_id", "created_at", "total_paid_amount")
-    return StreamJob(
-        feeds, [each_batch(bookings, target, apply)], lambda: sessions.read().drop("first_period")
-    )
+    writer = each_batch(bookings, target, apply)
+    return StreamJob(feeds, [writer], lambda: sessions.read().select(_SHOWN))
 
 
-def _tally(bookings: DataFrame, pause: timedelta) -> DataFrame:
-    period = floor_quotient(clock_seconds(F.col("created_at")), int(pause.total_seconds()))
-    return bookings.groupBy("customer_id", period.alias("period"), "family_member_id").agg(
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
+def _periods(arrived: DataFrame) -> DataFrame:
+    """Each busy period, shaped like a session that has no name or patients yet."""
+    return arrived.groupBy(_PERIOD).agg(
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
         F.count("*").alias("bookings"),
-        F.sum("total_paid_amount").alias("amount"),
+        money_total("total_paid_amount").alias("booked_amount"),
+        F.lit(None).cast("bigint").alias("session"),
+        F.lit(None).cast("bigint").alias("patients"),
     )
 
 
-def _earliest_period(arrived: DataFrame, sessions: UpsertTable, pause: timedelta) -> Column:
-    """A period before which no session starts that the new tallies can be part of."""
-    is_recent = F.col("session_end") >= arrived.agg(F.min("first_at") - pause).scalar()
-    # This may also bring back absorbed sessions, but none of those starts before its absorber.
-    recent = sessions.read(lambda rows: rows.where(is_recent))
-    starts = arrived.select("period").union(recent.select("first_period"))
-    return starts.agg(F.min("period")).scalar()
+def _within_pause(stored: DataFrame, periods: DataFrame, pause: timedelta) -> DataFrame:
+    """The stored rows that a new period touches. Later versions of a session only grow.
+
+    They meet by account and day, which bounds both sides even for the busiest account.
+    """
 
+    def each_day(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(start.cast("date"), end.cast("date")))
 
-def _chained_periods(tallies: DataFrame, pause: timedelta) -> DataFrame:
-    """Each busy period with its session's `first_period` and the last `batch` to add to that."""
-    in_order = Window.partitionBy("customer_id").orderBy("period")
-    continues = is_true(F.col("first_at") <= F.lag("last_at").over(in_order) + pause)
+    start, end = F.col("session_start"), F.col("session_end")
+    reach = periods.select(
+        "customer_id",
+        (start - pause).alias("earliest"),
+        (end + pause).alias("latest"),
+        each_day(start - pause, end + pause).alias("day"),
+    )
     return (
-        tallies.groupBy(*_PERIOD)
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.max("batch").alias("batch"),
-        )
-        .withColumn("opened", F.when(~continues, F.col("period")))
-        .withColumn("first_period", F.max("opened").over(in_order))
-        .withColumn("batch", F.max("batch").over(Window.partitionBy(*_SESSION)))
-        .select(*_PERIOD, "first_period", "batch")
+        stored.withColumn("day", each_day(start, end))
+        .join(reach, ["customer_id", "day"])
+        .where((start <= F.col("latest")) & (end >= F.col("earliest")))
+        .select(stored.columns)
+        .distinct()
     )
 
 
-def _totals(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_SESSION).agg(
-        F.min("first_at").alias("session_start"),
-        F.max("last_at").alias("session_end"),
-        F.sum("bookings").alias("bookings"),
-        F.count_distinct("family_member_id").alias("patients"),
-        money_total("amount").alias("booked_amount"),
+def _chained(spans: DataFrame, pause: timedelta) -> DataFrame:
+    """Add the `heir` of each new period and stored session: the session that it becomes part of."""
+    in_order = Window.partitionBy("customer_id").orderBy("session_start", "session")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chain = Window.partitionBy("customer_id", "chain")
+    largest = F.max_by("session", F.struct("patients", "session")).over(chain)
+    return (
+        spans.withColumn("opens", ~is_true(F.col("session_start") <= reached + pause))
+        .withColumn("chain", F.count_if("opens").over(in_order))
+        .withColumn("heir", F.coalesce(largest, F.min("period").over(chain)))
+    )
+
+
+def _joining_patients(
+    arrived: DataFrame, chained: DataFrame, patients: AppendTable, batch: int
+) -> DataFrame:
+    """The patients of the batch and of absorbed sessions that their heirs did not have yet."""
+    as_inherited = ["customer_id", F.col("heir").alias("session"), "family_member_id"]
+    booked = arrived.select(*_PERIOD, "family_member_id").dropna()
+    joining = booked.join(chained, _PERIOD).select(as_inherited)
+    if not patients.exists():
+        return joining.distinct()
+    known = within_key_range(patients.read().where(F.col("batch") < batch), "session", chained)
+    moving = known.join(chained.where("session <> heir"), _SESSION).select(as_inherited)
+    staying = known.join(chained.where("session = heir"), _SESSION, "left_semi")
+    return joining.union(moving).distinct().join(staying, _PATIENT, "left_anti")
+
+
+def _merged(chained: DataFrame, joined: DataFrame) -> DataFrame:
+    """The heirs' new totals, and rows without totals for the sessions that they absorbed."""
+    totals = (
+        chained.groupBy("customer_id", F.col("heir").alias("session"))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("bookings").alias("bookings"),
+            F.max("patients").alias("patients"),
+            money_total("booked_amount").alias("booked_amount"),
+        )
+        .join(joined.groupBy(_SESSION).count(), _SESSION, "left")
+        .withColumn("patients", or_zero("patients") + or_zero("count"))
+        .drop("count")
     )
+    absorbed = chained.where("session <> heir").select(*_SESSION, "session_start", "session_end")
+    return union_all([totals, absorbed])
