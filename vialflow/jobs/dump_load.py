@@ -12,6 +12,7 @@ from vialflow.operators.profile import profile_columns
 from vialflow.sinks.dataset import Dataset, Draft
 from vialflow.sources.dumps import read_dump
 from vialflow.sources.schemas import REPORT_TABLES, TABLES, SchemaMismatch
+from vialflow.storage import Folder
 
 _REJECTED_COLUMNS = "table_name string, file string, problem string, raw string"
 
@@ -36,24 +37,18 @@ def load_dumps(
 
 def _load_table(spark: SparkSession, path: str, name: str, draft: Draft) -> dict[str, int]:
     lines = read_dump(spark, path, TABLES[name])
-    is_rejected = F.col("problem").isNotNull()
-    files = Observation()
-    watched = lines.observe(
-        files,
-        F.size(F.collect_set(F.when(F.col("is_header"), F.col("file")))).alias("headed"),
-        F.collect_set(F.when(is_rejected, F.col("file"))).alias("faulty"),
-    )
-    loaded = draft.write(name, watched.where(~F.col("is_header") & ~is_rejected).select("record.*"))
-    if files.get["headed"] < max(len(lines.inputFiles()), 1):
+    headed_files = lines.where("is_header").select("file").distinct().count()
+    if headed_files < max(Folder(spark, path).count_data_files(), 1):
         raise SchemaMismatch(f"a file of {path} does not have the header of {name}")
-    if not files.get["faulty"]:
-        return {"loaded": loaded, "rejected": 0}
 
-    # Only the files that had such records are read a second time.
-    rejects = lines.where(F.col("file").isin(files.get["faulty"]) & is_rejected).select(
-        F.lit(name).alias("table_name"), "file", "problem", "raw"
-    )
-    return {"loaded": loaded, "rejected": draft.write(f"rejected/{name}", rejects)}
+    is_rejected = F.col("problem").isNotNull()
+    seen = Observation()
+    watched = lines.observe(seen, F.count_if(is_rejected).alias("rejected"))
+    loaded = draft.write(name, watched.where(~F.col("is_header") & ~is_rejected).select("record.*"))
+    if seen.get["rejected"]:
+        rejects = lines.where(is_rejected).withColumn("table_name", F.lit(name))
+        draft.write(f"rejected/{name}", rejects.select("table_name", "file", "problem", "raw"))
+    return {"loaded": loaded, "rejected": seen.get["rejected"]}
 
 
 def rejected_records(spark: SparkSession, target: str) -> DataFrame:
