@@ -18,6 +18,7 @@ from vialflow.jobs import (
     backfill,
     drills,
     dump_load,
+    erasure,
     layout,
     merge,
     refresh,
@@ -40,7 +41,7 @@ from vialflow.plans import (
     stages,
 )
 from vialflow.session import build_session
-from vialflow.sinks.dataset import publish_table
+from vialflow.sinks import dataset
 from vialflow.sources.database import Database
 from vialflow.streaming import dispatch as live_dispatch
 from vialflow.streaming import ingest, intake, sessions
@@ -52,7 +53,8 @@ log = logging.getLogger(__name__)
 
 # Every public function of these modules whose first parameter is `spark` or `feeds` is a command.
 _MODULES = [
-    *[refresh, snapshot, dump_load, layout, backfill, merge, archive, validation, drills],
+    *[refresh, snapshot, dump_load, layout, backfill, merge, archive, erasure, validation],
+    *[drills, dataset],
     *[report, changes, quality, integrity, dispatch, stages, revenue, customers, identity],
     *[catalogue, baskets, estimates],
     *[cancellation, demand, propensity, recommendations, segments, turnaround],
@@ -126,7 +128,7 @@ def _run(spark: SparkSession, job: Callable, output: str | None = None, **option
     else:
         result = job(spark, **options)
     if output:
-        publish_table(result, output)
+        dataset.publish_table(result, output)
     elif isinstance(result, DataFrame):
         result.show()
     elif result is not None:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vialflow.jobs import archive, backfill, drills, layout, merge, refresh, validation
+from vialflow.jobs import archive, backfill, drills, erasure, layout, merge, refresh, validation
 from vialflow.plans import catalogue, changes, customers, dispatch, estimates, report, stages
 from vialflow.presets import COPIED_AT, RUN_DATE
 from vialflow.sinks.dataset import publish_table
@@ -67,6 +67,13 @@ def archive_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return archive.booking_inventory(spark, target)
 
 
+def erase_expired_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase what only bookings of more than a year ago use."""
+    target = scratch_folder(spark, "erased")
+    erasure.erase_personal_data(spark, folder, target, RUN_DATE.replace(year=RUN_DATE.year - 1))
+    return erasure.erasure_inventory(spark, target)
+
+
 def booking_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_bookings(spark, folder, scratch_folder(spark, "validation"))
 
