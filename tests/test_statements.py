@@ -1,10 +1,12 @@
 """Every batch result that SQL can state equals its SQL definition."""
 
 import inspect
+from datetime import date
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql
+from tests.result_types import RESULT_TYPES
+from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, types_of
 from vialflow.plans import (
     baskets,
     catalogue,
@@ -32,6 +34,7 @@ RESULTS = [
     batch.booking_versions,
     batch.customer_value,
     batch.demographics_by_test,
+    batch.erase_expired_personal_data,
     batch.feed_snapshot_drift,
     batch.lab_report_folders,
     batch.merge_booking_changes,
@@ -99,7 +102,9 @@ STEPS = [
 
 @pytest.mark.parametrize("result", RESULTS)
 def test_on_the_sample(spark, sample, result):
-    assert_matches_sql(result(spark, sample), sample, statement(result.__name__))
+    rows = result(spark, sample)
+    assert types_of(rows) == RESULT_TYPES[result.__name__]
+    assert_matches_sql(rows, sample, statement(result.__name__))
 
 
 @pytest.mark.parametrize("result", RESULTS)
@@ -118,6 +123,14 @@ def test_report_step(spark, awkward, step):
     assert_matches_sql(step(spark, awkward), awkward, statement(step.__name__))
 
 
+@pytest.mark.parametrize("result", [steps.sort_by_date, batch.booking_report])
+def test_rows_come_by_date_and_then_by_id(spark, sample, configure, result):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = rows_of(result(spark, sample), "booking_date", "id")
+    assert rows == sorted(rows, key=lambda row: (row[0] or date.min, row[1]))
+    assert rows != sorted(rows, key=lambda row: row[1])
+
+
 @pytest.mark.parametrize(
     "result", [stages.stage_durations, identity.customer_identity_clusters, batch.customer_value]
 )

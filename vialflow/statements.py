@@ -1,8 +1,8 @@
 """Plain-SQL definitions of the results, in DuckDB's dialect and with the presets' dates.
 
 Each package keeps them in its `sql` folder, one file per result. They say what a result is with
-no regard for scale, and never run on Spark; the tests hold the Spark code to them. `${name}` in a
-statement stands for the statement of that name.
+no regard for scale, and never run on Spark; the tests hold the Spark code to them, and they are not
+installed with the package. `${name}` in a statement stands for the statement of that name.
 """
 
 from pathlib import Path
