@@ -42,7 +42,7 @@ def test_a_text_of_two_domains_belongs_to_both(classifier):
 
 def test_expected_tokens_meet_the_targets_and_copies_follow_the_rates(spark, classifier):
     texts = [*texts_of(3, "vowels", 600), *texts_of(4, "stops", 200), *texts_of(5, "hisses", 150)]
-    texts += [f"{a} {b}" for a, b in zip(texts_of(6, "vowels", 300, 3), texts_of(7, "stops", 300, 3))]
+    texts += map(" ".join, zip(texts_of(6, "vowels", 300, 3), texts_of(7, "stops", 300, 3)))
     rows = with_odd_rows(texts, long_words=500)
     docs = documents(spark, rows)
     mixture = mix(docs, classifier, {"vowels": 2, "stops": 5, "hisses": 3})

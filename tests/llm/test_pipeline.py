@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import clashing, edited, library_ids, unpack_ids
@@ -55,6 +54,6 @@ def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, sample):
 
 def test_a_run_on_empty_tables_packs_nothing(spark, sample, tmp_path):
     for name in ("documents", "labels"):
-        read_table(spark, sample, name).where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
+        read_table(spark, sample, name).where("false").write.parquet(f"{tmp_path}/{name}.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and {"ids", "sequence_id", "offset"} < set(packed.columns)

@@ -110,7 +110,7 @@ def test_contexts_help_on_the_held_out_documents_of_the_sample(spark, sample):
     root = PlainTree([text for n, text in rows if not is_held_out[n]], TreeSettings(depth=0))
     found = suffix_tree_scores(spark, sample).collect()
     assert_same_rows(
-        [(r.doc_id, r.held_out, r.train_tokens, r.n_tokens, r.n_known, r.base_score) for r in found],
+        [(*r[:2], r.train_tokens, r.n_tokens, r.n_known, r.base_score) for r in found],
         [(n, is_held_out[n], root.total, *root.scores(text)[:3]) for n, text in rows],
     )
     held_out = [row for row in found if row.held_out]

@@ -57,6 +57,6 @@ def test_words_are_the_runs_between_ascii_white_space(texts):
 
 def test_slices_are_bounded_but_never_cut_a_text():
     texts = ["x" * (SLICE_BYTES // 3)] * 7 + [None, "y" * (2 * SLICE_BYTES), ""]
-    slices = [batch["text"].to_pylist() for batch in text_slices([pa.record_batch({"text": texts})])]
+    slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})])]
     assert [len(part) for part in slices] == [4, 5, 1]
     assert sum(slices, []) == texts

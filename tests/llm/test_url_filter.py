@@ -38,7 +38,9 @@ def plain_model(urls, order):
     def chance(context, character):
         shorter = chance(context[1:], character) if context else 1 / 128
         seen = followers[context]
-        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        if not seen:
+            return shorter
+        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen))
 
     return lambda url: sum(log(chance(*step)) for step in steps(url)) / (len(url) + 1)
 

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.llm.arrays import segment_sums, text_function, to_lists, to_matrix
@@ -91,7 +91,10 @@ class _Descent:
 
 
 def fit_domain_classifier(
-    labelled: DataFrame, domains: Sequence[str], label: str = "domain", buckets: int = DEFAULT_BUCKETS
+    labelled: DataFrame,
+    domains: Sequence[str],
+    label: str = "domain",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DomainClassifier:
     """Learn the `domains` from the `text` of all rows whose `label` is one of them.
 

@@ -52,6 +52,10 @@ class Similarity:
     def symbols(self) -> int:
         return self.chunks * CHUNK_SYMBOLS
 
+    @property
+    def most_distance(self) -> int:
+        return plausible_distance(float(self.threshold), self.symbols, self.risk)
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity()
@@ -95,11 +99,9 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        distance = plausible_distance(
-            float(similarity.threshold), similarity.symbols, similarity.risk
-        )
+        errors, distance = similarity.chunk_errors, similarity.most_distance
         clusters = connected_components(
-            hamming_links(classes, similarity.chunk_errors, distance, similarity.block_rows, scratch)
+            hamming_links(classes, errors, distance, similarity.block_rows, scratch)
         )
         components = connected_components(
             _confirmed_links(texts, classes, clusters, similarity, scratch)

@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.llm.fingerprints import with_fingerprint
 from vialflow.llm.mixing import DomainClassifier, fit_domain_classifier, mix
 from vialflow.llm.near_duplicates import Similarity, near_duplicate_groups
 from vialflow.llm.neighbours import build_index
@@ -72,12 +73,17 @@ def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page is allowed, by `URL_RULES` or by its likeness to the URLs that they rule."""
+    """Whether each page is allowed, by `URL_RULES` or by its likeness to the URLs they rule."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, which changes the more, the more its text is edited."""
+    return with_fingerprint(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's importance weight against the clean labelled ones, and whether it is drawn."""
+    """Each document's weight against the clean labelled ones, and whether it is drawn."""
     documents = read_table(spark, folder, "documents")
     return resample(documents, clean_text_model(documents, folder)).verdicts
 
@@ -108,7 +114,7 @@ def clean_text_model(raw: DataFrame, folder: str) -> ImportanceModel:
 
 
 def language_classifier(spark: SparkSession, folder: str) -> DomainClassifier:
-    """Tells languages from the text. It learns from the `lang` of the documents labelled as good."""
+    """Tells languages from the text. It learns from the `lang` of documents labelled as good."""
     good = _labelled(spark, folder, "quality = 1")
     return fit_domain_classifier(good, list(LANGUAGE_WEIGHTS), label="lang")
 

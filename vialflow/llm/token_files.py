@@ -5,7 +5,7 @@ A corpus is a folder with `manifest.json` and three little-endian files for each
 - `<name>.tokens`: the ids of its documents, one after another, as the smallest unsigned integers
   that hold them.
 - `<name>.offsets`: unsigned 64-bit positions in that file: where each document starts, and the end.
-- `<name>.doc_ids`: the documents' signed 64-bit ids. Documents without one come first and have none.
+- `<name>.doc_ids`: the documents' signed 64-bit ids. Any without one come first, unlisted.
 
 The manifest lists the parts in order, each with its `base`: the prefix sum of the tokens before it.
 A document's place in the whole corpus is its part's base plus its offset.
@@ -56,9 +56,10 @@ def write_token_files(
     tokenizer = TokenizerFile(spark, tokenizer_path)
     token = np.min_scalar_type(max(tokenizer.largest_id(), end_id)).newbyteorder("<")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    encode = tokenizer.encoder(end_id)
     written = map_batches(
         texts.orderBy("doc_id", F.xxhash64("text")),
-        partial(_write_part, folder=corpus.qualified, encode=tokenizer.encoder(end_id), token=token),
+        partial(_write_part, folder=corpus.qualified, encode=encode, token=token),
         "partition int, name string, documents bigint, tokens bigint",
     )
     parts = sorted(written.collect())
@@ -117,9 +118,10 @@ def _write_part(batches: Batches, folder: str, encode: Encode, token: np.dtype)
 
 
 def _read_parts(batches: Batches, folder: str, manifest: dict) -> Batches:
+    token = np.dtype(manifest["token_type"])
     for batch in batches:
         for number in batch["id"].to_pylist():
-            yield from _read_part(folder, manifest["parts"][number], np.dtype(manifest["token_type"]))
+            yield from _read_part(folder, manifest["parts"][number], token)
 
 
 def _read_part(folder: str, part: dict, token: np.dtype) -> Batches:
@@ -150,7 +152,9 @@ def _part_files(folder: str, name: str, writing: bool) -> Iterator[list[pa.Nativ
     if writing:
         files.create_dir(path)
         open_file = files.open_output_stream
+    elif isinstance(files, fs.LocalFileSystem):
+        open_file = pa.memory_map
     else:
-        open_file = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
+        open_file = files.open_input_file
     with ExitStack() as stack:
         yield [stack.enter_context(open_file(f"{path}/{name}.{kind}")) for kind in _KINDS]

@@ -46,7 +46,7 @@ class TokenizerFile:
         return max(Tokenizer.from_str(self._definition.value).get_vocab().values())
 
     def encoder(self, end_id: int) -> Encode:
-        """A function for use in tasks. It adds no special tokens, but ends each text in `end_id`."""
+        """A function for tasks. It adds no special tokens, but ends each text in `end_id`."""
         definition = self._definition
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
