@@ -15,12 +15,20 @@ from vialflow.storage import Folder, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 64 MB is held several times over, outside the heap and again in each worker.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 _PACKAGE = Path(__file__).parent
 _supplied_contexts = WeakSet()
 
 
 def supply_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed on them."""
+    """Let the executors import this package, whether or not it is installed on them.
+
+    Its tasks also get small Arrow batches, unless the session has chosen a size of its own.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
     if spark.sparkContext in _supplied_contexts:
         return
     archive = io.BytesIO()
