@@ -9,6 +9,7 @@ pair is certain to share a bucket.
 
 from functools import partial
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from vialflow.storage import Scratch
 
 CHUNK_SYMBOLS = 8
 
+_SIGNATURES_PER_TASK = 15_000
+
 
 def guaranteed_distance(chunks: int, errors: int) -> int:
     return chunks * (errors + 1) - 1
@@ -56,8 +59,12 @@ def _index_entries(signatures: DataFrame, errors: int) -> DataFrame:
     """Each `node` with every bucket, or `group`, that it belongs to."""
     masks = [_blanking(places) for places in combinations(range(CHUNK_SYMBOLS), errors)]
     bucket = F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
+    # Signatures are small and their entries many, so the files' size says too little of the work.
+    tasks = ceil(signatures.count() / _SIGNATURES_PER_TASK)
     return (
-        signatures.select("node", F.posexplode("signature").alias("place", "chunk"))
+        signatures.select("node", "signature")
+        .repartition(max(tasks, 1))
+        .select("node", F.posexplode("signature").alias("place", "chunk"))
         .withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
         .select("node", bucket.alias("group"))
     )
