@@ -107,3 +107,4 @@ RESULT_TYPES = {
     "stream_test_lists": "bigint bigint string string",
     "top_tests_by_city": "bigint int string string bigint double",
 }
+RESULT_TYPES["booking_report_bucketed"] = RESULT_TYPES["booking_report"]

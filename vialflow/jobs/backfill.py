@@ -11,6 +11,7 @@ from vialflow.plans.report import report_rows, window_report_rows
 from vialflow.sinks.dataset import Dataset
 from vialflow.sources.schemas import REPORT_TABLES
 from vialflow.sources.tables import Source, open_tables
+from vialflow.storage import transient_results
 
 
 def backfill_report(
@@ -23,13 +24,12 @@ def backfill_report(
     tables = open_tables(spark, source)
     tables.require(REPORT_TABLES)
     dated = all_bookings(tables).where(F.col("booking_date").isNotNull())
-    rows = report_rows(dated, tables, F.col("booking_date"), brand=brand)
     month = F.substring(F.col("booking_date").cast("string"), 1, len("yyyy-MM"))
-    # Without the rebalance every task would write a small file into every month. It also lets
-    # Spark spread one large month over several tasks.
-    by_month = rows.withColumn("month", month).hint("rebalance", "month")
-    with Dataset(spark, target).publish() as draft:
-        draft.write_split(by_month, by="month")
+    with transient_results(spark), Dataset(spark, target).publish() as draft:
+        rows = report_rows(dated, tables, F.col("booking_date"), brand=brand)
+        # Without the rebalance every task would write a small file into every month. It also lets
+        # Spark spread one large month over several tasks.
+        draft.write_split(rows.withColumn("month", month).hint("rebalance", "month"), by="month")
         if not draft.parts:
             draft.write("empty", rows.where("false"))
 
@@ -45,8 +45,8 @@ def rebuild_month(
     tables = open_tables(spark, source)
     tables.require(REPORT_TABLES)
     bookings = all_bookings(tables).where(in_month)
-    rows = window_report_rows(bookings, tables, F.col("booking_date"), brand=brand)
-    with Dataset(spark, target).publish() as draft:
+    with transient_results(spark), Dataset(spark, target).publish() as draft:
+        rows = window_report_rows(bookings, tables, F.col("booking_date"), brand=brand)
         draft.keep(draft.previous.parts)
         return draft.write(_part_name(month), rows)
 

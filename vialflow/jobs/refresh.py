@@ -25,6 +25,7 @@ from vialflow.sinks.dataset import Dataset
 from vialflow.sinks.sheet import format_cells, name_sheet, read_sheet, write_sheet
 from vialflow.sources.schemas import MONEY, REPORT_TABLES, IncompleteSource
 from vialflow.sources.tables import Source, open_tables
+from vialflow.storage import transient_results
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +88,9 @@ def refresh_report(
     """
     run_date = resolve_date(spark, run_date)
     try:
-        sheet = publish_sheet(booking_report(spark, source, run_date, brand=brand), target, audit)
+        with transient_results(spark):
+            report = booking_report(spark, source, run_date, brand=brand)
+            sheet = publish_sheet(report, target, audit)
     except Exception as error:
         raise RefreshFailed(run_date, error) from error
     if table:
@@ -126,11 +129,11 @@ def publish_lab_reports(
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
     tables.require(REPORT_TABLES)
     bookings, leading = upcoming_bookings(tables, run_date), ["lab_id", "source"]
-    report = window_report_rows(bookings, tables, run_date, leading=leading, brand=brand)
-    # A range sort gives a large lab several files, where grouping by lab would give it one task.
-    ordered = report.orderBy("lab_id", *REPORT_ORDER).drop("source")
-    cells = format_cells(ordered, REPORT_DURATIONS, unchanged=["lab_id"])
-    with Dataset(spark, target).publish() as draft:
+    with transient_results(spark), Dataset(spark, target).publish() as draft:
+        report = window_report_rows(bookings, tables, run_date, leading=leading, brand=brand)
+        # A range sort gives a large lab several files, where grouping would give it one task.
+        ordered = report.orderBy("lab_id", *REPORT_ORDER).drop("source")
+        cells = format_cells(ordered, REPORT_DURATIONS, unchanged=["lab_id"])
         path = draft.add(LAB_SHEETS, cells.schema)
         draft.facts["rows"] = write_sheet(cells, path, REPORT_HEADERS, folder_per="lab_id")
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_transient: ContextVar["Scratch | None"] = ContextVar("transient", default=None)
+
 
 class Folder:
     """A folder on the file system that its URI names, such as HDFS, an object store or a disk."""
@@ -99,9 +104,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a cache, it also
     gives the optimizer the true size of the rows and lets later steps read single columns.
     """
+    if scratch := _transient.get():
+        return scratch.materialize(rows)
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def transient_results(spark: SparkSession) -> Iterator[None]:
+    """Discard all that the block materializes, for a job that publishes its result within it."""
+    with Scratch(spark, "transient") as scratch:
+        outer = _transient.set(scratch)
+        try:
+            yield
+        finally:
+            _transient.reset(outer)
+
+
 class Scratch(OwnFolder):
     """Shared storage for the steps of one computation, discarded when its `with` block ends.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from vialflow.storage import transient_results
 from vialflow.streaming.feeds import Feeds
 
 # No late row is dropped, so the state must be able to outgrow the heap. A session's own choice of
@@ -62,7 +63,12 @@ def each_batch(
     rows: DataFrame, target: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch's new or updated rows to `apply`, with the batch's number."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+
+    def apply_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with transient_results(batch_rows.sparkSession):
+            apply(batch_rows, batch)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", f"{target}/checkpoint")
 
 
