@@ -24,7 +24,7 @@ from vialflow.operators.skew import large_groups, salted_join, salted_look_up, w
 from vialflow.storage import Scratch, materialize
 from vialflow.workers import Batches, map_batches
 
-_SMALL_BUCKET = 8
+_SMALL_BUCKET = 4
 
 # A band is as long as it can be while two sets right at the threshold share it this often.
 _BAND_CHANCE = 1 / 12
@@ -68,8 +68,7 @@ def _near_matches(
     )
     matches = []
     while True:
-        minima = ceil(band / 2) if matches else band
-        members = _sharing_a_bucket(_split_buckets(placed, minima), scratch)
+        members = _sharing_a_bucket(_split_buckets(placed, band), scratch)
         matches.append(scratch.materialize(_verified(_proposed_pairs(members), sets, threshold)))
 
         crowded = members.where(F.col("size") > _SMALL_BUCKET)
