@@ -14,7 +14,7 @@ from vialflow.llm.quality import (
     kth_largest,
     resample,
 )
-from vialflow.llm.queries import quality_selection, read_table
+from vialflow.llm.queries import labelled_sample, quality_selection, read_table
 
 
 def clean_texts(seed, count):
@@ -76,6 +76,13 @@ def test_without_a_target_or_documents_nothing_is_rejected(spark):
     assert selection.kept.isEmpty() and selection.verdicts.isEmpty()
 
 
+def test_the_labelled_sample_is_bounded_and_otherwise_whole(spark, sample):
+    good = set(rows_of(read_table(spark, sample, "labels").where("quality = 1"), "doc_id"))
+    few, whole = (labelled_sample(spark, sample, "quality = 1", most) for most in (100, 999))
+    assert set(rows_of(few, "doc_id")) < good == set(rows_of(whole, "doc_id"))
+    assert few.count() == pytest.approx(100, abs=25)
+
+
 def test_held_out_labels_of_the_sample_are_matched(spark, large_sample, tmp_path):
     labels = read_table(spark, large_sample, "labels")
     labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")

@@ -19,7 +19,6 @@ from vialflow.llm.sharding import with_shard
 from vialflow.llm.suffix_tree import fit_suffix_tree
 from vialflow.llm.token_files import read_token_files, write_token_files
 from vialflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from vialflow.operators.joins import probably_matching
 from vialflow.storage import scratch_folder
 
 SHARDS = [f"shard-{number:03d}" for number in range(64)]
@@ -32,6 +31,9 @@ URL_RULES = [
 ]
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
 
+# How many labelled documents a classifier learns from. All other statistics cover the whole corpus.
+EXAMPLES = 50_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -107,20 +109,26 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return mix(documents, language_classifier(spark, folder), LANGUAGE_WEIGHTS).rates
 
 
-def clean_text_model(raw: DataFrame, folder: str) -> ImportanceModel:
-    """How the documents labelled as good and not toxic differ from the `raw` ones."""
-    clean = _labelled(raw.sparkSession, folder, "quality = 1 AND toxic IS DISTINCT FROM 1")
-    return fit_importance_model(clean, raw)
+def clean_text_model(raw: DataFrame, folder: str, examples: int = EXAMPLES) -> ImportanceModel:
+    """How documents labelled as good and not toxic differ from all the `raw` ones."""
+    clean = "quality = 1 AND toxic IS DISTINCT FROM 1"
+    return fit_importance_model(labelled_sample(raw.sparkSession, folder, clean, examples), raw)
 
 
-def language_classifier(spark: SparkSession, folder: str) -> DomainClassifier:
+def language_classifier(
+    spark: SparkSession, folder: str, examples: int = EXAMPLES
+) -> DomainClassifier:
     """Tells languages from the text. It learns from the `lang` of documents labelled as good."""
-    good = _labelled(spark, folder, "quality = 1")
+    good = labelled_sample(spark, folder, "quality = 1", examples)
     return fit_domain_classifier(good, list(LANGUAGE_WEIGHTS), label="lang")
 
 
-def _labelled(spark: SparkSession, folder: str, condition: str) -> DataFrame:
-    as_long = F.col("doc_id").cast("bigint")
-    ids = read_table(spark, folder, "labels").where(condition).select(as_long)
-    documents = read_table(spark, folder, "documents").select(as_long, "text", "lang")
-    return probably_matching(documents, ["doc_id"], ids).join(ids, "doc_id", "left_semi")
+def labelled_sample(spark: SparkSession, folder: str, label: str, examples: int) -> DataFrame:
+    """The documents whose labels meet a condition, or about `examples` of them if there are more.
+
+    A hash of the id picks them. That bound lets their ids be broadcast, so no text is shuffled.
+    """
+    ids = read_table(spark, folder, "labels").where(label).select("doc_id")
+    picked = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1))) < examples)
+    documents = read_table(spark, folder, "documents")
+    return documents.join(F.broadcast(picked.distinct()), "doc_id", "left_semi")
