@@ -115,11 +115,14 @@ def _log_ratios(examples: DataFrame, order: int, scratch: Scratch) -> DataFrame:
             *[F.count_if(F.col("trains") == verdict).alias(verdict) for verdict in _VERDICTS],
         )
     )
+    # Spark takes exploded rows to be as few as their source, and might broadcast them. It never
+    # does that to the left side of a left join.
     return (
         salted_join(
             characters.drop("trains"),
             _ngram_ratios(counts, order),
             ["ngram"],
+            "left",
             spread_by=["example"],
             large=large_groups(counts, ["ngram"], counted_in="occurrences"),
         )
@@ -153,7 +156,7 @@ def _ngram_ratios(counts: DataFrame, order: int) -> DataFrame:
         )
     )
     chains = (
-        salted_join(suffixes.drop(*_VERDICTS), statistics, ["suffix"], spread_by=["ngram"])
+        salted_join(suffixes.drop(*_VERDICTS), statistics, ["suffix"], "left", spread_by=["ngram"])
         .groupBy("ngram")
         .agg(F.sort_array(F.collect_list(F.struct("order", *_VERDICTS))).alias("orders"))
     )
@@ -176,8 +179,8 @@ def _witten_bell(orders: Column) -> Column:
 def _block_chance(scored: DataFrame) -> Column:
     """The logistic curve that two equally likely, equally wide normal distributions imply.
 
-    They are fitted to the held-out scores of each verdict. If those are missing or the wrong way
-    round, the log ratio is taken as it is.
+    They are fitted to the held-out scores of each verdict. If those are missing or in the wrong
+    order, the log ratio is taken as it is.
     """
     moments = (
         scored.where("calibrates IS NOT NULL")
