@@ -11,15 +11,17 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialflow.llm.arrays import flatten, to_binary, to_matrix
+from vialflow.operators.tiles import Side, map_tiles
 from vialflow.storage import materialize
 from vialflow.workers import Batches, map_batches
 
-# How many estimates, or components of differences, a task holds at once.
-_MATRIX_CELLS = 1 << 21
+# How many estimates, and how many components of exact differences, a task holds at once.
+_ESTIMATES = 1 << 19
+_DIFFERENCES = 1 << 15
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -86,27 +88,14 @@ class BitIndex:
         """
         dimension = len(self.quantizer.centre)
         queries = _usable(queries).where(F.size("vector") == dimension).distinct()
-        entry_blocks, query_blocks = (
-            max(1, ceil(side.count() * dimension / block_values)) for side in (self.entries, queries)
-        )
-        asked = queries.withColumns(
-            {"query_block": _own_block(query_blocks), "entry_block": _every_block(entry_blocks)}
-        )
-        offered = self.entries.withColumns(
-            {"query_block": _every_block(query_blocks), "entry_block": _own_block(entry_blocks)}
-        )
-        quantizer = queries.sparkSession.sparkContext.broadcast(self.quantizer)
-
-        def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            found = _search_tile(asked, offered, quantizer.value, k, confidence)
-            return _nearest(pa.Table.from_batches(found, _FOUND), k)
-
-        tile = ["query_block", "entry_block"]
+        sides = [
+            Side(rows, ["vec_id"], max(1, ceil(rows.count() * dimension / block_values)))
+            for rows in (queries, self.entries)
+        ]
+        task = partial(_search_tile, quantizer=self.quantizer, k=k, confidence=confidence)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (
-            asked.groupBy(tile)
-            .cogroup(offered.groupBy(tile))
-            .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+            map_tiles(*sides, task, "query_id bigint, vec_id bigint, score double")
             .select("query_id", rank.alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -145,14 +134,6 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
 def _encode(batches: Batches, quantizer: Quantizer) -> Batches:
     for batch in batches:
         codes, radius, alignment = quantizer.encode(to_matrix(batch["vector"]))
@@ -164,8 +145,6 @@ def _encode(batches: Batches, quantizer: Quantizer) -> Batches:
 def _search_tile(
     asked: pa.Table, offered: pa.Table, quantizer: Quantizer, k: int, confidence: float
 ) -> Batches:
-    if not len(offered):
-        return
     ids, vectors = offered["vec_id"].to_numpy(), to_matrix(offered["vector"].combine_chunks())
     codes = flatten(offered["code"].combine_chunks())[0].reshape(len(ids), -1)
     scalars = offered["radius"].to_numpy(), offered["alignment"].to_numpy()
@@ -173,7 +152,8 @@ def _search_tile(
     is_repeat = np.ones(len(ids), bool)
     is_repeat[np.unique(ids, return_index=True)[1]] = False
 
-    for batch in filter(len, asked.to_batches(max(1, _MATRIX_CELLS // len(ids)))):
+    nearest = []
+    for batch in filter(len, asked.to_batches(max(1, _ESTIMATES // len(ids)))):
         query_ids, queries = batch["vec_id"].to_numpy(), to_matrix(batch["vector"])
         estimate, error = quantizer.estimate(queries, codes, *scalars)
         is_other = query_ids[:, None] != ids
@@ -191,7 +171,8 @@ def _search_tile(
         query, entry = np.nonzero(is_worthwhile & is_other)
         score = np.sqrt(_squared_distances(queries, query, vectors, entry))
         found = pa.table([query_ids[query], ids[entry], score], schema=_FOUND)
-        yield from _nearest(found, k).to_batches()
+        nearest.append(_nearest(found.filter(score <= np.sqrt(reach[query, 0])), k))
+    yield from _nearest(pa.concat_tables(nearest), k).to_batches()
 
 
 def _rounding(estimate: np.ndarray) -> np.ndarray:
@@ -202,7 +183,7 @@ def _rounding(estimate: np.ndarray) -> np.ndarray:
 def _squared_distances(
     queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, entry: np.ndarray
 ) -> np.ndarray:
-    squares, step = np.empty(len(query)), max(1, _MATRIX_CELLS // vectors.shape[1])
+    squares, step = np.empty(len(query)), max(1, _DIFFERENCES // vectors.shape[1])
     for start in range(0, len(query), step):
         part = slice(start, start + step)
         squares[part] = np.square(queries[query[part]] - vectors[entry[part]]).sum(axis=1)
