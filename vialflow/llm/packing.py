@@ -6,6 +6,7 @@ along in a binary `ids` column; drop it before placing if only the layout is wan
 
 from collections import Counter
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from vialflow.workers import Batches, map_batches
 
 DEFAULT_CAPACITY = 2048
 
+# One task numbers at most about this many tokens' worth of equally long pieces.
+_LANE_TOKENS = 1 << 20
+
 
 def cut_pieces(
     documents: DataFrame,
@@ -124,7 +128,7 @@ def _ranked(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
     spark = stored.sparkSession
     limit = group_row_limit(spark)
     lanes = spark.createDataFrame(
-        [(length, (count - 1) // limit + 1) for length, count in histogram.items()],
+        [(n, ceil(count / min(limit, _LANE_TOKENS / n))) for n, count in histogram.items()],
         "length bigint, lanes bigint",
     )
     laned = stored.join(F.broadcast(lanes), "length")
