@@ -19,6 +19,7 @@ from vialflow.sources.schemas import (
     ddl,
     require_columns,
 )
+from vialflow.storage import Folder
 
 
 class Tables(ABC):
@@ -67,6 +68,12 @@ class ParquetTables(Tables):
     def _read(self, name: str) -> DataFrame:
         parts = [self._published.path(part) for part in self._published.named(name)]
         paths = parts or [self._published.root / f"{name}.parquet"]
+        if not TABLES[name].keys() <= set(Folder(self.spark, paths[0]).parquet_columns()):
+            self._require_inferred_columns(name, paths)
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(*paths)
+
+    def _require_inferred_columns(self, name: str, paths: list[str]) -> None:
+        """Ask Spark, which also finds the columns that are named by partition folders."""
         try:
             require_columns(name, self.spark.read.parquet(*paths).columns)
         except AnalysisException as error:
@@ -75,7 +82,6 @@ class ParquetTables(Tables):
             # A folder that has no files yet is an empty table.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(*paths)
 
 
 class CatalogTables(Tables):

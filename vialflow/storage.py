@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Self
 
@@ -19,7 +19,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = str(uri).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -42,6 +43,23 @@ class Folder:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().getName() for status in found]
 
+    def parquet_columns(self) -> list[str]:
+        """The columns in the footer of the first data file, which takes no Spark job to read.
+
+        The URI may also name the file itself. Without such a file there are no columns.
+        """
+        path = self._new_path(self.uri)
+        if not self._files.isFile(path):
+            entries = self._files.globStatus(self._path("[^._]*"))
+            if not entries or not entries[0].isFile() or not entries[0].getLen():
+                return []
+            path = entries[0].getPath()
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(nth) for nth in range(schema.getFieldCount())]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
