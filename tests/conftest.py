@@ -33,8 +33,6 @@ def spark():
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -85,3 +83,11 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def shared(tmp_path_factory, monkeypatch):
+    """Shared storage for one test alone. Other sessions may be writing to the session's."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("vialflow.storage.shared_folder", lambda spark: str(folder))
+    return folder

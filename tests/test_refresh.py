@@ -18,7 +18,6 @@ from vialflow.jobs.refresh import (
 from vialflow.plans.report import REPORT_HEADERS
 from vialflow.presets import RUN_DATE
 from vialflow.sinks.dataset import Dataset, NotPublished
-from vialflow.storage import shared_folder
 
 HEADER = list(REPORT_HEADERS.values())
 
@@ -88,8 +87,9 @@ def test_a_source_that_lacks_a_column_is_refused_and_the_sheet_stays(spark, tmp_
     assert set(Path(target).rglob("*")) == published and len(csv_rows(sheet.path)) == 1
 
 
-def test_a_refresh_leaves_no_copy_of_its_bookings_in_shared_storage(spark, three_days, target):
-    shared = Path(shared_folder(spark).removeprefix("file:"))
+def test_a_refresh_leaves_no_copy_of_its_bookings_in_shared_storage(
+    spark, three_days, target, shared
+):
     before = set(shared.glob("vialflow/*"))
     refresh_report(spark, three_days, target, date(2025, 1, 1))
     assert set(shared.glob("vialflow/*")) == before

@@ -17,6 +17,13 @@ SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
     # The JVM only interprets a longer generated method, which is slower than not fusing operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The report alone generates more classes than the default of 100, so every further month or
+    # micro-batch would compile them again and run them cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, compiling generated code on an executor looks classes up over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan for its listeners after every adaptive stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
