@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
-from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -36,7 +35,6 @@ from vialflow.operators.skew import (
     salted_look_up,
     with_group_aggregates,
 )
-from vialflow.storage import shared_folder
 
 
 @pytest.fixture
@@ -107,6 +105,14 @@ def test_a_salted_fan_out_equals_a_left_join_and_spreads_equal_rows(spark, skewe
     assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 500
 
 
+def test_a_salted_fan_out_numbers_its_rows_before_any_shuffle(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
+    one, many = spark.range(3).toDF("key"), spark.range(100).selectExpr("id % 2 AS key")
+    plan = final_plan(salted_fan_out(one, many, ["key"]))
+    numbering_down_to_source = plan.split("monotonically_increasing_id")[1].split("Range (")[0]
+    assert "Exchange" not in numbering_down_to_source
+
+
 def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
     wanted = rows.where("key IS NULL OR key % 20 = 0")
@@ -194,8 +200,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, configure, ch
     assert sum(len(nodes) for _, nodes in components) == len(together)
 
 
-def test_an_iterative_job_keeps_none_of_its_spent_steps(spark):
-    scratch = Path(shared_folder(spark).removeprefix("file:"), "vialflow")
+def test_an_iterative_job_keeps_none_of_its_spent_steps(spark, shared):
+    scratch = shared / "vialflow"
     before = set(scratch.glob("*"))
     connected_components(spark.range(200).selectExpr("id AS a", "id + 1 AS b"), chunk_edges=150)
     left = {path.name.rpartition("-")[0] for path in set(scratch.glob("*")) - before}

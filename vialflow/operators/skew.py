@@ -57,12 +57,13 @@ def salted_fan_out(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> Data
     Even equal rows of `many` are spread, by their position, so it must come straight from files.
     """
     large = large_groups(many, keys)
-    dealt = _dealt(many, large, keys, [F.monotonically_increasing_id()])
+    # Taken before any shuffle, a position is the same when a lost task runs again.
+    numbered = many.withColumn("_position", F.monotonically_increasing_id())
     return (
         _copied(one, large, keys)
-        .join(dealt.withColumn("_matched", F.lit(True)), [*keys, "_salt"], "left")
-        .where("_matched OR _pieces IS NULL")
-        .drop("_salt", "_pieces", "_matched")
+        .join(_dealt(numbered, large, keys, ["_position"]), [*keys, "_salt"], "left")
+        .where("_position IS NOT NULL OR _pieces IS NULL")
+        .drop("_salt", "_pieces", "_position")
     )
 
 
