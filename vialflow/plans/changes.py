@@ -48,8 +48,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def latest_states(changes: DataFrame) -> DataFrame:
     """Each changed booking with its deciding `change_id` and `op`; only its id if it is deleted."""
-    values = [F.when(~is_delete(), F.col(name)).alias(name) for name in BOOKING if name != "id"]
-    return latest_changes(changes.select("id", *values, "change_id", "op"))
+    state = F.when(~is_delete(), F.struct(*[name for name in BOOKING if name != "id"]))
+    latest = latest_changes(changes.select("id", state.alias("state"), "change_id", "op"))
+    return latest.select("id", "state.*", "change_id", "op")
 
 
 def change_sequences(changes: DataFrame, *columns: Column | str) -> OrderedGroups:

@@ -75,13 +75,15 @@ def with_relative(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> Da
 
 def with_patient(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
     """Add `patient_name`, `patient_gender`, `patient_dob` and the account's `mobile_number`."""
+    facts = ("name", "gender", "dob")
     patient = {
         f"patient_{fact}": rules.of_patient(F.col(f"holder_{fact}"), F.col(f"relative_{fact}"))
-        for fact in ("name", "gender", "dob")
+        for fact in facts
     }
     hot = hot or count_links(rows, "customers", "customer_family_members")
     linked = with_relative(with_customer(rows, tables, hot), tables, hot)
-    return linked.withColumns(patient).select(*rows.columns, "mobile_number", *patient)
+    spent = [f"{role}_{fact}" for role in ("holder", "relative") for fact in facts]
+    return linked.withColumns(patient).drop(*spent)
 
 
 def with_promo_category(rows: DataFrame, tables: Tables, code: str = "promocode") -> DataFrame:
