@@ -22,6 +22,7 @@ from vialflow.operators.joins import (
     look_up,
     matching_rows,
     probably_matching,
+    surely_unmatched,
     within_key_range,
 )
 from vialflow.operators.ordered import ordered_groups
@@ -118,6 +119,8 @@ def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
     wanted = rows.where("key IS NULL OR key % 20 = 0")
     kept = set(rows_of(probably_matching(rows, ["key"], wanted)))
     assert kept >= set(rows_of(wanted)) and len(kept) < 10_100
+    others = rows_of(surely_unmatched(rows, ["key"], wanted))
+    assert kept.isdisjoint(others) and len(kept) + len(others) == 200_000
 
 
 def test_group_aggregates_equal_a_window_and_spread_hot_groups(skewed, configure):

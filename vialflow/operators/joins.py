@@ -63,12 +63,21 @@ def probably_matching(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -
     many keys there are; more keys only let more of the other rows through to the exact join. The
     key columns must have the same types on both sides.
     """
+    return _join_bitmap(rows, keys, wanted, "left_semi")
+
+
+def surely_unmatched(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that `probably_matching` drops, likewise without a shuffle."""
+    return _join_bitmap(rows, keys, wanted, "left_anti")
+
+
+def _join_bitmap(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str) -> DataFrame:
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
