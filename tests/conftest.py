@@ -27,7 +27,8 @@ JVM_OPTIONS = f"-Duser.timezone={TIME_ZONE} -XX:ReservedCodeCacheSize=512m -XX:+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, so that tests can lose its first as a cluster might.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
