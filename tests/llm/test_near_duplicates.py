@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, edited, prose, with_odd_rows, words_of
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, shuffled_rows
 from vialflow.llm.hamming import guaranteed_distance, hamming_links
 from vialflow.llm.minhash import shingle_sets, signatures
 from vialflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -150,3 +150,17 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert kept.dtypes == docs.dtypes
     assert_same_rows(rows_of(kept), rows_of(documents(spark, stays)))
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("bitmap_words, most_shuffled", [(1 << 20, 101), (1, 500)])
+def test_dropping_shuffles_only_marked_rows_and_is_exact_with_a_crowded_bitmap(
+    spark, configure, monkeypatch, bitmap_words, most_shuffled
+):
+    rng = random.Random(5)
+    stays = [(doc_id, prose(rng, 30)) for doc_id in range(400)]
+    copies = [(doc_id + 1000, text) for doc_id, text in stays[:99]]
+    monkeypatch.setattr("vialflow.operators.joins._BITMAP_WORDS", bitmap_words)
+    kept = drop_near_duplicates(documents(spark, [*stays, *copies, stays[200]]).coalesce(2))
+    configure(AS_IF_LARGE)
+    assert 0 < max(rows for _, rows in shuffled_rows(kept)) <= most_shuffled
+    assert_same_rows(rows_of(kept), rows_of(documents(spark, stays)))

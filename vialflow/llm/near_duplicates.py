@@ -21,7 +21,7 @@ from vialflow.llm.hamming import CHUNK_SYMBOLS, hamming_links
 from vialflow.llm.linking import Judge, roots_within, spanning_links
 from vialflow.llm.minhash import plausible_distance, shingle_sets, signatures
 from vialflow.operators.components import connected_components
-from vialflow.operators.joins import probably_matching
+from vialflow.operators.joins import probably_matching, surely_unmatched
 from vialflow.operators.skew import large_groups, salted_join
 from vialflow.storage import Scratch, materialize
 from vialflow.workers import Batches, map_batches
@@ -73,13 +73,26 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. A bitmap of the rows that must go lets most
+    others pass as they are scanned; only those that it marks are shuffled and judged exactly.
     """
-    keys = ["doc_id", "text_hash"]
-    kept = _grouped(documents, similarity).where("kept").select(F.struct(*keys).alias("key"))
-    key = F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text")).cast(kept.schema[0].dataType)
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    surplus = materialize(
+        _grouped(documents, similarity)
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+        .where("NOT kept OR copies > 1"),
+        "surplus-documents",
+    )
+    key = F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    rows = documents.select(
+        key.cast(surplus.schema["key"].dataType).alias("key"), F.struct("*").alias("row")
+    )
+    cleared = (
+        probably_matching(rows, ["key"], surplus)
+        .dropDuplicates(["key"])
+        .join(surplus.where("NOT kept"), "key", "left_anti")
+    )
+    return surely_unmatched(rows, ["key"], surplus).unionByName(cleared).select("row.*")
 
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
