@@ -4,7 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from math import ceil, log, log10
+from math import log, log10
 
 import pytest
 
@@ -31,7 +31,7 @@ class PlainTree:
         self.total = sum(self.counts[(token,)] for token in self.vocabulary)
         self.followers = defaultdict(list)
         for ngram, count in self.counts.items():
-            if count >= max(settings.min_count, ceil(settings.min_share * self.total)):
+            if count >= settings.min_count:
                 self.followers[ngram[:-1]].append(ngram[-1])
         self.state = cache(self._state)
 
@@ -75,7 +75,7 @@ def phrased_texts(seed, count):
     ]
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(depth=2, min_share=0.004)])
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(depth=2, min_count=21)])
 def test_scores_equal_those_of_a_plain_tree(spark, configure, settings):
     training = with_odd_rows(phrased_texts(1, 150), long_words=1000)
     scored = with_odd_rows([*phrased_texts(2, 40), "unseen " * 500])
@@ -88,6 +88,30 @@ def test_scores_equal_those_of_a_plain_tree(spark, configure, settings):
     assert_same_rows(rows_of(tree.score(documents(spark, scored))), expected)
 
 
+@pytest.mark.parametrize("head_share, bitmap_words", [(0.004, 1 << 21), (2, 1)])
+def test_scores_do_not_depend_on_what_is_broadcast(
+    spark, configure, monkeypatch, head_share, bitmap_words
+):
+    monkeypatch.setattr("vialflow.llm.suffix_tree._HEAD_SHARE", head_share)
+    monkeypatch.setattr("vialflow.llm.suffix_tree._BITMAP_WORDS", bitmap_words)
+    configure(AS_IF_LARGE)
+    training = with_odd_rows(phrased_texts(1, 150), long_words=1000)
+    scored = with_odd_rows(phrased_texts(2, 40), long_words=2000)
+    plain = PlainTree([text for _, text in training], TreeSettings())
+    found = fit_suffix_tree(documents(spark, training)).score(documents(spark, scored))
+    assert_same_rows(rows_of(found), [(doc_id, *plain.scores(text)) for doc_id, text in scored])
+
+
+def test_a_phrase_seen_twice_is_learnt_among_millions_of_tokens(spark):
+    phrase = "quartz owls hum softly"
+    texts = [phrase, phrase, *["a b c " * 1000] * 700]
+    tree = fit_suffix_tree(documents(spark, enumerate(texts)))
+    found = rows_of(tree.score(documents(spark, [(0, phrase)])))
+    assert_same_rows(found, [(0, *PlainTree(texts, TreeSettings()).scores(phrase))])
+    *_, base_score, score = found[0]
+    assert tree.train_tokens > 2_000_000 and score > base_score + 15
+
+
 def test_every_state_is_a_distribution_and_only_telling_contexts_are_retained():
     plain = PlainTree(phrased_texts(1, 300), TreeSettings())
     for context in [(), ("a",), ("the", "red"), ("open", "the", "red"), ("never", "seen")]:

@@ -4,29 +4,31 @@ The tokens of a text are its words, with A-Z lower-cased, and one end. The root
 their smoothed counts. Below it stand the contexts that are frequent and whose next token diverges
 from what their suffix predicts, and each token is scored in the longest of those that precedes it.
 
-All counts are exact and come from the whole corpus. The root's vocabulary grows with it, and stays
-a table. The rest of the tree is broadcast, since at most `1 / min_share` n-grams of each length can
-be frequent. So only rare words are ever joined, and the hot ones never meet in a shuffle.
+All counts are exact and come from the whole corpus. Every level grows with it, and is counted,
+smoothed and tested as a table. A text's score is a sum over the n-grams in it: each adds what it
+gains over its suffix, and its backoff if it is a retained context. The commonest n-grams are
+broadcast and all others are joined.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import or_zero
-from vialflow.llm.arrays import offsets_of, segment_sums, text_slices
-from vialflow.llm.words import Words, split_words
-from vialflow.operators.skew import salted_join
-from vialflow.storage import materialize
+from vialflow.llm.arrays import multipliers, scramble, segment_sums, text_slices
+from vialflow.llm.words import Words, hash_strings, split_words
+from vialflow.operators.joins import union_all
+from vialflow.operators.skew import large_groups, salted_join
+from vialflow.storage import Scratch, materialize
 from vialflow.workers import Batches, map_batches
 
 # The token that ends every text. No word is empty.
@@ -35,79 +37,54 @@ END = ""
 # Added to the count of every token at the root, and of one more that stands for all unknown ones.
 ROOT_PRIOR = 0.1
 
+# Stands between the tokens of an n-gram. No word contains it.
+_SPACE = " "
+
+# What an occurrence of an n-gram can add to a text whose tokens all start out as unknown.
+_TERMS = ("known", "root_gain", "context_gain")
+
+# N-grams with this share of the tokens are broadcast instead of joined. No score depends on it.
+_HEAD_SHARE = 1e-6
+
+# A bitmap has at most 16 MB. A fuller one only lets more n-grams through to the exact tables.
+_BITMAP_WORDS = 1 << 21
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown.
 
     A context has up to `depth` words. It predicts a token in its own right if the two together
-    occur `min_count` times and make up `min_share` of the corpus; other tokens share the rest in
-    the proportions of its suffix. Each such count is lowered by `discount`, and `strength`
+    occur `min_count` times, however large the corpus; other tokens share the rest in the
+    proportions of its suffix. Each such count is lowered by `discount`, and `strength`
     imaginary occurrences follow the suffix. A context is retained if its occurrences times its
     Kullback-Leibler divergence from the suffix reach `min_divergence` nats.
     """
 
     depth: int = 3
     min_count: int = 2
-    min_share: float = 1e-6
     min_divergence: float = 3.0
     discount: float = 1.0
     strength: float = 1.0
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The contexts of one length, and the frequent n-grams that extend them by a token.
+class SuffixTree:
+    """A fitted tree; made by `fit_suffix_tree`.
 
-    Contexts are numbered like the n-grams of the level before. An n-gram's key is its context's
-    number times the number of frequent tokens, plus the number of its last token.
+    In `_terms`, an `ngram` has up to one row as a prediction and one as a context.
     """
 
-    keys: pd.Index
-    log_probability: np.ndarray
-    retained: np.ndarray
-    log_backoff: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Contexts:
-    """The broadcast part of a tree: the frequent `tokens` and the levels below the root."""
-
-    tokens: pa.Array
-    log_probability: np.ndarray
-    levels: tuple[_Level, ...] = ()
-
-    def number(self, text: Words) -> np.ndarray:
-        """Each token's number among the frequent ones, or -1."""
-        numbers = pc.index_in(text.vocabulary, self.tokens).fill_null(-1).to_numpy()
-        return numbers.astype(np.int64)[text.codes]
-
-    def walk(self, numbers: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each level, the context before every token and the n-gram that ends in it, or -1."""
-        ngram = numbers
-        for level in self.levels:
-            context = _preceding(ngram, starts)
-            possible = (context >= 0) & (ngram >= 0)
-            ngram = np.full(len(numbers), -1)
-            ngram[possible] = level.keys.get_indexer(self.key(context, numbers)[possible])
-            yield context, ngram
-
-    def key(self, context: np.ndarray, token: np.ndarray) -> np.ndarray:
-        return context * len(self.tokens) + token
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A fitted tree; made by `fit_suffix_tree`."""
-
     train_tokens: int
     distinct_tokens: int
-    _rare_tokens: DataFrame
-    _contexts: _Contexts
+    _terms: DataFrame
+    _contexts: tuple[DataFrame, ...]
 
     def retained_contexts(self) -> list[int]:
         """How many contexts of one word, two words and so on passed the divergence test."""
-        return [int(level.retained.sum()) for level in self._contexts.levels]
+        return [contexts.count() for contexts in self._contexts]
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each document's log10 probability under the tree, and under its root alone.
@@ -116,104 +93,176 @@ class SuffixTree:
         A null or empty text is just the end token. Every row is scored, whether or not its id is
         null or repeated, and other columns are ignored.
         """
-        contexts = documents.sparkSession.sparkContext.broadcast(self._contexts)
+        broadcast = documents.sparkSession.sparkContext.broadcast
+        in_head = F.col("count") >= self.train_tokens * _HEAD_SHARE
+        sums = [F.sum(term).alias(term) for term in _TERMS]
+        task = partial(
+            _score_head,
+            head=broadcast(self._terms.where(in_head).groupBy("ngram").agg(*sums).toArrow()),
+            bitmap=broadcast(_bitmap(self._terms)),
+            longest=len(self._contexts) + 1,
+        )
         partial_scores = materialize(
             map_batches(
                 documents.select(F.col("doc_id").cast("bigint"), "text"),
-                partial(_score_frequent_tokens, contexts=contexts),
-                "doc_id bigint, n_tokens bigint, base_score double, score double,"
-                " rare array<string>",
+                task,
+                "doc_id bigint, n_tokens bigint, head_known double, head_root_gain double,"
+                " head_context_gain double, rare array<string>",
             ).withColumn("row", F.monotonically_increasing_id()),
             "partial-scores",
         )
-        rare = partial_scores.select("row", F.explode("rare").alias("token"))
-        probability = _root_probability(or_zero("count"), self.train_tokens, self.distinct_tokens)
-        rest = (
-            salted_join(rare, self._rare_tokens, ["token"], "left", spread_by=["row"])
-            .groupBy("row")
-            .agg(
-                F.sum(F.log10(probability)).alias("rest"),
-                F.count_if(F.col("count").isNull()).alias("unknown"),
-            )
-        )
-        return partial_scores.join(rest, "row", "left").select(
+        rare = partial_scores.select("row", F.explode("rare").alias("ngram"))
+        with _short_lived_shuffles(documents.sparkSession):
+            large = large_groups(rare, ["ngram"])
+        tail = self._terms.where(~in_head)
+        rest = salted_join(rare, tail, ["ngram"], spread_by=["row"], large=large)
+
+        known, root_gain, context_gain = (F.col(f"head_{term}") + or_zero(term) for term in _TERMS)
+        unknown = log10(_root_probability(0, self.train_tokens, self.distinct_tokens))
+        base_score = F.col("n_tokens") * unknown + root_gain
+        return partial_scores.join(rest.groupBy("row").agg(*sums), "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - or_zero("unknown")).alias("n_known"),
-            (F.col("base_score") + or_zero("rest")).alias("base_score"),
-            (F.col("score") + or_zero("rest")).alias("score"),
+            known.cast("bigint").alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + context_gain).alias("score"),
         )
 
 
 def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Grow a tree from all of the `text` column, with one pass for the root and for each level.
 
-    A pass counts only the n-grams whose two shorter parts are frequent, which loses none that is
-    frequent itself. Without documents every token is unknown, and has probability 1.
+    A pass skips the n-grams of which a shorter part is surely not frequent, which loses none that
+    is frequent itself. Without documents every token is unknown, and has probability 1.
     """
-    texts = documents.select("text")
-    vocabulary = materialize(_total_counts(texts, _count_tokens, "token string"), "vocabulary")
-    total, distinct = vocabulary.agg(or_zero(F.sum("count")), F.count("*")).first()
-    is_frequent = F.col("count") >= max(settings.min_count, ceil(total * settings.min_share))
-
-    frequent = vocabulary.where(is_frequent).toArrow().sort_by("token")
-    counts = frequent["count"].to_numpy()
-    contexts = _Contexts(
-        frequent["token"].combine_chunks(), np.log10(_root_probability(counts, total, distinct))
-    )
-    # A single token is the empty context, number 0, extended by that token.
-    shorter = pd.RangeIndex(len(counts)), contexts.log_probability
-    suffix = np.zeros(len(counts), np.int64)
-    while len(contexts.levels) < settings.depth and len(counts):
-        so_far = documents.sparkSession.sparkContext.broadcast(contexts)
-        counted = _total_counts(texts, partial(_count_extensions, contexts=so_far), "key bigint")
-        frequent = counted.where(is_frequent).toArrow().sort_by("key")
-        so_far.unpersist()
-
-        keys, context_counts = frequent["key"].to_numpy(), counts
-        counts = frequent["count"].to_numpy()
-        context, token = np.divmod(keys, len(contexts.tokens))
-        suffix = shorter[0].get_indexer(contexts.key(suffix[context], token))
-        level = _grow(keys, counts, context, context_counts, 10 ** shorter[1][suffix], settings)
-        contexts = replace(contexts, levels=(*contexts.levels, level))
-        shorter = level.keys, level.log_probability
-    return SuffixTree(total, distinct, vocabulary.where(~is_frequent), contexts)
+    spark, texts = documents.sparkSession, documents.select("text")
+    is_frequent = F.col("count") >= settings.min_count
+    with _short_lived_shuffles(spark):
+        vocabulary = materialize(_total_counts(texts, _count_tokens), "vocabulary")
+        total, distinct = vocabulary.agg(or_zero(F.sum("count")), F.count("*")).first()
+        probability = _root_probability(F.col("count"), total, distinct)
+        root_gain = F.log10(probability / _root_probability(0, total, distinct))
+        at_root = {"known": F.lit(1.0), "root_gain": root_gain, "context_gain": F.lit(0.0)}
+        terms, retained = [vocabulary.withColumns(at_root)], []
+
+        level = vocabulary.where(is_frequent).withColumn("probability", probability)
+        while (depth := len(retained) + 1) <= settings.depth and not level.isEmpty():
+            bitmap = spark.sparkContext.broadcast(_bitmap(level))
+            counts = _total_counts(texts, partial(_count_extensions, bitmap=bitmap, depth=depth))
+            level, contexts = _grow(counts.where(is_frequent), level, depth, settings)
+            bitmap.unpersist()
+            retained.append(contexts)
+            terms += [contexts, level.where("context_gain IS NOT NULL").drop("probability")]
+    return SuffixTree(total, distinct, union_all(terms).fillna(0.0, _TERMS), tuple(retained))
 
 
 def _grow(
-    keys: np.ndarray,
-    counts: np.ndarray,
-    context: np.ndarray,
-    context_counts: np.ndarray,
-    inherited: np.ndarray,
-    settings: TreeSettings,
-) -> _Level:
-    """Smooth and test a level's contexts. `inherited` is what the suffix gives each n-gram."""
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, minlength=len(context_counts))
-
-    own = counts - settings.discount + settings.strength * inherited
-    own /= context_counts[context] + settings.strength
-    rest = 1 - per_context(own)
-    backoff = rest / (1 - per_context(inherited))
-    divergence = per_context(own * np.log(own / inherited)) + rest * np.log(backoff)
-    retained = context_counts * divergence >= settings.min_divergence
-    return _Level(
-        pd.Index(keys),
-        np.log10(np.where(retained[context], own, inherited)),
-        retained,
-        np.log10(backoff),
-    )
+    counts: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Smooth and test the contexts of `depth` words. Returns the n-grams and retained contexts.
+
+    Every occurrence of a retained context pays its backoff, so an n-gram's gain refunds that.
+    """
+    context = F.substring_index("ngram", _SPACE, depth).alias("context")
+    suffix = F.substring_index("ngram", _SPACE, -depth).alias("suffix")
+    inherited, occurrences = F.col("inherited"), F.col("seen") + settings.strength
+    smoothed = F.col("count") - settings.discount + settings.strength * inherited
+    with Scratch(counts.sparkSession, "tree-level") as scratch:
+        ngrams = scratch.materialize(counts).select("*", suffix)
+        suffixes = shorter.selectExpr("ngram AS suffix", "probability AS inherited")
+        ngrams = salted_join(ngrams, suffixes, ["suffix"], spread_by=["ngram"])
+        ngrams = scratch.materialize(ngrams.drop("suffix")).select("*", context)
+
+        # These sums are divided by the context's occurrences afterwards, which saves a join.
+        sums = ngrams.groupBy("context").agg(
+            F.sum(smoothed).alias("smoothed"),
+            F.sum(inherited).alias("inherited"),
+            F.sum(smoothed * F.log(smoothed / inherited)).alias("surprise"),
+        )
+        taken = F.col("smoothed") / occurrences
+        backoff = (1 - taken) / (1 - inherited)
+        divergence = F.col("surprise") / occurrences - taken * F.log(occurrences)
+        divergence += (1 - taken) * F.log(backoff)
+        retained = materialize(
+            sums.join(shorter.selectExpr("ngram AS context", "count AS seen"), "context")
+            .where(F.col("seen") * divergence >= settings.min_divergence)
+            .select("context", "seen", F.log10(backoff).alias("log_backoff")),
+            "tree-contexts",
+        )
+
+        own = smoothed / occurrences
+        level = salted_join(ngrams, retained, ["context"], "left", spread_by=["ngram"]).select(
+            "ngram",
+            "count",
+            F.coalesce(own, inherited).alias("probability"),
+            (F.log10(own / inherited) - F.col("log_backoff")).alias("context_gain"),
+        )
+        return materialize(level, "tree-level"), retained.selectExpr(
+            "context AS ngram", "seen AS count", "log_backoff AS context_gain"
+        )
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _root_probability(count, total: int, distinct: int):
     return (count + ROOT_PRIOR) / (total + ROOT_PRIOR * (distinct + 1))
 
 
-def _total_counts(texts: DataFrame, task, key: str) -> DataFrame:
-    counted = map_batches(texts, task, f"{key}, count bigint")
-    return counted.groupBy(counted.columns[0]).agg(F.sum("count").alias("count"))
+def _total_counts(texts: DataFrame, task) -> DataFrame:
+    counted = map_batches(texts, task, "ngram string, count bigint")
+    return counted.groupBy("ngram").agg(F.sum("count").alias("count"))
+
+
+def _bitmap(ngrams: DataFrame) -> np.ndarray:
+    """64-bit words in which every `ngram` has set the bit that its hash picks."""
+    bitmap = np.zeros(min(ngrams.count() // 4 + 1, _BITMAP_WORDS), np.int64)
+    task = partial(_set_bits, size=len(bitmap))
+    words = map_batches(ngrams.select("ngram"), task, "word bigint, bits bigint")
+    words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
+def _set_bits(batches: Batches, size: int) -> Batches:
+    bitmap = np.zeros(size, np.int64)
+    for batch in batches:
+        tokens = pc.split_pattern(batch["ngram"], _SPACE)
+        starts, encoded = tokens.offsets.to_numpy()[:-1], tokens.values.dictionary_encode()
+        place = np.arange(len(encoded)) - starts[tokens.value_parent_indices().to_numpy()]
+        hashes = hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
+        hashes *= multipliers(place.max(initial=0) + 1, 0)[place]
+        np.bitwise_or.at(bitmap, *_word_and_bit(np.add.reduceat(hashes, starts), size))
+    words = np.flatnonzero(bitmap)
+    yield pa.record_batch({"word": words, "bits": bitmap[words]})
+
+
+def _word_and_bit(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    mixed = scramble(hashes).view(np.int64)
+    return (mixed >> 6) % size, 1 << (mixed & 63)
+
+
+def _marked(text: Words, hashes: np.ndarray, length: int, bitmap: np.ndarray) -> np.ndarray:
+    """Whether `length` tokens from each position on lie in one text and have their bit set."""
+    combined = np.zeros_like(hashes)
+    for place, multiplier in enumerate(multipliers(length, 0)):
+        combined += np.roll(hashes, -place) * multiplier
+    word, bit = _word_and_bit(combined, len(bitmap))
+    fits = np.arange(len(hashes)) + length <= np.repeat(text.offsets[1:], text.counts)
+    return fits & (bitmap[word] & bit != 0)
+
+
+def _ngrams(text: Words, starts: np.ndarray, length: int) -> pa.Array:
+    tokens = [text.vocabulary.take(text.codes[starts + place]) for place in range(length)]
+    return pc.binary_join_element_wise(*tokens, _SPACE)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -225,52 +274,45 @@ def _tokens(texts: pa.Array) -> Words:
     )
 
 
-def _preceding(ngram: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    before = np.roll(ngram, 1)
-    before[starts] = -1
-    return before
-
-
 def _count_tokens(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         text = _tokens(batch["text"])
-        yield pa.record_batch({"token": text.vocabulary, "count": np.bincount(text.codes)})
+        yield pa.record_batch({"ngram": text.vocabulary, "count": np.bincount(text.codes)})
 
 
-def _count_extensions(batches: Batches, contexts: Broadcast) -> Batches:
+def _count_extensions(batches: Batches, bitmap: Broadcast, depth: int) -> Batches:
     for batch in text_slices(batches):
-        tree, text = contexts.value, _tokens(batch["text"])
-        ngram = numbers = tree.number(text)
-        for _, ngram in tree.walk(numbers, text.starts):
-            pass
-        context = _preceding(ngram, text.starts)
-        keys = tree.key(context, numbers)[(context >= 0) & (ngram >= 0)]
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+        text = _tokens(batch["text"])
+        marked = _marked(text, text.hashes(), depth, bitmap.value)
+        extends = marked & np.roll(marked, -1)
+        extends[text.offsets[1:] - 1] = False
+        counts = pc.value_counts(_ngrams(text, np.flatnonzero(extends), depth + 1))
+        yield pa.record_batch(counts.flatten(), ["ngram", "count"])
 
 
-def _score_frequent_tokens(batches: Batches, contexts: Broadcast) -> Batches:
-    """Scores that lack only the root's log probabilities of the `rare` tokens."""
+def _score_head(batches: Batches, head: Broadcast, bitmap: Broadcast, longest: int) -> Batches:
+    """Each text's sums over the n-grams of the head, and the `rare` ones that may add to them."""
     for batch in text_slices(batches):
-        tree, text = contexts.value, _tokens(batch["text"])
-        numbers = tree.number(text)
-        is_rare = numbers < 0
-        base = np.zeros(len(numbers))
-        base[~is_rare] = tree.log_probability[numbers[~is_rare]]
-        score = base.copy()
-        for level, (context, ngram) in zip(tree.levels, tree.walk(numbers, text.starts)):
-            inside = np.flatnonzero(context >= 0)
-            inside = inside[level.retained[context[inside]]]
-            score[inside] += level.log_backoff[context[inside]]
-            predicted = inside[ngram[inside] >= 0]
-            score[predicted] = level.log_probability[ngram[predicted]]
-        rare_offsets = pa.array(offsets_of(is_rare)[text.offsets], pa.int32())
-        rare = pa.ListArray.from_arrays(rare_offsets, text.vocabulary.take(text.codes[is_rare]))
+        text = _tokens(batch["text"])
+        hashes, rare, rare_starts = text.hashes(), [], []
+        terms = {term: np.zeros(len(hashes)) for term in _TERMS}
+        for length in range(1, longest + 1):
+            starts = np.flatnonzero(_marked(text, hashes, length, bitmap.value))
+            ngrams = _ngrams(text, starts, length)
+            numbers = pc.index_in(ngrams, head.value["ngram"]).fill_null(-1).to_numpy()
+            found = numbers >= 0
+            for term, values in terms.items():
+                values[starts[found]] += head.value[term].to_numpy()[numbers[found]]
+            rare.append(ngrams.filter(~found))
+            rare_starts.append(starts[~found])
+        starts = np.concatenate(rare_starts)
+        order = np.argsort(starts, kind="stable")
+        offsets = pa.array(np.searchsorted(starts[order], text.offsets), pa.int32())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": text.counts,
-                "base_score": segment_sums(base, text.offsets),
-                "score": segment_sums(score, text.offsets),
-                "rare": rare,
+                **{f"head_{term}": segment_sums(terms[term], text.offsets) for term in _TERMS},
+                "rare": pa.ListArray.from_arrays(offsets, pa.concat_arrays(rare).take(order)),
             }
         )
