@@ -36,6 +36,7 @@ from vialflow.operators.skew import (
     salted_look_up,
     with_group_aggregates,
 )
+from vialflow.storage import Scratch
 
 
 @pytest.fixture
@@ -273,6 +274,37 @@ def test_similar_sets_misses_nothing_at_any_size(spark, threshold):
         assert b < a and similarity(a, b) >= threshold and reported == float(similarity(a, b))
 
 
+def test_sets_that_share_only_the_words_of_a_crowd_are_matched(spark, configure):
+    configure(AS_IF_LARGE)
+    sets, expected = [], []
+    for crowd in range(30):
+        common = [f"{crowd}-{n}" for n in range(8)]
+        sets += [[*common, f"{crowd}a{n}", f"{crowd}b{n}"] for n in range(100)]
+        sets += [[*common, f"{crowd}x"], [*common, f"{crowd}y"]]
+        expected.append((len(sets) - 1, len(sets) - 2, 0.8))
+    rows = spark.createDataFrame(enumerate(map(sorted, sets)), "id long, words array<string>")
+    assert_same_rows(rows_of(earlier_similar_sets(rows, Fraction(4, 5))), expected)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
+def test_the_join_within_a_crowd_equals_comparing_all_pairs(spark, threshold):
+    rng = random.Random(9)
+    sizes = [(rng.randint(1, 12), 14) for _ in range(200)]
+    sizes += [(rng.randint(30, 42), int(40 / threshold)) for _ in range(200)]
+    sets = [{f"w{n}" for n in rng.sample(range(words), size)} for size, words in sizes]
+    matches = {
+        (later, earlier)
+        for (earlier, a), (later, b) in combinations(enumerate(sets), 2)
+        if Fraction(len(a & b), len(a | b)) >= threshold
+    }
+    rows = spark.createDataFrame(enumerate(map(sorted, sets)), "id long, words array<string>")
+    with Scratch(spark, "crowd") as scratch:
+        parts = set_similarity._crowd_matches(rows, rows.limit(0), threshold, scratch)
+        found = [row[:2] for part in parts for row in rows_of(part)]
+    assert found and set(found) <= matches
+    assert sorted(later for later, _ in found) == sorted({later for later, _ in matches})
+
+
 @pytest.mark.parametrize("template_words, vocabulary", [(0, 60), (10, 400)])
 def test_comparisons_of_templated_sets_grow_linearly(
     spark, monkeypatch, template_words, vocabulary

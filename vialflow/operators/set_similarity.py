@@ -1,17 +1,20 @@
-"""Find, for each set, an earlier set that is nearly the same, with a linear number of comparisons.
+"""Find, for each set, an earlier set that is nearly the same, without comparing all pairs.
 
 Exact copies are found by grouping. The other sets are hashed into buckets by bands of MinHash
 values (Indyk and Motwani, 1998), and are compared only within a bucket:
 
 * In a small bucket, a set is compared with each earlier one.
 * In a crowded bucket, it is compared with the earliest, which settles a crowd of near-copies at
-  once. While any of its sets lacks a match, the bucket is split by further MinHash values, as in an
-  LSH forest (Bawa, Condie and Ganesan, 2005). No bucket is capped or dropped.
+  once. The sets that still lack a match go through an exact join with all sets of crowded buckets,
+  on combinations of their rarest words (Wang, Li and Feng, 2012).
+
+So a set that shares any bucket with an earlier match always gets a match.
 """
 
 from fractions import Fraction
 from functools import partial
-from math import ceil, log
+from itertools import combinations
+from math import ceil, comb, floor, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ _SMALL_BUCKET = 4
 # A band is as long as it can be while two sets right at the threshold share it this often.
 _BAND_CHANCE = 1 / 12
 
+# A signature has as many words as it can while a set has this many per size of partner. Shorter
+# signatures propose more pairs, and lose none.
+_SIGNATURES = 64
+
 _BUCKETS_PER_SLICE = 20_000
 
 # Odd multipliers that spread the bits of 64-bit integers.
@@ -63,35 +70,93 @@ def _near_matches(
 ) -> list[DataFrame]:
     band = max(1, int(log(_BAND_CHANCE) / log(threshold)))
     bands = ceil(log(risk) / log(1 - threshold**band))
-    placed = sets.withColumns(
-        {"settled": F.lit(False), "buckets": F.sequence(F.lit(1), F.lit(bands).cast("bigint"))}
-    )
-    matches = []
-    while True:
-        members = _sharing_a_bucket(_split_buckets(placed, band), scratch)
-        matches.append(scratch.materialize(_verified(_proposed_pairs(members), sets, threshold)))
-
-        crowded = members.where(F.col("size") > _SMALL_BUCKET)
-        crowded = look_up(crowded, "id", matches[-1], {"match_id": "match_id"})
-        crowded = crowded.withColumn("settled", F.col("settled") | F.col("match_id").isNotNull())
-        unsettled = scratch.materialize(crowded.where("NOT settled").select("bucket").distinct())
-        if unsettled.isEmpty():
-            return matches
-        placed = (
-            salted_join(crowded, unsettled, ["bucket"], spread_by=["id"])
-            .groupBy("id", "settled")
-            .agg(F.collect_list("bucket").alias("buckets"))
-            .join(sets, "id")
-        )
+    placed = sets.withColumn("buckets", F.sequence(F.lit(1), F.lit(bands).cast("bigint")))
+    members = _sharing_a_bucket(_split_buckets(placed, band), scratch)
+    matches = scratch.materialize(_verified(_proposed_pairs(members), sets, threshold))
+
+    crowded = members.where(F.col("size") > _SMALL_BUCKET).select("id").distinct()
+    crowd = scratch.materialize(sets.join(crowded, "id"))
+    if crowd.isEmpty():
+        return [matches]
+    return [matches, *_crowd_matches(crowd, matches, threshold, scratch)]
+
+
+def _crowd_matches(
+    crowd: DataFrame, settled: DataFrame, threshold: Fraction, scratch: Scratch
+) -> list[DataFrame]:
+    """A match for every set that is not `settled` and has an earlier one in the `crowd`.
+
+    A set tries the earliest holder of each signature first, so that near-copies are not all paired
+    with each other. If that fails, it is compared with every earlier holder.
+    """
+    ranked = scratch.materialize(_rarest_first(crowd))
+    held = _signatures(ranked, threshold, seeking=False).withColumnRenamed("id", "match_id")
+    held = scratch.materialize(held)
+    summary = F.count("*").alias("size"), F.min("match_id").alias("earliest")
+    holders = scratch.materialize(held.groupBy("signature").agg(*summary))
+
+    sought = _signatures(ranked.join(settled, "id", "left_anti"), threshold, seeking=True)
+    sought = salted_join(sought, holders, ["signature"], spread_by=["id"])
+    sought = scratch.materialize(sought.where("earliest < id"))
+    pairs = sought.selectExpr("id", "earliest AS match_id").distinct()
+    with_earliest = scratch.materialize(_verified(pairs, crowd, threshold))
+
+    sought = sought.join(with_earliest, "id", "left_anti")
+    large = large_groups(holders, ["signature"], counted_in="size")
+    pairs = salted_join(held, sought, ["signature"], spread_by=["match_id"], large=large)
+    pairs = pairs.where("earliest < match_id AND match_id < id").select("id", "match_id")
+    return [with_earliest, _verified(scratch.materialize(pairs.distinct()), crowd, threshold)]
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each `id` with the `hashes` of its words, in one order for all sets."""
+    words = sets.select("id", F.explode("words").alias("word"))
+    words = words.select("id", F.xxhash64("word").alias("hash"))
+    counted = with_group_aggregates(words, ["hash"], F.count("*").alias("uses"), spread_by="id")
+    in_order = F.sort_array(F.collect_list(F.struct("uses", "hash")))
+    return counted.groupBy("id").agg(in_order["hash"].alias("hashes"))
+
+
+def _signatures(ranked: DataFrame, threshold: Fraction, seeking: bool) -> DataFrame:
+    """The signatures that each set seeks or else holds. It holds one that any match seeks."""
+    task = partial(_hash_signatures, threshold=threshold, seeking=seeking)
+    return map_batches(ranked, task, "id bigint, signature bigint")
+
+
+def _hash_signatures(batches: Batches, threshold: Fraction, seeking: bool) -> Batches:
+    for batch in batches:
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        for size in np.unique(sizes).tolist():
+            rows = batch.filter(pa.array(sizes == size))
+            ids = rows["id"].to_numpy()
+            hashes = rows["hashes"].flatten().to_numpy().view(np.uint64).reshape(-1, size)
+            for other in range(ceil(size * threshold), floor(size / threshold) + 1):
+                places = _signature_places(size, other, threshold)
+                both_sizes = np.array([size, other] if seeking else [other, size], np.uint64)
+                step = max(1, _BUCKETS_PER_SLICE // len(places))
+                for start in range(0, len(ids), step):
+                    words = hashes[start : start + step, places].sum(axis=2).ravel()
+                    signatures = (words + (both_sizes * _MIXERS).sum()).view(np.int64)
+                    owners = np.repeat(ids[start : start + step], len(places))
+                    yield pa.record_batch({"id": owners, "signature": signatures})
+
+
+def _signature_places(size: int, other: int, threshold: Fraction) -> np.ndarray:
+    """All the places that a set's first words in common with a match of `other` words can have."""
+    shared = ceil((size + other) * threshold / (1 + threshold))
+    unshared, length = max(size, other) - shared, 1
+    while length < shared and comb(unshared + length + 1, unshared) <= _SIGNATURES:
+        length += 1
+    return np.array(list(combinations(range(size - shared + length), length)))
 
 
 def _split_buckets(placed: DataFrame, band: int) -> DataFrame:
     """Move each set from every one of its `buckets` to the `bucket` that `band` minima pick."""
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     return map_batches(
-        placed.select("id", "settled", "buckets", hashes.alias("hashes")),
+        placed.select("id", "buckets", hashes.alias("hashes")),
         partial(_hash_bands, band=band),
-        "id bigint, settled boolean, bucket bigint",
+        "id bigint, bucket bigint",
     )
 
 
@@ -122,10 +187,9 @@ def _sharing_a_bucket(entries: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _proposed_pairs(members: DataFrame) -> DataFrame:
-    seeking = members.where("NOT settled")
     small = members.where(F.col("size") <= _SMALL_BUCKET).selectExpr("bucket", "id AS match_id")
-    pairs = seeking.where(F.col("size") <= _SMALL_BUCKET).join(small, "bucket")
-    with_earliest = seeking.selectExpr("id", "earliest AS match_id")
+    pairs = members.where(F.col("size") <= _SMALL_BUCKET).join(small, "bucket")
+    with_earliest = members.selectExpr("id", "earliest AS match_id")
     return pairs.select("id", "match_id").union(with_earliest).where("match_id < id").distinct()
 
 
