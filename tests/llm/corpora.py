@@ -25,6 +25,8 @@ ODD_TEXTS = [
     "it's  a\n\n<|endoftext|> trap, isn't.it?  \n x\x00y ",
 ]
 
+BROKEN_VECTORS = [None, [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [np.inf]]
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row key group node block size rank count weight luck profile rate length piece ids start "
@@ -69,6 +71,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return clashing(spark.createDataFrame(list(rows), "doc_id bigint, text string"))
 
 
+def labelled_vectors(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of `vec_id`, `embedding` and `label`, with the same extra columns."""
+    columns = "vec_id bigint, embedding array<double>, label int"
+    return clashing(spark.createDataFrame(list(rows), columns))
+
+
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 

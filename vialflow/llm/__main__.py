@@ -18,6 +18,10 @@ JOBS = [
     queries.suffix_tree_scores,
     queries.url_verdicts,
     queries.nearest_neighbours,
+    queries.repeated_passage_digests,
+    queries.repeat_lengths,
+    queries.hard_negatives,
+    queries.compressed_vectors,
 ]
 
 

@@ -1,7 +1,7 @@
 """The corpus jobs with their production settings, each over the Parquet tables of one folder.
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic) for some of them,
-`pages` (page_id, url) and `embeddings` (vec_id, embedding).
+`pages` (page_id, url) and `embeddings` (vec_id, embedding, label).
 """
 
 from fractions import Fraction
@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.llm.fingerprints import with_fingerprint
+from vialflow.llm.hard_negatives import mine_hard_negatives
 from vialflow.llm.mixing import DomainClassifier, fit_domain_classifier, mix
 from vialflow.llm.near_duplicates import Similarity, near_duplicate_groups
 from vialflow.llm.neighbours import build_index
 from vialflow.llm.packing import cut_pieces, place_pieces
 from vialflow.llm.quality import ImportanceModel, fit_importance_model, resample
+from vialflow.llm.repeats import longest_repeats, remove_repeated_passages
 from vialflow.llm.sharding import with_shard
 from vialflow.llm.suffix_tree import fit_suffix_tree
 from vialflow.llm.token_files import read_token_files, write_token_files
 from vialflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from vialflow.storage import scratch_folder
+from vialflow.llm.vector_codes import train_codebooks
+from vialflow.operators.skew import with_group_aggregates
+from vialflow.storage import materialize, scratch_folder
 
 SHARDS = [f"shard-{number:03d}" for number in range(64)]
 CLOSE_COPIES = Similarity(threshold=Fraction(85, 100), shingle_words=3)
@@ -30,6 +34,8 @@ URL_RULES = [
     Rule(ALLOW, "org", "/fr/"),
 ]
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+PASSAGE_WORDS = 20
+ANCHOR_EVERY = 50
 
 # How many labelled documents a classifier learns from. All other statistics cover the whole corpus.
 EXAMPLES = 50_000
@@ -109,6 +115,39 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return mix(documents, language_classifier(spark, folder), LANGUAGE_WEIGHTS).rates
 
 
+def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), PASSAGE_WORDS)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def repeat_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """About how long the longest passage is that each document shares with any other place."""
+    return longest_repeats(read_table(spark, folder, "documents"), PASSAGE_WORDS)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triples for each vector whose id is divisible by `ANCHOR_EVERY`."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code in hex, with the error that it makes for the vector and for its label."""
+    embeddings = read_table(spark, folder, "embeddings")
+    books = train_codebooks(embeddings)
+    codes = materialize(books.encode(embeddings).select("vec_id", "label", "code", "error"), "codes")
+    label_error = F.sum("error").alias("label_error")
+    return with_group_aggregates(codes, ["label"], label_error, spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def clean_text_model(raw: DataFrame, folder: str, examples: int = EXAMPLES) -> ImportanceModel:
     """How documents labelled as good and not toxic differ from all the `raw` ones."""
     clean = "quality = 1 AND toxic IS DISTINCT FROM 1"
