@@ -11,8 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of the bitmap in `probably_matching`: 64 million bits, under 50 MB as a broadcast table.
-_BITMAP_WORDS = 1 << 20
+from vialflow.operators.bloom import BloomFilter, bloom_filter
 
 
 def look_up(
@@ -59,25 +58,19 @@ def matching_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 def probably_matching(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """Drop most of the rows that cannot join to `wanted`, without shuffling any of them.
 
-    Every wanted key sets one bit of a bitmap. Its size is fixed, so it can be broadcast however
-    many keys there are; more keys only let more of the other rows through to the exact join. The
-    key columns must have the same types on both sides.
+    They are held against a Bloom filter of the wanted keys, whose size is bounded. `wanted` is read
+    twice, so it should be stored. The key columns must have the same types on both sides.
     """
-    return _join_bitmap(rows, keys, wanted, "left_semi")
+    return _filter_of(wanted, keys).passed(rows, F.xxhash64(*keys))
 
 
 def surely_unmatched(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """Exactly the rows that `probably_matching` drops, likewise without a shuffle."""
-    return _join_bitmap(rows, keys, wanted, "left_anti")
+    return _filter_of(wanted, keys).stopped(rows, F.xxhash64(*keys))
 
 
-def _join_bitmap(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str) -> DataFrame:
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, how)
+def _filter_of(wanted: DataFrame, keys: Sequence[str]) -> BloomFilter:
+    return bloom_filter(wanted, F.xxhash64(*keys), wanted.count())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import quotient
+from vialflow.operators.heavy_hitters import HotValues
 from vialflow.operators.joins import as_column, join_back
 from vialflow.storage import materialize
 
@@ -15,6 +16,9 @@ DEFAULT_GROUP_ROWS = 100_000
 
 _SALTS = 1024
 
+# The groups to cut into pieces: as counted by `large_groups`, or for a single key as sketched.
+Large = DataFrame | HotValues
+
 
 def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
@@ -39,7 +43,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[Column | str],
-    large: DataFrame | None = None,
+    large: Large | None = None,
 ) -> DataFrame:
     """Join `many`, whose keys may be hot or null, to `one`, which has about a row for each key.
 
@@ -75,7 +79,7 @@ def salted_look_up(
     key: str = "id",
     *,
     spread_by: Sequence[Column | str],
-    large: DataFrame | None = None,
+    large: Large | None = None,
 ) -> DataFrame:
     """`look_up` in a dimension of any size, by a link that may have hot values, null included.
 
@@ -116,12 +120,18 @@ def with_group_aggregates(
 
 
 def _dealt(
-    many: DataFrame, large: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
+    many: DataFrame, large: Large, keys: Sequence[str], spread_by: Sequence[Column | str]
 ) -> DataFrame:
     salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
-    return join_back(many, large, keys, "left").withColumn("_salt", salt).drop("_pieces")
+    return _with_pieces(many, large, keys).withColumn("_salt", salt).drop("_pieces")
 
 
-def _copied(one: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _copied(one: DataFrame, large: Large, keys: Sequence[str]) -> DataFrame:
     salts = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
-    return join_back(one, large, keys, "left").withColumn("_salt", F.explode(salts))
+    return _with_pieces(one, large, keys).withColumn("_salt", F.explode(salts))
+
+
+def _with_pieces(rows: DataFrame, large: Large, keys: Sequence[str]) -> DataFrame:
+    if isinstance(large, HotValues):
+        return large.mark(rows, *keys)
+    return join_back(rows, large, keys, "left")
