@@ -7,8 +7,12 @@ that names it. Readers follow the newest commit:
     <root>/_commits/000000000002.json
     <root>/data/000000000002-<random>/<part>/...
 
-A dataset has one writer at a time. It never deletes what an earlier run wrote, since readers may
-still be using it; `superseded_folders` says what can be expired.
+The commit's number is the fence between writers. A run may only follow the version that it started
+from, and only one file of that number can be created. So of overlapping runs exactly one publishes,
+a stalled one can never replace a later result, and there is no lock that a dead one could hold.
+
+A dataset never deletes what an earlier run wrote, since readers may still be using it;
+`superseded_folders` says what can be expired.
 """
 
 import json
@@ -26,6 +30,12 @@ from pyspark.sql.types import StructType
 
 from vialflow.storage import Folder, OwnFolder
 
+COMMITS = "_commits"
+
+
+class Overtaken(FileExistsError):
+    """Another run has published since this one started, so this one has published nothing."""
+
 
 class NotPublished(LookupError):
     """A dataset has no such part, or nothing has been published to it yet."""
@@ -128,15 +138,26 @@ class Dataset:
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
-        """Yield an empty draft, which becomes current if the block ends without an error."""
+        """Yield an empty draft, which becomes current if the block ends without an error.
+
+        Raises `Overtaken` if another run has published since the block began. Read the input inside
+        the block, so that no result can replace one that was made from newer input.
+        """
         draft = Draft(self.current())
         try:
             yield draft
         except Exception:
             draft.folder.discard()
             raise
+        name = _commit_file(draft.number)
         commit = json.dumps({"parts": draft.parts, "facts": draft.facts}, indent=1)
-        self.root.create_text(_commit_file(draft.number), commit)
+        try:
+            self.root.create_text(name, commit)
+        except FileExistsError as error:
+            # A request that was repeated after its answer got lost finds its own file.
+            if self.root.read_text(name) != commit:
+                draft.folder.discard()
+                raise Overtaken(f"another run has published to {self.root.uri}") from error
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned runs. A draft still being written is not listed."""
@@ -167,4 +188,4 @@ def superseded_folders(spark: SparkSession, target: str) -> list[str]:
 
 
 def _commit_file(number: int) -> str:
-    return f"_commits/{number:012d}.json"
+    return f"{COMMITS}/{number:012d}.json"

@@ -88,19 +88,36 @@ TEST_ROW_OWNERS = {"booking_tests": "bookings", "history_booking_tests": "histor
 BOOKING_TABLES = ("bookings", "history_bookings")
 REPORT_TABLES = tuple(name for name in TABLES if name != "booking_changes")
 
+# The optional feed of each report table but the live bookings, whose feed is `booking_changes`.
+CORRECTION_FEEDS = {name: f"{name}_corrections" for name in REPORT_TABLES if name != "bookings"}
+
+DECLARED = TABLES | {
+    feed: {"version": "bigint", "op": "string", **TABLES[name]}
+    for name, feed in CORRECTION_FEEDS.items()
+}
+
 
 class SchemaMismatch(ValueError):
     """An input does not have the columns that are declared for it."""
 
 
 class IncompleteSource(SchemaMismatch):
-    """A source lacks these tables, or columns named `table.column`."""
+    """A source lacks these tables, or columns named `table.column`, at least in one `file`."""
 
-    def __init__(self, missing: Sequence[str]):
-        super().__init__(f"the source lacks {', '.join(missing)}")
+    def __init__(self, missing: Sequence[str], file: str | None = None):
+        super().__init__(f"the source lacks {', '.join(missing)}" + (f" in {file}" if file else ""))
         self.missing = list(missing)
 
 
+class MistypedSource(SchemaMismatch):
+    """A source has other types than the declared ones for these columns, at least in one `file`."""
+
+    def __init__(self, found: Mapping[str, str], file: str):
+        listed = ", ".join(f"{column} as {kind}" for column, kind in found.items())
+        super().__init__(f"the source has {listed} in {file}")
+        self.found = dict(found)
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """`columns` as a schema that Spark's readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -109,6 +126,6 @@ def ddl(columns: Mapping[str, str]) -> str:
 def require_columns(table: str, found: Iterable[str]) -> None:
     """Raise `IncompleteSource` unless `found` has every column declared for `table`."""
     present = {name.lower() for name in found}
-    missing = [f"{table}.{name}" for name in TABLES[table] if name not in present]
+    missing = [f"{table}.{name}" for name in DECLARED[table] if name not in present]
     if missing:
         raise IncompleteSource(missing)

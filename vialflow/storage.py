@@ -1,5 +1,8 @@
 """Shared storage: small files on any Hadoop file system, and scratch space for a run."""
 
+import errno
+import logging
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,10 +10,20 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# File systems that refuse, in one step, to rename a file onto another.
+_EXCLUSIVE_RENAME = {"hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs"}
+
+# With this capability an object store refuses, in one step, to put an object over another. Google's
+# does so whenever it is told not to overwrite.
+_CONDITIONAL_PUT = "fs.option.create.conditional.overwrite"
+
 _transient: ContextVar["Scratch | None"] = ContextVar("transient", default=None)
 
 
@@ -26,40 +39,28 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    @property
+    def absolute(self) -> str:
+        """The path with its scheme, for sessions with another working folder or default store."""
+        return self._files.makeQualified(self._new_path(self.uri)).toString()
+
     @property
     def qualified(self) -> str:
-        """The absolute URI with its scheme, for readers that do not share Hadoop's defaults."""
+        """The same as an encoded URI, for readers other than Hadoop's."""
         return self._files.makeQualified(self._new_path(self.uri)).toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count_data_files(self) -> int:
-        """How many entries Spark's readers take for data, empty files included."""
-        return len(self._files.globStatus(self._path("[^._]*")) or [])
+    def count(self, pattern: str = "[^._]*") -> int:
+        """How many entries match a glob; by default, those that Spark's readers take for data."""
+        return len(self._files.globStatus(self._path(pattern)) or [])
 
     def names(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob, in path order."""
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().getName() for status in found]
 
-    def parquet_columns(self) -> list[str]:
-        """The columns in the footer of the first data file, which takes no Spark job to read.
-
-        The URI may also name the file itself. Without such a file there are no columns.
-        """
-        path = self._new_path(self.uri)
-        if not self._files.isFile(path):
-            entries = self._files.globStatus(self._path("[^._]*"))
-            if not entries or not entries[0].isFile() or not entries[0].getLen():
-                return []
-            path = entries[0].getPath()
-        parquet = self._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(path, self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            schema = reader.getFileMetaData().getSchema()
-        return [schema.getFieldName(nth) for nth in range(schema.getFieldCount())]
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
@@ -71,21 +72,60 @@ class Folder:
         self.create(name, text.encode())
 
     def create(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        final, pending = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+        """Create a file that appears whole or not at all, or raise `FileExistsError`.
+
+        Of any number of processes that create one name at once, exactly one succeeds: the file
+        system itself decides, in the step that makes the file appear. Only on one that has no such
+        step is there a moment in which two could, and a warning is logged.
+        """
+        final = self._path(name)
+        self._files.mkdirs(final.getParent())
+        # A mount table hides which file system really holds the folder.
+        folder = self._files.resolvePath(final.getParent())
+        files = folder.getFileSystem(self._files.getConf())
+        final, scheme = self._new_path(folder, final.getName()), folder.toUri().getScheme()
+        if scheme == "gs" or files.hasPathCapability(folder, _CONDITIONAL_PUT):
+            return _put_if_absent(files, final, content, is_explicit=scheme != "gs")
+
+        pending = final.suffix(f".{uuid.uuid4().hex}.pending")
         try:
-            stream.write(content)
+            with closing(files.create(pending, False)) as stream:
+                stream.write(content)
+            _name_if_free(files, pending, final, scheme)
         finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(pending, final):
-            self._files.delete(pending, False)
-            raise FileExistsError(self / name)
+            files.delete(pending, False)
 
     def _path(self, name: str):
         return self._new_path(self / name)
 
 
+def _put_if_absent(files, path, content: bytes, is_explicit: bool) -> None:
+    builder = files.createFile(path).overwrite(False)
+    if is_explicit:
+        builder = builder.must(_CONDITIONAL_PUT, True)
+    try:
+        with closing(builder.build()) as stream:
+            stream.write(content)
+    except Py4JJavaError as refusal:
+        if files.exists(path):
+            raise FileExistsError(path.toString()) from refusal
+        raise
+
+
+def _name_if_free(files, pending, final, scheme: str) -> None:
+    if scheme == "file":
+        # On a mounted disk a rename would replace the other file, but a second link is refused.
+        try:
+            return os.link(pending.toUri().getPath(), final.toUri().getPath())
+        except OSError as error:
+            if error.errno not in (errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+                raise
+    if scheme not in _EXCLUSIVE_RENAME:
+        log.warning("%s is not safe from a writer at the very same moment", final.toString())
+    if files.exists(final) or not files.rename(pending, final):
+        raise FileExistsError(final.toString())
+
+
 class OwnFolder(Folder):
     """A new, uniquely named folder inside `parent`: the only kind that can be discarded."""
 
@@ -97,6 +137,16 @@ class OwnFolder(Folder):
         self._files.delete(self._new_path(self.uri), True)
 
 
+def read_tail(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The last `size` bytes of the file with this encoded URI, or all of a shorter one."""
+    hadoop, java = spark._jvm.org.apache.hadoop, spark._jvm.java
+    path = hadoop.fs.Path(java.net.URI(uri))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    with closing(files.open(path)) as stream:
+        stream.seek(max(files.getFileStatus(path).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

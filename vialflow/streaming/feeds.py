@@ -4,10 +4,13 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from vialflow.sources.schemas import TABLES, ddl
+from vialflow.sources.schemas import CORRECTION_FEEDS, DECLARED, ddl
 from vialflow.sources.tables import ParquetTables, Tables
 from vialflow.storage import Folder, scratch_folder
 
+# Spark has no way to turn its limit on a file's age off, but this is older than any file.
+_ANY_AGE_DAYS = 1_000_000
+
 
 class Feeds:
     """Source tables of which some are folders, `<name>.parquet`, that keep gaining files.
@@ -15,8 +18,8 @@ class Feeds:
     `partitions` is the number of tasks that share a batch and its state, by default the session's
     shuffle partitions. A stream keeps the number that it was first started with.
 
-    A stream remembers the files of the last `file_age_days`, and ignores a file that was modified
-    that much earlier than the newest. That is about the file, not about how late its rows are.
+    A stream remembers every file that it has read. With `file_age_days` it forgets those that were
+    modified that much earlier than the newest, and then also ignores new files that are so old.
     """
 
     def __init__(
@@ -25,26 +28,33 @@ class Feeds:
         folder: str,
         files_per_batch: int = 1000,
         partitions: int | None = None,
-        file_age_days: int = 90,
+        file_age_days: int | None = None,
     ):
         self.spark = spark
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._folder = Folder(spark, folder)
         self._files_per_batch = files_per_batch
-        self._file_age = f"{file_age_days}d"
+        self._file_age = f"{file_age_days or _ANY_AGE_DAYS}d"
 
     def tables(self) -> Tables:
         """The tables as they are now, for looking things up."""
         return ParquetTables(self.spark, self._folder.uri)
 
+    def corrected_tables(self) -> list[str]:
+        """The tables that have one of the `CORRECTION_FEEDS`, even an empty folder."""
+        return [name for name, feed in CORRECTION_FEEDS.items() if self._has(feed)]
+
     def stream(self, name: str) -> DataFrame:
         """The rows of a table as they arrive."""
         self.tables().require([name])
         return self._follow(name, self._folder / f"{name}.parquet", self._files_per_batch)
 
+    def _has(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet")
+
     def _follow(self, name: str, path: str, files_per_batch: int) -> DataFrame:
         limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": self._file_age}
-        return self.spark.readStream.schema(ddl(TABLES[name])).options(**limits).parquet(path)
+        return self.spark.readStream.schema(ddl(DECLARED[name])).options(**limits).parquet(path)
 
 
 class Replay(Feeds):
@@ -65,11 +75,15 @@ class Replay(Feeds):
 
     def release(self, name: str, rows: Column | str = "true") -> None:
         """Let some rows of a table arrive. A stream takes whole files, so they are copied."""
+        self.deliver(name, self.tables()[name].where(rows))
+
+    def deliver(self, name: str, arriving: DataFrame) -> None:
+        """Let these rows arrive in the feed `name`, which need not be among the stored tables."""
         landed = Folder(self.spark, self._landing / name)
-        arriving, before = self.tables()[name].where(rows), landed.count_data_files()
+        before = landed.count()
         rows_per_file = math.ceil(arriving.count() / self._batches)
         arriving.write.option("maxRecordsPerFile", rows_per_file).parquet(landed.uri, mode="append")
-        self._released_files[name] = landed.count_data_files() - before
+        self._released_files[name] = landed.count() - before
 
     def stream(self, name: str) -> DataFrame:
         """The released rows of a table; all of them, unless `release` was called for it."""
@@ -77,3 +91,6 @@ class Replay(Feeds):
             self.release(name)
         files_per_batch = math.ceil(self._released_files[name] / self._batches)
         return self._follow(name, self._landing / name, files_per_batch)
+
+    def _has(self, name: str) -> bool:
+        return name in self._released_files or super()._has(name)
