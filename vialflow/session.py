@@ -30,6 +30,16 @@ SETTINGS = {
 }
 
 
+def require_lasting_catalog(spark: SparkSession) -> None:
+    """Refuse a session whose tables would be forgotten when its process ends."""
+    is_in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if is_in_memory and spark.conf.get("spark.sql.catalog.spark_catalog") == "builtin":
+        raise RuntimeError(
+            "this session's catalog ends with the process; connect a metastore, such as with"
+            " --conf spark.sql.catalogImplementation=hive"
+        )
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
