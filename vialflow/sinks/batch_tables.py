@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vialflow.operators.joins import matching_rows
 from vialflow.operators.ordered import last_per_group
-from vialflow.sinks.dataset import Dataset
+from vialflow.sinks.dataset import Dataset, Draft
 
 # Every 8th batch takes in the parts of the 7 before it, every 64th those of the 63 before it, and
 # so on. Both the parts to read and the times a row is rewritten then grow logarithmically.
@@ -20,8 +20,11 @@ _FAN_IN = 8
 
 
 class _BatchTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """Each file is sorted by `order`, so that scans which filter on it skip most of the rows."""
+
+    def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = ()):
         self.dataset = Dataset(spark, root)
+        self._order = order
 
     def exists(self) -> bool:
         return bool(self.dataset.current().parts)
@@ -51,15 +54,26 @@ class _BatchTable:
             if parts[kept:]:
                 rows = combine(rows.unionByName(draft.previous.read(*parts[kept:])), kept == 0)
             draft.keep(parts[:kept])
-            draft.write(f"up-to-{batch}", rows)
-            draft.facts.update(facts, batch=batch)
+            self._write(draft, rows, batch, facts)
+
+    def _replace(self, rows: DataFrame, batch: int, facts: dict[str, Any]) -> None:
+        with self.dataset.publish() as draft:
+            self._write(draft, rows, batch, facts)
+
+    def _write(self, draft: Draft, rows: DataFrame, batch: int, facts: dict[str, Any]) -> None:
+        draft.write(f"up-to-{batch}", rows.sortWithinPartitions(*self._order) if self._order else rows)
+        draft.facts.update(facts, batch=batch)
 
 
 class AppendTable(_BatchTable):
     """A table that only gains rows."""
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        self._commit(rows, batch, combine=lambda together, _: together)
+    def append(self, rows: DataFrame, batch: int, **facts: Any) -> None:
+        self._commit(rows, batch, lambda together, _: together, **facts)
+
+    def replace(self, rows: DataFrame, batch: int, **facts: Any) -> None:
+        """Start again with just these rows."""
+        self._replace(rows, batch, facts)
 
     def read(self) -> DataFrame:
         version = self.dataset.current()
@@ -73,11 +87,21 @@ class AppendTable(_BatchTable):
 
 
 class UpsertTable(_BatchTable):
-    """A table with one row per key, in which a newer row replaces or deletes an older one."""
+    """A table with one row per key, in which a newer row replaces or deletes an older one.
+
+    Of equally new rows, the one with the greater values in the columns `ties` counts.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        super().__init__(spark, root)
-        self.keys = keys
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        ties: Sequence[str] = (),
+    ):
+        super().__init__(spark, root, order)
+        self.keys, self._ties = keys, ties
 
     def upsert(
         self,
@@ -85,11 +109,13 @@ class UpsertTable(_BatchTable):
         batch: int,
         deletes: Column | None = None,
         newness: Column | None = None,
+        is_unique: bool = True,
         **facts: Any,
     ) -> None:
-        """Apply at most one row per key. Those for which `deletes` holds remove their key.
+        """Apply the rows. Those for which `deletes` holds remove their key.
 
-        Later batches are newer, unless `newness` gives each row a number of its own.
+        Later batches are newer, unless `newness` gives each row a number of its own. Only then may
+        a key have several rows, which `is_unique` must deny.
         """
 
         def combine(together: DataFrame, is_everything: bool) -> DataFrame:
@@ -98,13 +124,11 @@ class UpsertTable(_BatchTable):
             return newest.where(~F.col("_deleted")) if is_everything and newness is None else newest
 
         marked = self._marked(rows, deletes, batch if newness is None else newness)
-        self._commit(marked, batch, combine, **facts)
+        self._commit(marked if is_unique else self._newest(marked), batch, combine, **facts)
 
     def replace(self, rows: DataFrame, batch: int, **facts: Any) -> None:
         """Make `rows`, one per key, the whole table."""
-        with self.dataset.publish() as draft:
-            draft.write(f"up-to-{batch}", self._marked(rows, None, batch))
-            draft.facts.update(facts, batch=batch)
+        self._replace(self._marked(rows, None, batch), batch, facts)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -125,7 +149,8 @@ class UpsertTable(_BatchTable):
         return rows.withColumns({"_deleted": deleted, "_newness": F.lit(newness).cast("bigint")})
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_group(rows, self.keys, F.struct("_newness")).select(rows.columns)
+        newness = F.struct("_newness", *self._ties)
+        return last_per_group(rows, self.keys, newness).select(rows.columns)
 
 
 def _parts_to_absorb(commit_number: int) -> int:
