@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -92,3 +93,12 @@ def shared(tmp_path_factory, monkeypatch):
     folder = tmp_path_factory.mktemp("shared")
     monkeypatch.setattr("vialflow.storage.shared_folder", lambda spark: str(folder))
     return folder
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a URI that only Hadoop's clients can open."""
+    table = f"store{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./mounted"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/mounted"

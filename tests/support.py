@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,10 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vialflow.operators.skew import GROUP_ROWS_SETTING
-from vialflow.sources.schemas import MONEY, TABLES
+from vialflow.sources.schemas import DECLARED, MONEY, TABLES
 from vialflow.statements import expand
 
 # Settings under which small tables are planned like very large ones.
@@ -37,7 +39,7 @@ _FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoforma
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a source table. Missing columns are null; dates and money may be text."""
-    rows, columns = list(rows), TABLES[name]
+    rows, columns = list(rows), DECLARED[name]
     assert all(row.keys() <= columns.keys() for row in rows)
 
     def typed(value, kind):
@@ -117,16 +119,39 @@ def types_of(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> list[tuple[set[str], int]]:
     """Run `frame` and return the columns and the number of rows of each of its shuffles."""
+    return [
+        (set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in _executed(frame, "ShuffleExchangeExec")
+    ]
 
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that, after the block, holds the Spark jobs which the block started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def scan_figures(frame: DataFrame, figure: str) -> list[int]:
+    """Run `frame` and return a figure of each file scan, such as `numFiles` or `numOutputRows`."""
+    return [node.metrics().apply(figure).value() for node in _executed(frame, "FileSourceScanExec")]
+
+
+def _executed(frame: DataFrame, wanted: str) -> list:
     def walk(node):
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             yield from walk(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             yield from walk(node.plan())
-        elif kind == "ShuffleExchangeExec":
-            written = node.metrics().apply("shuffleRecordsWritten").value()
-            yield set(node.schema().fieldNames()), written
+        elif kind == wanted:
+            yield node
         for place in range(node.children().size()):
             yield from walk(node.children().apply(place))
 

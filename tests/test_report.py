@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import AS_IF_LARGE, final_plan, records, rows_of, shuffled_rows, write_tables
 from vialflow.jobs.layout import lay_out_tables
-from vialflow.plans.bookings import all_test_rows, own_test_rows, unique_bookings, upcoming_bookings
+from vialflow.plans.bookings import all_test_rows, unique_bookings, upcoming_bookings
 from vialflow.plans.report import booking_channels, booking_report
+from vialflow.plans.window import store_window
 from vialflow.presets import RUN_DATE
 from vialflow.sources.tables import open_tables
 
@@ -111,7 +112,7 @@ def test_the_window_reaches_the_scans_and_the_plan_stays_in_the_jvm(spark, sampl
     bookings = [scan for scan in scans if "bookings.parquet" in scan]
     test_rows = [scan for scan in scans if "booking_tests.parquet" in scan]
     assert bookings and all("GreaterThanOrEqual(booking_date,2025-02-28)" in s for s in bookings)
-    assert test_rows and all(re.search(r"booking_id#\w+ >= \w*Subquery", s) for s in test_rows)
+    assert test_rows and all(re.search(r"GreaterThanOrEqual\(booking_id,\d", s) for s in test_rows)
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
@@ -132,6 +133,7 @@ def test_no_table_is_shuffled_whole_even_with_an_old_id_in_the_window(spark, tmp
         customers=people,
         customer_family_members=people,
         customer_addresses=people,
+        lab_tests=people[:5],
     )
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     shuffles = shuffled_rows(booking_report(spark, source, RUN_DATE))
@@ -139,7 +141,8 @@ def test_no_table_is_shuffled_whole_even_with_an_old_id_in_the_window(spark, tmp
     assert {"mobile_number", "relative_name", "pincode", "test_id"} <= shuffled
     assert max(rows for _, rows in shuffles) < 20
     tables = open_tables(spark, source)
-    assert own_test_rows(upcoming_bookings(tables, RUN_DATE), all_test_rows(tables)).count() == 6
+    window = store_window(upcoming_bookings(tables, RUN_DATE), tables)
+    assert all_test_rows(window.tables).count() == 6
 
 
 def test_only_the_needed_columns_are_read(spark, sample):

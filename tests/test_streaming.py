@@ -1,15 +1,15 @@
+import os
 import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
+from tests.landing import Landing, report_on
 from tests.result_types import RESULT_TYPES
 from tests.support import (
     AS_IF_LARGE,
@@ -18,12 +18,13 @@ from tests.support import (
     change,
     records,
     rows_of,
+    scan_figures,
     types_of,
     write_table,
 )
 from vialflow.presets import COPIED_AT, RUN_DATE, streams
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.schemas import BOOKING_CHANGE, TABLES
+from vialflow.sources.schemas import BOOKING_CHANGE
 from vialflow.statements import statement
 from vialflow.storage import Folder
 from vialflow.streaming import dispatch, ingest, intake, report, sessions
@@ -33,10 +34,6 @@ CHANGES = ["booking_changes"]
 NEXT_DAY = RUN_DATE + timedelta(days=1)
 
 
-def report_on(today, **options):
-    return partial(report.live_report, copied_at=COPIED_AT, clock=lambda: today, **options)
-
-
 def live_half(feeds, target):
     job = report_on(RUN_DATE, with_archive=False)(feeds, target)
     return replace(job, read=lambda: job.read().drop("source"))
@@ -56,23 +53,6 @@ JOBS = {
 }
 
 
-class Landing:
-    """A source whose tables gain files, and a target to which a job is started anew each time."""
-
-    def __init__(self, spark, folder: Path):
-        self.source, self.target = folder / "source", str(folder / "target")
-        self.feeds = Feeds(spark, str(self.source))
-        self.deliver(**dict.fromkeys(TABLES, ()))
-
-    def deliver(self, **tables):
-        for name, rows in tables.items():
-            write_table(self.source / f"{name}.parquet" / f"{uuid.uuid4()}.parquet", name, rows)
-
-    def run(self, job, **tables):
-        self.deliver(**tables)
-        return job(self.feeds, self.target).catch_up()
-
-
 @pytest.fixture
 def landing(spark, tmp_path, configure):
     configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": 2})
@@ -222,6 +202,36 @@ def test_a_batch_chains_and_writes_only_the_sessions_next_to_it(spark, landing,
         assert stored.read(list(stored.parts)[-1]).count() == written
 
 
+def test_the_sessions_that_a_batch_scans_do_not_grow_with_the_past(landing, monkeypatch):
+    def bookings(day, customers):
+        return records("customer_id created_at", *[(n, f"2025-01-0{day} 10:00") for n in customers])
+
+    for day in (1, 2, 3):
+        landing.run(sessions.booking_sessions, bookings=bookings(day, range(200 if day < 3 else 5)))
+    scanned, within_pause = [], sessions._within_pause
+
+    def count_and_narrow(stored, periods, pause):
+        scanned.extend(scan_figures(within_pause(stored, periods, pause), "numOutputRows"))
+        return within_pause(stored, periods, pause)
+
+    monkeypatch.setattr(sessions, "_within_pause", count_and_narrow)
+    result = landing.run(sessions.booking_sessions, bookings=bookings(3, [1]))
+    assert scanned == [5] and result.where("bookings = 2").count() == 1
+
+
+def test_a_file_is_read_however_old_it_is_unless_a_limit_is_asked_for(spark, landing):
+    def bookings_seen(**limit):
+        feeds = Feeds(spark, str(landing.source), **limit)
+        return intake.hourly_intake(feeds, f"{landing.target}/{len(limit)}").catch_up().count()
+
+    landing.deliver(booking_changes=[change(1, 1, "insert", "2025-02-01 10:00")])
+    assert bookings_seen() == bookings_seen(file_age_days=90) == 1
+    restored = landing.source / "booking_changes.parquet" / "restored.parquet"
+    write_table(restored, "booking_changes", [change(2, 2, "insert", "2025-02-01 11:00")])
+    os.utime(restored, (1, 1))
+    assert (bookings_seen(), bookings_seen(file_age_days=90)) == (2, 1)
+
+
 def test_a_followed_job_keeps_running_until_it_is_stopped(spark, landing):
     job = intake.hourly_intake(landing.feeds, landing.target)
     with ThreadPoolExecutor(1) as background:

@@ -1,13 +1,14 @@
 """Keep the report of every past day, which the daily refresh overwrites, in a table by month."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.rules import DEFAULT_BRAND
-from vialflow.plans.bookings import all_bookings
-from vialflow.plans.report import report_rows, window_report_rows
+from vialflow.plans.bookings import all_bookings, upcoming_bookings
+from vialflow.plans.report import report_rows, report_tables, window_report_rows
 from vialflow.sinks.dataset import Dataset
 from vialflow.sources.schemas import REPORT_TABLES
 from vialflow.sources.tables import Source, open_tables
@@ -41,10 +42,9 @@ def rebuild_month(
 
     The files of the other months are neither read nor written.
     """
-    in_month = F.col("booking_date").between(month.replace(day=1), F.last_day(F.lit(month)))
-    tables = open_tables(spark, source)
-    tables.require(REPORT_TABLES)
-    bookings = all_bookings(tables).where(in_month)
+    first, days_ahead = month.replace(day=1), monthrange(month.year, month.month)[1] - 1
+    tables = report_tables(open_tables(spark, source), first, days_ahead)
+    bookings = upcoming_bookings(tables, first, days_ahead)
     with transient_results(spark), Dataset(spark, target).publish() as draft:
         rows = window_report_rows(bookings, tables, F.col("booking_date"), brand=brand)
         draft.keep(draft.previous.parts)

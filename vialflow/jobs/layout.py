@@ -1,21 +1,64 @@
-"""Store the tables so that the joins between them need no shuffle of the large ones."""
+"""Store the tables so that a report skips other dates, or joins without shuffling large tables."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.concurrency import for_each
+from vialflow.operators.skew import salted_look_up
+from vialflow.sinks.dataset import Dataset
 from vialflow.sources.schemas import (
     BOOKING_TABLES,
     LARGE_DIMENSIONS,
     REPORT_TABLES,
     TEST_ROW_OWNERS,
 )
-from vialflow.sources.tables import Source, open_tables
+from vialflow.sources.tables import DATED_TABLES, Source, Tables, open_tables
+from vialflow.storage import transient_results
 
 # Test rows whose booking ids agree in all but these lowest bits are stored together.
 _NEIGHBOUR_BITS = 20
 
 
+def partition_by_date(
+    spark: SparkSession, source: Source, target: str, only: Sequence[str] = REPORT_TABLES
+) -> str:
+    """Publish the report's tables to `target` with a folder per booking date, and return it.
+
+    Test rows go into the folder of their booking's date. A report from this source lists and opens
+    only the folders of its own days, however long the archive is. Within a folder the rows are in
+    order of booking, and a busy day is written by several tasks. It needs no catalog.
+
+    `only` copies just some tables and keeps the others as they were, such as the archive on a day
+    when nothing was archived. Bookings and their test rows are always copied together.
+    """
+    tables, copied = open_tables(spark, source), set(only)
+    for pair in TEST_ROW_OWNERS.items():
+        copied.update(pair if copied.intersection(pair) else ())
+    dated = [*BOOKING_TABLES, *TEST_ROW_OWNERS]
+
+    def store(name: str) -> None:
+        rows = tables[name]
+        path = draft.add(name, rows.schema)
+        if name not in dated:
+            return rows.write.parquet(path)
+        order = ["booking_date", rows.columns[0]]
+        if name in TEST_ROW_OWNERS:
+            rows = dated_tests[name]
+        rows = rows.hint("rebalance", "booking_date").sortWithinPartitions(order)
+        rows.write.partitionBy("booking_date").parquet(path)
+
+    with transient_results(spark), Dataset(spark, target).publish() as draft:
+        draft.keep(name for name in draft.previous.parts if name not in copied)
+        missing = [name for name in REPORT_TABLES if name not in draft.parts]
+        tables.require(missing)
+        dated_tests = {name: _with_date(tables, name) for name in missing if name in TEST_ROW_OWNERS}
+        for_each(spark, missing, store)
+        draft.facts[DATED_TABLES] = dated
+    return target
+
+
 def lay_out_tables(
     spark: SparkSession, source: Source, database: str, location: str, buckets: int | None = None
 ) -> str:
@@ -45,3 +88,10 @@ def lay_out_tables(
 
     for_each(spark, REPORT_TABLES, store)
     return f"catalog:{database}"
+
+
+def _with_date(tables: Tables, name: str) -> DataFrame:
+    """A table's test rows, each with its booking's date or null. Even equal rows are spread."""
+    rows = tables[name].withColumn("position", F.monotonically_increasing_id())
+    bookings, day = tables[TEST_ROW_OWNERS[name]], {"booking_date": "booking_date"}
+    return salted_look_up(rows, "booking_id", bookings, day, spread_by=["position"]).drop("position")

@@ -4,13 +4,14 @@ An id can be both live and archived, with other values and tests in each place.
 is identified by `source` and `id` together, and every join to test rows uses both.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions.clock import in_date_window
-from vialflow.operators.joins import probably_matching, within_key_range
+from vialflow.operators.joins import union_all
 from vialflow.sources.tables import Tables
 
 LIVE = "live"
@@ -18,6 +19,9 @@ HISTORY = "history"
 BOOKING_KEY = ["source", "id"]
 PATIENT_KEY = ["customer_id", "family_member_id"]
 
+# The `source` of the bookings that each table of test rows belongs to.
+TEST_ROW_SOURCES = {"history_booking_tests": HISTORY, "booking_tests": LIVE}
+
 
 def tag_and_union(history: DataFrame, live: DataFrame) -> DataFrame:
     """The rows of both, led by a `source` column that says where each came from."""
@@ -42,17 +46,10 @@ def upcoming_bookings(tables: Tables, run_date: date, days_ahead: int = 1) -> Da
     return all_bookings(tables).where(in_date_window(F.col("booking_date"), run_date, days_ahead))
 
 
-def all_test_rows(tables: Tables) -> DataFrame:
-    """`source`, `id` and `test_id` of every test row, with or without a booking."""
-    rows = tag_and_union(tables["history_booking_tests"], tables["booking_tests"])
-    return rows.withColumnRenamed("booking_id", "id")
-
-
-def own_test_rows(bookings: DataFrame, test_rows: DataFrame) -> DataFrame:
-    """Those of the test rows that belong to some stored bookings.
-
-    Ids rise with time, so their range usually spares most of the archive's files. A bitmap of the
-    ids drops the other rows before any shuffle, even if one old booking has opened that range.
-    """
-    likely = probably_matching(within_key_range(test_rows, "id", bookings), ["id"], bookings)
-    return likely.join(bookings, BOOKING_KEY, "left_semi")
+def all_test_rows(tables: Tables, sources: Collection[str] = (HISTORY, LIVE)) -> DataFrame:
+    """`source`, `id` and `test_id` of every test row of these sources, with a booking or not."""
+    return union_all(
+        tables[name].selectExpr(f"'{source}' AS source", "booking_id AS id", "test_id")
+        for name, source in TEST_ROW_SOURCES.items()
+        if source in sources
+    )

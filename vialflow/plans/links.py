@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from vialflow.functions import rules
 from vialflow.functions.text import distinct_list, full_name
 from vialflow.operators.joins import look_up
-from vialflow.operators.skew import hot_links, salted_fan_out, salted_look_up
+from vialflow.operators.skew import Large, hot_links, salted_fan_out, salted_look_up
 from vialflow.plans.bookings import BOOKING_KEY, all_test_rows
 from vialflow.sources.schemas import LARGE_DIMENSIONS
 from vialflow.sources.tables import Tables
 
 # For each of the tables that grow, the ids that very many rows link to.
-Hot = Mapping[str, DataFrame]
+Hot = Mapping[str, Large]
 
 
 def link_to(name: str) -> Column:

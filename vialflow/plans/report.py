@@ -1,7 +1,7 @@
 """The booking report: who is visited today and tomorrow, when, for which tests and for how much."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,10 @@ from vialflow.functions import rules
 from vialflow.functions.clock import age_years, resolve_date, slot_label
 from vialflow.operators.profile import profile_columns
 from vialflow.plans import links
-from vialflow.plans.bookings import all_bookings, all_test_rows, own_test_rows, upcoming_bookings
+from vialflow.plans.bookings import all_bookings, all_test_rows, upcoming_bookings
+from vialflow.plans.window import store_window
 from vialflow.sources.schemas import REPORT_TABLES
-from vialflow.sources.tables import NarrowedTables, Source, Tables, open_tables
-from vialflow.storage import materialize
+from vialflow.sources.tables import Source, Tables, open_tables
 
 # The report's columns in order, each with its header in the published sheet.
 REPORT_HEADERS = {
@@ -62,17 +62,18 @@ def report_rows(
     age_on: Column | date,
     *,
     test_rows: DataFrame | None = None,
+    hot: links.Hot | None = None,
     leading: Sequence[str] = ("source",),
     brand: str = rules.DEFAULT_BRAND,
 ) -> DataFrame:
     """One report row for each of `bookings`, after its own `leading` columns, in no order.
 
-    All test rows are read unless `test_rows` are given; see `window_report_rows` for a small part
-    of the bookings. The tables that grow with the business are joined first, while the rows are
-    still narrow.
+    All test rows are read and the bookings' links counted, unless `test_rows` and the `hot` links
+    are given; see `window_report_rows` for a small part of the bookings. The tables that grow with
+    the business are joined first, while the rows are still narrow.
     """
     test_rows = all_test_rows(tables) if test_rows is None else test_rows
-    hot = links.count_links(bookings)
+    hot = hot or links.count_links(bookings)
     linked = (
         links.with_test_lists(bookings, test_rows, tables)
         .transform(links.with_patient, tables, hot)
@@ -96,22 +97,18 @@ def report_rows(
 
 
 def window_report_rows(
-    bookings: DataFrame,
-    tables: Tables,
-    age_on: Column | date,
-    *,
-    test_rows: DataFrame | None = None,
-    **options: Any,
+    bookings: DataFrame, tables: Tables, age_on: Column | date, **options: Any
 ) -> DataFrame:
-    """`report_rows` for the bookings of a few days, at a cost that follows their number.
+    """`report_rows` for the bookings of a few days, at a cost that follows their number."""
+    window = store_window(bookings, tables)
+    return report_rows(window.bookings, window.tables, age_on, hot=window.hot, **options)
 
-    They are stored once. Test rows, customers, relatives and addresses are then cut down to theirs
-    while being scanned, so none of those tables is shuffled whole.
-    """
-    window = materialize(bookings, "window")
-    test_rows = own_test_rows(window, all_test_rows(tables) if test_rows is None else test_rows)
-    narrowed = NarrowedTables(tables, window)
-    return report_rows(window, narrowed, age_on, test_rows=test_rows, **options)
+
+def report_tables(tables: Tables, first: date, days_ahead: int = 1) -> Tables:
+    """The tables that a report of these days reads, all opened and checked before any work."""
+    dated = tables.between(first, first + timedelta(days_ahead))
+    dated.require(REPORT_TABLES)
+    return dated
 
 
 def booking_report(
@@ -125,8 +122,8 @@ def booking_report(
 
     `run_date` stands in for today, both for the window and for the patients' ages.
     """
-    tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
-    tables.require(REPORT_TABLES)
+    run_date = resolve_date(spark, run_date)
+    tables = report_tables(open_tables(spark, source), run_date, days_ahead)
     bookings = upcoming_bookings(tables, run_date, days_ahead)
     report = window_report_rows(bookings, tables, run_date, brand=brand)
     return report.orderBy(REPORT_ORDER).drop("source")

@@ -1,18 +1,22 @@
 """One way to read the source tables, wherever they are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from copy import copy
+from datetime import date
 from os import PathLike
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.concurrency import for_each
-from vialflow.operators.joins import probably_matching
 from vialflow.sinks.dataset import Dataset
+from vialflow.sources.footers import require_sound_files
 from vialflow.sources.schemas import (
-    LARGE_DIMENSIONS,
+    BOOKING_TABLES,
+    DECLARED,
     LOOKUP_KINDS,
     TABLES,
     IncompleteSource,
@@ -21,6 +25,9 @@ from vialflow.sources.schemas import (
 )
 from vialflow.storage import Folder
 
+# The fact under which a dataset lists its tables that have a folder for each booking date.
+DATED_TABLES = "dated_tables"
+
 
 class Tables(ABC):
     """The source tables by name, each with its declared columns and types.
@@ -45,6 +52,14 @@ class Tables(ABC):
         """One of the small tables in `LOOKUP_KINDS`."""
         return self["lookups"].where(F.col("kind") == kind).select(*LOOKUP_KINDS[kind])
 
+    def between(self, first: date, last: date) -> Self:
+        """These tables, perhaps without the bookings of other dates and their test rows."""
+        return self
+
+    def narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that `narrow` picks by their key, dropping the others as early as possible."""
+        return narrow(self[name])
+
     def require(self, names: Iterable[str]) -> None:
         """Open these tables side by side, so that a job fails before it has done any work."""
         for_each(self.spark, names, self.__getitem__, at_once=len(TABLES))
@@ -58,30 +73,48 @@ class ParquetTables(Tables):
     """Tables in a folder: either `<name>.parquet` each, or the parts of a published dataset.
 
     A dataset is pinned to the version that is current now, so all tables belong together even if
-    another version is published while a job runs.
+    another version is published while a job runs. Opening a table checks the names and types in
+    the footer of every file that Spark will read for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self._published = Dataset(spark, folder).current()
+        self._days: range | None = None
 
-    def _read(self, name: str) -> DataFrame:
+    def between(self, first: date, last: date) -> Self:
+        """Of a table with a folder for each `booking_date`, the others are not even listed."""
+        dated = copy(self)
+        dated._opened, dated._days = {}, range(first.toordinal(), last.toordinal() + 1)
+        return dated
+
+    def unchecked(self, name: str) -> DataFrame:
+        """A table whose files may lack columns, which then read as null."""
         parts = [self._published.path(part) for part in self._published.named(name)]
         paths = parts or [self._published.root / f"{name}.parquet"]
-        if not TABLES[name].keys() <= set(Folder(self.spark, paths[0]).parquet_columns()):
-            self._require_inferred_columns(name, paths)
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(*paths)
-
-    def _require_inferred_columns(self, name: str, paths: list[str]) -> None:
-        """Ask Spark, which also finds the columns that are named by partition folders."""
+        reader = self.spark.read.schema(ddl(DECLARED[name]))
+        if self._days is not None and self._has_date_folders(name, paths):
+            folder = Folder(self.spark, paths[0])
+            days = (f"booking_date={date.fromordinal(day)}" for day in self._days)
+            paths = [folder / day for day in days if folder.exists(day)]
+            reader = reader.option("basePath", folder.uri)
         try:
-            require_columns(name, self.spark.read.parquet(*paths).columns)
+            rows = reader.parquet(*paths)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise IncompleteSource([name]) from error
-            # A folder that has no files yet is an empty table.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
+            raise
+        # Spark adds the columns that folders are named by, and puts them last.
+        return rows if rows.columns == list(DECLARED[name]) else rows.select(*DECLARED[name])
+
+    def _read(self, name: str) -> DataFrame:
+        rows = self.unchecked(name)
+        require_sound_files(self.spark, name, rows.inputFiles())
+        return rows
+
+    def _has_date_folders(self, name: str, paths: list[str]) -> bool:
+        may_have = name in self._published.facts.get(DATED_TABLES, BOOKING_TABLES)
+        return may_have and len(paths) == 1 and Folder(self.spark, paths[0]).count("booking_date=*") > 0
 
 
 class CatalogTables(Tables):
@@ -101,31 +134,6 @@ class CatalogTables(Tables):
         return stored.select([F.col(column).cast(kind) for column, kind in TABLES[name].items()])
 
 
-class NarrowedTables(Tables):
-    """Tables of which the `LARGE_DIMENSIONS` keep about the rows that some bookings refer to.
-
-    The others are dropped as they are scanned, so no dimension is shuffled whole: by a bitmap of
-    the bookings' links, or exactly if the table is bucketed. The bookings should be stored or
-    cached, since they are read for each dimension.
-    """
-
-    def __init__(self, tables: Tables, bookings: DataFrame):
-        super().__init__(tables.spark)
-        self._tables = tables
-        self._bookings = bookings
-
-    def lookup(self, kind: str) -> DataFrame:
-        return self._tables.lookup(kind)
-
-    def _read(self, name: str) -> DataFrame:
-        if name not in LARGE_DIMENSIONS:
-            return self._tables[name]
-        ids = self._bookings.select(F.col(LARGE_DIMENSIONS[name]).alias("id"))
-        if self._tables.is_bucketed:
-            return self._tables[name].join(ids.distinct(), "id", "left_semi")
-        return probably_matching(self._tables[name], ["id"], ids)
-
-
 Source = str | PathLike | Tables
 
 

@@ -5,20 +5,22 @@ from datetime import date, datetime
 from functools import partial
 from threading import RLock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.clock import in_date_window, resolve_date, slot_label
-from vialflow.functions.nulls import is_true
 from vialflow.operators.joins import matching_rows, union_all
 from vialflow.plans import links
-from vialflow.plans.bookings import BOOKING_KEY, LIVE, tag_and_union
-from vialflow.plans.changes import changed_after, is_insert, latest_states
-from vialflow.plans.report import REPORT_HEADERS, REPORT_ORDER, window_report_rows
+from vialflow.plans.bookings import BOOKING_KEY, LIVE, all_test_rows
+from vialflow.plans.changes import changed_after, is_insert
+from vialflow.plans.report import REPORT_HEADERS, REPORT_ORDER, report_rows
+from vialflow.plans.window import StoredWindow, store_window
 from vialflow.sinks.batch_tables import AppendTable, UpsertTable
-from vialflow.sources.schemas import BOOKING
-from vialflow.sources.tables import NarrowedTables, Tables
+from vialflow.sources.corrections import ChangeLog, CorrectedTables, as_changes
+from vialflow.sources.schemas import CORRECTION_FEEDS
+from vialflow.storage import materialize, transient_results
+from vialflow.streaming import reverse_index
 from vialflow.streaming.feeds import Feeds
 from vialflow.streaming.job import StreamJob, cached, each_batch
 
@@ -35,22 +37,31 @@ def live_report(
 ) -> StreamJob:
     """The report, from the tables as of `copied_at` and the later changes, for the current date.
 
-    A batch rebuilds only the rows of the bookings that it changes. When the `clock`, by default
-    today's date, moves on, the whole window is rebuilt, even if no change arrives. The newest
-    change of every booking is kept for that, and so that an older one that arrives later has no
-    effect. Without the archive, the result is the live half of the report.
+    It follows `booking_changes`, and each `<table>_corrections.parquet` that the source has when
+    the job first starts: inserts, updates and deletes of test rows, people, addresses, the
+    catalogue, promo codes, lookups and the archive. A batch rebuilds only the rows that show
+    something which it changes; a reverse index leads from a changed row to those bookings.
+
+    When the `clock`, by default today's date, moves on, the whole window is rebuilt, even if no
+    change arrives. The newest change of every row is kept for that, and so that an older one that
+    arrives later has no effect. Without the archive, the result is the live half of the report.
     """
     clock = clock or partial(resolve_date, feeds.spark, None)
-    report = _LiveReport(feeds, target, copied_at, brand, clock, with_archive)
+    corrected = feeds.corrected_tables()
+    report = _LiveReport(feeds, target, copied_at, brand, clock, with_archive, corrected)
     report.follow_the_date()
-    changes = feeds.stream("booking_changes").where(changed_after(copied_at))
-    writer = each_batch(changes, target, report.apply)
+    of_bookings = feeds.stream("booking_changes").where(changed_after(copied_at))
+    changes = [as_changes(feeds.stream(CORRECTION_FEEDS[name]), name) for name in corrected]
+    changes.append(as_changes(of_bookings, "bookings", version="change_id"))
+    writer = each_batch(union_all(changes), target, report.apply)
     return StreamJob(feeds, [writer], report.read, report.follow_the_date)
 
 
 class _LiveReport:
-    """The two tables of a live report. The `changed` bookings are the truth, and the `rows` can be
-    rebuilt from them at any time, so a stop between their commits loses nothing.
+    """The three tables of a live report, which are committed in this order.
+
+    The `log` of changes is the truth. The `index` always covers the `rows`, and both can be rebuilt
+    from the log at any time, so a batch that is stopped between commits is simply done again.
     """
 
     def __init__(
@@ -61,18 +72,26 @@ class _LiveReport:
         brand: str,
         clock: Callable[[], date],
         with_archive: bool,
+        corrected: list[str],
     ):
         self._feeds, self._brand, self._clock = feeds, brand, clock
-        self._with_archive = with_archive
-        self._changed = UpsertTable(feeds.spark, f"{target}/changed", ["id"])
+        self._sources = reverse_index.BOOKING_SOURCES if with_archive else {"bookings": LIVE}
+        self._log = ChangeLog(feeds.spark, f"{target}/changed")
+        self._index = AppendTable(feeds.spark, f"{target}/index", reverse_index.ENTRY_KEY)
         self._rows = UpsertTable(feeds.spark, f"{target}/report", BOOKING_KEY)
-        self._settings = {"copied_at": copied_at.isoformat(), "with_archive": with_archive}
+        self._is_indexed = bool(corrected)
+        self._settings = {
+            "copied_at": copied_at.isoformat(),
+            "with_archive": with_archive,
+            "corrected": corrected,
+        }
         # Batches and ticks come from different threads.
         self._writing = RLock()
-        facts = self._rows.dataset.current().facts
-        if facts.get("settings", self._settings) != self._settings:
+        shown, indexed = (table.dataset.current().facts for table in (self._rows, self._index))
+        if shown.get("settings", self._settings) != self._settings:
             raise ValueError(f"{target} holds the report of another copy or other tables")
-        self._shown = date.fromisoformat(facts["run_date"]) if facts else None
+        is_whole = shown and shown["run_date"] == (indexed or shown)["run_date"]
+        self._shown = date.fromisoformat(shown["run_date"]) if is_whole else None
 
     def read(self) -> DataFrame:
         return self._rows.read().select(_REPORT_COLUMNS).orderBy(REPORT_ORDER)
@@ -82,46 +101,58 @@ class _LiveReport:
             today = self._clock()
             if today == self._shown:
                 return
-            tables = self._feeds.tables()
-            live = tables["bookings"]
-            if self._changed.exists():
-                changed = self._changed.read().select(*BOOKING)
-                live = live.join(changed, "id", "left_anti").unionByName(changed)
-            bookings = self._with_source(tables, live, "history_bookings")
-            rows = self._listed(bookings, tables, today)
-            self._rows.replace(rows, self._rows.next_batch(), **self._facts(today))
+            with transient_results(self._feeds.spark):
+                window, facts = self._window(today), self._facts(today)
+                if self._is_indexed:
+                    entries = reverse_index.index_entries(window)
+                    self._index.replace(entries, self._index.next_batch(), **facts)
+                self._rows.replace(self._listed(window, today), self._rows.next_batch(), **facts)
             self._shown = today
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        with self._writing, cached(latest_states(changes)) as arrived:
+        with self._writing:
             self.follow_the_date()
-            if arrived.isEmpty():
+            seen = Observation()
+            observed = changes.observe(seen, F.collect_set("table_name").alias("tables"))
+            arrived, tables = materialize(observed, "changes"), seen.get["tables"]
+            if not tables:
                 return
-            self._changed.upsert(arrived, batch, newness=F.col("change_id"))
-            states = self._changed.read(lambda rows: matching_rows(rows, "id", arrived))
-            bookings = states.select(F.lit(LIVE).alias("source"), *BOOKING)
-            listed = self._listed(bookings, self._feeds.tables(), self._shown)
-            # A deleted booking has no date any more, so it leaves like one that was moved away.
-            left = bookings.where(~is_true(in_date_window(F.col("booking_date"), self._shown)))
-            self._rows.upsert(
-                union_all([listed, left.select(BOOKING_KEY)]),
-                self._rows.next_batch(),
-                deletes=F.col("booking_date").isNull(),
-                **self._facts(self._shown),
-            )
-
-    def _listed(self, bookings: DataFrame, tables: Tables, run_date: date) -> DataFrame:
-        tests = self._with_source(tables, tables["booking_tests"], "history_booking_tests")
-        return window_report_rows(
-            bookings.where(in_date_window(F.col("booking_date"), run_date)),
-            tables,
-            run_date,
-            test_rows=tests.withColumnRenamed("booking_id", "id"),
-            brand=self._brand,
-        )
-
-    def _with_source(self, tables: Tables, live: DataFrame, archive: str) -> DataFrame:
-        return tag_and_union(tables[archive] if self._with_archive else live.where("false"), live)
+            self._log.record(arrived, tables, batch)
+
+            affected = reverse_index.named_bookings(arrived)
+            if self._is_indexed:
+                dependent = reverse_index.dependent_bookings(arrived, tables, self._index.read())
+                affected = materialize(affected.union(dependent).distinct(), "affected")
+            window, facts = self._window(self._shown, affected), self._facts(self._shown)
+            if self._is_indexed:
+                entries = reverse_index.index_entries(window)
+                self._index.append(entries, self._index.next_batch(), **facts)
+
+            # A changed booking that is not in the window has been deleted or moved away.
+            changed = reverse_index.named_bookings(arrived, self._sources).distinct()
+            left = changed.join(window.bookings, BOOKING_KEY, "left_anti")
+            rows = union_all([self._listed(window, self._shown), left])
+            self._rows.upsert(rows, self._rows.next_batch(), F.isnull("booking_date"), **facts)
+
+    def _window(self, run_date: date, affected: DataFrame | None = None) -> StoredWindow:
+        """The bookings that the report lists now, or those of them that are `affected`."""
+        tables = CorrectedTables(self._feeds.tables(), self._log)
+
+        def bookings(name: str, source: str) -> DataFrame:
+            if affected is None:
+                rows = tables[name]
+            else:
+                own = affected.where(F.col("source") == source)
+                rows = tables.narrowed(name, lambda rows: matching_rows(rows, "id", own))
+            return rows.select(F.lit(source).alias("source"), "*")
+
+        listed = union_all(bookings(name, source) for name, source in self._sources.items())
+        return store_window(listed.where(in_date_window(F.col("booking_date"), run_date)), tables)
+
+    def _listed(self, window: StoredWindow, run_date: date) -> DataFrame:
+        tests = all_test_rows(window.tables, self._sources.values())
+        options = {"test_rows": tests, "hot": window.hot, "brand": self._brand}
+        return report_rows(window.bookings, window.tables, run_date, **options)
 
     def _facts(self, run_date: date) -> dict[str, object]:
         return {"run_date": run_date.isoformat(), "settings": self._settings}
@@ -139,18 +170,18 @@ def booking_enrichment(feeds: Feeds, target: str, brand: str = rules.DEFAULT_BRA
 
     def apply(inserts: DataFrame, batch: int) -> None:
         with cached(inserts.distinct()) as bookings:
-            tables = NarrowedTables(feeds.tables(), bookings)
-            table.append(_for_dispatch(table.unseen(bookings, "change_id"), tables, brand), batch)
+            new = table.unseen(bookings, "change_id").withColumn("source", F.lit(LIVE))
+            table.append(_for_dispatch(store_window(new, feeds.tables()), brand), batch)
 
     inserts = feeds.stream("booking_changes").where(is_insert())
     inserts = inserts.select(*needed, *linking, *rules.CHANNEL_COLUMNS)
     return StreamJob(feeds, [each_batch(inserts, target, apply)], table.read)
 
 
-def _for_dispatch(bookings: DataFrame, tables: Tables, brand: str) -> DataFrame:
-    hot = links.count_links(bookings)
+def _for_dispatch(window: StoredWindow, brand: str) -> DataFrame:
+    tables, hot = window.tables, window.hot
     return (
-        links.with_patient(bookings, tables, hot)
+        links.with_patient(window.bookings, tables, hot)
         .transform(links.with_address, tables, hot)
         .transform(links.with_city, tables)
         .transform(links.with_lab, tables)
