@@ -1,8 +1,12 @@
 """Rehearsals of the refresh, to run against a new storage location before relying on it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import date, timedelta
+from threading import Event
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from vialflow.operators.joins import union_all
 from vialflow.sinks.sheet import read_header
 from vialflow.sources.tables import Source, open_tables
 
+_SHOWN_CELLS = ["id", "booking_date", "tests", "total_paid_amount"]
+
 
 class _PlannedStop(Exception):
     """Ends a refresh between writing its files and publishing them."""
@@ -55,9 +61,7 @@ def rehearse_restart(spark: SparkSession, source: Source, target: str, run_date:
         raise _PlannedStop
 
     def seen(phase: str) -> DataFrame:
-        return read_report(spark, target).select(
-            F.lit(phase).alias("phase"), "id", "booking_date", "tests", "total_paid_amount"
-        )
+        return read_report(spark, target).select(F.lit(phase).alias("phase"), *_SHOWN_CELLS)
 
     refresh_report(spark, tables, target, run_date - timedelta(days=1))
     try:
@@ -70,3 +74,49 @@ def rehearse_restart(spark: SparkSession, source: Source, target: str, run_date:
     after_stop = seen("after_stop")
     refresh_report(spark, tables, target, run_date)
     return after_stop.unionByName(seen("after_restart"))
+
+
+def rehearse_overlap(spark: SparkSession, source: str, target: str, run_date: date) -> DataFrame:
+    """Let the refresh for `run_date` overtake a stalled one for the day before.
+
+    The report of two days before is published first. Both others are then held just before they
+    publish, and the newer one is let go first. Returns cells of what a reader gets in the phases
+    `both_held`, `newer_done` and `older_done`, with the `runs_succeeded` by then.
+    """
+    succeeded, phases = [refresh_report(spark, source, target, run_date - timedelta(days=2))], []
+
+    def start_and_hold(day: date) -> Callable[[], None]:
+        is_held, may_publish = Event(), Event()
+
+        def hold(_sheet: WrittenSheet) -> None:
+            is_held.set()
+            may_publish.wait()
+
+        def finish() -> None:
+            may_publish.set()
+            try:
+                succeeded.append(run.result())
+            except RefreshFailed as failure:
+                if not failure.is_overtaken:
+                    raise
+
+        in_thread = inheritable_thread_target(spark)(refresh_report)
+        run = threads.submit(in_thread, spark, source, target, day, audit=hold)
+        run.add_done_callback(lambda _: is_held.set())
+        held.callback(may_publish.set)
+        is_held.wait()
+        return finish
+
+    def look(phase: str) -> None:
+        state = [F.lit(phase).alias("phase"), F.lit(len(succeeded)).alias("runs_succeeded")]
+        phases.append(read_report(spark, target).select(*state, *_SHOWN_CELLS))
+
+    with ThreadPoolExecutor(2) as threads, ExitStack() as held:
+        finish_older = start_and_hold(run_date - timedelta(days=1))
+        finish_newer = start_and_hold(run_date)
+        look("both_held")
+        finish_newer()
+        look("newer_done")
+        finish_older()
+        look("older_done")
+    return union_all(phases)

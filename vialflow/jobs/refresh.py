@@ -1,7 +1,8 @@
-"""Publish the booking report as a sheet, for the office as a whole and for each lab."""
+"""Publish the booking report as a sheet or workbook for the office, and as a sheet for each lab."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.clock import resolve_date
-from vialflow.functions.numbers import money_total
+from vialflow.functions.numbers import MONEY_TOTAL, money_total
 from vialflow.functions.rules import DEFAULT_BRAND
 from vialflow.functions.text import non_empty
 from vialflow.plans import links
@@ -19,29 +20,35 @@ from vialflow.plans.report import (
     REPORT_HEADERS,
     REPORT_ORDER,
     booking_report,
+    report_tables,
     window_report_rows,
 )
-from vialflow.sinks.dataset import Dataset
+from vialflow.sinks.dataset import Dataset, Draft, Overtaken
 from vialflow.sinks.sheet import format_cells, name_sheet, read_sheet, write_sheet
-from vialflow.sources.schemas import MONEY, REPORT_TABLES, IncompleteSource
+from vialflow.sinks.signposts import put_up_signposts
+from vialflow.sinks.workbook import ROWS_PER_FILE, read_workbook, typed_cells, write_workbook
+from vialflow.sources.schemas import MONEY, IncompleteSource, SchemaMismatch
 from vialflow.sources.tables import Source, open_tables
 from vialflow.storage import transient_results
 
 log = logging.getLogger(__name__)
 
 SHEET = "sheet"
+WORKBOOK = "workbook"
 LAB_SHEETS = "labs"
 
 
 class RefreshFailed(RuntimeError):
     """A refresh did not finish. Readers still get the last report that did.
 
-    `missing` names the tables and columns that the source lacks, if that was the reason.
+    `missing` names the tables and columns that the source lacks, if that was the reason, and
+    `is_overtaken` says whether it was that another refresh published first.
     """
 
     def __init__(self, run_date: date, reason: Exception):
         self.missing = reason.missing if isinstance(reason, IncompleteSource) else []
-        because = f": {reason}" if self.missing else ""
+        self.is_overtaken = isinstance(reason, Overtaken)
+        because = f": {reason}" if isinstance(reason, SchemaMismatch | Overtaken) else ""
         super().__init__(f"the report for {run_date} was not published{because}")
 
 
@@ -56,19 +63,38 @@ class WrittenSheet:
 Audit = Callable[[WrittenSheet], None]
 
 
-def publish_sheet(report: DataFrame, target: str, audit: Audit | None = None) -> WrittenSheet:
-    """Replace the sheet that `target` shows with these report rows, in their order.
+@contextmanager
+def refreshing(target: Dataset, run_date: date) -> Iterator[Draft]:
+    """Publish what the block writes, or raise `RefreshFailed`. It must also read the source."""
+    try:
+        with transient_results(target.spark), target.publish() as draft:
+            yield draft
+    except Exception as error:
+        raise RefreshFailed(run_date, error) from error
+    log.info("published the report for %s with %d rows", run_date, draft.facts["rows"])
 
-    `audit` sees the new sheet before any reader does, and withholds it by raising.
-    """
+
+def draft_sheet(draft: Draft, report: DataFrame) -> WrittenSheet:
+    """Write these report rows, in their order, as the sheet that the draft's target will show."""
     cells = format_cells(report, REPORT_DURATIONS)
+    path = draft.add(SHEET, cells.schema)
+    draft.facts["rows"] = write_sheet(cells, path, REPORT_HEADERS)
+    put_up_signposts(draft.previous.root, SHEET, list(REPORT_HEADERS.values()))
+    return WrittenSheet(path, draft.facts["rows"])
+
+
+def publish_sheet(report: DataFrame, target: str) -> WrittenSheet:
+    """Replace the sheet that `target` shows with these report rows, in their order."""
     with Dataset(report.sparkSession, target).publish() as draft:
-        path = draft.add(SHEET, cells.schema)
-        sheet = WrittenSheet(path, write_sheet(cells, path, REPORT_HEADERS))
-        draft.facts["rows"] = sheet.rows
-        if audit:
-            audit(sheet)
-    return sheet
+        return draft_sheet(draft, report)
+
+
+def show_in_catalog(target: Dataset, table: str) -> None:
+    """Point a catalog table at the newest sheet, even if another refresh publishes meanwhile."""
+    shown = None
+    while shown != (newest := target.current().path(SHEET)):
+        name_sheet(target.spark, newest, REPORT_HEADERS, table)
+        shown = newest
 
 
 def refresh_report(
@@ -83,22 +109,65 @@ def refresh_report(
     """Build the report for today and tomorrow and make it the sheet that `target` shows.
 
     Returns the sheet with its row count, or raises `RefreshFailed` and leaves `target` as it was.
-    A source that lacks a declared table or column is refused before anything is written. `table`
-    names a table of Spark's catalog that always shows the newest sheet, for any SQL client to read.
+    A source is refused before anything is written if it lacks a declared table, or any file that
+    would be read lacks a column or has another type for it. Of refreshes that overlap, the first
+    to finish publishes and the others fail. `audit` sees the new sheet before any reader does, and
+    withholds it by raising.
+
+    Other programs open the newest sheet by running `sheet.duckdb.sql` or `sheet.spark.sql` in
+    `target`. Where there is a metastore, `table` also names a catalog table that always shows it.
     """
-    run_date = resolve_date(spark, run_date)
-    try:
-        with transient_results(spark):
-            report = booking_report(spark, source, run_date, brand=brand)
-            sheet = publish_sheet(report, target, audit)
-    except Exception as error:
-        raise RefreshFailed(run_date, error) from error
+    dataset, run_date = Dataset(spark, target), resolve_date(spark, run_date)
+    with refreshing(dataset, run_date) as draft:
+        sheet = draft_sheet(draft, booking_report(spark, source, run_date, brand=brand))
+        if audit:
+            audit(sheet)
     if table:
-        name_sheet(spark, sheet.path, REPORT_HEADERS, table)
-    log.info("published the report for %s with %d rows", run_date, sheet.rows)
+        show_in_catalog(dataset, table)
     return sheet
 
 
+def refresh_workbook(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    run_date: date | None = None,
+    brand: str = DEFAULT_BRAND,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> WrittenSheet:
+    """Like `refresh_report`, but as `.xlsx` files that record the type of every cell.
+
+    Ids, ages and amounts are numbers. All else is text, so a phone number keeps its leading zeros
+    and a note that starts with `=` is never run as a formula. Give it a target of its own.
+    """
+    run_date = resolve_date(spark, run_date)
+    with refreshing(Dataset(spark, target), run_date) as draft:
+        cells = typed_cells(booking_report(spark, source, run_date, brand=brand), REPORT_DURATIONS)
+        path = draft.add(WORKBOOK, cells.schema)
+        draft.facts["rows"] = write_workbook(cells, path, REPORT_HEADERS, rows_per_file)
+    return WrittenSheet(path, draft.facts["rows"])
+
+
+def workbook_path(spark: SparkSession, target: str) -> str:
+    """The folder of `.xlsx` files that `target` shows now."""
+    return Dataset(spark, target).current().path(WORKBOOK)
+
+
+def read_workbook_cells(spark: SparkSession, target: str) -> DataFrame:
+    """Every data cell of the workbook in `target`, with its booking, column, type and value."""
+    rows = read_workbook(spark, workbook_path(spark, target))
+    booking_id = F.col("cells")[0]["value"].cast("bigint").alias("id")
+    kind, value = F.col("cell.type"), F.col("cell.value")
+    return rows.select(booking_id, F.posexplode("cells").alias("place", "cell")).select(
+        "id",
+        (F.col("place") + 1).alias("column_no"),
+        "cell.header",
+        kind.alias("cell_type"),
+        F.when(kind == "number", value).cast(MONEY_TOTAL).alias("number_value"),
+        F.when(kind == "text", value).alias("text_value"),
+    )
+
+
 def sheet_path(spark: SparkSession, target: str) -> str:
     """The folder of CSV files that `target` shows now."""
     return Dataset(spark, target).current().path(SHEET)
@@ -126,10 +195,10 @@ def publish_lab_reports(
     Folders go by `lab_id`, since labs can share a name; bookings without a lab have one too.
     Returns a line per folder, as read back, with its rows and revenue.
     """
-    tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
-    tables.require(REPORT_TABLES)
-    bookings, leading = upcoming_bookings(tables, run_date), ["lab_id", "source"]
+    run_date, leading = resolve_date(spark, run_date), ["lab_id", "source"]
     with transient_results(spark), Dataset(spark, target).publish() as draft:
+        tables = report_tables(open_tables(spark, source), run_date)
+        bookings = upcoming_bookings(tables, run_date)
         report = window_report_rows(bookings, tables, run_date, leading=leading, brand=brand)
         # A range sort gives a large lab several files, where grouping would give it one task.
         ordered = report.orderBy("lab_id", *REPORT_ORDER).drop("source")
