@@ -43,6 +43,7 @@ RESULT_TYPES = {
     "feed_snapshot_drift": "bigint bigint string string",
     "frequent_test_bundles": "string int bigint double",
     "history_live_overlap": "bigint string bigint bigint bigint decimal(12,2) decimal(12,2)",
+    "hot_booking_links": "string bigint bigint",
     "lab_branch_bookings": "bigint bigint string boolean bigint bigint decimal(22,2)",
     "lab_report_folders": "bigint string bigint bigint decimal(22,2)",
     "merge_booking_changes": (
@@ -50,6 +51,7 @@ RESULT_TYPES = {
         " bigint int int string string string string decimal(12,2) decimal(12,2) decimal(12,2)"
         " decimal(12,2) decimal(12,2) decimal(12,2) decimal(12,2)"
     ),
+    "overlapping_refreshes": "string int string string string string",
     "pair_affinity": "bigint bigint bigint double double double",
     "patient_register": "bigint bigint string string bigint string bigint date date string",
     "peak_concurrent_visits": "bigint date bigint bigint bigint",
@@ -81,6 +83,7 @@ RESULT_TYPES = {
     ),
     "shared_family_members": "bigint string bigint bigint bigint bigint",
     "slot_demand": "bigint date string string bigint bigint bigint bigint",
+    "source_file_audit": "string string string string bigint bigint string",
     "stage_durations": "bigint int bigint double bigint bigint",
     "stage_funnel": "bigint int string bigint bigint bigint bigint double",
     "stream_assignment_alerts": "bigint timestamp_ntz timestamp_ntz boolean",
@@ -106,5 +109,7 @@ RESULT_TYPES = {
     "stream_slot_load": "bigint date string bigint bigint",
     "stream_test_lists": "bigint bigint string string",
     "top_tests_by_city": "bigint int string string bigint double",
+    "typed_report_workbook": "bigint int string string decimal(22,2) string",
 }
 RESULT_TYPES["booking_report_bucketed"] = RESULT_TYPES["booking_report"]
+RESULT_TYPES["booking_report_partitioned"] = RESULT_TYPES["booking_report"]

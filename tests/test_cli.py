@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,14 @@ def test_a_failure_shows_in_the_exit_status(tmp_path, target):
     assert main(f"refresh-report --source {tmp_path}/nothing --target {target}".split()) == 1
 
 
+@pytest.mark.parametrize(
+    "command", ["refresh-report --table sheet --target", "lay-out-tables --database d --location"]
+)
+def test_no_table_is_promised_that_would_end_with_the_process(sample, target, caplog, command):
+    assert main([*command.split(), target, "--source", sample]) == 1
+    assert "connect a metastore" in caplog.text and not Path(target).exists()
+
+
 def test_rows_can_be_published(spark, sample, target):
     assert main(f"slot-demand --source {sample} --output {target}".split()) == 0
     assert_matches_sql(read_table(spark, target), sample, "${slot_demand}")

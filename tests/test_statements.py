@@ -12,6 +12,7 @@ from vialflow.plans import (
     catalogue,
     changes,
     customers,
+    diagnostics,
     dispatch,
     identity,
     integrity,
@@ -30,6 +31,7 @@ RESULTS = [
     batch.booking_report,
     batch.booking_report_backfill,
     batch.booking_report_bucketed,
+    batch.booking_report_partitioned,
     batch.booking_validation,
     batch.booking_versions,
     batch.customer_value,
@@ -38,6 +40,7 @@ RESULTS = [
     batch.feed_snapshot_drift,
     batch.lab_report_folders,
     batch.merge_booking_changes,
+    batch.overlapping_refreshes,
     batch.patient_register,
     batch.refresh_report,
     batch.refresh_report_restart,
@@ -47,6 +50,7 @@ RESULTS = [
     batch.report_history_replay,
     batch.retest_reminders,
     batch.stage_funnel,
+    batch.typed_report_workbook,
     catalogue.catalogue_title_matching,
     catalogue.revenue_by_test,
     catalogue.top_tests_by_city,
@@ -54,6 +58,8 @@ RESULTS = [
     customers.cancellation_recovery,
     customers.cohort_retention,
     customers.customer_type_mix,
+    diagnostics.hot_booking_links,
+    diagnostics.source_file_audit,
     dispatch.booking_pace,
     dispatch.peak_concurrent_visits,
     dispatch.phlebo_punctuality,
@@ -85,10 +91,14 @@ MULTI_PASS_RESULTS = [
     baskets.pair_affinity,
     batch.archive_bookings,
     batch.booking_report_backfill,
+    batch.booking_report_partitioned,
     batch.booking_validation,
     batch.customer_value,
     batch.lab_report_folders,
     batch.merge_booking_changes,
+    batch.typed_report_workbook,
+    diagnostics.hot_booking_links,
+    diagnostics.source_file_audit,
     identity.customer_identity_clusters,
     integrity.dangling_references,
 ]

@@ -22,6 +22,7 @@ from vialflow.jobs import (
     layout,
     merge,
     refresh,
+    release,
     snapshot,
     validation,
 )
@@ -31,6 +32,7 @@ from vialflow.plans import (
     catalogue,
     changes,
     customers,
+    diagnostics,
     dispatch,
     estimates,
     identity,
@@ -40,7 +42,7 @@ from vialflow.plans import (
     revenue,
     stages,
 )
-from vialflow.session import build_session
+from vialflow.session import build_session, require_lasting_catalog
 from vialflow.sinks import dataset
 from vialflow.sources.database import Database
 from vialflow.streaming import dispatch as live_dispatch
@@ -54,7 +56,7 @@ log = logging.getLogger(__name__)
 # Every public function of these modules whose first parameter is `spark` or `feeds` is a command.
 _MODULES = [
     *[refresh, snapshot, dump_load, layout, backfill, merge, archive, erasure, validation],
-    *[drills, dataset],
+    *[release, drills, dataset, diagnostics],
     *[report, changes, quality, integrity, dispatch, stages, revenue, customers, identity],
     *[catalogue, baskets, estimates],
     *[cancellation, demand, propensity, recommendations, segments, turnaround],
@@ -75,6 +77,7 @@ _PARSERS = {
     datetime: datetime.fromisoformat,
     time: time.fromisoformat,
     Database: database_settings,
+    release.Secret: release.Secret.from_file,
 }
 
 
@@ -118,11 +121,17 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     if signature.return_annotation is StreamJob:
         parser.add_argument("--source", required=True)
         parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        parser.add_argument(
+            "--file-age-days", type=int, help="ignore files this much older than the newest"
+        )
 
 
 def _run(spark: SparkSession, job: Callable, output: str | None = None, **options: object) -> None:
+    if "table" in options or job is layout.lay_out_tables:
+        require_lasting_catalog(spark)
     if inspect.signature(job).return_annotation is StreamJob:
-        every, feeds = options.pop("every"), Feeds(spark, options.pop("source"))
+        feeds = Feeds(spark, options.pop("source"), file_age_days=options.pop("file_age_days"))
+        every = options.pop("every")
         stream = job(feeds, **options)
         result = stream.follow(every) if every else stream.catch_up()
     else:

@@ -60,6 +60,11 @@ def age_years(dob: Column, on: Column | date) -> Column:
     return quotient(yyyymmdd(F.lit(on)) - yyyymmdd(dob), 10000)
 
 
+def age_band(dob: Column, on: date) -> Column:
+    """Completed years rounded down to a multiple of ten; null for somebody not yet born."""
+    return F.when(dob <= on, quotient(age_years(dob, on), 10) * 10).cast("int")
+
+
 def time_parts(seconds: Column) -> tuple[Column, Column]:
     """The hour and minute of a time of day. Hours go on past 23."""
     return quotient(seconds, HOUR_SECONDS), quotient(seconds, 60) % 60

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vialflow.functions.clock import age_years, resolve_date
+from vialflow.functions.clock import age_band, resolve_date
 from vialflow.functions.nulls import all_present
 from vialflow.functions.numbers import from_cents, or_zero, quotient, to_cents
 from vialflow.functions.rules import is_cancelled
@@ -117,12 +117,11 @@ def demographics_by_test(
 ) -> DataFrame:
     """Bookings and patients per catalogue entry, gender and ten-year age band on `run_date`."""
     tables, run_date = open_tables(spark, source), resolve_date(spark, run_date)
-    bookings, dob = all_bookings(tables), F.col("patient_dob")
-    age_band = F.when(dob <= run_date, quotient(age_years(dob, run_date), 10) * 10).cast("int")
+    bookings, band = all_bookings(tables), age_band(F.col("patient_dob"), run_date)
     hot = links.count_links(bookings, "customers", "customer_family_members")
     return (
         links.with_patient(links.with_masters(bookings, tables), tables, hot)
-        .withColumns({"gender": non_empty(F.lower("patient_gender")), "age_band": age_band})
+        .withColumns({"gender": non_empty(F.lower("patient_gender")), "age_band": band})
         .withColumn("master_id", F.explode("masters"))
         .groupBy("master_id", "gender", "age_band")
         .agg(F.count("*").alias("bookings"), F.count_distinct(*PATIENT_KEY).alias("patients"))

@@ -5,12 +5,25 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vialflow.jobs import archive, backfill, drills, erasure, layout, merge, refresh, validation
+from vialflow.jobs import (
+    archive,
+    backfill,
+    drills,
+    erasure,
+    layout,
+    merge,
+    refresh,
+    release,
+    validation,
+)
 from vialflow.plans import catalogue, changes, customers, dispatch, estimates, report, stages
 from vialflow.presets import COPIED_AT, RUN_DATE
 from vialflow.sinks.dataset import publish_table
 from vialflow.storage import scratch_folder
 
+# Makes trial releases repeatable. It is public, so it protects nobody.
+_TRIAL_SECRET = release.Secret(b"made up for trial runs only")
+
 
 def booking_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.booking_report(spark, folder, RUN_DATE)
@@ -22,6 +35,12 @@ def booking_report_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     return booking_report(spark, layout.lay_out_tables(spark, folder, database, location))
 
 
+def booking_report_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report, from a copy of the tables with a folder per date."""
+    target = scratch_folder(spark, "dated")
+    return booking_report(spark, layout.partition_by_date(spark, folder, target))
+
+
 def refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "report")
     refresh.refresh_report(spark, folder, target, RUN_DATE)
@@ -38,6 +57,21 @@ def refresh_report_restart(spark: SparkSession, folder: str) -> DataFrame:
     return drills.rehearse_restart(spark, folder, scratch_folder(spark, "restart"), RUN_DATE)
 
 
+def overlapping_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    return drills.rehearse_overlap(spark, folder, scratch_folder(spark, "overlap"), RUN_DATE)
+
+
+def typed_report_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "workbook")
+    refresh.refresh_workbook(spark, folder, target, RUN_DATE)
+    return refresh.read_workbook_cells(spark, target)
+
+
+def pseudonymised_booking_release(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "release")
+    return release.release_bookings(spark, folder, target, _TRIAL_SECRET, RUN_DATE)
+
+
 def lab_report_folders(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.publish_lab_reports(spark, folder, scratch_folder(spark, "labs"), RUN_DATE)
 
