@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 MOST_BYTES_SETTING = "spark.vialflow.maxFilterBytes"
 DEFAULT_MOST_BYTES = 64 << 20
-BITS_PER_KEY = 16
+
+# A small filter costs next to nothing, so a few keys get more bits each.
+_BITS_PER_KEY, _LEAST_BITS = 16, 1 << 18
 
 _WORD_BITS = 64
 _BLOCK_WORDS = 8
@@ -34,8 +36,9 @@ class Shape:
     hashes: int
 
     @classmethod
-    def for_keys(cls, keys: int, most_bytes: int, bits_per_key: int = BITS_PER_KEY) -> Self:
-        blocks = max(1, min(ceil(keys * bits_per_key / _BLOCK_BITS), 8 * most_bytes // _BLOCK_BITS))
+    def for_keys(cls, keys: int, most_bytes: int, bits_per_key: int | None = None) -> Self:
+        bits = keys * bits_per_key if bits_per_key else max(keys * _BITS_PER_KEY, _LEAST_BITS)
+        blocks = max(1, min(ceil(bits / _BLOCK_BITS), 8 * most_bytes // _BLOCK_BITS))
         best = round(log(2) * blocks * _BLOCK_BITS / max(keys, 1))
         return cls(blocks, max(1, min(best, _BLOCK_WORDS)))
 
@@ -80,7 +83,7 @@ class BloomFilter:
 
 
 def bloom_filter(
-    wanted: DataFrame, key_hash: Column, keys: int, bits_per_key: int = BITS_PER_KEY
+    wanted: DataFrame, key_hash: Column, keys: int, bits_per_key: int | None = None
 ) -> BloomFilter:
     """A filter of a 64-bit hash of each wanted key, of which there are about `keys`."""
     most_bytes = int(wanted.sparkSession.conf.get(MOST_BYTES_SETTING, str(DEFAULT_MOST_BYTES)))
