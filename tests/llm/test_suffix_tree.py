@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, with_odd_rows, words_of
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
+from vialflow.llm import suffix_buckets
 from vialflow.llm.queries import read_table, suffix_tree_scores
 from vialflow.llm.suffix_tree import TreeSettings, fit_suffix_tree
 
@@ -88,12 +91,13 @@ def test_scores_equal_those_of_a_plain_tree(spark, configure, settings):
     assert_same_rows(rows_of(tree.score(documents(spark, scored))), expected)
 
 
-@pytest.mark.parametrize("head_share, bitmap_words", [(0.004, 1 << 21), (2, 1)])
-def test_scores_do_not_depend_on_what_is_broadcast(
-    spark, configure, monkeypatch, head_share, bitmap_words
-):
-    monkeypatch.setattr("vialflow.llm.suffix_tree._HEAD_SHARE", head_share)
-    monkeypatch.setattr("vialflow.llm.suffix_tree._BITMAP_WORDS", bitmap_words)
+@pytest.mark.parametrize(
+    "layout",
+    [{"_BUCKET_BYTES": 300}, {"_HOT_SHARE": 4, "_MOST_COMMON_WORDS": 0}, {"_SAMPLE_BYTES": 900}],
+)
+def test_scores_do_not_depend_on_what_is_broadcast(spark, configure, monkeypatch, layout):
+    for name, value in layout.items():
+        monkeypatch.setattr(suffix_buckets, name, value)
     configure(AS_IF_LARGE)
     training = with_odd_rows(phrased_texts(1, 150), long_words=1000)
     scored = with_odd_rows(phrased_texts(2, 40), long_words=2000)
@@ -112,6 +116,20 @@ def test_a_phrase_seen_twice_is_learnt_among_millions_of_tokens(spark):
     assert tree.train_tokens > 2_000_000 and score > base_score + 15
 
 
+def test_buckets_stay_even_beside_copies_a_common_pair_and_empty_texts(spark, monkeypatch):
+    monkeypatch.setattr(suffix_buckets, "_BUCKET_BYTES", 20_000)
+    rng = random.Random(1)
+    texts = ["one and the same line"] * 10_000 + [None] * 30_000
+    texts += [" of the ".join(prose(rng, 20).split()) for _ in range(2000)]
+    layout = suffix_buckets.plan_layout(documents(spark, enumerate(texts)), depth=3)
+    positions = suffix_buckets.Positions(pa.array(texts), depth=3)
+    route, parcels = layout.deal(positions, np.arange(len(texts)))
+    sizes = np.diff(route.bounds)
+    assert len(sizes) == layout.buckets > 30 and sizes.max() < 1.5 * sizes.mean()
+    unpacked = layout.tokens(pa.table({"parcel": parcels}), 4)
+    assert np.array_equal(unpacked, positions.hashes[positions.codes[route.order]])
+
+
 def test_every_state_is_a_distribution_and_only_telling_contexts_are_retained():
     plain = PlainTree(phrased_texts(1, 300), TreeSettings())
     for context in [(), ("a",), ("the", "red"), ("open", "the", "red"), ("never", "seen")]:

@@ -22,20 +22,20 @@ class Route:
 
     def __init__(self, hashes: np.ndarray, buckets: int):
         bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        self._order = np.argsort(bucket, kind="stable")
-        bucket = bucket[self._order].astype(np.int64)
-        self._bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-        self.buckets = bucket[self._bounds[:-1]]
+        self.order = np.argsort(bucket, kind="stable")
+        bucket = bucket[self.order].astype(np.int64)
+        self.bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+        self.buckets = bucket[self.bounds[:-1]]
 
     def pack(self, records: np.ndarray) -> pa.Array:
         """One parcel for each of `buckets`."""
-        return to_parcels(records[self._order], self._bounds)
+        return to_parcels(records[self.order], self.bounds)
 
     def unpack(self, replies: pa.Table, dtype: np.dtype) -> np.ndarray:
         """The reply to each record, from rows that answer a `bucket`'s `parcel` in its order."""
         arrived, _ = from_parcels(replies.sort_by("bucket"), dtype)
         in_place = np.empty_like(arrived)
-        in_place[self._order] = arrived
+        in_place[self.order] = arrived
         return in_place
 
 

@@ -4,315 +4,161 @@ The tokens of a text are its words, with A-Z lower-cased, and one end. The root
 their smoothed counts. Below it stand the contexts that are frequent and whose next token diverges
 from what their suffix predicts, and each token is scored in the longest of those that precedes it.
 
-All counts are exact and come from the whole corpus. Every level grows with it, and is counted,
-smoothed and tested as a table. A text's score is a sum over the n-grams in it: each adds what it
-gains over its suffix, and its backoff if it is a retained context. The commonest n-grams are
-broadcast and all others are joined.
+All counts come from the whole corpus, and every level grows with it. The n-grams live in the
+buckets of `suffix_buckets`, where each finds its suffix beside it; only the sums of its context
+travel, once for each level. A text's score is a sum over the n-grams in it: each adds what it gains
+over its suffix, and its backoff if it is a retained context. So a token is scored in one bucket.
+Only the hot n-grams, whose number is bounded, are broadcast.
+
+A task needs about 40 times the text of a bucket or of a slice. A text is never cut, so a longer one
+needs 40 times its own size. Documents should come straight from files, so that a lost task meets
+them in the same order again.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.functions.numbers import or_zero
-from vialflow.llm.arrays import multipliers, scramble, segment_sums, text_slices
-from vialflow.llm.words import Words, hash_strings, split_words
+from vialflow.functions.numbers import quotient
+from vialflow.llm.arrays import flatten, text_slices
+from vialflow.llm.parcels import Route, from_parcels, short_lived_shuffles
+from vialflow.llm.suffix_buckets import END, Layout, Positions, ngram_keys, plan_layout
+from vialflow.llm.suffix_growth import GAINS, TERM, TreeSettings, grow_tree, root_probability
 from vialflow.operators.joins import union_all
 from vialflow.operators.skew import large_groups, salted_join
-from vialflow.storage import Scratch, materialize
+from vialflow.storage import materialize
 from vialflow.workers import Batches, map_batches
 
-# The token that ends every text. No word is empty.
-END = ""
+# Documents are scored in so many lots, since the shuffle of a lot is several times its texts' size.
+_LOTS = 2
 
-# Added to the count of every token at the root, and of one more that stands for all unknown ones.
-ROOT_PRIOR = 0.1
+_PARCELS = "bucket bigint, parcel binary"
 
-# Stands between the tokens of an n-gram. No word contains it.
-_SPACE = " "
-
-# What an occurrence of an n-gram can add to a text whose tokens all start out as unknown.
-_TERMS = ("known", "root_gain", "context_gain")
-
-# N-grams with this share of the tokens are broadcast instead of joined. No score depends on it.
-_HEAD_SHARE = 1e-6
-
-# A bitmap has at most 16 MB. A fuller one only lets more n-grams through to the exact tables.
-_BITMAP_WORDS = 1 << 21
-
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How a tree is grown.
-
-    A context has up to `depth` words. It predicts a token in its own right if the two together
-    occur `min_count` times, however large the corpus; other tokens share the rest in the
-    proportions of its suffix. Each such count is lowered by `discount`, and `strength`
-    imaginary occurrences follow the suffix. A context is retained if its occurrences times its
-    Kullback-Leibler divergence from the suffix reach `min_divergence` nats.
-    """
-
-    depth: int = 3
-    min_count: int = 2
-    min_divergence: float = 3.0
-    discount: float = 1.0
-    strength: float = 1.0
+# What one bucket adds to all rows that have the same id and text.
+_TOTALS = [("copies", "<i8"), ("n_tokens", "<i8"), ("n_known", "<i8"), *GAINS]
+_SHARE = np.dtype([("document", "<i8"), *_TOTALS])
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree; made by `fit_suffix_tree`.
-
-    In `_terms`, an `ngram` has up to one row as a prediction and one as a context.
-    """
+    """A fitted tree; made by `fit_suffix_tree`."""
 
     train_tokens: int
     distinct_tokens: int
     _terms: DataFrame
-    _contexts: tuple[DataFrame, ...]
+    _layout: Broadcast
 
     def retained_contexts(self) -> list[int]:
         """How many contexts of one word, two words and so on passed the divergence test."""
-        return [contexts.count() for contexts in self._contexts]
+        found = dict(self._terms.groupBy("length").sum("retained").collect())
+        return [found.get(length + 1, 0) for length in range(self._layout.value.depth)]
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each document's log10 probability under the tree, and under its root alone.
 
         Returns `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` and `score`.
         A null or empty text is just the end token. Every row is scored, whether or not its id is
-        null or repeated, and other columns are ignored.
+        null or repeated, other columns are ignored, and an empty table gives no rows.
         """
-        broadcast = documents.sparkSession.sparkContext.broadcast
-        in_head = F.col("count") >= self.train_tokens * _HEAD_SHARE
-        sums = [F.sum(term).alias(term) for term in _TERMS]
-        task = partial(
-            _score_head,
-            head=broadcast(self._terms.where(in_head).groupBy("ngram").agg(*sums).toArrow()),
-            bitmap=broadcast(_bitmap(self._terms)),
-            longest=len(self._contexts) + 1,
-        )
-        partial_scores = materialize(
-            map_batches(
-                documents.select(F.col("doc_id").cast("bigint"), "text"),
-                task,
-                "doc_id bigint, n_tokens bigint, head_known double, head_root_gain double,"
-                " head_context_gain double, rare array<string>",
-            ).withColumn("row", F.monotonically_increasing_id()),
-            "partial-scores",
-        )
-        rare = partial_scores.select("row", F.explode("rare").alias("ngram"))
-        with _short_lived_shuffles(documents.sparkSession):
-            large = large_groups(rare, ["ngram"])
-        tail = self._terms.where(~in_head)
-        rest = salted_join(rare, tail, ["ngram"], spread_by=["row"], large=large)
-
-        known, root_gain, context_gain = (F.col(f"head_{term}") + or_zero(term) for term in _TERMS)
-        unknown = log10(_root_probability(0, self.train_tokens, self.distinct_tokens))
-        base_score = F.col("n_tokens") * unknown + root_gain
-        return partial_scores.join(rest.groupBy("row").agg(*sums), "row", "left").select(
+        spark = documents.sparkSession
+        hot_terms = self._terms.where("length(hot_terms) > 0").selectExpr("hot_terms AS parcel")
+        head = spark.sparkContext.broadcast(_Terms(hot_terms.toArrow()))
+        rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+        rows = _salted(rows.withColumn("document", F.xxhash64("doc_id", "text")))
+        lots = [rows.where(F.pmod("document", F.lit(_LOTS)) == lot) for lot in range(_LOTS)]
+        with short_lived_shuffles(spark):
+            totals = [_totals(lot, self._terms, head, self._layout) for lot in lots]
+            totals = union_all([materialize(lot, "scores") for lot in totals])
+        large = large_groups(totals, ["document"], counted_in="copies")
+        unknown = log10(root_probability(0, self.train_tokens, self.distinct_tokens))
+        base_score, copies = F.col("n_tokens") * unknown + F.col("root_gain"), F.col("copies")
+        return salted_join(rows, totals, ["document"], spread_by=["salt"], large=large).select(
             "doc_id",
-            "n_tokens",
-            known.cast("bigint").alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + context_gain).alias("score"),
+            *[quotient(F.col(name), copies).alias(name) for name in ("n_tokens", "n_known")],
+            (base_score / copies).alias("base_score"),
+            ((base_score + F.col("context_gain")) / copies).alias("score"),
         )
 
 
 def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Grow a tree from all of the `text` column, with one pass for the root and for each level.
+    """Grow a tree from all of the `text` column, whose tokens are shuffled once for all levels.
 
-    A pass skips the n-grams of which a shorter part is surely not frequent, which loses none that
-    is frequent itself. Without documents every token is unknown, and has probability 1.
+    Without documents every token is unknown, and has probability 1.
     """
     spark, texts = documents.sparkSession, documents.select("text")
-    is_frequent = F.col("count") >= settings.min_count
-    with _short_lived_shuffles(spark):
-        vocabulary = materialize(_total_counts(texts, _count_tokens), "vocabulary")
-        total, distinct = vocabulary.agg(or_zero(F.sum("count")), F.count("*")).first()
-        probability = _root_probability(F.col("count"), total, distinct)
-        root_gain = F.log10(probability / _root_probability(0, total, distinct))
-        at_root = {"known": F.lit(1.0), "root_gain": root_gain, "context_gain": F.lit(0.0)}
-        terms, retained = [vocabulary.withColumns(at_root)], []
-
-        level = vocabulary.where(is_frequent).withColumn("probability", probability)
-        while (depth := len(retained) + 1) <= settings.depth and not level.isEmpty():
-            bitmap = spark.sparkContext.broadcast(_bitmap(level))
-            counts = _total_counts(texts, partial(_count_extensions, bitmap=bitmap, depth=depth))
-            level, contexts = _grow(counts.where(is_frequent), level, depth, settings)
-            bitmap.unpersist()
-            retained.append(contexts)
-            terms += [contexts, level.where("context_gain IS NOT NULL").drop("probability")]
-    return SuffixTree(total, distinct, union_all(terms).fillna(0.0, _TERMS), tuple(retained))
-
-
-def _grow(
-    counts: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings
-) -> tuple[DataFrame, DataFrame]:
-    """Smooth and test the contexts of `depth` words. Returns the n-grams and retained contexts.
-
-    Every occurrence of a retained context pays its backoff, so an n-gram's gain refunds that.
-    """
-    context = F.substring_index("ngram", _SPACE, depth).alias("context")
-    suffix = F.substring_index("ngram", _SPACE, -depth).alias("suffix")
-    inherited, occurrences = F.col("inherited"), F.col("seen") + settings.strength
-    smoothed = F.col("count") - settings.discount + settings.strength * inherited
-    with Scratch(counts.sparkSession, "tree-level") as scratch:
-        ngrams = scratch.materialize(counts).select("*", suffix)
-        suffixes = shorter.selectExpr("ngram AS suffix", "probability AS inherited")
-        ngrams = salted_join(ngrams, suffixes, ["suffix"], spread_by=["ngram"])
-        ngrams = scratch.materialize(ngrams.drop("suffix")).select("*", context)
-
-        # These sums are divided by the context's occurrences afterwards, which saves a join.
-        sums = ngrams.groupBy("context").agg(
-            F.sum(smoothed).alias("smoothed"),
-            F.sum(inherited).alias("inherited"),
-            F.sum(smoothed * F.log(smoothed / inherited)).alias("surprise"),
-        )
-        taken = F.col("smoothed") / occurrences
-        backoff = (1 - taken) / (1 - inherited)
-        divergence = F.col("surprise") / occurrences - taken * F.log(occurrences)
-        divergence += (1 - taken) * F.log(backoff)
-        retained = materialize(
-            sums.join(shorter.selectExpr("ngram AS context", "count AS seen"), "context")
-            .where(F.col("seen") * divergence >= settings.min_divergence)
-            .select("context", "seen", F.log10(backoff).alias("log_backoff")),
-            "tree-contexts",
-        )
-
-        own = smoothed / occurrences
-        level = salted_join(ngrams, retained, ["context"], "left", spread_by=["ngram"]).select(
-            "ngram",
-            "count",
-            F.coalesce(own, inherited).alias("probability"),
-            (F.log10(own / inherited) - F.col("log_backoff")).alias("context_gain"),
-        )
-        return materialize(level, "tree-level"), retained.selectExpr(
-            "context AS ngram", "seen AS count", "log_backoff AS context_gain"
-        )
-
+    with short_lived_shuffles(spark):
+        layout = spark.sparkContext.broadcast(plan_layout(texts, settings.depth))
+        dealt = map_batches(_salted(texts), partial(_deal, layout=layout), _PARCELS)
+        return SuffixTree(*grow_tree(dealt, layout, settings), layout)
 
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle files once its result is stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
+def _salted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("salt", F.monotonically_increasing_id())
 
-def _root_probability(count, total: int, distinct: int):
-    return (count + ROOT_PRIOR) / (total + ROOT_PRIOR * (distinct + 1))
 
+class _Terms:
+    """Terms by key. An n-gram that has none adds nothing."""
 
-def _total_counts(texts: DataFrame, task) -> DataFrame:
-    counted = map_batches(texts, task, "ngram string, count bigint")
-    return counted.groupBy("ngram").agg(F.sum("count").alias("count"))
+    def __init__(self, rows: pa.Table):
+        terms, _ = from_parcels(rows, TERM)
+        self.keys = pd.Index(terms["key"].copy())
+        self.gains = {name: np.append(terms[name], 0) for name, _ in GAINS}
 
 
-def _bitmap(ngrams: DataFrame) -> np.ndarray:
-    """64-bit words in which every `ngram` has set the bit that its hash picks."""
-    bitmap = np.zeros(min(ngrams.count() // 4 + 1, _BITMAP_WORDS), np.int64)
-    task = partial(_set_bits, size=len(bitmap))
-    words = map_batches(ngrams.select("ngram"), task, "word bigint, bits bigint")
-    words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap
-
-
-def _set_bits(batches: Batches, size: int) -> Batches:
-    bitmap = np.zeros(size, np.int64)
-    for batch in batches:
-        tokens = pc.split_pattern(batch["ngram"], _SPACE)
-        starts, encoded = tokens.offsets.to_numpy()[:-1], tokens.values.dictionary_encode()
-        place = np.arange(len(encoded)) - starts[tokens.value_parent_indices().to_numpy()]
-        hashes = hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
-        hashes *= multipliers(place.max(initial=0) + 1, 0)[place]
-        np.bitwise_or.at(bitmap, *_word_and_bit(np.add.reduceat(hashes, starts), size))
-    words = np.flatnonzero(bitmap)
-    yield pa.record_batch({"word": words, "bits": bitmap[words]})
-
-
-def _word_and_bit(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    mixed = scramble(hashes).view(np.int64)
-    return (mixed >> 6) % size, 1 << (mixed & 63)
-
-
-def _marked(text: Words, hashes: np.ndarray, length: int, bitmap: np.ndarray) -> np.ndarray:
-    """Whether `length` tokens from each position on lie in one text and have their bit set."""
-    combined = np.zeros_like(hashes)
-    for place, multiplier in enumerate(multipliers(length, 0)):
-        combined += np.roll(hashes, -place) * multiplier
-    word, bit = _word_and_bit(combined, len(bitmap))
-    fits = np.arange(len(hashes)) + length <= np.repeat(text.offsets[1:], text.counts)
-    return fits & (bitmap[word] & bit != 0)
-
-
-def _ngrams(text: Words, starts: np.ndarray, length: int) -> pa.Array:
-    tokens = [text.vocabulary.take(text.codes[starts + place]) for place in range(length)]
-    return pc.binary_join_element_wise(*tokens, _SPACE)
-
-
-def _tokens(texts: pa.Array) -> Words:
-    words = split_words(texts)
-    return Words(
-        pa.concat_arrays([words.vocabulary, pa.array([END])]),
-        np.insert(words.codes, words.offsets[1:], len(words.vocabulary)),
-        words.offsets + np.arange(len(words.offsets)),
-    )
-
-
-def _count_tokens(batches: Batches) -> Batches:
+def _deal(batches: Batches, layout: Broadcast) -> Batches:
+    """The texts' tokens in parcels, and each token's `document` if the texts have one."""
     for batch in text_slices(batches):
-        text = _tokens(batch["text"])
-        yield pa.record_batch({"ngram": text.vocabulary, "count": np.bincount(text.codes)})
-
-
-def _count_extensions(batches: Batches, bitmap: Broadcast, depth: int) -> Batches:
-    for batch in text_slices(batches):
-        text = _tokens(batch["text"])
-        marked = _marked(text, text.hashes(), depth, bitmap.value)
-        extends = marked & np.roll(marked, -1)
-        extends[text.offsets[1:] - 1] = False
-        counts = pc.value_counts(_ngrams(text, np.flatnonzero(extends), depth + 1))
-        yield pa.record_batch(counts.flatten(), ["ngram", "count"])
+        positions = Positions(batch["text"], layout.value.depth)
+        route, parcels = layout.value.deal(positions, batch["salt"].to_numpy())
+        dealt = {"bucket": route.buckets, "parcel": parcels}
+        if "document" in batch.column_names:
+            dealt["documents"] = route.pack(np.repeat(batch["document"].to_numpy(), positions.counts))
+        yield pa.record_batch(dealt)
+
+
+def _totals(texts: DataFrame, terms: DataFrame, head: Broadcast, layout: Broadcast) -> DataFrame:
+    def score(tokens: pa.Table, own_terms: pa.Table) -> pa.Table:
+        return _score_bucket(tokens, [_Terms(own_terms), head.value], layout.value)
+
+    dealt = map_batches(texts, partial(_deal, layout=layout), f"{_PARCELS}, documents binary")
+    stored = terms.selectExpr("bucket", "terms AS parcel").groupBy("bucket")
+    shares = dealt.groupBy("bucket").cogroup(stored).applyInArrow(score, _PARCELS)
+    return shares.groupBy("bucket").applyInArrow(
+        _add_shares,
+        "document bigint, copies bigint, n_tokens bigint, n_known bigint,"
+        " root_gain double, context_gain double",
+    )
 
 
-def _score_head(batches: Batches, head: Broadcast, bitmap: Broadcast, longest: int) -> Batches:
-    """Each text's sums over the n-grams of the head, and the `rare` ones that may add to them."""
-    for batch in text_slices(batches):
-        text = _tokens(batch["text"])
-        hashes, rare, rare_starts = text.hashes(), [], []
-        terms = {term: np.zeros(len(hashes)) for term in _TERMS}
-        for length in range(1, longest + 1):
-            starts = np.flatnonzero(_marked(text, hashes, length, bitmap.value))
-            ngrams = _ngrams(text, starts, length)
-            numbers = pc.index_in(ngrams, head.value["ngram"]).fill_null(-1).to_numpy()
-            found = numbers >= 0
-            for term, values in terms.items():
-                values[starts[found]] += head.value[term].to_numpy()[numbers[found]]
-            rare.append(ngrams.filter(~found))
-            rare_starts.append(starts[~found])
-        starts = np.concatenate(rare_starts)
-        order = np.argsort(starts, kind="stable")
-        offsets = pa.array(np.searchsorted(starts[order], text.offsets), pa.int32())
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": text.counts,
-                **{f"head_{term}": segment_sums(terms[term], text.offsets) for term in _TERMS},
-                "rare": pa.ListArray.from_arrays(offsets, pa.concat_arrays(rare).take(order)),
-            }
-        )
+def _score_bucket(rows: pa.Table, tables: list[_Terms], layout: Layout) -> pa.Table:
+    """What a bucket's tokens add to each document, in parcels by document."""
+    tokens = layout.tokens(rows, layout.depth + 1)
+    root_gain, context_gain = np.zeros((2, len(tokens)))
+    for length, keys in enumerate(ngram_keys(tokens), start=1):
+        for terms in tables:
+            found = terms.keys.get_indexer(keys)
+            context_gain += terms.gains["context_gain"][found]
+            if length == 1:
+                root_gain += terms.gains["root_gain"][found]
+    document, documents = pd.factorize(flatten(rows["documents"].combine_chunks(), np.int64)[0])
+    shares = np.empty(len(documents), _SHARE)
+    shares["document"] = documents
+    added = [tokens[:, 0] == END, None, root_gain > 0, root_gain, context_gain]
+    for (name, _), values in zip(_TOTALS, added):
+        shares[name] = np.bincount(document, values)
+    route = Route(documents.view(np.uint64), layout.buckets)
+    return pa.table({"bucket": route.buckets, "parcel": route.pack(shares)})
+
+
+def _add_shares(rows: pa.Table) -> pa.Table:
+    shares, _ = from_parcels(rows, _SHARE)
+    document, documents = pd.factorize(shares["document"])
+    totals = {name: np.bincount(document, shares[name]).astype(kind) for name, kind in _TOTALS}
+    return pa.table({"document": documents, **totals})
