@@ -207,6 +207,22 @@ class Scratch(OwnFolder):
         return _write_and_read(rows, self / uuid.uuid4().hex)
 
 
+class StoredParts(OwnFolder):
+    """`rows` in shared storage, a folder for each integer in column `by`, discarded one by one."""
+
+    def __init__(self, rows: DataFrame, label: str, by: str):
+        spark = rows.sparkSession
+        super().__init__(spark, f"{shared_folder(spark)}/vialflow", label)
+        rows.write.partitionBy(by).parquet(self.uri)
+        self.rows, self._by = spark.read.schema(rows.schema).parquet(self.uri), by
+
+    def __getitem__(self, number: int) -> DataFrame:
+        return self.rows.where(f"{self._by} = {number:d}")
+
+    def discard_part(self, number: int) -> None:
+        self._files.delete(self._path(f"{self._by}={number:d}"), True)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
