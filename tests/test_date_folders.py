@@ -6,7 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import final_plan, records, rows_of, scan_figures, write_table, write_tables
+from tests.landing import report_on
+from tests.support import (
+    change,
+    final_plan,
+    records,
+    rows_of,
+    scan_figures,
+    write_table,
+    write_tables,
+)
 from vialflow.jobs.backfill import rebuild_month
 from vialflow.jobs.layout import partition_by_date
 from vialflow.plans.report import booked_test_lines, booking_report
@@ -14,10 +23,11 @@ from vialflow.presets import RUN_DATE
 from vialflow.sinks.dataset import Dataset
 from vialflow.sources import tables
 from vialflow.sources.schemas import REPORT_TABLES, IncompleteSource
+from vialflow.streaming.feeds import Feeds
 
 
 def source_with(folder: Path, archived_days: int, title: str = "CBC") -> str:
-    """One booking a day, each with one test, from that many days ago until the day after tomorrow."""
+    """One booking a day, each with one test, from that many days ago until two days ahead."""
 
     def bookings(days):
         return records("id booking_date", *[(day, RUN_DATE + timedelta(day)) for day in days])
@@ -74,13 +84,22 @@ def test_other_jobs_read_every_row_and_their_date_filters_prune_too(spark, tmp_p
 def test_a_later_copy_can_keep_the_archive_as_it_is(spark, tmp_path, target):
     partition_by_date(spark, source_with(tmp_path, 5), target)
     before = Dataset(spark, target).current().parts
-    partition_by_date(spark, source_with(tmp_path, 5, "TSH"), target, only=["bookings", "lab_tests"])
+    renamed = source_with(tmp_path, 5, "TSH")
+    partition_by_date(spark, renamed, target, only=["bookings", "lab_tests"])
     after = Dataset(spark, target).current().parts
     changed = {name for name in before if before[name] != after[name]}
     assert changed == {"bookings", "booking_tests", "lab_tests"}
     assert rows_of(booking_report(spark, target, RUN_DATE), "tests") == [("TSH",)] * 3
 
 
+def test_a_booking_moved_into_the_live_report_brings_its_tests_along(spark, tmp_path, target):
+    partition_by_date(spark, source_with(tmp_path, 3), target)
+    moved = change(1, 2, "update", "2025-02-28 16:00", booking_date=RUN_DATE)
+    write_table(Path(target, "booking_changes.parquet", "a.parquet"), "booking_changes", [moved])
+    report = report_on(RUN_DATE)(Feeds(spark, target), f"{tmp_path}/live").catch_up()
+    assert rows_of(report, "id", "tests") == [(0, "CBC"), (0, "CBC"), (2, "CBC"), (1, "CBC")]
+
+
 def test_date_folders_made_elsewhere_are_pruned_and_checked(spark, tmp_path):
     for name in set(REPORT_TABLES) - {"bookings"}:
         write_table(tmp_path / f"{name}.parquet", name, [])

@@ -82,7 +82,8 @@ def test_of_two_processes_released_at_once_exactly_one_publishes(spark, target):
             assert tell_both() == ["held", "held"]
             outcomes, version = tell_both(), Dataset(spark, target).current()
             assert sorted(outcomes) == ["overtaken", "published"]
-            assert (version.number, version.facts["writer"]) == (number, outcomes.index("published"))
+            assert version.number == number
+            assert outcomes[version.facts["writer"]] == "published"
 
 
 def test_a_refresh_that_stalls_after_reading_cannot_replace_a_newer_sheet(

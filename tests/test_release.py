@@ -40,7 +40,8 @@ def test_the_release_equals_its_sql_with_a_token_for_each_patient(
 
 
 def test_patients_who_are_shown_in_full_do_not_help_to_hide_the_others(spark, tmp_path, target):
-    people = [("f", 1)] * 5 + [("F", 2)] * 4 + [("m", city) for city in range(5)] + [(None, None)] * 5
+    people = [("f", 1)] * 5 + [("F", 2)] * 4 + [(None, None)] * 5
+    people += [("m", city) for city in range(5)]
     source = write_tables(
         tmp_path,
         customers=[{"id": n, "gender": gender} for n, (gender, _) in enumerate(people)],
@@ -61,7 +62,8 @@ def test_patients_who_are_shown_in_full_do_not_help_to_hide_the_others(spark, tm
 def test_tokens_follow_the_secret_which_shows_nowhere(spark, tmp_path, target, monkeypatch, caplog):
     def tokens(secret, *customers):
         visits = [(number, customer, 0) for number, customer in enumerate(customers)]
-        source = write_tables(tmp_path, bookings=records("id customer_id family_member_id", *visits))
+        bookings = records("id customer_id family_member_id", *visits)
+        source = write_tables(tmp_path, bookings=bookings)
         (tmp_path / "secret").write_bytes(secret)
         command = f"release-bookings --source {source} --target {target} --secret {tmp_path}/secret"
         assert main(command.split()) == 0

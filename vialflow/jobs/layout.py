@@ -53,7 +53,7 @@ def partition_by_date(
         draft.keep(name for name in draft.previous.parts if name not in copied)
         missing = [name for name in REPORT_TABLES if name not in draft.parts]
         tables.require(missing)
-        dated_tests = {name: _with_date(tables, name) for name in missing if name in TEST_ROW_OWNERS}
+        dated_tests = {name: _with_date(tables, name) for name in TEST_ROW_OWNERS.keys() & missing}
         for_each(spark, missing, store)
         draft.facts[DATED_TABLES] = dated
     return target
@@ -94,4 +94,5 @@ def _with_date(tables: Tables, name: str) -> DataFrame:
     """A table's test rows, each with its booking's date or null. Even equal rows are spread."""
     rows = tables[name].withColumn("position", F.monotonically_increasing_id())
     bookings, day = tables[TEST_ROW_OWNERS[name]], {"booking_date": "booking_date"}
-    return salted_look_up(rows, "booking_id", bookings, day, spread_by=["position"]).drop("position")
+    dated = salted_look_up(rows, "booking_id", bookings, day, spread_by=["position"])
+    return dated.drop("position")

@@ -83,7 +83,8 @@ def link_filter_rates(
         sieve = bloom_filter(wanted, key, keys, bits)
         size = {"bits_per_key": bits, "hashes": sieve.shape.hashes, "bytes": sieve.shape.bytes}
         size["expected_rate"] = sieve.shape.false_positive_rate(keys)
-        outcomes = [sieve.passed(rows, key).withColumn("passed", F.lit(1)), sieve.stopped(rows, key)]
+        passed = sieve.passed(rows, key).withColumn("passed", F.lit(1))
+        outcomes = [passed, sieve.stopped(rows, key)]
         return union_all(outcomes).withColumns({name: F.lit(value) for name, value in size.items()})
 
     is_wanted, passed = F.col("is_wanted"), or_zero("passed")

@@ -17,7 +17,7 @@ from vialflow.storage import materialize
 
 @dataclass(frozen=True)
 class StoredWindow:
-    """Stored `bookings`, their `hot` links, and `tables` cut down to about the rows they link to."""
+    """Stored `bookings`, their `hot` links, and `tables` cut down to about the rows they need."""
 
     bookings: DataFrame
     hot: Hot
@@ -32,7 +32,8 @@ def store_window(bookings: DataFrame, tables: Tables) -> StoredWindow:
     One Bloom filter of all their links then drops the other test rows, customers, relatives and
     addresses as they are scanned, so that none of those tables is shuffled whole.
     """
-    ids = {name: F.when(F.col("source") == of, F.col("id")) for name, of in TEST_ROW_SOURCES.items()}
+    source = F.col("source")
+    ids = {name: F.when(source == own, F.col("id")) for name, own in TEST_ROW_SOURCES.items()}
     links = {name: link_to(name) for name in LARGE_DIMENSIONS}
     survey = Observation()
     surveyed = bookings.observe(

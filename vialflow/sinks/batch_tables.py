@@ -61,7 +61,8 @@ class _BatchTable:
             self._write(draft, rows, batch, facts)
 
     def _write(self, draft: Draft, rows: DataFrame, batch: int, facts: dict[str, Any]) -> None:
-        draft.write(f"up-to-{batch}", rows.sortWithinPartitions(*self._order) if self._order else rows)
+        in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
+        draft.write(f"up-to-{batch}", in_order)
         draft.facts.update(facts, batch=batch)
 
 

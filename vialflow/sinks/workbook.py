@@ -63,7 +63,7 @@ def write_workbook(
 
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """Each data row's `file`, `row_no` there, and `cells`: the `header`, `type` and `value` of each.
+    """Each data row's `file`, `row_no` there, and `cells` with their `header`, `type` and `value`.
 
     The type is `number`, `text` or `blank` as the file records it, and the value is its exact text.
     """

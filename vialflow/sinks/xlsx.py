@@ -110,7 +110,8 @@ def _contents(values: pa.Array) -> pa.Array:
     for character, entity in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")]:
         text = pc.replace_substring(text, character, entity)
     text = pc.if_else(pc.equal(text, ""), None, text)
-    return _concat(f' s="{_TEXT}" t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+    opening = f' s="{_TEXT}" t="inlineStr"><is><t xml:space="preserve">'
+    return _concat(opening, text, "</t></is></c>")
 
 
 def _oversized(values: pa.Array) -> int:

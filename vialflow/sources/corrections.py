@@ -28,10 +28,11 @@ def row_key(table: str) -> list[str]:
 
 
 def as_changes(feed: DataFrame, table: str, version: str = "version") -> DataFrame:
-    """The rows of a table's feed in the form that `ChangeLog` takes. A delete keeps only its key."""
+    """The rows of a table's feed as `ChangeLog` takes them. A delete keeps only its key."""
     deletes, key = is_true(F.col("op") == "delete"), row_key(table)
     values = {name: f"CAST(NULL AS {kind})" for name, kind in _COLUMNS.items()}
-    values |= {name: name if name in key else f"IF(deletes, NULL, {name})" for name in TABLES[table]}
+    for name in TABLES[table]:
+        values[name] = name if name in key else f"IF(deletes, NULL, {name})"
     return feed.withColumns({"deletes": deletes, "key": _key_text(table)}).selectExpr(
         f"'{table}' AS table_name",
         "key",

@@ -5,7 +5,7 @@ drop or blank their rows. Merging the schemas does not show it, since the older
 column. Here each file is judged by itself, and only its last kilobytes are read.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from math import ceil
@@ -14,6 +14,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from vialflow.filesystems import OnlySparkReaches, arrow_location
 from vialflow.sources.schemas import DECLARED, MONEY, IncompleteSource, MistypedSource
 from vialflow.storage import read_tail
-from vialflow.workers import Batches, map_batches
+from vialflow.workers import Batches, map_batches, supply_package
 
 SOUND, MISSING, MISTYPED = "sound", "missing", "mistyped"
 
@@ -58,18 +59,29 @@ _FINDINGS = pa.schema(zip(Finding._fields, [*[pa.string()] * 5, pa.int64(), pa.i
 def require_sound_files(spark: SparkSession, table: str, files: Sequence[str]) -> None:
     """Raise `IncompleteSource` or `MistypedSource` unless each file has every declared column."""
     if len(files) <= FEW_FILES:
-        faults = [found for found in _through_hadoop(spark, {table: files}) if found.status != SOUND]
+        _refuse_faults(table, _through_hadoop(spark, {table: files}))
     else:
         faulty = scan_footers(spark, {table: files}).where(F.col("status") != SOUND)
         kinds = faulty.groupBy("column_name", "status", "found_type")
-        faults = kinds.agg(F.min("file").alias("file")).collect()
-    faults.sort(key=lambda fault: (list(DECLARED[table]).index(fault.column_name), fault.file))
-    if missing := [fault for fault in faults if fault.status == MISSING]:
-        names = dict.fromkeys(f"{table}.{fault.column_name}" for fault in missing)
-        raise IncompleteSource(list(names), missing[0].file)
-    if faults:
-        found = {f"{table}.{fault.column_name}": fault.found_type for fault in faults}
-        raise MistypedSource(found, faults[0].file)
+        _refuse_faults(table, kinds.agg(F.min("file").alias("file")).collect())
+
+
+def guarded(arriving: DataFrame, table: str) -> DataFrame:
+    """The rows of a file stream, whose batch fails if one of its files is not sound.
+
+    The task that reads a file's first row also reads its footer, so nothing is listed again.
+    """
+    supply_package(arriving.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_sound(first_rows: pa.Array) -> pa.Array:
+        listed = [(table, file) for file in first_rows.drop_null().to_pylist()]
+        _refuse_faults(table, _judge_all(listed, _read_with_arrow))
+        return pa.repeat(True, len(first_rows))
+
+    file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_path"))
+    # Otherwise later filters could run first, and drop the very rows that are looked for here.
+    return arriving.where(is_sound.asNondeterministic()(file))
 
 
 def scan_footers(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -81,7 +93,7 @@ def scan_footers(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
     listed = [(table, file) for table, own in files.items() for file in own]
     try:
         for store in {_store(file) for _, file in listed}:
-            arrow_location(store)
+            _open_store(store)
     except OnlySparkReaches:
         return spark.createDataFrame(pa.table(_as_batch(_through_hadoop(spark, files))))
     tasks = max(ceil(len(listed) / _FILES_PER_TASK), spark.sparkContext.defaultParallelism)
@@ -91,15 +103,30 @@ def scan_footers(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
     return map_batches(names.repartition(tasks, "file"), _through_arrow, schema)
 
 
-def _through_arrow(batches: Batches) -> Batches:
-    open_store = cache(arrow_location)
+def _refuse_faults(table: str, findings: Iterable[Finding]) -> None:
+    faults = [finding for finding in findings if finding.status != SOUND]
+    faults.sort(key=lambda fault: (list(DECLARED[table]).index(fault.column_name), fault.file))
+    if missing := [fault for fault in faults if fault.status == MISSING]:
+        names = dict.fromkeys(f"{table}.{fault.column_name}" for fault in missing)
+        raise IncompleteSource(list(names), missing[0].file)
+    if faults:
+        found = {f"{table}.{fault.column_name}": fault.found_type for fault in faults}
+        raise MistypedSource(found, faults[0].file)
 
-    def read(file: str) -> pq.FileMetaData:
-        files, root = open_store(_store(file))
-        return pq.read_metadata(root.rstrip("/") + unquote(urlsplit(file).path), filesystem=files)
 
+def _through_arrow(batches: Batches) -> Batches:
     for batch in batches:
-        yield _as_batch(_judge_all(list(zip(*batch.to_pydict().values())), read))
+        yield _as_batch(_judge_all(list(zip(*batch.to_pydict().values())), _read_with_arrow))
+
+
+def _read_with_arrow(file: str) -> pq.FileMetaData:
+    files, root = _open_store(_store(file))
+    return pq.read_metadata(root.rstrip("/") + unquote(urlsplit(file).path), filesystem=files)
+
+
+@cache
+def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    return arrow_location(uri)
 
 
 def _through_hadoop(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Iterator[Finding]:
@@ -135,7 +162,8 @@ def _judge_all(
 def _judge(table: str, file: str, footer: pq.FileMetaData) -> Iterator[Finding]:
     types = {field.name.lower(): field.type for field in footer.schema.to_arrow_schema()}
     places = {footer.schema.column(at).path.lower(): at for at in range(footer.num_columns)}
-    in_folder_names = {part.partition("=")[0].lower() for part in file.split("/")[:-1] if "=" in part}
+    folders = file.lower().split("/")[:-1]
+    in_folder_names = {folder.partition("=")[0] for folder in folders if "=" in folder}
     for column, declared in DECLARED[table].items():
         found, nulls = None, None
         if column in types:

@@ -74,11 +74,13 @@ class ParquetTables(Tables):
 
     A dataset is pinned to the version that is current now, so all tables belong together even if
     another version is published while a job runs. Opening a table checks the names and types in
-    the footer of every file that Spark will read for it.
+    the footer of every file that Spark will read for it, except for those that are `checked`
+    already, and adds them to that set.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, checked: set[str] | None = None):
         super().__init__(spark)
+        self._checked = set() if checked is None else checked
         self._published = Dataset(spark, folder).current()
         self._days: range | None = None
 
@@ -109,12 +111,15 @@ class ParquetTables(Tables):
 
     def _read(self, name: str) -> DataFrame:
         rows = self.unchecked(name)
-        require_sound_files(self.spark, name, rows.inputFiles())
+        files = [file for file in rows.inputFiles() if file not in self._checked]
+        require_sound_files(self.spark, name, files)
+        self._checked.update(files)
         return rows
 
     def _has_date_folders(self, name: str, paths: list[str]) -> bool:
-        may_have = name in self._published.facts.get(DATED_TABLES, BOOKING_TABLES)
-        return may_have and len(paths) == 1 and Folder(self.spark, paths[0]).count("booking_date=*") > 0
+        if len(paths) > 1 or name not in self._published.facts.get(DATED_TABLES, BOOKING_TABLES):
+            return False
+        return Folder(self.spark, paths[0]).count("booking_date=*") > 0
 
 
 class CatalogTables(Tables):
@@ -131,6 +136,8 @@ class CatalogTables(Tables):
             raise IncompleteSource([name])
         stored = self.spark.table(f"{self._database}.{name}")
         require_columns(name, stored.columns)
+        files = [file for file in stored.inputFiles() if file.endswith(".parquet")]
+        require_sound_files(self.spark, name, files)
         return stored.select([F.col(column).cast(kind) for column, kind in TABLES[name].items()])
 
 

@@ -1,13 +1,18 @@
 """The inputs of streaming jobs."""
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from vialflow.filesystems import OnlySparkReaches, arrow_location
+from vialflow.sources.footers import guarded
 from vialflow.sources.schemas import CORRECTION_FEEDS, DECLARED, ddl
 from vialflow.sources.tables import ParquetTables, Tables
 from vialflow.storage import Folder, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Spark has no way to turn its limit on a file's age off, but this is older than any file.
 _ANY_AGE_DAYS = 1_000_000
 
@@ -35,19 +40,26 @@ class Feeds:
         self._folder = Folder(spark, folder)
         self._files_per_batch = files_per_batch
         self._file_age = f"{file_age_days or _ANY_AGE_DAYS}d"
+        self._checked: set[str] = set()
 
     def tables(self) -> Tables:
-        """The tables as they are now, for looking things up."""
-        return ParquetTables(self.spark, self._folder.uri)
+        """The tables as they are now, for looking things up. A file's footer is checked once."""
+        return ParquetTables(self.spark, self._folder.uri, self._checked)
 
     def corrected_tables(self) -> list[str]:
         """The tables that have one of the `CORRECTION_FEEDS`, even an empty folder."""
         return [name for name, feed in CORRECTION_FEEDS.items() if self._has(feed)]
 
     def stream(self, name: str) -> DataFrame:
-        """The rows of a table as they arrive."""
+        """The rows of a table as they arrive. A file with other columns stops the stream."""
         self.tables().require([name])
-        return self._follow(name, self._folder / f"{name}.parquet", self._files_per_batch)
+        arriving = self._follow(name, self._folder / f"{name}.parquet", self._files_per_batch)
+        try:
+            arrow_location(self._folder.qualified)
+        except OnlySparkReaches as reason:
+            log.warning("new files of %s are only checked at the next start: %s", name, reason)
+            return arriving
+        return guarded(arriving, name)
 
     def _has(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")

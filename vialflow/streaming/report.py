@@ -1,7 +1,7 @@
 """The report and parts of it, kept current instead of being rebuilt."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from threading import RLock
 
@@ -136,14 +136,18 @@ class _LiveReport:
 
     def _window(self, run_date: date, affected: DataFrame | None = None) -> StoredWindow:
         """The bookings that the report lists now, or those of them that are `affected`."""
-        tables = CorrectedTables(self._feeds.tables(), self._log)
+        copied = self._feeds.tables()
+        # A booking that was moved into the window comes from the log, but its test rows still lie
+        # under its old date.
+        dated = CorrectedTables(copied.between(run_date, run_date + timedelta(days=1)), self._log)
+        tables = CorrectedTables(copied, self._log)
 
         def bookings(name: str, source: str) -> DataFrame:
             if affected is None:
-                rows = tables[name]
+                rows = dated[name]
             else:
                 own = affected.where(F.col("source") == source)
-                rows = tables.narrowed(name, lambda rows: matching_rows(rows, "id", own))
+                rows = dated.narrowed(name, lambda rows: matching_rows(rows, "id", own))
             return rows.select(F.lit(source).alias("source"), "*")
 
         listed = union_all(bookings(name, source) for name, source in self._sources.items())

@@ -34,7 +34,7 @@ _LOOKUP_LINKS = {
 
 
 def index_entries(window: StoredWindow) -> DataFrame:
-    """The `table_name` and `link` of each row that the window's bookings depend on, with their key."""
+    """The `table_name` and `link` of each row that a booking depends on, with the booking's key."""
     direct = [
         *[_entry(name, links.link_to(name)) for name in LARGE_DIMENSIONS],
         *[_entry("lookups", F.col(column), F.lit(kind)) for column, kind in _LOOKUP_LINKS.items()],

@@ -69,7 +69,7 @@ def _within_pause(stored: DataFrame, periods: DataFrame, pause: timedelta) -> Da
     """The stored rows that a new period touches. Later versions of a session only grow.
 
     The batch's span of time reaches the scan, which skips the sessions that ended before it. The
-    others meet the periods by account and day, which bounds both sides even for the busiest account.
+    others meet the periods by account and day, which bounds both sides even for a busy account.
     """
 
     def each_day(start: Column, end: Column) -> Column:
