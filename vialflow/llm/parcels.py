@@ -29,7 +29,7 @@ class Route:
 
     def pack(self, records: np.ndarray) -> pa.Array:
         """One parcel for each of `buckets`."""
-        return to_parcels(records[self.order], self.bounds)
+        return to_parcels(records.take(self.order), self.bounds)
 
     def unpack(self, replies: pa.Table, dtype: np.dtype) -> np.ndarray:
         """The reply to each record, from rows that answer a `bucket`'s `parcel` in its order."""

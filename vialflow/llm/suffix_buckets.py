@@ -40,9 +40,13 @@ _MOST_COMMON_WORDS = 1 << 20
 
 _MULTIPLIER = multipliers(1, 0)[0]
 
-# A number is spelt seven bits to a byte, the highest first. The last byte lacks the top bit.
-_SHIFTS = np.arange(56, -1, -7, dtype=np.uint64)
-_GOES_ON = np.array([0x80] * 8 + [0], np.uint8)
+# A number is spelt seven bits to a byte, the highest first, and all bytes but the last have the top
+# bit. A rank takes at most three bytes and a hash exactly nine.
+_GOES_ON = 0x80
+_LEAST_OF_LENGTH = np.array([0, *(1 << 7 * length for length in range(1, 9))], np.uint64)
+
+# So many numbers and their intermediate results fit the processor's cache.
+_BLOCK = 1 << 14
 
 
 def token_hashes(words: pa.Array) -> np.ndarray:
@@ -57,7 +61,10 @@ END, NOTHING = token_hashes(_MARKS)
 
 def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The keys of n-grams with one more token in front."""
-    return scramble(keys * _MULTIPLIER + tokens)
+    longer = keys * _MULTIPLIER + tokens
+    for start in range(0, len(longer), _BLOCK):
+        longer[start : start + _BLOCK] = scramble(longer[start : start + _BLOCK])
+    return longer
 
 
 def ngram_keys(tokens: np.ndarray) -> Iterator[np.ndarray]:
@@ -107,25 +114,39 @@ class Layout:
     def spell(self, hashes: np.ndarray) -> pa.Array:
         """The bytes of each token: of its rank if it is common, and otherwise of its hash."""
         rank = self.common.get_indexer(hashes)
-        digits = np.where(rank < 0, hashes, rank.view(np.uint64))[:, None] >> _SHIFTS
-        is_needed = (digits > 0) | (_SHIFTS == 0)
-        spelt = digits.astype(np.uint8) & 0x7F | _GOES_ON
-        return to_binary(spelt[is_needed], offsets_of(np.count_nonzero(is_needed, axis=1)))
+        numbers = np.where(rank < 0, hashes, rank.view(np.uint64))
+        bounds = offsets_of(np.searchsorted(_LEAST_OF_LENGTH, numbers, side="right"))
+        spelt, at, mark = np.empty(bounds[-1], np.uint8), bounds[1:] - 1, 0
+        while len(numbers):
+            spelt[at] = numbers.astype(np.uint8) & 0x7F | mark
+            longer = np.flatnonzero(numbers >= _GOES_ON)
+            numbers, at, mark = numbers.take(longer) >> 7, at.take(longer) - 1, _GOES_ON
+        return to_binary(spelt, bounds)
 
     def tokens(self, rows: pa.Table, length: int) -> np.ndarray:
         """The hashes that the rows' parcels spell, `length` to a row."""
         spelt, _ = from_parcels(rows, np.uint8)
-        at = np.flatnonzero(spelt < 0x80)
-        numbers = spelt[at].astype(np.uint64)
-        # Before the first byte of all comes the last, which ends a number.
-        longer = np.flatnonzero(spelt[at - 1] >= 0x80)
-        at = at[longer] - 1
-        for shift in _SHIFTS[-2::-1]:
-            numbers[longer] |= (spelt[at] & 0x7F).astype(np.uint64) << shift
-            goes_on = np.flatnonzero(spelt[at - 1] >= 0x80)
-            longer, at = longer[goes_on], at[goes_on] - 1
-        common = np.append(self.common, NOTHING).take(numbers.view(np.int64), mode="clip")
-        return np.where(numbers < len(self.common), common, numbers).reshape(-1, length)
+        # Each end's place is overwritten by its token.
+        ends, common = np.flatnonzero(spelt < _GOES_ON), self.common.to_numpy()
+        for start in range(0, len(ends), _BLOCK):
+            block = ends[start : start + _BLOCK]
+            numbers = _numbers_ending_at(spelt, block)
+            hashes = common.view(np.int64).take(numbers, mode="clip") if len(common) else numbers
+            block[:] = np.where(numbers < len(common), hashes, numbers)
+        return ends.view(np.uint64).reshape(-1, length)
+
+
+def _numbers_ending_at(spelt: np.ndarray, at: np.ndarray) -> np.ndarray:
+    # Before the first byte of all comes the last, which ends a number.
+    last, second, third, fourth = (spelt.take(at - back, mode="wrap") for back in range(4))
+    has_two = second >= _GOES_ON
+    has_three = has_two & (third >= _GOES_ON)
+    numbers = ((third & 0x7F) * has_three).astype(np.int64) << 7 | (second & 0x7F) * has_two
+    numbers = numbers << 7 | last
+    hashed = np.flatnonzero(has_three & (fourth >= _GOES_ON))
+    digits = spelt.take(at.take(hashed)[:, None] - np.arange(9)) & 0x7F
+    numbers[hashed] = digits @ (1 << 7 * np.arange(9))
+    return numbers
 
 
 def plan_layout(texts: DataFrame, depth: int) -> Layout:
@@ -139,7 +160,8 @@ def plan_layout(texts: DataFrame, depth: int) -> Layout:
     counts = map_batches(sample, task, "is_word boolean, key bigint, count bigint")
     with Scratch(spark, "token-sample") as scratch:
         count = F.col("count")
-        counts = scratch.materialize(counts.groupBy("is_word", "key").agg(F.sum(count).alias("count")))
+        counts = counts.groupBy("is_word", "key").agg(F.sum(count).alias("count"))
+        counts = scratch.materialize(counts)
         words = counts.where("is_word")
         tokens = words.agg(or_zero(F.sum(count))).first()[0]
         common = words.where(count > 1).orderBy(count.desc(), "key").limit(_MOST_COMMON_WORDS)

@@ -5,13 +5,11 @@ buckets send their sums about each context to one place, and get back whether it
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from vialflow.llm.arrays import flatten, scramble
 from vialflow.llm.parcels import Route, from_parcels, to_parcels
 from vialflow.llm.suffix_buckets import NOTHING, Layout, extended, ngram_keys
 from vialflow.operators.joins import union_all
-from vialflow.storage import Scratch, materialize
+from vialflow.storage import StoredParts, materialize
 from vialflow.workers import Batches, map_batches
 
 # Added to the count of every token at the root, and of one more that stands for all unknown ones.
@@ -29,23 +27,26 @@ ROOT_PRIOR = 0.1
 
 # An n-gram in a bucket. A hot one is in many, of which one `speaks` for it.
 GAINS = [("root_gain", "<f8"), ("context_gain", "<f8")]
-_NODE = np.dtype([("key", "<u8"), ("probability", "<f8"), ("count", "<i8"), ("speaks", "?"), *GAINS])
+_NODE = np.dtype([("key", "u8"), ("probability", "f8"), ("count", "i8"), *GAINS, ("speaks", "?")])
 
 # What an occurrence of an n-gram adds to a text whose tokens all start out as unknown.
 TERM = np.dtype([("key", "<u8"), *GAINS])
 
 # What one bucket knows about a context, and the verdict on it: all 0 unless it is retained.
-_SUMS = ["smoothed", "inherited", "surprise", "seen"]
+_SUMS = ["inherited", "surprise", "discounted", "seen"]
 _EVIDENCE = np.dtype([("key", "<u8"), *[(name, "<f8") for name in _SUMS]])
 _VERDICT = np.dtype([("seen", "<f8"), ("log_backoff", "<f8")])
 
-# Tables have a row for each bucket and length of n-gram.
-_LEVEL = "bucket bigint, length bigint, parcel binary"
+# Tables have a row for each bucket and length of n-gram, with the n-grams' values in binary arrays.
+_LEVEL = "bucket bigint, length bigint"
+_NGRAMS = "parcel binary, counts binary"
 _COUNTED = (
-    f"{_LEVEL}, counts binary, total bigint, cold bigint,"
+    f"{_LEVEL}, {_NGRAMS}, total bigint, cold bigint,"
     " hot_keys array<bigint>, hot_counts array<bigint>"
 )
-_TERMS = "bucket bigint, length bigint, terms binary, hot_terms binary, retained bigint"
+_TERMS = f"{_LEVEL}, terms binary, hot_terms binary, retained bigint"
+_GROWN = f"{_TERMS}, {_NGRAMS}, probability binary, context_gain binary"
+_SMOOTHED = ["probability", "context_gain"]
 
 
 @dataclass(frozen=True)
@@ -81,25 +82,24 @@ def grow_tree(
     counted = dealt.groupBy("bucket").applyInArrow(
         lambda tokens: _count_bucket(tokens, layout.value, settings.min_count), _COUNTED
     )
-    with Scratch(spark, "ngrams") as scratch, ExitStack() as last_level:
-        counted = scratch.materialize(counted)
-        hot = _hot_counts(counted)
-        words = counted.where("length = 1").agg(or_zero(F.sum("total")), or_zero(F.sum("cold")))
-        total, cold = words.first()
-        distinct = cold + int((hot["length"] == 1).sum())
-        growth = _Growth(settings, layout, spark.sparkContext.broadcast(hot), total, distinct)
-
-        ngrams, terms = counted.select("bucket", "length", "parcel", "counts"), []
-        level = map_batches(ngrams.where("length = 1"), growth.roots, _LEVEL)
-        for length in range(1, settings.depth + 1):
-            grown = growth.grow(level, ngrams.where(F.col("length") == length + 1))
-            with last_level.pop_all():
-                grown = last_level.enter_context(Scratch(spark, "tree-level")).materialize(grown)
-            done = grown.drop("parcel").withColumn("length", F.col("length") - 1)
-            terms.append(materialize(done, "tree-terms"))
-            level = grown.select("bucket", "length", "parcel")
-        terms.append(materialize(map_batches(level, growth.leaves, _TERMS), "tree-terms"))
-    return total, distinct, union_all(terms)
+    counted = StoredParts(counted, "ngrams", by="length")
+    hot = _hot_counts(counted.rows)
+    total, cold = counted[1].agg(or_zero(F.sum("total")), or_zero(F.sum("cold"))).first()
+    distinct = cold + int((hot["length"] == 1).sum())
+    growth = _Growth(settings, layout, spark.sparkContext.broadcast(hot), total, distinct)
+
+    smoothed, terms = counted, []
+    for length in range(1, settings.depth + 1):
+        grown = StoredParts(growth.grow(smoothed[length], counted[length + 1]), "tree", by="length")
+        smoothed.discard_part(length)
+        counted.discard_part(length + 1)
+        terms.append(grown[length])
+        smoothed = grown
+    leaves = map_batches(smoothed[settings.depth + 1], growth.leaves, _TERMS)
+    leaves = materialize(leaves, "tree")
+    smoothed.discard_part(settings.depth + 1)
+    counted.discard()
+    return total, distinct, union_all([*terms, leaves]).select(leaves.columns)
 
 
 def _count_bucket(rows: pa.Table, layout: Layout, min_count: int) -> pa.Table:
@@ -112,10 +112,11 @@ def _count_bucket(rows: pa.Table, layout: Layout, min_count: int) -> pa.Table:
         goes_on = is_hot | (counts >= min_count)
         is_kept, example = goes_on | (length == 1), np.empty(len(distinct), np.int64)
         example[kind] = at
+        spelling = tokens.take(example[is_kept], axis=0)[:, :length].ravel()
         level = {
             "bucket": rows["bucket"][0],
             "length": length,
-            "parcel": flatten(layout.spell(tokens[example[is_kept], :length].ravel()))[0].tobytes(),
+            "parcel": flatten(layout.spell(spelling))[0].tobytes(),
             "counts": counts[is_kept].tobytes(),
             "total": len(keys),
             "cold": np.count_nonzero(~is_hot),
@@ -124,9 +125,9 @@ def _count_bucket(rows: pa.Table, layout: Layout, min_count: int) -> pa.Table:
         }
         levels.append(level)
         if length <= layout.depth:
-            longer = np.flatnonzero(goes_on[kind] & (tokens[at, length] != NOTHING))
-            at = at[longer]
-            keys = extended(keys[longer], tokens[at, length])
+            before = tokens.ravel().take(at * tokens.shape[1] + length)
+            longer = np.flatnonzero(goes_on.take(kind) & (before != NOTHING))
+            at, keys = at.take(longer), extended(keys.take(longer), before.take(longer))
     return pa.Table.from_pylist(levels)
 
 
@@ -152,55 +153,53 @@ class _Growth:
     total: int
     distinct: int
 
-    def roots(self, batches: Batches) -> Batches:
-        for counted in _single_rows(batches):
-            nodes, _ = self.nodes(counted)
-            unknown = root_probability(0, self.total, self.distinct)
-            nodes["probability"] = root_probability(nodes["count"], self.total, self.distinct)
-            nodes["root_gain"] = np.log10(nodes["probability"] / unknown)
-            yield from _row_like(counted, parcel=nodes.tobytes()).to_batches()
-
     def grow(self, shorter: DataFrame, counted: DataFrame) -> DataFrame:
-        """For each bucket, the nodes of the counted n-grams and the final terms of the shorter."""
+        """For each bucket, the counted n-grams smoothed, and the final terms of the shorter."""
         parcels = "sender bigint, bucket bigint, parcel binary"
         levels = union_all([counted, shorter]).groupBy("bucket")
         evidence = levels.applyInArrow(lambda rows: _Level(rows, self).evidence(), parcels)
         verdicts = evidence.groupBy("bucket").applyInArrow(lambda rows: self._judge(rows), parcels)
         return levels.cogroup(verdicts.groupBy("sender")).applyInArrow(
-            lambda rows, replies: _Level(rows, self).settle(replies), f"{_TERMS}, parcel binary"
+            lambda rows, replies: _Level(rows, self).settle(replies), _GROWN
         )
 
     def leaves(self, batches: Batches) -> Batches:
         for level in _single_rows(batches):
-            terms = self.terms(from_parcels(level, _NODE)[0])
-            yield from _row_like(level, **terms, retained=0).to_batches()
+            terms = _place_of(level) | self.terms(self.nodes(level)[0]) | {"retained": 0}
+            yield pa.RecordBatch.from_pylist([terms])
 
-    def nodes(self, counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """A bucket's n-grams of one length with their counts in the whole corpus, and their tokens."""
-        tokens = self.layout.value.tokens(counted, counted["length"][0].as_py())
+    def nodes(self, level: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """A bucket's n-grams of one length, counted over the whole corpus, and their tokens."""
+        bucket, length = _place_of(level).values()
+        tokens = self.layout.value.tokens(level, length)
         nodes = np.zeros(len(tokens), _NODE)
         *_, nodes["key"] = ngram_keys(tokens)
-        nodes["count"], _ = flatten(counted["counts"].combine_chunks(), np.int64)
-        nodes["speaks"] = True
+        nodes["count"], nodes["speaks"] = _values(level, "counts", np.int64), True
         is_hot = self.layout.value.is_hot(nodes["key"])
         hot = self.hot_counts.value.loc[nodes["key"][is_hot]]
-        nodes["count"][is_hot] = hot["count"]
-        nodes["speaks"][is_hot] = hot["speaker"] == counted["bucket"][0].as_py()
+        nodes["count"][is_hot], nodes["speaks"][is_hot] = hot["count"], hot["speaker"] == bucket
+        if length == 1:
+            unknown = root_probability(0, self.total, self.distinct)
+            nodes["probability"] = root_probability(nodes["count"], self.total, self.distinct)
+            nodes["root_gain"] = np.log10(nodes["probability"] / unknown)
+        for name in _SMOOTHED:
+            if name in level.column_names and level[name][0].is_valid:
+                nodes[name] = _values(level, name, np.float64)
         return nodes, tokens
 
     def terms(self, nodes: np.ndarray) -> dict[str, bytes]:
         adds = nodes["speaks"] & ((nodes["root_gain"] != 0) | (nodes["context_gain"] != 0))
-        terms = nodes[adds][list(TERM.names)].astype(TERM)
+        terms = nodes[list(TERM.names)].astype(TERM).compress(adds)
         is_hot = self.layout.value.is_hot(terms["key"])
-        return {"terms": terms[~is_hot].tobytes(), "hot_terms": terms[is_hot].tobytes()}
+        return {"terms": terms.compress(~is_hot).tobytes(), "hot_terms": terms[is_hot].tobytes()}
 
     def _judge(self, rows: pa.Table) -> pa.Table:
         """Add up the evidence on each context, and test its divergence from its suffix."""
         evidence, bounds = from_parcels(rows, _EVIDENCE)
         context, _ = pd.factorize(evidence["key"])
-        smoothed, inherited, surprise, seen = (np.bincount(context, evidence[n]) for n in _SUMS)
+        inherited, surprise, discounted, seen = (np.bincount(context, evidence[n]) for n in _SUMS)
         occurrences = seen + self.settings.strength
-        taken = smoothed / occurrences
+        taken = (discounted + self.settings.strength * inherited) / occurrences
         backoff = (1 - taken) / (1 - inherited)
         divergence = surprise / occurrences - taken * np.log(occurrences)
         divergence += (1 - taken) * np.log(backoff)
@@ -208,7 +207,8 @@ class _Growth:
         verdicts = np.zeros(len(seen), _VERDICT)
         verdicts["seen"][is_retained] = seen[is_retained]
         verdicts["log_backoff"][is_retained] = np.log10(backoff[is_retained])
-        return rows.drop_columns("parcel").append_column("parcel", to_parcels(verdicts[context], bounds))
+        replies = to_parcels(verdicts.take(context), bounds)
+        return rows.drop_columns("parcel").append_column("parcel", replies)
 
 
 class _Level:
@@ -216,16 +216,16 @@ class _Level:
 
     def __init__(self, rows: pa.Table, growth: _Growth):
         self._growth, settings = growth, growth.settings
-        is_counted = pc.is_valid(rows["counts"])
-        self._counted = rows.filter(is_counted)
-        self._shorter = shorter = from_parcels(rows.filter(pc.invert(is_counted)), _NODE)[0].copy()
+        self._shorter_row, self._counted = sorted([rows[:1], rows[1:]], key=_length_of)
+        self._shorter = shorter = growth.nodes(self._shorter_row)[0]
         nodes, tokens = growth.nodes(self._counted)
-        is_frequent = nodes["count"] >= settings.min_count
-        self._nodes, tokens = nodes[is_frequent], tokens[is_frequent]
+        # A hot n-gram was kept before its whole count was known. If that is too low, it is idle.
+        self._nodes, self._is_frequent = nodes, nodes["count"] >= settings.min_count
 
         (*_, suffixes), (*_, contexts) = ngram_keys(tokens[:, :-1]), ngram_keys(tokens[:, 1:])
         self._inherited = shorter["probability"][pd.Index(shorter["key"]).get_indexer(suffixes)]
-        self._smoothed = self._nodes["count"] - settings.discount + settings.strength * self._inherited
+        self._discounted = np.maximum(nodes["count"], settings.min_count) - settings.discount
+        self._smoothed = self._discounted + settings.strength * self._inherited
 
         # The bucket asks about its n-grams' contexts, and about its own nodes that may be contexts.
         self._context, contexts = pd.factorize(contexts)
@@ -240,34 +240,41 @@ class _Level:
         evidence["key"] = self._asked
         evidence["seen"][self._own] = self._shorter["count"][self._offered]
         surprise = self._smoothed * np.log(self._smoothed / self._inherited)
-        for name, values in zip(_SUMS, [self._smoothed, self._inherited, surprise]):
-            evidence[name] = np.bincount(self._context, values * self._nodes["speaks"], len(evidence))
+        counts = self._nodes["speaks"] & self._is_frequent
+        for name, values in zip(_SUMS, [self._inherited, surprise, self._discounted]):
+            evidence[name] = np.bincount(self._context, values * counts, len(evidence))
         buckets, parcels = self._route.buckets, self._route.pack(evidence)
         sender = pa.repeat(self._counted["bucket"][0], len(buckets))
         return pa.table({"sender": sender, "bucket": buckets, "parcel": parcels})
 
     def settle(self, replies: pa.Table) -> pa.Table:
-        """Every occurrence of a retained context pays its backoff, so an n-gram's gain refunds it."""
-        nodes, settings = self._nodes, self._growth.settings
+        """Each occurrence of a retained context pays its backoff, which n-grams' gains refund."""
         verdicts = self._route.unpack(replies, _VERDICT)
-        verdict, own = verdicts[self._context], verdicts[self._own]
-        smoothed = self._smoothed / (verdict["seen"] + settings.strength)
-        nodes["probability"] = np.where(verdict["seen"] > 0, smoothed, self._inherited)
-        gain = np.log10(nodes["probability"] / self._inherited) - verdict["log_backoff"]
-        nodes["context_gain"] = gain
+        verdict, own = verdicts.take(self._context), verdicts[self._own]
+        smoothed = self._smoothed / (verdict["seen"] + self._growth.settings.strength)
+        probability = np.where(verdict["seen"] > 0, smoothed, self._inherited)
+        gain = np.log10(probability / self._inherited) - verdict["log_backoff"]
+        longer = {name: self._counted[name][0].as_py() for name in ("parcel", "counts")}
+        longer["probability"] = probability.tobytes()
+        longer["context_gain"] = (gain * self._is_frequent).tobytes()
+
         self._shorter["context_gain"][self._offered] += own["log_backoff"]
-        is_needed = (gain != 0) | (self._counted["length"][0].as_py() <= settings.depth)
-        return _row_like(
-            self._counted,
-            **self._growth.terms(self._shorter),
-            retained=np.count_nonzero(own["seen"]),
-            parcel=nodes[is_needed].tobytes(),
-        )
+        shorter = self._growth.terms(self._shorter) | {"retained": np.count_nonzero(own["seen"])}
+        first = _place_of(self._shorter_row) | shorter | dict.fromkeys(longer)
+        return pa.Table.from_pylist([first, _place_of(self._counted) | longer])
 
 
 def _single_rows(batches: Batches) -> Iterator[pa.Table]:
     return (pa.table(batch[at : at + 1]) for batch in batches for at in range(len(batch)))
 
 
-def _row_like(row: pa.Table, **values: object) -> pa.Table:
-    return pa.Table.from_pylist([{name: row[name][0] for name in ("bucket", "length")} | values])
+def _place_of(row: pa.Table) -> dict[str, int]:
+    return {"bucket": row["bucket"][0].as_py(), "length": _length_of(row)}
+
+
+def _length_of(row: pa.Table) -> int:
+    return row["length"][0].as_py()
+
+
+def _values(row: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
+    return flatten(row[name].combine_chunks(), dtype)[0]

@@ -37,7 +37,7 @@ from vialflow.storage import materialize
 from vialflow.workers import Batches, map_batches
 
 # Documents are scored in so many lots, since the shuffle of a lot is several times its texts' size.
-_LOTS = 2
+_LOTS = 3
 
 _PARCELS = "bucket bigint, parcel binary"
 
@@ -69,7 +69,7 @@ class SuffixTree:
         """
         spark = documents.sparkSession
         hot_terms = self._terms.where("length(hot_terms) > 0").selectExpr("hot_terms AS parcel")
-        head = spark.sparkContext.broadcast(_Terms(hot_terms.toArrow()))
+        head = spark.sparkContext.broadcast(from_parcels(hot_terms.toArrow(), TERM)[0])
         rows = documents.select(F.col("doc_id").cast("bigint"), "text")
         rows = _salted(rows.withColumn("document", F.xxhash64("doc_id", "text")))
         lots = [rows.where(F.pmod("document", F.lit(_LOTS)) == lot) for lot in range(_LOTS)]
@@ -103,15 +103,6 @@ def _salted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salt", F.monotonically_increasing_id())
 
 
-class _Terms:
-    """Terms by key. An n-gram that has none adds nothing."""
-
-    def __init__(self, rows: pa.Table):
-        terms, _ = from_parcels(rows, TERM)
-        self.keys = pd.Index(terms["key"].copy())
-        self.gains = {name: np.append(terms[name], 0) for name, _ in GAINS}
-
-
 def _deal(batches: Batches, layout: Broadcast) -> Batches:
     """The texts' tokens in parcels, and each token's `document` if the texts have one."""
     for batch in text_slices(batches):
@@ -119,13 +110,15 @@ def _deal(batches: Batches, layout: Broadcast) -> Batches:
         route, parcels = layout.value.deal(positions, batch["salt"].to_numpy())
         dealt = {"bucket": route.buckets, "parcel": parcels}
         if "document" in batch.column_names:
-            dealt["documents"] = route.pack(np.repeat(batch["document"].to_numpy(), positions.counts))
+            documents = np.repeat(batch["document"].to_numpy(), positions.counts)
+            dealt["documents"] = route.pack(documents)
         yield pa.record_batch(dealt)
 
 
 def _totals(texts: DataFrame, terms: DataFrame, head: Broadcast, layout: Broadcast) -> DataFrame:
     def score(tokens: pa.Table, own_terms: pa.Table) -> pa.Table:
-        return _score_bucket(tokens, [_Terms(own_terms), head.value], layout.value)
+        known = np.concatenate([from_parcels(own_terms, TERM)[0], head.value])
+        return _score_bucket(tokens, known, layout.value)
 
     dealt = map_batches(texts, partial(_deal, layout=layout), f"{_PARCELS}, documents binary")
     stored = terms.selectExpr("bucket", "terms AS parcel").groupBy("bucket")
@@ -137,16 +130,14 @@ def _totals(texts: DataFrame, terms: DataFrame, head: Broadcast, layout: Broadca
     )
 
 
-def _score_bucket(rows: pa.Table, tables: list[_Terms], layout: Layout) -> pa.Table:
+def _score_bucket(rows: pa.Table, terms: np.ndarray, layout: Layout) -> pa.Table:
     """What a bucket's tokens add to each document, in parcels by document."""
     tokens = layout.tokens(rows, layout.depth + 1)
-    root_gain, context_gain = np.zeros((2, len(tokens)))
-    for length, keys in enumerate(ngram_keys(tokens), start=1):
-        for terms in tables:
-            found = terms.keys.get_indexer(keys)
-            context_gain += terms.gains["context_gain"][found]
-            if length == 1:
-                root_gain += terms.gains["root_gain"][found]
+    keys = pd.Index(terms["key"].copy())
+    found = [keys.get_indexer(ngrams) for ngrams in ngram_keys(tokens)]
+    # An n-gram without a term is found at -1, and adds nothing.
+    root_gain = np.append(terms["root_gain"], 0).take(found[0])
+    context_gain = sum(map(np.append(terms["context_gain"], 0).take, found))
     document, documents = pd.factorize(flatten(rows["documents"].combine_chunks(), np.int64)[0])
     shares = np.empty(len(documents), _SHARE)
     shares["document"] = documents
