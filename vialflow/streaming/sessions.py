@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialflow.functions.clock import clock_literal, clock_seconds
+from vialflow.functions.clock import clock_seconds
 from vialflow.functions.nulls import all_present, is_true
 from vialflow.functions.numbers import floor_quotient, money_total, or_zero
 from vialflow.operators.joins import union_all, within_key_range
@@ -31,7 +31,7 @@ def booking_sessions(feeds: Feeds, target: str, pause_minutes: int = 30) -> Stre
     with the most patients takes in the others, so a session that never ends is never read again.
     """
     pause = timedelta(minutes=pause_minutes)
-    sessions = UpsertTable(feeds.spark, f"{target}/sessions", _SESSION, order=["session_end"])
+    sessions = UpsertTable(feeds.spark, f"{target}/sessions", _SESSION, order=["end_second"])
     patients = AppendTable(feeds.spark, f"{target}/patients")
 
     def apply(bookings: DataFrame, batch: int) -> None:
@@ -68,7 +68,7 @@ def _periods(arrived: DataFrame) -> DataFrame:
 def _within_pause(stored: DataFrame, periods: DataFrame, pause: timedelta) -> DataFrame:
     """The stored rows that a new period touches. Later versions of a session only grow.
 
-    The batch's span of time reaches the scan, which skips the sessions that ended before it. The
+    The batch's earliest time reaches the scan, which skips the sessions that ended before it. The
     others meet the periods by account and day, which bounds both sides even for a busy account.
     """
 
@@ -82,11 +82,9 @@ def _within_pause(stored: DataFrame, periods: DataFrame, pause: timedelta) -> Da
         (end + pause).alias("latest"),
         each_day(start - pause, end + pause).alias("day"),
     )
-    earliest, latest = periods.agg(F.min(start) - pause, F.max(end) + pause).first()
-    if earliest is None:
-        return stored.where("false")
+    earliest = periods.agg(clock_seconds(F.min(start) - pause)).first()[0]
     return (
-        stored.where((end >= clock_literal(earliest)) & (start <= clock_literal(latest)))
+        stored.where(F.isnull("end_second") | (F.col("end_second") >= earliest))
         .withColumn("day", each_day(start, end))
         .join(reach, ["customer_id", "day"])
         .where((start <= F.col("latest")) & (end >= F.col("earliest")))
@@ -139,4 +137,6 @@ def _merged(chained: DataFrame, joined: DataFrame) -> DataFrame:
         .drop("count")
     )
     absorbed = chained.where("session <> heir").select(*_SESSION, "session_start", "session_end")
-    return union_all([totals, absorbed])
+    # Parquet scans skip rows by integers, but not by clock times.
+    end_second = clock_seconds(F.col("session_end"))
+    return union_all([totals, absorbed]).withColumn("end_second", end_second)
