@@ -11,10 +11,12 @@ import pytest
 
 from tests.llm.corpora import documents, edited, prose, with_odd_rows, words_of
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, shuffled_rows
+from vialflow.llm import linking, prefix_links
 from vialflow.llm.hamming import guaranteed_distance, hamming_links
 from vialflow.llm.minhash import shingle_sets, signatures
 from vialflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from vialflow.llm.queries import CLOSE_COPIES, near_duplicates, read_table
+from vialflow.operators.bloom import MOST_BYTES_SETTING
 from vialflow.storage import Scratch
 
 
@@ -126,6 +128,38 @@ def test_groups_equal_those_of_all_pairs_when_everything_is_split(spark, configu
     assert_same_rows(rows_of(found), by_all_pairs(rows, similarity))
 
 
+def templated_pages(count):
+    """Pages that are 85% template and not linked, but for near copies and some nearly bare ones."""
+    rng = random.Random(6)
+    template = prose(rng, 170)
+
+    def page(own_words):
+        return " ".join([template, *(f"w{rng.getrandbits(32)}" for _ in range(own_words))])
+
+    pages = [page(rng.randint(1, 14) if number % 20 == 1 else 45) for number in range(count)]
+    return list(enumerate([*pages, *[edited(rng, text, 1) for text in pages[::25]]]))
+
+
+@pytest.mark.parametrize("similarity", [CLOSE_COPIES, Similarity()])
+def test_templated_pages_cost_no_more_than_their_number(spark, monkeypatch, similarity):
+    carried, connect, similar = defaultdict(int), linking._connect_blocks, prefix_links._similar
+
+    def counting(step, sets_per_row):
+        def count_and_run(rows, *arguments):
+            carried[count] += sets_per_row * rows.count() if "signature" not in rows.columns else 0
+            return step(rows, *arguments)
+
+        return count_and_run
+
+    monkeypatch.setattr(linking, "_connect_blocks", counting(connect, 1))
+    monkeypatch.setattr(prefix_links, "_similar", counting(similar, 2))
+    for count in (250, 1000):
+        rows = templated_pages(count)
+        found = near_duplicate_groups(documents(spark, rows), replace(similarity, block_rows=30))
+        assert_same_rows(rows_of(found), by_all_pairs(rows, similarity))
+    assert carried[1000] < 5 * carried[250] < 5 * 3 * 250
+
+
 def test_the_threshold_is_met_exactly(spark):
     def counting(first, last):
         return " ".join(map(str, range(first, last + 2)))
@@ -152,14 +186,14 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("bitmap_words, most_shuffled", [(1 << 20, 101), (1, 500)])
-def test_dropping_shuffles_only_marked_rows_and_is_exact_with_a_crowded_bitmap(
-    spark, configure, monkeypatch, bitmap_words, most_shuffled
+@pytest.mark.parametrize("filter_bytes, most_shuffled", [(1 << 20, 101), (1, 500)])
+def test_dropping_shuffles_only_marked_rows_and_is_exact_with_a_crowded_filter(
+    spark, configure, filter_bytes, most_shuffled
 ):
     rng = random.Random(5)
     stays = [(doc_id, prose(rng, 30)) for doc_id in range(400)]
     copies = [(doc_id + 1000, text) for doc_id, text in stays[:99]]
-    monkeypatch.setattr("vialflow.operators.joins._BITMAP_WORDS", bitmap_words)
+    configure({MOST_BYTES_SETTING: filter_bytes})
     kept = drop_near_duplicates(documents(spark, [*stays, *copies, stays[200]]).coalesce(2))
     configure(AS_IF_LARGE)
     assert 0 < max(rows for _, rows in shuffled_rows(kept)) <= most_shuffled

@@ -32,13 +32,21 @@ def guaranteed_distance(chunks: int, errors: int) -> int:
 
 
 def hamming_links(
-    signatures: DataFrame, errors: int, most_distance: int, block_rows: int, scratch: Scratch
+    signatures: DataFrame,
+    errors: int,
+    most_distance: int,
+    block_rows: int,
+    scratch: Scratch,
+    joins_crowds: bool = False,
 ) -> DataFrame:
     """Edges `a`, `b` that connect each `node` with those whose `signature` is near its own.
 
     Two nodes are linked if they share a bucket and lie within `most_distance`. That includes all
     such pairs up to `guaranteed_distance`. A bucket is worked through in blocks of about
     `block_rows`, and yields about one edge per member rather than one per pair.
+
+    A crowded bucket whose members are mostly far apart costs their square. With `joins_crowds`
+    they are all connected unseen instead, which suits a caller that checks every link anyway.
     """
     entries = _index_entries(signatures, errors)
     buckets = scratch.materialize(
@@ -52,7 +60,12 @@ def hamming_links(
         large=large_groups(buckets, ["group"], counted_in="size"),
     )
     members = shared.join(signatures.select("node", "signature"), "node")
-    return spanning_links(members, partial(_connect, most_distance=most_distance), scratch)
+    connect = partial(_connect, most_distance=most_distance)
+    return spanning_links(members, connect, scratch, _join_all if joins_crowds else None)
+
+
+def _join_all(crowds: DataFrame) -> DataFrame:
+    return crowds.where("node <> first_stray").selectExpr("first_stray AS a", "node AS b")
 
 
 def _index_entries(signatures: DataFrame, errors: int) -> DataFrame:

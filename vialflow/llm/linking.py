@@ -3,7 +3,8 @@
 A group is dealt into blocks of bounded size, and a few of its members, the pivots, go to every
 block. Each block finds its own components. Those that reach the pivots are thereby connected across
 all blocks, which settles a group of near copies in linear time. Only the strays that do not reach
-them are then taken to the other blocks, so no link is lost.
+them are then taken to the other blocks, so no link is lost. That costs strays times members, so a
+group with many strays, a crowd, can be handed to another method instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,14 +29,24 @@ Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Connect = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 _PIVOTS = 16
+
+# A group is a crowd if its strays fill more than this many blocks.
+_MOST_STRAY_BLOCKS = 2
+
 _OUTCOME = "group bigint, node bigint, root bigint, stray boolean"
 
 
-def spanning_links(members: DataFrame, connect: Connect, scratch: Scratch) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    connect: Connect,
+    scratch: Scratch,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Edges `a`, `b` that connect exactly the nodes which the links within groups connect.
 
     `members` has a `group`, a `node`, the group's `size` and number of `blocks`, and whatever
-    `connect` needs. It is read twice if there are strays. The result reads from `scratch`.
+    `connect` needs. It is read twice if there are strays. `link_crowds` gets the members of all
+    crowds and returns their edges. The result reads from `scratch`.
     """
     own_block = F.pmod(F.xxhash64("node"), "blocks")
     is_pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < _PIVOTS)
@@ -44,10 +55,14 @@ def spanning_links(members: DataFrame, connect: Connect, scratch: Scratch) -> Da
     outcome = scratch.materialize(_connect_blocks(dealt, connect))
 
     strays = outcome.where("stray").select("group", "node")
-    if not strays.isEmpty():
-        tiles = _tiles(members.where("blocks > 1"), strays.distinct(), scratch)
-        outcome = outcome.unionByName(_connect_blocks(tiles, connect))
-    return outcome.where("node <> root").selectExpr("root AS a", "node AS b")
+    if strays.isEmpty():
+        return _edges(outcome)
+    links = _edges(outcome)
+    marked = _marked(members.where("blocks > 1"), strays.distinct(), scratch)
+    is_crowd = F.col("batches") > _MOST_STRAY_BLOCKS
+    if link_crowds and not marked.where(is_crowd).isEmpty():
+        links, marked = links.union(link_crowds(marked.where(is_crowd))), marked.where(~is_crowd)
+    return links.union(_edges(_connect_blocks(_tiles(marked), connect)))
 
 
 def roots_within(block: np.ndarray, linked: Judge) -> np.ndarray:
@@ -66,15 +81,27 @@ def roots_within(block: np.ndarray, linked: Judge) -> np.ndarray:
             waiting = waiting[np.isin(first[waiting], first[root != first], kind="table")]
 
 
-def _tiles(members: DataFrame, strays: DataFrame, scratch: Scratch) -> DataFrame:
-    """Blocks in which each batch of a group's strays meets each block of its members."""
-    counts = strays.groupBy("group").agg(F.count("*").alias("strays"))
+def _edges(outcome: DataFrame) -> DataFrame:
+    return outcome.where("node <> root").selectExpr("root AS a", "node AS b")
+
+
+def _marked(members: DataFrame, strays: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of groups with strays: whether each is a `stray`, the `batches` that those fill,
+    and the `first_stray`.
+    """
+    counts = strays.groupBy("group").agg(
+        F.count("*").alias("strays"), F.min("node").alias("first_stray")
+    )
     marked = scratch.materialize(
         members.join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
     )
     batches = F.ceil(F.col("strays") / F.col("size") * F.col("blocks"))
-    marked = salted_join(marked, counts, ["group"], spread_by=["node"])
-    marked = marked.withColumn("batches", batches)
+    marked = salted_join(marked, scratch.materialize(counts), ["group"], spread_by=["node"])
+    return marked.withColumn("batches", batches)
+
+
+def _tiles(marked: DataFrame) -> DataFrame:
+    """Blocks in which each batch of a group's strays meets each block of its members."""
     own_block, own_batch = (F.pmod(F.xxhash64("node"), among) for among in ("blocks", "batches"))
 
     def tile(batch: Column, block: Column) -> Column:

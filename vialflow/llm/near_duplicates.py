@@ -3,6 +3,7 @@
 1. Documents with the same shingle set collapse into one class, so copies cost nothing further.
 2. A multi-index Hamming join of the classes' MinHash signatures gathers them into clusters.
 3. Only the texts in clusters are shingled again, and every link is confirmed on the full sets.
+   A large cluster that is not one group of near copies is sorted out by `prefix_links`.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from vialflow.llm.arrays import flatten, text_slices, to_binary, to_lists
 from vialflow.llm.hamming import CHUNK_SYMBOLS, hamming_links
 from vialflow.llm.linking import Judge, roots_within, spanning_links
 from vialflow.llm.minhash import plausible_distance, shingle_sets, signatures
+from vialflow.llm.prefix_links import prefix_links
 from vialflow.operators.components import connected_components
 from vialflow.operators.joins import probably_matching, surely_unmatched
 from vialflow.operators.skew import large_groups, salted_join
@@ -65,7 +67,7 @@ def near_duplicate_groups(
     `component_id` is the smallest id that links lead to, and the document with that id is kept. A
     null, empty or blank text has no shingles and is linked with nothing. Each row is judged by its
     own text even if its id repeats. A null id loses to any other; a group that has no other gets a
-    null `component_id`. Columns besides `doc_id` and `text` are ignored.
+    null `component_id`. Other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(documents, similarity).drop("text_hash")
 
@@ -73,8 +75,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that repeat both id and text, one stays. A bitmap of the rows that must go lets most
-    others pass as they are scanned; only those that it marks are shuffled and judged exactly.
+    Of rows that repeat both id and text, one stays. A Bloom filter of the rows that must go lets
+    most others pass as they are scanned; only those that it marks are shuffled and judged exactly.
     """
     surplus = materialize(
         _grouped(documents, similarity)
@@ -113,8 +115,9 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         errors, distance = similarity.chunk_errors, similarity.most_distance
+        block_rows = similarity.block_rows
         clusters = connected_components(
-            hamming_links(classes, errors, distance, similarity.block_rows, scratch)
+            hamming_links(classes, errors, distance, block_rows, scratch, joins_crowds=True)
         )
         components = connected_components(
             _confirmed_links(texts, classes, clusters, similarity, scratch)
@@ -161,7 +164,9 @@ def _confirmed_links(
         .join(sets.dropDuplicates(["digest"]), "digest")
         .select("group", "node", "size", "blocks", "shingles")
     )
-    return spanning_links(members, partial(_connect, threshold=similarity.threshold), scratch)
+    connect = partial(_connect, threshold=similarity.threshold)
+    link_crowds = partial(prefix_links, threshold=similarity.threshold, scratch=scratch)
+    return spanning_links(members, connect, scratch, link_crowds)
 
 
 def _component_ids(classes: DataFrame, components: DataFrame) -> DataFrame:
