@@ -44,6 +44,14 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower(text or ""))
 
 
+def plain_features(text: str) -> list:
+    """What the hashed n-gram models count, unhashed. A word that repeats is None."""
+    words = text.split()
+    marked = [None if word == before else word for before, word in zip(["", *words], words)]
+    endings = [word.encode()[-2:] for word in words]
+    return [*marked, *zip(["", *marked], marked), *endings]
+
+
 def prose(rng: random.Random, words: int, letters: str = "aeioubdklmnrst") -> str:
     """Short words over `letters`, so that frequent and rare ones both occur."""
     return " ".join("".join(rng.choices(letters, k=rng.randint(1, 5))) for _ in range(words))

@@ -59,7 +59,8 @@ def test_both_limits_count_and_a_window_reaches_into_lower_slots(spark):
     found = mine_hard_negatives(labelled_vectors(spark, rows), F.col("vec_id") == 0)
     assert_same_rows(
         rows_of(found, "positive_score", "rank", "negative_score"),
-        [(100, 1, 95), (100, 2, 60), (100, 3, 50), (90, 1, 60), (90, 2, 50), (90, 3, 45), (0, 1, 0)],
+        [(100, 1, 95), (100, 2, 60), (100, 3, 50), (90, 1, 60), (90, 2, 50), (90, 3, 45)]
+        + [(0, 1, 0)],
     )
 
 

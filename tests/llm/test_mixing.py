@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, library_ids, prose, with_odd_rows
+from tests.llm.corpora import documents, library_ids, plain_features, prose, with_odd_rows
 from tests.support import assert_same_rows, final_plan, rows_of
-from vialflow.llm.mixing import fit_domain_classifier, mix
+from vialflow.llm.mixing import UnfinishedFit, fit_domain_classifier, mix
 from vialflow.llm.queries import LANGUAGE_WEIGHTS, mixing_rates, read_table
 
 LETTERS = {"vowels": "aeioun", "stops": "bdgkpn", "hisses": "sfzhxn"}
@@ -40,6 +40,35 @@ def test_a_text_of_two_domains_belongs_to_both(classifier):
     assert np.median(posteriors[2:].max(axis=1)) < 0.9
 
 
+def test_posteriors_equal_those_of_naive_bayes_on_dictionaries(spark):
+    rng, buckets = random.Random(1), 1 << 20
+    rows = [(prose(rng, 9, letters), letters) for letters in ["ab", "bc", "ab"] * 5]
+    labelled = spark.createDataFrame(rows, "text string, domain string").coalesce(1)
+    fitted = fit_domain_classifier(labelled, ["ab", "bc"], buckets=buckets)
+    counts = [Counter(), Counter()]
+    for text, domain in rows:
+        counts[fitted.domains.index(domain)].update(plain_features(text))
+    for text in [prose(rng, words, "abc") for words in range(1, 9)]:
+        features = plain_features(text)
+        chances = [np.prod([(c[f] + 1) / (c.total() + buckets) for f in features]) for c in counts]
+        odds = np.power(chances, len(features) ** -0.5) * [c.total() for c in counts]
+        assert fitted.posteriors(pa.array([text]))[0] == pytest.approx(odds / odds.sum())
+
+
+def test_rates_within_their_limits_equal_those_of_dense_least_squares(spark, classifier):
+    texts = [text for domain in LETTERS for text in texts_of(2, domain, 30, 4)]
+    docs, weights = documents(spark, enumerate(texts)), {"vowels": 3, "stops": 4, "hisses": 5}
+    mixture = mix(docs.coalesce(1), classifier, weights, tolerance=1e-6)
+    found = rows_of(mixture.rates, "n_tokens", "posteriors", "rate")
+    tokens, posteriors, rates = map(np.array, zip(*found))
+    # Of all rates that meet the targets, those nearest to 1 when weighted by their tokens.
+    missing = list(mixture.targets.values()) - tokens @ posteriors
+    changes, *_ = np.linalg.lstsq(posteriors.T * np.sqrt(tokens), missing)
+    assert rates == pytest.approx(1 + changes / np.sqrt(tokens), abs=1e-4)
+    with pytest.raises(UnfinishedFit, match="after 1 steps"):
+        mix(docs.coalesce(1), classifier, weights, tolerance=1e-6, most_steps=1)
+
+
 def test_expected_tokens_meet_the_targets_and_copies_follow_the_rates(spark, classifier):
     texts = [*texts_of(3, "vowels", 600), *texts_of(4, "stops", 200), *texts_of(5, "hisses", 150)]
     texts += map(" ".join, zip(texts_of(6, "vowels", 300, 3), texts_of(7, "stops", 300, 3)))
@@ -80,7 +109,7 @@ def test_empty_tables_and_unknown_domains(spark, classifier):
     assert mixture.rates.isEmpty() and mixture.documents.isEmpty()
     ignorant = fit_domain_classifier(documents(spark, []), ["a", "b"], label="group")
     rates = mix(documents(spark, [(1, "some text")]), ignorant, {"a": 1, "b": 1}).rates
-    assert rows_of(rates, "posteriors", "rate") == [([0.5, 0.5], 1.0)]
+    assert rows_of(rates, "posteriors", "domain", "rate") == [([0.5, 0.5], "a", 1.0)]
     with pytest.raises(ValueError):
         mix(documents(spark, []), classifier, {"clicks": 1})
 

@@ -40,7 +40,8 @@ def overlapping_texts(seed):
     """Copies, near copies, shared passages of every length, stutters and a tiny vocabulary."""
     rng = random.Random(seed)
     passage, original = prose(rng, 130).split(), prose(rng, 200)
-    texts = [f"{prose(rng, 30)}\n{' '.join(passage[:n])}\t{prose(rng, n)}" for n in range(1, 130, 3)]
+    shared = {words: " ".join(passage[:words]) for words in range(1, 130, 3)}
+    texts = [f"{prose(rng, 30)}\n{part}\t{prose(rng, words)}" for words, part in shared.items()]
     texts += [original, original, original.upper(), *[edited(rng, original, 6) for _ in range(9)]]
     texts += ["ha " * 75, "a b c " * 40, *[" ".join(rng.choices("xy", k=300)) for _ in range(9)]]
     return rng.sample(texts, len(texts))

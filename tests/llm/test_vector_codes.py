@@ -15,7 +15,7 @@ from vialflow.llm.vector_codes import train_codebooks
 
 
 def plain_lloyd(vectors, parts=8, entries=16, rounds=6):
-    """The codebooks, each vector's code and error, and the parts that change entry in each round."""
+    """The codebooks, each vector's code and error, and how many parts move in each round."""
     width = math.ceil(max(map(len, vectors)) / parts)
     whole = [[math.floor(4096 * x) for x in vector] + [0] * parts * width for vector in vectors]
     books, found, moves = [], [], [0] * rounds

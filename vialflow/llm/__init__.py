@@ -1,5 +1,7 @@
 """Preparing text corpora for language-model training. Nothing else in the library imports this.
 
 Unless an operator says otherwise, it reads the `doc_id` and `text` columns of its documents, takes
-a null text as empty, and gives each input row a result of its own, even if rows or ids repeat.
+a null text as empty, and gives each input row a result of its own, even if rows or ids repeat. An
+empty table gives an empty result. Tasks work on a few megabytes of text at a time but never cut a
+text, so a longer one needs up to about 50 times its own size in memory.
 """

@@ -44,7 +44,8 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add the fingerprint of each whole text in hexadecimal, replacing any column called `name`.
 
-    It depends on the text alone, and a null text has that of the empty one. Nothing is shuffled.
+    It depends on the text alone, and a null text has that of the empty one. Nothing is shuffled, so
+    repeated rows stay and an empty table stays empty.
     """
     compute = text_function(rows.sparkSession, partial(_fingerprints, sketch=sketch), "string")
     return rows.withColumn(name, compute(text))

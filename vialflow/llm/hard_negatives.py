@@ -1,7 +1,7 @@
 """Mining hard negatives for contrastive training, by slot-decomposed selection.
 
 Each positive of an anchor admits the negatives in a window of scores below its own, and the windows
-of one anchor overlap. Their upper limits cut the scores into slots that do not: the first positive's
+of one anchor overlap. Their upper limits cut the scores into slots that do not: the best positive's
 slot reaches from its limit down to the second's, and so on. Every task keeps only the best few
 negatives of each slot, and so does the merge across tasks. A window's best are then the first of
 its own slot and the lower ones, taken in descending order.
@@ -56,7 +56,7 @@ class Mining:
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()
 ) -> DataFrame:
-    """Triples of an anchor, a row with its `label` and a row with another that scores nearly as high.
+    """Triples of an anchor, a row with its `label`, and a close runner-up with another.
 
     A row's score is the inner product of its `embedding` with the anchor's; higher scores come
     first, and ties go to the smaller `vec_id`. Every anchor meets every row. Returns `anchor_id`,
@@ -89,7 +89,8 @@ def mine_hard_negatives(
             return ranked.where(F.col("rank") <= k).groupBy("anchor_id").agg(best.alias("best"))
 
         anchors = scratch.materialize(rows.where("is_anchor"))
-        positives = best_per_slot(anchors, _same_label, mining.positives).toDF("vec_id", "positives")
+        positives = best_per_slot(anchors, _same_label, mining.positives)
+        positives = positives.toDF("vec_id", "positives")
         anchors = scratch.materialize(_with_limits(anchors.join(positives, "vec_id"), mining))
         slots = best_per_slot(anchors.drop("positives"), _other_labels, mining.negatives)
         windows = anchors.select(F.col("vec_id").alias("anchor_id"), "positives")

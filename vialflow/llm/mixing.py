@@ -31,6 +31,10 @@ _HEADROOM = 0.95
 _LEAST_TOTAL = 0.5
 
 
+class UnfinishedFit(RuntimeError):
+    """The rates were still on their way to the targets when the steps ran out."""
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
     """Multinomial naive Bayes over hashed n-grams; made by `fit_domain_classifier`."""
@@ -55,10 +59,10 @@ class DomainClassifier:
 class Mixture:
     """The outcome of `mix`.
 
-    `rates` has every document's `doc_id`, `n_tokens`, likeliest `domain`, `posteriors` in the
-    classifier's order of domains, `rate`, and the `copies` drawn at that rate. `documents` has
-    those copies with all their columns. `expected` are the tokens per domain that the rates give;
-    they miss the `targets` only if no rates within the limit can meet them.
+    `rates` has every document's `doc_id`, `n_tokens`, likeliest `domain` (the first of equally
+    likely ones), `posteriors` in the classifier's order of domains, `rate`, and the `copies` drawn
+    at that rate. `documents` has those copies with all their columns. `expected` are the tokens per
+    domain that the rates give; they miss the `targets` only if no allowed rates can meet them.
     """
 
     rates: DataFrame
@@ -127,11 +131,12 @@ def mix(
     that. A domain that `weights` leaves out has weight 0, and the weight of one that the corpus
     lacks is shared among the others. Each step is one aggregate over a narrow table of tokens and
     posteriors. The fit ends when every domain is within `tolerance` of the total from its target,
-    or has stopped moving.
+    or has stopped moving. If `most_steps` are not enough for that, `UnfinishedFit` is raised.
 
     A document is drawn as often as the whole part of its rate, and once more with the chance of the
     rest, by a hash of its id and text. A null or empty text is one token, its end. Repeated rows
-    all count and share their draw. Texts are never shuffled: `documents` classifies them again.
+    all count and share their draw, and an empty table gives an empty mixture. Texts are never
+    shuffled: `documents` classifies them again.
     """
     spark = documents.sparkSession
     encode = TokenizerFile(spark, tokenizer_path).encoder(end_id=0)
@@ -150,9 +155,10 @@ def mix(
     descent = _Descent(min(targets.sum() / max(supply.sum(), 1), most_rate), most_rate)
     before, expected = np.inf, supply * descent.start
     slack = tolerance * targets.sum()
-    for _ in range(most_steps):
-        if min(np.abs(expected - targets).max(), 100 * np.abs(expected - before).max()) <= slack:
-            break
+    while min(np.abs(expected - targets).max(), 100 * np.abs(expected - before).max()) > slack:
+        if len(descent.residuals) == most_steps:
+            missed = np.abs(expected - targets).max() / targets.sum()
+            raise UnfinishedFit(f"after {most_steps} steps a domain's share is {missed:.2%} off")
         # With this scaling the gradient's Lipschitz constant is at most 1, so no step is too long.
         residual = (expected - targets) / np.maximum(supply, targets / most_rate).clip(1)
         descent = replace(descent, residuals=(*descent.residuals, residual))

@@ -39,7 +39,8 @@ def cut_pieces(
     All pieces of a document but its first are full. Returns `doc_id`, `piece` (from 0), `start`
     (the document's ids before it), `length`, `ids` (little-endian unsigned 32-bit integers) and
     their `ids_crc32`. A null or empty text is one piece that holds the end id. Other columns are
-    ignored, and rows that repeat or lack an id are packed like any others.
+    ignored, rows that repeat or lack an id are packed like any others, and an empty table gives no
+    pieces, places or sequences.
     """
     encode = TokenizerFile(documents.sparkSession, tokenizer_path).encoder(end_id)
     pieces = map_batches(
