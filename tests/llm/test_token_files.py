@@ -6,9 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from tests.llm.corpora import documents, library_ids, prose, unpack_ids, with_odd_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, started_jobs
+from vialflow.filesystems import OnlySparkReaches
 from vialflow.llm.queries import read_table, token_file_digests
 from vialflow.llm.token_files import read_token_files, write_token_files
 
@@ -57,6 +59,18 @@ def test_leftovers_of_a_lost_attempt_are_ignored_and_a_corpus_is_never_replaced(
     assert rows_of(read_token_files(spark, target)) == [(1, 0, 1, b"\x02\x00\x00\x00")]
 
 
+def test_a_store_that_pyarrow_lacks_is_refused_up_front_or_given_by_the_caller(
+    spark, tmp_path, mounted
+):
+    docs, corpus = documents(spark, [(1, None)]), f"{mounted}/corpus"
+    with started_jobs(spark) as jobs, pytest.raises(OnlySparkReaches):
+        write_token_files(docs, corpus, 2)
+    assert not jobs
+    files = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    write_token_files(docs, corpus, 2, files=files)
+    assert rows_of(read_token_files(spark, corpus, files)) == [(1, 0, 1, b"\x02\x00\x00\x00")]
+
+
 def test_no_documents_give_an_empty_corpus(spark, target):
     assert write_token_files(documents(spark, []), target, 2)["parts"] == []
     assert read_token_files(spark, target).isEmpty()

@@ -13,7 +13,7 @@ A document's place in the whole corpus is its part's base plus its offset.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import accumulate, chain
@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.filesystems import arrow_location
 from vialflow.llm.arrays import text_slices, to_binary
 from vialflow.llm.tokens import ID, Encode, TokenizerFile
 from vialflow.storage import Folder
@@ -36,9 +37,16 @@ OFFSET, DOC_ID = np.dtype("<u8"), np.dtype("<i8")
 _KINDS = ("tokens", "offsets", "doc_ids")
 _TOKENS_PER_BATCH = 1 << 20
 
+# Gives a task the file system of a corpus, and its path there.
+_Locate = Callable[[], tuple[fs.FileSystem, str]]
+
 
 def write_token_files(
-    documents: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None
+    documents: DataFrame,
+    folder: str,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    files: fs.FileSystem | None = None,
 ) -> dict:
     """Write every whole text, ended by `end_id`, in order of `doc_id`, and return the manifest.
 
@@ -46,11 +54,16 @@ def write_token_files(
     one range of ids under a name of its own, so nothing that a lost or repeated attempt leaves
     behind is ever listed. The manifest comes last and completes the corpus.
 
+    Tasks write through PyArrow. Hadoop's schemes, such as `s3a`, are translated; for any other
+    store pass its `files`, or the folder is refused before a text is read.
+
     A null or empty text is the end id alone. Null ids sort first, and rows with equal ids all stay,
     in an order that their texts fix. Other columns are ignored. No documents give no parts.
     """
     spark = documents.sparkSession
     corpus = Folder(spark, folder)
+    locate = partial(arrow_location, corpus.qualified, files)
+    locate()
     if corpus.exists(MANIFEST):
         raise FileExistsError(corpus / MANIFEST)
     tokenizer = TokenizerFile(spark, tokenizer_path)
@@ -59,7 +72,7 @@ def write_token_files(
     encode = tokenizer.encoder(end_id)
     written = map_batches(
         texts.orderBy("doc_id", F.xxhash64("text")),
-        partial(_write_part, folder=corpus.qualified, encode=encode, token=token),
+        partial(_write_part, locate=locate, encode=encode, token=token),
         "partition int, name string, documents bigint, tokens bigint",
     )
     parts = sorted(written.collect())
@@ -76,7 +89,9 @@ def write_token_files(
     return manifest
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, files: fs.FileSystem | None = None
+) -> DataFrame:
     """Each document's `doc_id`, `start` in the corpus, `n_tokens` and `ids`, a task for each part.
 
     `ids` are little-endian unsigned 32-bit integers, however narrow they are in the files. Files
@@ -84,22 +99,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     corpus = Folder(spark, folder)
     manifest = json.loads(corpus.read_text(MANIFEST))
-    parts = len(manifest["parts"])
+    parts, locate = len(manifest["parts"]), partial(arrow_location, corpus.qualified, files)
     return map_batches(
         spark.range(parts, numPartitions=max(parts, 1)),
-        partial(_read_parts, folder=corpus.qualified, manifest=manifest),
+        partial(_read_parts, locate=locate, manifest=manifest),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )
 
 
-def _write_part(batches: Batches, folder: str, encode: Encode, token: np.dtype) -> Batches:
+def _write_part(batches: Batches, locate: _Locate, encode: Encode, token: np.dtype) -> Batches:
     first = next(batches, None)
     if first is None:
         return
     partition = TaskContext.get().partitionId()
     name = f"part-{partition:06d}-{uuid.uuid4().hex}"
     documents = tokens = 0
-    with _part_files(folder, name, writing=True) as (token_file, offset_file, id_file):
+    with _part_files(locate, name, writing=True) as (token_file, offset_file, id_file):
         offset_file.write(np.zeros(1, OFFSET))
         for batch in text_slices(chain([first], batches)):
             ids, offsets = encode(batch["text"])
@@ -117,15 +132,15 @@ def _write_part(batches: Batches, folder: str, encode: Encode, token: np.dtype)
     )
 
 
-def _read_parts(batches: Batches, folder: str, manifest: dict) -> Batches:
+def _read_parts(batches: Batches, locate: _Locate, manifest: dict) -> Batches:
     token = np.dtype(manifest["token_type"])
     for batch in batches:
         for number in batch["id"].to_pylist():
-            yield from _read_part(folder, manifest["parts"][number], token)
+            yield from _read_part(locate, manifest["parts"][number], token)
 
 
-def _read_part(folder: str, part: dict, token: np.dtype) -> Batches:
-    with _part_files(folder, part["name"], writing=False) as (token_file, offset_file, id_file):
+def _read_part(locate: _Locate, part: dict, token: np.dtype) -> Batches:
+    with _part_files(locate, part["name"], writing=False) as (token_file, offset_file, id_file):
         offsets = np.frombuffer(offset_file.read_buffer(), OFFSET).astype(np.int64)
         named = pa.array(np.frombuffer(id_file.read_buffer(), DOC_ID))
         doc_ids = pa.concat_arrays([pa.nulls(part["documents"] - len(named), pa.int64()), named])
@@ -147,8 +162,8 @@ def _read_part(folder: str, part: dict, token: np.dtype) -> Batches:
 
 
 @contextmanager
-def _part_files(folder: str, name: str, writing: bool) -> Iterator[list[pa.NativeFile]]:
-    files, path = fs.FileSystem.from_uri(folder)
+def _part_files(locate: _Locate, name: str, writing: bool) -> Iterator[list[pa.NativeFile]]:
+    files, path = locate()
     if writing:
         files.create_dir(path)
         open_file = files.open_output_stream
