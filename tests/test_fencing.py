@@ -15,7 +15,7 @@ from tests.support import records, rows_of, write_tables
 from vialflow.jobs import refresh
 from vialflow.jobs.refresh import RefreshFailed, read_report, refresh_report
 from vialflow.sinks.dataset import Dataset, Overtaken, publish_table
-from vialflow.storage import Folder
+from vialflow.storage import Folder, _put_if_absent
 
 # Opens a draft, says so, and commits as soon as it is told to, once for each line that it is given.
 RIVAL = """
@@ -112,6 +112,16 @@ def test_a_commit_that_is_sent_twice_counts_as_won(spark, target, monkeypatch):
     assert publish_table(spark.range(3), target).count() == 3
 
 
+def test_a_refused_put_is_told_from_one_that_the_store_cannot_make(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    _put_if_absent(folder._files, folder._path("name"), b"first", is_explicit=False)
+    with pytest.raises(FileExistsError):
+        _put_if_absent(folder._files, folder._path("name"), b"second", is_explicit=False)
+    with pytest.raises(Exception, match="conditional.overwrite"):
+        _put_if_absent(folder._files, folder._path("other"), b"unfenced", is_explicit=True)
+    assert folder.names("*") == ["name"] and folder.read_text("name") == "first"
+
+
 def test_a_disk_without_links_still_refuses_a_second_file_and_warns(
     spark, target, monkeypatch, caplog
 ):

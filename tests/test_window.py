@@ -22,7 +22,7 @@ from vialflow.sources.tables import open_tables
 
 @pytest.mark.parametrize(
     "keys, hashes, most_rate",
-    [(5_000, 8, 0.0015), (32_768, 8, 0.0015), (65_536, 6, 0.026), (131_072, 3, 0.16)],
+    [(20_000, 8, 0.0015), (32_768, 8, 0.0015), (65_536, 6, 0.026), (131_072, 3, 0.16)],
 )
 def test_false_positives_at_several_loads(spark, configure, keys, hashes, most_rate):
     configure({MOST_BYTES_SETTING: 64 << 10})
@@ -52,10 +52,10 @@ def test_the_default_bound_holds_what_it_is_said_to():
 
 def test_the_sketch_misses_no_value_of_the_sure_share_among_a_million_others(spark):
     every = int(1 / SURE_SHARE)
-    value = f"IF(id % {every} < 900, nullif(id % {every}, 0), id) AS value"
-    rows = spark.range(1000 * every, numPartitions=16).selectExpr(value)
+    value = f"IF(id % {every} < 225, nullif(id % {every}, 0), id) AS value"
+    rows = spark.range(4000 * every, numPartitions=16).selectExpr(value)
     found = dict(rows.agg(heavy_hitters(F.col("value"))).first()[0])
-    assert all(1000 <= found[value] < 1500 for value in [None, *range(1, 900)])
+    assert all(4000 <= found[value] < 6000 for value in [None, *range(1, 225)])
 
 
 def test_sketched_values_are_spread_and_join_like_any_other(spark, configure):

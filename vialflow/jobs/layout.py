@@ -34,6 +34,8 @@ def partition_by_date(
     when nothing was archived. Bookings and their test rows are always copied together.
     """
     tables, copied = open_tables(spark, source), set(only)
+    if unknown := copied - set(REPORT_TABLES):
+        raise ValueError(f"the report has no table {', '.join(sorted(unknown))}")
     for pair in TEST_ROW_OWNERS.items():
         copied.update(pair if copied.intersection(pair) else ())
     dated = [*BOOKING_TABLES, *TEST_ROW_OWNERS]

@@ -14,11 +14,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SURE_SHARE = Fraction(1, 2000)
+SURE_SHARE = Fraction(1, 500)
 
-# Spark gives that many items 16,384 slots, for an error of at most 3.5 / 16,384 of the rows.
-_TRACKED = 10_000
-_REPORTED = 4096
+# Under `observe`, each task sends the driver up to 48 kB for a sketch. With this many tasks, three
+# sketches stay within Spark's default limit on the results of a job.
+MOST_OBSERVED_TASKS = 4096
+
+# Spark gives that many items 4,096 slots, for an error of at most 3.5 / 4,096 of the rows.
+_TRACKED = 3000
+_REPORTED = 1024
 
 
 def heavy_hitters(value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vialflow.operators.bloom import BloomFilter, bloom_filter
-from vialflow.operators.heavy_hitters import HotValues, heavy_hitters
+from vialflow.operators.heavy_hitters import MOST_OBSERVED_TASKS, HotValues, heavy_hitters
 from vialflow.operators.skew import group_row_limit
 from vialflow.plans.bookings import TEST_ROW_SOURCES
 from vialflow.plans.links import Hot, link_to
@@ -36,7 +36,7 @@ def store_window(bookings: DataFrame, tables: Tables) -> StoredWindow:
     ids = {name: F.when(source == own, F.col("id")) for name, own in TEST_ROW_SOURCES.items()}
     links = {name: link_to(name) for name in LARGE_DIMENSIONS}
     survey = Observation()
-    surveyed = bookings.observe(
+    surveyed = bookings.coalesce(MOST_OBSERVED_TASKS).observe(
         survey,
         sum(map(F.approx_count_distinct, links.values()), F.count("*")).alias("keys"),
         *[heavy_hitters(link).alias(name) for name, link in links.items()],

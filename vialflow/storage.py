@@ -84,7 +84,8 @@ class Folder:
         folder = self._files.resolvePath(final.getParent())
         files = folder.getFileSystem(self._files.getConf())
         final, scheme = self._new_path(folder, final.getName()), folder.toUri().getScheme()
-        if scheme == "gs" or files.hasPathCapability(folder, _CONDITIONAL_PUT):
+        puts_whole = scheme == "gs" or files.hasPathCapability(folder, _CONDITIONAL_PUT)
+        if puts_whole and scheme not in _EXCLUSIVE_RENAME:
             return _put_if_absent(files, final, content, is_explicit=scheme != "gs")
 
         pending = final.suffix(f".{uuid.uuid4().hex}.pending")
