@@ -1,6 +1,7 @@
 """The one-bit index against measuring every distance."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import clashing
@@ -58,6 +59,37 @@ def test_an_id_with_several_vectors_counts_once_at_its_nearest(spark):
     assert_same_rows(rows_of(found), [(1, 1, 2, 1.0), (1, 2, 3, 3.0)])
 
 
+def test_each_query_is_answered_among_the_vectors_of_its_own_length(spark):
+    rng = np.random.default_rng(3)
+    short = list(enumerate(rng.normal(size=(150, 5)).tolist()))
+    long = list(enumerate(rng.normal(size=(30, 9)).tolist(), start=150))
+    table = embeddings(spark, short + long)
+    found = build_index(table).search(table, confidence=6.0)
+    expected = [*by_all_distances(short, range(150)), *by_all_distances(long, range(150, 180))]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_a_query_gets_all_it_asks_for_even_if_its_cells_hold_fewer(spark):
+    table = embeddings(spark, [(n, [float(n // 30 * 1000 + n)]) for n in range(1, 901)])
+    index = build_index(table)
+    assert index.cells.probes[1] < 4 and index.search(table.limit(1), k=500).count() == 500
+
+
+def test_on_clustered_vectors_the_work_for_a_query_grows_far_slower_than_the_table(spark):
+    rng, estimates = np.random.default_rng(4), []
+    for size in (4000, 64_000):
+        topics = rng.normal(size=(size // 40, 6)) @ rng.normal(size=(6, 48))
+        vectors = topics[rng.integers(len(topics), size=size)] + rng.normal(0, 0.05, (size, 48))
+        table = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(vectors)}))
+        index = build_index(table)
+        found = set(rows_of(index.search(table.where("vec_id < 100")), "query_id", "vec_id"))
+        expected = {(q, n) for q, _, n, _ in by_all_distances(list(enumerate(vectors)), range(100))}
+        assert len(found & expected) > 0.95 * len(expected)
+        assert index.measured.value < 0.7 * index.estimated.value < 0.07 * 100 * size
+        estimates.append(index.estimated.value)
+    assert estimates[1] < 8 * estimates[0]
+
+
 def test_empty_sides_find_nothing(spark):
     some, none = embeddings(spark, [(1, [1.0]), (2, [2.0])]), embeddings(spark, [])
     assert build_index(none).search(some).isEmpty() and build_index(some).search(none).isEmpty()

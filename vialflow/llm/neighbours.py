@@ -1,28 +1,35 @@
 """Nearest neighbours from randomly rotated one-bit codes (RaBitQ; Gao and Long, 2024).
 
-A vector is centred, normalised and rotated, and only its signs are kept, with two scalars. They
-give an unbiased estimate of its inner product with any query, and a bound on the estimate's error.
-The exact distance is computed only where that bound leaves room for a place among the nearest.
+A vector is measured from the centre of its cell, normalised and rotated, and only its signs are
+kept, with two scalars. They give an unbiased estimate of its inner product with any query, and a
+bound on the estimate's error. A query looks into the cells near it, and the exact distance is
+computed only where that bound leaves room for a place among the nearest found so far.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import lru_cache, partial
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vialflow.llm.arrays import flatten, to_binary, to_matrix
-from vialflow.operators.tiles import Side, map_tiles
-from vialflow.storage import materialize
+from vialflow.llm.arrays import flatten, to_binary, to_lists, to_matrix
+from vialflow.llm.cells import Cells, fit_cells, of_each_length
+from vialflow.llm.vectors import is_finite
+from vialflow.storage import Scratch, materialize
 from vialflow.workers import Batches, map_batches
 
 # How many estimates, and how many components of exact differences, a task holds at once.
 _ESTIMATES = 1 << 19
 _DIFFERENCES = 1 << 15
 
+# The share of a query's probes that go first, and bound the distance for all the others.
+_FIRST_PROBES = 1 / 8
+
+_CELL = ["dimension", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -63,10 +70,16 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class BitIndex:
-    """Every usable vector with its code; made by `build_index`."""
+    """Every usable vector with its cell and code; made by `build_index`.
+
+    Searches add to `estimated` and `measured` how many distances they have estimated and computed.
+    """
 
-    quantizer: Quantizer
+    cells: Cells
+    seed: int
     entries: DataFrame
+    estimated: Accumulator = field(repr=False)
+    measured: Accumulator = field(repr=False)
 
     def search(
         self,
@@ -75,104 +88,187 @@ class BitIndex:
         confidence: float = 2.5,
         block_values: int = 1 << 20,
     ) -> DataFrame:
-        """The `k` nearest entries found for each query, or all if there are fewer.
+        """The `k` nearest entries found for each query among those of its length, or all if fewer.
 
         `queries` have the columns of `build_index`, and the same ones take no part. Returns
         `query_id`, `rank` (from 1), `vec_id` and the exact Euclidean distance as `score`; ties go
         to the smaller id. Entries with the query's own id are left out, and an id that repeats on
-        either side counts once, at its least distance.
+        either side counts once, at its least distance. An empty side gives no rows.
 
         An entry is checked unless its estimate is more than `confidence` standard errors too far.
-        Both sides are dealt into blocks of about `block_values` components, and each task searches
-        one block of entries for one block of queries, so nothing is broadcast or collected.
+        A cell's entries and the queries that probe it are dealt into blocks of about
+        `block_values` components, and a task gets one of each, however hot the cell is.
         """
-        dimension = len(self.quantizer.centre)
-        queries = _usable(queries).where(F.size("vector") == dimension).distinct()
-        sides = [
-            Side(rows, ["vec_id"], max(1, ceil(rows.count() * dimension / block_values)))
-            for rows in (queries, self.entries)
-        ]
-        task = partial(_search_tile, quantizer=self.quantizer, k=k, confidence=confidence)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return (
-            map_tiles(*sides, task, "query_id bigint, vec_id bigint, score double")
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+        task = partial(
+            _search_tile,
+            cells=self.cells,
+            seed=self.seed,
+            k=k,
+            confidence=confidence,
+            effort=(self.estimated, self.measured),
         )
-
-
-def build_index(embeddings: DataFrame, seed: int = 0) -> BitIndex:
-    """Encode the `embedding` of every `vec_id`, around the mean of them all.
-
-    A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite
-    component, or is not of the most common length. Repeated rows are indexed once, and other
-    columns are ignored.
+        with Scratch(queries.sparkSession, "search") as scratch:
+            columns = "vec_id bigint, vector array<double>, cells array<bigint>, probes bigint"
+            routed = partial(_with_cells_in_order, cells=self.cells)
+            asked = scratch.materialize(map_batches(_usable(queries).distinct(), routed, columns))
+            first = F.ceil(F.col("probes") * _FIRST_PROBES).cast("int")
+            unbounded = {"cells": F.slice("cells", 1, first), "reach": F.lit(np.inf)}
+            near = _probe(asked.withColumns(unbounded), self.entries, task, block_values)
+            near = scratch.materialize(_ranked(near, k))
+
+            # A query that has not found enough yet looks into every cell.
+            reached = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+            probes = F.nvl2("score", "probes", F.size("cells"))
+            rest = F.slice("cells", first + 1, (probes - first).cast("int"))
+            bounded = {"cells": rest, "reach": F.coalesce("score", F.lit(np.inf))}
+            asked = asked.join(reached, "vec_id", "left").withColumns(bounded)
+            far = _probe(asked, self.entries, task, block_values)
+            return materialize(_ranked(near.drop("rank").union(far), k), "neighbours")
+
+
+def build_index(
+    embeddings: DataFrame, seed: int = 0, recall: float = 0.99, sample_values: int = 1 << 22
+) -> BitIndex:
+    """Encode the `embedding` of every `vec_id` around the centre of its cell.
+
+    The cells are fitted to a sample of at most `sample_values` components, and searches will probe
+    as many as hold `recall` of the ten nearest. Vectors of each length get cells of their own.
+
+    A row takes no part if its id or vector is null, or the vector is zero or not wholly finite.
+    Repeated rows are indexed once, other columns are ignored, and an empty table finds nothing.
     """
-    vectors = _usable(embeddings)
-    dimension = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    vectors = vectors.where(F.size("vector") == dimension)
-    centre = np.zeros(dimension)
-    for place, mean in vectors.select(F.posexplode("vector")).groupBy("pos").avg("col").collect():
-        centre[place] = mean
-    rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimension, dimension)))
-    quantizer = Quantizer(centre, rotation)
-    entries = map_batches(
-        vectors.distinct(),
-        partial(_encode, quantizer=quantizer),
-        "vec_id bigint, vector array<double>, code binary, radius double, alignment double",
-    )
-    return BitIndex(quantizer, materialize(entries, "bit-index"))
+    spark = embeddings.sparkSession
+    with Scratch(spark, "vectors") as scratch:
+        vectors = scratch.materialize(_usable(embeddings).distinct())
+        cells = fit_cells(vectors, recall, sample_values, seed)
+        entries = map_batches(
+            vectors,
+            partial(_encode, cells=cells, seed=seed),
+            "vec_id bigint, vector array<double>, dimension int, cell bigint, code binary,"
+            " radius double, alignment double",
+        )
+        effort = [spark.sparkContext.accumulator(0) for _ in range(2)]
+        return BitIndex(cells, seed, materialize(entries, "bit-index"), *effort)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vectors = embeddings.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
     )
-    # Spark orders NaN above infinity.
-    is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     is_nonzero = F.exists("vector", lambda value: value != 0)
-    return vectors.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
+    return vectors.where(F.col("vec_id").isNotNull() & is_finite("vector") & is_nonzero)
+
+
+@lru_cache(maxsize=4)
+def _rotation(dimension: int, seed: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(seed).standard_normal((dimension, dimension)))[0]
+
+
+def _encode(batches: Batches, cells: Cells, seed: int) -> Batches:
+    for batch, vectors in of_each_length(batches):
+        dimension, cell = vectors.shape[1], cells.nearest(vectors)
+        quantizer = Quantizer(np.zeros(dimension), _rotation(dimension, seed))
+        codes, radius, alignment = quantizer.encode(vectors - cells.centre(dimension, cell))
+        yield pa.record_batch(
+            {
+                "vec_id": batch["vec_id"],
+                "vector": batch["vector"],
+                "dimension": batch["vector"].value_lengths(),
+                "cell": cell,
+                "code": to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
+                "radius": radius,
+                "alignment": alignment,
+            }
+        )
+
+
+def _with_cells_in_order(batches: Batches, cells: Cells) -> Batches:
+    for batch, vectors in of_each_length(batches):
+        probes = cells.probes.get(vectors.shape[1], 1)
+        step = ceil(_ESTIMATES / len(cells.centres.get(vectors.shape[1], [None])))
+        for start in range(0, len(batch), step):
+            rows = batch[start : start + step]
+            rows = rows.append_column("cells", to_lists(cells.in_order(vectors[start:][:step])))
+            yield rows.append_column("probes", pa.repeat(probes, len(rows)))
+
+
+def _probe(asked: DataFrame, entries: DataFrame, task, block_values: int) -> DataFrame:
+    """What `task` finds for each block of a cell's entries and each block of its queries."""
+    cell = [F.size("vector").alias("dimension"), F.explode("cells").alias("cell")]
+    probes = asked.select("vec_id", "vector", "reach", *cell)
+    blocks = F.ceil(F.sum("dimension") / block_values)
+    sides = {"query": probes, "entry": entries}
+    sizes = [sides[name].groupBy(_CELL).agg(blocks.alias(f"{name}_blocks")) for name in sides]
+    # There is a row for each cell, and the sample bounds their number.
+    shape = F.broadcast(sizes[0].join(sizes[1], _CELL))
+
+    def dealt(own: str, other: str) -> GroupedData:
+        rows = sides[own].join(shape, _CELL)
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}_blocks"))
+        every = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
+        rows = rows.withColumn(other, F.explode(every)).drop("query_blocks", "entry_blocks")
+        return rows.groupBy(*_CELL, *sides)
+
+    return (
+        dealt("query", "entry")
+        .cogroup(dealt("entry", "query"))
+        .applyInArrow(lambda a, b: task(a, b), "query_id bigint, vec_id bigint, score double")
+    )
 
 
-def _encode(batches: Batches, quantizer: Quantizer) -> Batches:
-    for batch in batches:
-        codes, radius, alignment = quantizer.encode(to_matrix(batch["vector"]))
-        code = to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-        names = [*batch.column_names, "code", "radius", "alignment"]
-        yield pa.record_batch([*batch.columns, code, radius, alignment], names)
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    least = pairs.agg(F.min("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return least.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_tile(
-    asked: pa.Table, offered: pa.Table, quantizer: Quantizer, k: int, confidence: float
-) -> Batches:
+    asked: pa.Table,
+    offered: pa.Table,
+    cells: Cells,
+    seed: int,
+    k: int,
+    confidence: float,
+    effort: tuple[Accumulator, Accumulator],
+) -> pa.Table:
+    nearest = [_FOUND.empty_table()]
+    if not len(asked) or not len(offered):
+        return nearest[0]
     ids, vectors = offered["vec_id"].to_numpy(), to_matrix(offered["vector"].combine_chunks())
+    dimension, (estimated, measured) = vectors.shape[1], effort
+    centre = cells.centre(dimension, offered["cell"][0].as_py())
+    quantizer = Quantizer(centre, _rotation(dimension, seed))
     codes = flatten(offered["code"].combine_chunks())[0].reshape(len(ids), -1)
     scalars = offered["radius"].to_numpy(), offered["alignment"].to_numpy()
-    k = min(k, len(ids))
     is_repeat = np.ones(len(ids), bool)
     is_repeat[np.unique(ids, return_index=True)[1]] = False
 
-    nearest = []
     for batch in filter(len, asked.to_batches(max(1, _ESTIMATES // len(ids)))):
         query_ids, queries = batch["vec_id"].to_numpy(), to_matrix(batch["vector"])
         estimate, error = quantizer.estimate(queries, codes, *scalars)
-        is_other = query_ids[:, None] != ids
-
-        # The k most promising ids are measured first. No other can be farther and still count.
-        promise = np.where(is_other & ~is_repeat, estimate, np.inf)
-        best = np.argpartition(promise, k - 1, axis=1)[:, :k].ravel()
-        query = np.repeat(np.arange(len(queries)), k)
-        measured = _squared_distances(queries, query, vectors, best)
-        measured[np.isinf(promise[query, best])] = np.inf
-        reach = measured.reshape(-1, k).max(axis=1, keepdims=True)
-
-        is_worthwhile = estimate - confidence * error <= reach + _rounding(estimate)
-        is_worthwhile[query, best] = True
-        query, entry = np.nonzero(is_worthwhile & is_other)
-        score = np.sqrt(_squared_distances(queries, query, vectors, entry))
-        found = pa.table([query_ids[query], ids[entry], score], schema=_FOUND)
-        nearest.append(_nearest(found.filter(score <= np.sqrt(reach[query, 0])), k))
-    yield from _nearest(pa.concat_tables(nearest), k).to_batches()
+        estimated.add(estimate.size)
+        least = estimate - confidence * error - _rounding(estimate)
+        least[query_ids[:, None] == ids] = np.nan
+        order = least.argsort(axis=1)
+
+        # Entries are measured from the most promising on. Each lot narrows the reach for the next.
+        best, found, start = np.tile(batch["reach"].to_numpy()[:, None], k), [], 0
+        while start < len(ids):
+            lot = order[:, start : 2 * start + k]
+            query, place = np.nonzero(np.take_along_axis(least, lot, 1) <= np.square(best[:, -1:]))
+            entry = lot[query, place]
+            score = np.sqrt(_squared_distances(queries, query, vectors, entry))
+            measured.add(len(score))
+            scores = np.full(lot.shape, np.inf)
+            scores[query, place] = np.where(is_repeat[entry], np.inf, score)
+            best = np.sort(np.hstack([best, scores]), axis=1)[:, :k]
+            found.append((query, entry, score))
+            start = 2 * start + k if len(query) else len(ids)
+        query, entry, score = map(np.concatenate, zip(*found))
+        within = pa.table([query_ids[query], ids[entry], score], schema=_FOUND)
+        nearest.append(_nearest(within.filter(score <= best[query, -1]), k))
+    return pa.concat_tables(nearest)
 
 
 def _rounding(estimate: np.ndarray) -> np.ndarray:
