@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from math import log
+from statistics import NormalDist, fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,36 @@ def test_unruled_urls_go_with_those_that_are_spelt_like_them(spark, configure):
         assert row.log_ratio == pytest.approx(block(url) - allow(url))
 
 
+def test_chances_are_the_posteriors_of_two_normal_curves_fitted_to_held_out_urls(spark):
+    urls = spelt_urls(1, 200, "x.test/a", "aeioulm") + spelt_urls(2, 200, "x.test/b", "aeiouln")
+    table = pages(spark, enumerate(urls))
+    judged = judge_urls(table, [Rule(ALLOW, "x.test", "/a"), Rule(BLOCK, "x.test", "/b")], order=1)
+    held_out = judged.join(table.where(F.xxhash64("url") % 5 == 0), "page_id", "semi").collect()
+    scores = [[r.log_ratio for r in held_out if r.verdict == verdict] for verdict in (ALLOW, BLOCK)]
+    allow, block = (NormalDist(fmean(own), fmean(map(pvariance, scores)) ** 0.5) for own in scores)
+    for score, chance in rows_of(judged, "log_ratio", "block_chance"):
+        assert chance == pytest.approx(block.pdf(score) / (allow.pdf(score) + block.pdf(score)))
+
+
+def test_a_table_of_100_000_rules_in_any_case_is_joined_without_python(spark, monkeypatch):
+    rules = spark.range(100_000).selectExpr(
+        "IF(id % 3 = 0, 'allow', 'block') AS verdict",
+        "IF(id < 50000, concat('Site', id, '.Test'), 'VIDEOS.test') AS host",
+        "IF(id < 50000, NULL, concat('/watch/', id div 2)) AS path",
+    )
+    cases = [
+        ("https://www.site7.test/x", "site7.test", BLOCK),
+        ("https://SITE9.test", "site9.test", ALLOW),
+        ("https://videos.test/watch/30000/hd", "videos.test/watch/30000", ALLOW),
+        ("https://m.videos.test/watch/300019", "videos.test/watch/30001", BLOCK),
+    ]
+    urls = [url for url, *_ in cases] + ["https://mysite7.test/", "https://videos.test/watch/3"]
+    monkeypatch.delattr("pyspark.core.rdd._prepare_for_python_RDD")
+    table = spark.range(1).select(F.posexplode(F.lit(urls)).alias("page_id", "url"))
+    ruled = judge_urls(table, rules).where("rule IS NOT NULL").orderBy("page_id")
+    assert rows_of(ruled, "rule", "verdict") == [case[1:] for case in cases]
+
+
 def test_without_examples_of_both_verdicts_nothing_else_is_blocked(spark):
     urls = [*spelt_urls(1, 30, "bad.test", "xyz"), "https://new.test/xyz"]
     judged = judge_urls(pages(spark, enumerate(urls)), SPAM_RULES).where("rule IS NULL")

@@ -4,17 +4,20 @@ The URLs that the rules allow and those that they block each train a character M
 mixes all orders up to a limit with Witten-Bell smoothing. Any other URL is judged by the difference
 of its two log-likelihoods per character, calibrated on ruled URLs that neither model has seen.
 
-Everything is DataFrame operations. The models are tables, and are joined rather than broadcast.
+Everything is DataFrame operations. The rules and the models are tables, and are joined.
 """
 
+import json
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow.functions.numbers import or_zero
+from vialflow.operators.joins import probably_matching
+from vialflow.operators.ordered import first_per_group
 from vialflow.operators.skew import large_groups, salted_join
 from vialflow.storage import Scratch, materialize
 
@@ -43,64 +46,92 @@ class Rule:
         if self.verdict not in _VERDICTS:
             raise ValueError(f"a verdict is one of {_VERDICTS}, not {self.verdict!r}")
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     order: int = 4,
     block_above: float = 0.5,
     calibration_folds: int = 5,
 ) -> DataFrame:
     """Each page's `page_id`, `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_chance`.
 
-    Of the rules that fit, the longest decides, and the earlier of equally long ones. Without one
-    the URL is blocked if its `block_chance` exceeds `block_above`. The models look back `order`
-    characters. A URL counts once however many pages have it, and one in `calibration_folds` of the
-    ruled ones is used for calibration instead of training.
+    The `rules` may be a table of any size with the fields of `Rule`. Hosts are compared with A-Z
+    lower-cased. Of the rules that fit, the longest decides, and the earlier of equally long ones.
+    Without one the URL is blocked if its `block_chance` exceeds `block_above`. The models look back
+    `order` characters. A URL counts once however many pages have it, and one in
+    `calibration_folds` of the ruled ones is used for calibration instead of training.
 
     A null URL is the empty one; that and any other without `://` has an empty host and path. If
     the rules give no example of one verdict, there is no evidence and the chance is one half.
-    Every row is judged, whatever its id, and columns besides `page_id` and `url` are ignored.
+    Every row is judged, whatever its id, other columns are ignored, and an empty table stays empty.
     """
     urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     with Scratch(pages.sparkSession, "url-models") as scratch:
         held_out = F.pmod(F.xxhash64("url"), F.lit(calibration_folds)) == 0
+        distinct = scratch.materialize(urls.select("url").distinct())
         examples = scratch.materialize(
-            _with_rule(urls.select("url").distinct(), rules).select(
+            distinct.join(_rulings(distinct, rules, scratch), "url", "left").select(
                 F.monotonically_increasing_id().alias("example"),
-                "url",
+                "*",
                 F.when(~held_out, F.col("ruling")).alias("trains"),
                 F.when(held_out, F.col("ruling")).alias("calibrates"),
             )
         )
         scored = examples.join(_log_ratios(examples, order, scratch), "example")
-        scored = materialize(scored.select("url", "calibrates", "log_ratio"), "url-scores")
+        scored = materialize(scored.drop("example", "trains"), "url-scores")
 
-    chances = scored.select("url", "log_ratio", _block_chance(scored).alias("block_chance"))
-    judged = _with_rule(salted_join(urls, chances, ["url"], spread_by=["page_id"]), rules)
+    chances = scored.withColumn("block_chance", _block_chance(scored))
+    judged = _parsed(salted_join(urls, chances, ["url"], spread_by=["page_id"]))
     guess = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling", guess).alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "log_ratio", "block_chance")
 
 
-def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `host`, `path`, and the name and `ruling` of the `rule` that decides."""
+def _parsed(urls: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    fitting = [
-        F.when(
-            ((F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}"))
-            & F.col("path").startswith(rule.path),
-            F.array(F.lit(rule.name), F.lit(rule.verdict)),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    ]
-    longest = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    parsed = urls.withColumns({"host": _lower(host), "path": path})
-    return parsed.withColumns({"rule": longest[0], "ruling": longest[1]})
+    return urls.withColumns({"host": _lower(host), "path": path})
+
+
+def _rule_table(spark: SparkSession, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """The first rule for each `domain` and `prefix` of a path, with its `ruling` and `place`."""
+    if not isinstance(rules, DataFrame):
+        listed = F.lit(json.dumps([asdict(rule) for rule in rules]))
+        fields = "array<struct<verdict: string, host: string, path: string>>"
+        rules = spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, fields)))
+    verdict, refusal = F.col("verdict"), F.raise_error(f"a verdict is one of {_VERDICTS}")
+    numbered = rules.select(
+        _lower(F.col("host")).alias("domain"),
+        F.coalesce("path", F.lit("")).alias("prefix"),
+        F.when(verdict.isin(*_VERDICTS), verdict).otherwise(refusal).alias("ruling"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    return first_per_group(numbered, ["domain", "prefix"], "place")
+
+
+def _rulings(urls: DataFrame, rules: Sequence[Rule] | DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `url` that a rule fits, with the name and `ruling` of the `rule` that decides.
+
+    A URL looks up each ending of its host, and there each start of its path that is as long as
+    one of that domain's rules. So its cost does not grow with the number of rules.
+    """
+    rules = scratch.materialize(_rule_table(urls.sparkSession, rules))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    def labels(host: str) -> Column:
+        return F.regexp_count(host, F.lit(r"\.")) + 1
+
+    most = F.least(labels("host"), F.lit(rules.agg(F.max(labels("domain"))).first()[0] or 1))
+    endings = F.expr("transform(sequence(1, labels), kept -> substring_index(host, '.', -kept))")
+    tried = _parsed(urls).withColumn("labels", most).withColumn("domain", F.explode(endings))
+    tried = probably_matching(tried.select("url", "path", "domain"), ["domain"], rules)
+    tried = salted_join(tried, lengths, ["domain"], spread_by=["url"])
+    tried = tried.withColumn("length", F.explode("lengths"))
+    tried = tried.select("url", "domain", F.left("path", "length").alias("prefix"))
+    fitting = salted_join(tried, rules, ["domain", "prefix"], spread_by=["url"])
+    name = F.concat("domain", "prefix")
+    named = fitting.select("url", name.alias("rule"), "ruling", "place")
+    return first_per_group(named, ["url"], F.struct(-F.length("rule"), "place")).drop("place")
 
 
 def _log_ratios(examples: DataFrame, order: int, scratch: Scratch) -> DataFrame:
