@@ -1,10 +1,14 @@
 import random
+from collections import Counter
+from dataclasses import replace
+from fractions import Fraction
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, prose, with_odd_rows, words_of
+from tests.llm.corpora import documents, plain_features, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows, final_plan, rows_of
 from vialflow.llm.ngrams import count_ngrams, hashed_ngrams
 from vialflow.llm.quality import (
@@ -14,7 +18,7 @@ from vialflow.llm.quality import (
     kth_largest,
     resample,
 )
-from vialflow.llm.queries import labelled_sample, quality_selection, read_table
+from vialflow.llm.queries import labelled_sample, quality_selection, read_table, select_clean_text
 
 
 def clean_texts(seed, count):
@@ -30,6 +34,34 @@ def test_counts_equal_those_of_one_text_at_a_time(spark):
     assert count_ngrams(documents(spark, rows), 512).tolist() == [expected.tolist()]
 
 
+def test_weights_equal_those_of_a_model_of_dictionaries(spark):
+    rng = random.Random(1)
+    target, raw = ([prose(rng, rng.randint(1, 12), own) for _ in range(40)] for own in ("ab", "bé"))
+    wanted, found = (Counter(f for t in own for f in plain_features(t)) for own in (target, raw))
+
+    def log_weight(text):
+        scale = wanted.total() / found.total()
+        ratios = [(wanted[f] + 2) / (found[f] * scale + 2) for f in plain_features(text)]
+        return sum(map(log, ratios)) * PASSAGE_WORDS / max(8, len(text.split()))
+
+    docs = documents(spark, enumerate(raw)).coalesce(1)
+    model = fit_importance_model(documents(spark, enumerate(target)).coalesce(1), docs, 1 << 21, 2)
+    weights = dict(rows_of(resample(docs, model).verdicts, "doc_id", "log_weight"))
+    assert weights == pytest.approx(dict(enumerate(map(log_weight, raw))), abs=1e-4)
+
+
+def test_short_junk_is_given_the_benefit_of_the_doubt_only_on_request(spark):
+    model, docs = ImportanceModel(np.full(64, -1.0)), documents(spark, [(1, "x"), (2, "x y z")])
+    assert rows_of(resample(docs, model).kept, "doc_id") == [(1,)]
+    assert resample(docs, replace(model, least_words=1)).kept.isEmpty()
+
+
+def test_a_tie_at_the_last_key_is_kept_whole_but_texts_with_one_id_do_not_tie(spark):
+    docs = documents(spark, [(7, f"text {number}") for number in range(10)] * 3)
+    kept = resample(docs, ImportanceModel(np.zeros(64)), share=Fraction(4, 30)).kept
+    assert list(Counter(rows_of(kept, "text")).values()) == [3, 3]
+
+
 def test_the_kth_largest_is_exact(spark):
     rng = random.Random(1)
     values = [-(2**63), 2**63 - 1, *[0] * 9, *[rng.randint(-(9**n), 9**n) for n in range(19)]]
@@ -83,6 +115,17 @@ def test_the_labelled_sample_is_bounded_and_otherwise_whole(spark, sample):
     assert few.count() == pytest.approx(100, abs=25)
 
 
+def test_the_shares_of_the_sample_are_real_draws_that_leave_out_junk(spark, large_sample):
+    verdicts = quality_selection(spark, large_sample)
+    assert Counter(rows_of(verdicts, "least_share")) == {(0.1,): 1000, (0.5,): 4000, (None,): 5000}
+    labels, half = read_table(spark, large_sample, "labels"), verdicts.dropna()
+    assert half.where("NOT kept").isEmpty()
+    assert half.join(labels.where("quality = 0"), "doc_id").count() < 3
+    again = select_clean_text(read_table(spark, large_sample, "documents"), large_sample, seed=1)
+    other_half = again.verdicts.where(again.least_share([Fraction(1, 2)]).isNotNull())
+    assert 2500 < half.join(other_half, "doc_id").count() < 3500
+
+
 def test_held_out_labels_of_the_sample_are_matched(spark, large_sample, tmp_path):
     labels = read_table(spark, large_sample, "labels")
     labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")

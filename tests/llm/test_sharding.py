@@ -1,11 +1,14 @@
+import zlib
 from collections import Counter
+from itertools import cycle
 from pathlib import Path
 
 import pytest
+import xxhash
 
 from tests.llm.corpora import documents, with_odd_rows
 from tests.support import assert_same_rows, final_plan, rows_of
-from vialflow.llm.queries import SHARDS, document_shards
+from vialflow.llm.queries import SHARDS, document_shards, read_table
 from vialflow.llm.sharding import lookup_table, with_shard, write_shards
 
 
@@ -15,6 +18,18 @@ def test_equal_shards_differ_by_at_most_one_slot_whatever_their_order():
     assert lookup_table(SHARDS[::-1]) == table
 
 
+def test_the_table_equals_taking_turns_through_written_out_preferences():
+    def preferences(name):
+        first, stride = divmod(xxhash.xxh3_128_intdigest(name.encode()), 2**64)
+        return [(first + step * (stride % 1008 + 1)) % 1009 for step in range(1009)]
+
+    owners, liked = {}, {name: preferences(name) for name in SHARDS}
+    assert all(sorted(order) == list(range(1009)) for order in liked.values())
+    for _, name in zip(range(1009), cycle(SHARDS)):
+        owners[next(slot for slot in liked[name] if slot not in owners)] = name
+    assert lookup_table(SHARDS, 1009) == [owners[slot] for slot in range(1009)]
+
+
 def test_slots_follow_the_weights():
     slots = Counter(lookup_table({"small": 1, "medium": 2, "large": 7}, 1009))
     assert slots == pytest.approx({"small": 101, "medium": 202, "large": 706}, abs=1)
@@ -50,8 +65,13 @@ def test_written_shards_hold_all_rows(spark, target):
     assert {path.name for path in Path(target).glob("shard=*")} == {"shard=a", "shard=b"}
     expected = rows_of(with_shard(docs, ["a", "b"], slots=31), "doc_id", "text", "shard")
     assert_same_rows(rows_of(spark.read.parquet(target), "doc_id", "text", "shard"), expected)
+    assert write_shards(documents(spark, []), f"{target}-none", ["a"], slots=31).isEmpty()
 
 
 def test_the_sample_is_spread_evenly(spark, large_sample):
-    sizes = Counter(rows_of(document_shards(spark, large_sample), "shard")).values()
+    stored = document_shards(spark, large_sample)
+    texts = rows_of(read_table(spark, large_sample, "documents"), "doc_id", "text")
+    expected = [(doc_id, zlib.crc32(text.encode())) for doc_id, text in texts]
+    assert_same_rows(rows_of(stored, "doc_id", "text_crc32"), expected)
+    sizes = Counter(rows_of(stored, "shard")).values()
     assert len(sizes) == len(SHARDS) and max(sizes) < 1.4 * sum(sizes) / len(SHARDS)

@@ -3,18 +3,22 @@
 One bag-of-n-grams model is fitted to examples of the wanted text and one to the raw corpus. A
 document's weight is the ratio of its probabilities under them, scaled to a passage of standard
 length so that long documents are not pushed to the extremes. Adding Gumbel noise to the log weights
-and taking the top k draws k documents in proportion to weight, without replacement.
+and taking the top k draws k documents in proportion to weight, without replacement. The noise is
+about one nat, so weights that lie hundreds of nats apart must be tempered for it to sample at all.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialflow.functions.numbers import quotient
 from vialflow.llm.arrays import segment_sums, text_function
 from vialflow.llm.ngrams import FEATURES_PER_WORD, count_ngrams, hashed_ngrams
 from vialflow.storage import materialize
@@ -22,9 +26,6 @@ from vialflow.storage import materialize
 DEFAULT_BUCKETS = 1 << 16
 PASSAGE_WORDS = 256
 
-# A shorter text counts as filled up with neutral words, so that one odd word cannot condemn it.
-_LEAST_WORDS = 8
-
 # Logarithms are held as integers of this many units per nat. Their sums are then exact, so a
 # document gets the same key whenever it is weighed, and keys can be ranked by their bits.
 _UNITS = 1 << 28
@@ -33,13 +34,19 @@ _RADIX_BITS = 16
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the log ratio of the target model to the raw model."""
+    """For each bucket of n-grams, the log ratio of the target model to the raw model.
+
+    A text shorter than `least_words` counts as filled up with neutral words, so that one odd word
+    cannot condemn it. With 1, every text is judged by its own words alone.
+    """
 
     log_ratios: np.ndarray
+    least_words: int = 8
 
     def weight(self, documents: DataFrame) -> Column:
         """The log weight of `text` in integer units; null for a text without words."""
-        weigh = partial(_log_weights, log_ratios=np.rint(self.log_ratios * _UNITS).astype(np.int64))
+        units = np.rint(self.log_ratios * _UNITS).astype(np.int64)
+        weigh = partial(_log_weights, log_ratios=units, least_words=self.least_words)
         return text_function(documents.sparkSession, weigh, "bigint")("text")
 
 
@@ -54,6 +61,17 @@ class Selection:
     verdicts: DataFrame
     kept: DataFrame
 
+    def least_share(self, shares: Iterable[Fraction]) -> Column:
+        """For `verdicts`, the least of these shares of the corpus whose draw takes each, or null.
+
+        The draws use the same keys, so a smaller one is part of every larger one.
+        """
+        keys = self.verdicts.select((F.col("gumbel_key") * _UNITS).cast("bigint").alias("key"))
+        total = keys.count()
+        least_keys = {share: kth_largest(keys, "key", ceil(share * total)) for share in shares}
+        key = F.col("gumbel_key") * _UNITS
+        return F.coalesce(*[F.when(key >= least_keys[s], float(s)) for s in sorted(least_keys)])
+
 
 def fit_importance_model(
     target: DataFrame, raw: DataFrame, buckets: int = DEFAULT_BUCKETS, smoothing: float = 20.0
@@ -77,21 +95,28 @@ def resample(
     k: int | None = None,
     least_word_ratio: float = 0.5,
     seed: int = 0,
+    share: Fraction | None = None,
+    temperature: int = 1,
 ) -> Selection:
-    """Draw `k` documents by Gumbel top-k.
+    """Draw `k` documents, or a `share` of all, by Gumbel top-k on log weights over `temperature`.
 
     By default `k` is the number of documents whose average word the target model finds at least
     `least_word_ratio` times as likely as the raw model does, so a clean corpus stays whole. A null,
     empty or blank text has no weight and is never drawn. Rows that repeat both id and text share
-    their key and so their fate, which can make the draw exceed `k`.
+    their key and so their fate, which can make the draw exceed `k`, as can a tie at the last key.
+    An empty table gives an empty draw.
 
     The k-th key is found exactly from a few histograms. Texts are never shuffled or sorted: `kept`
     weighs them again and compares.
     """
     weight = model.weight(documents)
-    keys = documents.select("doc_id", weight.alias("weight"))
-    keys = materialize(keys.withColumn("key", _gumbel_key(F.col("weight"), seed)), "gumbel-keys")
-    if k is None:
+    noise = _gumbel_noise(seed)
+    keys = documents.select("doc_id", weight.alias("weight"), noise.alias("noise"))
+    key = quotient(F.col("weight"), temperature) + F.col("noise")
+    keys = materialize(keys.select("doc_id", "weight", key.alias("key")), "gumbel-keys")
+    if k is None and share is not None:
+        k = ceil(share * keys.count())
+    elif k is None:
         k = keys.where(F.col("weight") >= log(least_word_ratio) * PASSAGE_WORDS * _UNITS).count()
     least_key = F.lit(kth_largest(keys, "key", k))
     verdicts = keys.select(
@@ -100,7 +125,7 @@ def resample(
         (F.col("key") / _UNITS).alias("gumbel_key"),
         F.coalesce(F.col("key") >= least_key, F.lit(False)).alias("kept"),
     )
-    return Selection(verdicts, documents.where(_gumbel_key(weight, seed) >= least_key))
+    return Selection(verdicts, documents.where(quotient(weight, temperature) + noise >= least_key))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> int | None:
@@ -123,13 +148,13 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> int | None:
     return found
 
 
-def _gumbel_key(weight: Column, seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    return weight + F.floor(-F.log(-F.log(uniform)) * _UNITS)
+def _gumbel_noise(seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
+    return F.floor(-F.log(-F.log(uniform)) * _UNITS)
 
 
-def _log_weights(texts: pa.Array, log_ratios: np.ndarray) -> pa.Array:
+def _log_weights(texts: pa.Array, log_ratios: np.ndarray, least_words: int) -> pa.Array:
     features, offsets = hashed_ngrams(texts, len(log_ratios))
     words = np.diff(offsets) // FEATURES_PER_WORD
-    per_word = segment_sums(log_ratios[features], offsets) // words.clip(_LEAST_WORDS)
+    per_word = segment_sums(log_ratios[features], offsets) // words.clip(least_words)
     return pa.array(per_word * PASSAGE_WORDS, mask=words == 0)

@@ -15,9 +15,9 @@ from vialflow.llm.mixing import DomainClassifier, fit_domain_classifier, mix
 from vialflow.llm.near_duplicates import Similarity, near_duplicate_groups
 from vialflow.llm.neighbours import build_index
 from vialflow.llm.packing import cut_pieces, place_pieces
-from vialflow.llm.quality import ImportanceModel, fit_importance_model, resample
+from vialflow.llm.quality import ImportanceModel, Selection, fit_importance_model, resample
 from vialflow.llm.repeats import longest_repeats, remove_repeated_passages
-from vialflow.llm.sharding import with_shard
+from vialflow.llm.sharding import write_shards
 from vialflow.llm.suffix_tree import fit_suffix_tree
 from vialflow.llm.token_files import read_token_files, write_token_files
 from vialflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -34,6 +34,11 @@ URL_RULES = [
     Rule(ALLOW, "org", "/fr/"),
 ]
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+
+# Documents are drawn as passages of eight words would be, and for corpora of these sizes.
+QUALITY_TEMPERATURE = 32
+QUALITY_SHARES = [Fraction(1, 10), Fraction(1, 2)]
+
 PASSAGE_WORDS = 20
 ANCHOR_EVERY = 50
 
@@ -46,8 +51,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's slot, and its shard among `SHARDS`."""
-    return with_shard(read_table(spark, folder, "documents").select("doc_id"), SHARDS)
+    """Write the corpus into the `SHARDS`, and give each document's slot and shard as read back."""
+    documents = read_table(spark, folder, "documents")
+    stored = write_shards(documents, scratch_folder(spark, "shards"), SHARDS)
+    return stored.select("doc_id", "slot", "shard", F.crc32("text").alias("text_crc32"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +98,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's weight against the clean labelled ones, and whether it is drawn."""
-    documents = read_table(spark, folder, "documents")
-    return resample(documents, clean_text_model(documents, folder)).verdicts
+    """Each document's weight against the clean labelled ones, and the draws that take it.
+
+    `kept` is the draw of as many documents as look clean, and `least_share` the smallest of the
+    `QUALITY_SHARES` whose draw has the document.
+    """
+    selection = select_clean_text(read_table(spark, folder, "documents"), folder)
+    return selection.verdicts.withColumn("least_share", selection.least_share(QUALITY_SHARES))
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +148,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's code in hex, with the error that it makes for the vector and for its label."""
     embeddings = read_table(spark, folder, "embeddings")
     books = train_codebooks(embeddings)
-    codes = materialize(books.encode(embeddings).select("vec_id", "label", "code", "error"), "codes")
+    encoded = books.encode(embeddings).select("vec_id", "label", "code", "error")
+    codes = materialize(encoded, "codes")
     label_error = F.sum("error").alias("label_error")
     return with_group_aggregates(codes, ["label"], label_error, spread_by="vec_id").select(
         "vec_id",
@@ -148,6 +160,10 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def select_clean_text(raw: DataFrame, folder: str, seed: int = 0) -> Selection:
+    return resample(raw, clean_text_model(raw, folder), seed=seed, temperature=QUALITY_TEMPERATURE)
+
+
 def clean_text_model(raw: DataFrame, folder: str, examples: int = EXAMPLES) -> ImportanceModel:
     """How documents labelled as good and not toxic differ from all the `raw` ones."""
     clean = "quality = 1 AND toxic IS DISTINCT FROM 1"

@@ -55,7 +55,8 @@ def with_shard(
     """Add each row's `slot` and `shard`, replacing any columns of those names.
 
     Placement depends on the key alone, so rows with equal keys share a shard. Null is a key like
-    any other. Keep `slots` the same when the shards change, or every key moves.
+    any other, and an empty table stays empty. Keep `slots` the same when the shards change, or
+    every key moves.
     """
     table = pa.table({"slot": pa.array(range(slots)), "shard": lookup_table(shards, slots)})
     slotted = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots))).drop("shard")
@@ -66,13 +67,14 @@ def with_shard(
 
 def write_shards(
     rows: DataFrame, folder: str, shards: Shards, key: str = "doc_id", slots: int = DEFAULT_SLOTS
-) -> None:
+) -> DataFrame:
     """Write the rows as Parquet into a new `folder`, with a subfolder for each shard that has any.
 
-    A shard that a hot key makes large is written by several tasks.
+    A shard that a hot key makes large is written by several tasks. Returns the rows as read back.
     """
     placed = with_shard(rows, shards, key, slots)
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def _is_prime(number: int) -> bool:
