@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+All stages read texts whole, however long, and turn an empty table into an empty one. The first
+three pass any further columns on unchanged, whatever their names; the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,28 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 from vialflow.llm.mixing import mix
 from vialflow.llm.near_duplicates import drop_near_duplicates
 from vialflow.llm.packing import cut_pieces, place_pieces
-from vialflow.llm.quality import resample
-from vialflow.llm.queries import LANGUAGE_WEIGHTS, clean_text_model, language_classifier, read_table
+from vialflow.llm.queries import (
+    LANGUAGE_WEIGHTS,
+    language_classifier,
+    read_table,
+    select_clean_text,
+)
 from vialflow.storage import Scratch, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled as clean, which rejects junk and empty texts."""
-    return resample(docs, clean_text_model(docs, sf_dir)).kept
+    """Resample towards the documents labelled as clean, which rejects junk.
+
+    Null and blank texts go too. Repeated rows share their fate, and a tie at the last key is kept.
+    """
+    return select_clean_text(docs, sf_dir).kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that share 80% of their five-word shingles."""
+    """Keep the first of the documents that share 80% of their five-word shingles.
+
+    The smallest id wins and a null id loses. One of repeated rows stays, as do texts without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the abundant languages. No rate exceeds 1, which would bring duplicates back."""
+    """Thin out the abundant languages. No rate exceeds 1, which would bring duplicates back.
+
+    A null or empty text counts as one token of no particular language. Repeated rows share a draw.
+    """
     return mix(docs, language_classifier(spark, sf_dir), LANGUAGE_WEIGHTS, most_rate=1).documents
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    A null or empty text is its end token alone, and repeated rows are each packed. Equally long
+    pieces may take each other's places.
+    """
     return place_pieces(cut_pieces(docs))
 
 
