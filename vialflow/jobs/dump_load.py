@@ -38,7 +38,7 @@ def load_dumps(
 def _load_table(spark: SparkSession, path: str, name: str, draft: Draft) -> dict[str, int]:
     lines = read_dump(spark, path, TABLES[name])
     headed_files = lines.where("is_header").select("file").distinct().count()
-    if headed_files < max(Folder(spark, path).count_data_files(), 1):
+    if headed_files < max(Folder(spark, path).count(), 1):
         raise SchemaMismatch(f"a file of {path} does not have the header of {name}")
 
     is_rejected = F.col("problem").isNotNull()
