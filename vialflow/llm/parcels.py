@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
@@ -50,9 +51,12 @@ def from_parcels(rows: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarra
 
 def kinds_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number equal keys alike, in order of appearance. Also says which keys open a new kind."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(keys).view(np.uint8))]
-    width = pa.uint64() if keys.itemsize == 8 else pa.binary(keys.itemsize)
-    kind = pa.Array.from_buffers(width, len(keys), buffers).dictionary_encode().indices.to_numpy()
+    keys, width = np.ascontiguousarray(keys), keys.itemsize
+    if width <= 8:
+        kind, _ = pd.factorize(keys.view(f"u{width}"))
+    else:
+        values = pa.Array.from_buffers(pa.binary(width), len(keys), [None, pa.py_buffer(keys)])
+        kind = values.dictionary_encode().indices.to_numpy()
     return kind, np.diff(np.maximum.accumulate(kind), prepend=-1) > 0
 
 

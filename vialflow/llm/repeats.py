@@ -31,7 +31,7 @@ from vialflow.functions.numbers import or_zero
 from vialflow.llm.arrays import flatten, multipliers, offsets_of, scramble, to_binary
 from vialflow.llm.parcels import Route, from_parcels, kinds_of, short_lived_shuffles, to_parcels
 from vialflow.llm.words import split_words
-from vialflow.operators.joins import join_back, union_all
+from vialflow.operators.joins import join_back, probably_matching, surely_unmatched, union_all
 from vialflow.storage import Scratch, materialize
 from vialflow.workers import supply_package
 
@@ -66,10 +66,9 @@ def remove_repeated_passages(
     empty. Rows that repeat both id and text are one document, and each shows its result. Null ids
     come last, and different texts with one id are ordered by their hash.
     """
-    *narrowing, _ = _lengths_up_to(min_words)
-    with ExitStack() as steps:
-        steps.enter_context(short_lived_shuffles(documents.sparkSession))
-        levels = steps.enter_context(closing(_levels(documents, narrowing, min_words, chunk_bytes)))
+    levels = _levels(documents, _lengths_up_to(min_words)[:-1], min_words, chunk_bytes)
+    with short_lived_shuffles(documents.sparkSession), closing(levels):
+        # Longer windows cover no further word, so the search ends with those of `min_words`.
         candidates = next(stretches for _, stretches, is_last in levels if is_last)
         schema = f"doc_id bigint, text_hash bigint, removed {_SPANS}"
         spans = _search(candidates, min_words, _DECIDING, _later_spans, schema, chunk_bytes)
@@ -85,8 +84,10 @@ def remove_repeated_passages(
         .withField("n_removed", size)
         .withField("removed", removed)
     )
+    # Only the documents that may have a span are shuffled to it.
     rows = _identified(documents, F.struct("*").alias("row"))
-    cleaned = join_back(rows, spans, _DOCUMENT, "left").withColumn("cut", cut)
+    touched = join_back(probably_matching(rows, _DOCUMENT, spans), spans, _DOCUMENT, "left")
+    cleaned = union_all([touched, surely_unmatched(rows, _DOCUMENT, spans)]).withColumn("cut", cut)
     return cleaned.select(row.alias("row")).select("row.*")
 
 
