@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ def for_each(
     calls = {}
     with ThreadPoolExecutor(at_once) as pool:
         for name in names:
-            # Each call needs its own copy of the caller's job group and other local properties.
-            calls[name] = pool.submit(inheritable_thread_target(spark)(action), name)
+            # Each call needs its own copy of the caller's job group, and of its scratch space.
+            in_group = inheritable_thread_target(spark)(action)
+            calls[name] = pool.submit(copy_context().run, in_group, name)
     return {name: call.result() for name, call in calls.items()}

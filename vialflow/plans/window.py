@@ -67,6 +67,8 @@ class _NarrowedTables(Tables):
         return self._tables.lookup(kind)
 
     def _read(self, name: str) -> DataFrame:
+        if name not in (*self._id_ranges, *LARGE_DIMENSIONS):
+            return self._tables[name]
         return self._tables.narrowed(name, lambda rows: self._narrow(name, rows))
 
     def _narrow(self, name: str, rows: DataFrame) -> DataFrame:
@@ -74,8 +76,6 @@ class _NarrowedTables(Tables):
             owner = F.col("booking_id")
             in_range = rows.where(owner.between(*self._id_ranges[name]))
             return self._wanted.passed(in_range, _key_hash(name, owner))
-        if name not in LARGE_DIMENSIONS:
-            return rows
         if self._tables.is_bucketed:
             ids = self._bookings.select(link_to(name).alias("id")).distinct()
             return rows.join(ids, "id", "left_semi")

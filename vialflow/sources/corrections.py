@@ -15,6 +15,7 @@ from vialflow.functions.nulls import is_true
 from vialflow.sinks.batch_tables import UpsertTable
 from vialflow.sources.schemas import REPORT_TABLES, TABLES
 from vialflow.sources.tables import Tables
+from vialflow.storage import materialize
 
 Narrow = Callable[[DataFrame], DataFrame]
 
@@ -67,10 +68,15 @@ class ChangeLog:
 
 
 class CorrectedTables(Tables):
-    """Copied tables with a log of changes laid over them. The copy is never rewritten."""
+    """Copied tables with a log of changes laid over them. The copy is never rewritten.
 
-    def __init__(self, copied: Tables, log: ChangeLog):
+    If they are `stored`, what is read of a changed table is worked out once and kept. That suits
+    small and narrowed tables, and keeps a plan that joins many of them as plain as without changes.
+    """
+
+    def __init__(self, copied: Tables, log: ChangeLog, stored: bool = False):
         super().__init__(copied.spark)
+        self._stored = stored
         self._copied, self._log, self._changed = copied, log, log.tables()
 
     def narrowed(self, name: str, narrow: Narrow) -> DataFrame:
@@ -79,7 +85,8 @@ class CorrectedTables(Tables):
             return rows
         changes = self._log.read(name, narrow)
         unchanged = rows.join(changes.select("key"), _key_text(name) == F.col("key"), "left_anti")
-        return unchanged.unionByName(changes.where(~F.col("deletes")).select(*TABLES[name]))
+        rows = unchanged.unionByName(changes.where(~F.col("deletes")).select(*TABLES[name]))
+        return materialize(rows, name) if self._stored else rows
 
     def _read(self, name: str) -> DataFrame:
         return self.narrowed(name, lambda rows: rows)

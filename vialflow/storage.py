@@ -32,8 +32,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = str(uri).rstrip("/")
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = _java(spark, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -100,6 +99,11 @@ class Folder:
         return self._new_path(self / name)
 
 
+def _java(spark: SparkSession, name: str):
+    """A Java class. Asked for by its whole name, it takes one call instead of one for each part."""
+    return getattr(spark._jvm, name)
+
+
 def _put_if_absent(files, path, content: bytes, is_explicit: bool) -> None:
     builder = files.createFile(path).overwrite(False)
     if is_explicit:
@@ -140,8 +144,7 @@ class OwnFolder(Folder):
 
 def read_tail(spark: SparkSession, uri: str, size: int) -> bytes:
     """The last `size` bytes of the file with this encoded URI, or all of a shorter one."""
-    hadoop, java = spark._jvm.org.apache.hadoop, spark._jvm.java
-    path = hadoop.fs.Path(java.net.URI(uri))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     with closing(files.open(path)) as stream:
         stream.seek(max(files.getFileStatus(path).getLen() - size, 0))

@@ -18,7 +18,7 @@ from vialflow.plans.report import REPORT_HEADERS, REPORT_ORDER, report_rows
 from vialflow.plans.window import StoredWindow, store_window
 from vialflow.sinks.batch_tables import AppendTable, UpsertTable
 from vialflow.sources.corrections import ChangeLog, CorrectedTables, as_changes
-from vialflow.sources.schemas import CORRECTION_FEEDS
+from vialflow.sources.schemas import BOOKING_TABLES, CORRECTION_FEEDS
 from vialflow.storage import materialize, transient_results
 from vialflow.streaming import reverse_index
 from vialflow.streaming.feeds import Feeds
@@ -140,7 +140,7 @@ class _LiveReport:
         # A booking that was moved into the window comes from the log, but its test rows still lie
         # under its old date.
         dated = CorrectedTables(copied.between(run_date, run_date + timedelta(days=1)), self._log)
-        tables = CorrectedTables(copied, self._log)
+        tables = CorrectedTables(copied, self._log, stored=True)
 
         def bookings(name: str, source: str) -> DataFrame:
             if affected is None:
@@ -151,7 +151,9 @@ class _LiveReport:
             return rows.select(F.lit(source).alias("source"), "*")
 
         listed = union_all(bookings(name, source) for name, source in self._sources.items())
-        return store_window(listed.where(in_date_window(F.col("booking_date"), run_date)), tables)
+        window = store_window(listed.where(in_date_window(F.col("booking_date"), run_date)), tables)
+        window.tables.require(set(self._log.tables()) - set(BOOKING_TABLES))
+        return window
 
     def _listed(self, window: StoredWindow, run_date: date) -> DataFrame:
         tests = all_test_rows(window.tables, self._sources.values())
