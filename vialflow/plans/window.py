@@ -35,14 +35,14 @@ def store_window(bookings: DataFrame, tables: Tables) -> StoredWindow:
     source = F.col("source")
     ids = {name: F.when(source == own, F.col("id")) for name, own in TEST_ROW_SOURCES.items()}
     links = {name: link_to(name) for name in LARGE_DIMENSIONS}
-    survey = Observation()
-    surveyed = bookings.coalesce(MOST_OBSERVED_TASKS).observe(
-        survey,
+    figures = Observation()
+    observed = bookings.coalesce(MOST_OBSERVED_TASKS).observe(
+        figures,
         sum(map(F.approx_count_distinct, links.values()), F.count("*")).alias("keys"),
         *[heavy_hitters(link).alias(name) for name, link in links.items()],
         *[F.struct(F.min(own), F.max(own)).alias(name) for name, own in ids.items()],
     )
-    stored, found = materialize(surveyed, "window"), survey.get
+    stored, found = materialize(observed, "window"), figures.get
 
     keys = [F.when(link.isNotNull(), _key_hash(name, link)) for name, link in (links | ids).items()]
     wanted = bloom_filter(stored, F.explode(F.array_compact(F.array(*keys))), found["keys"])
