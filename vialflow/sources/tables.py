@@ -60,9 +60,9 @@ class Tables(ABC):
         """The rows that `narrow` picks by their key, dropping the others as early as possible."""
         return narrow(self[name])
 
-    def require(self, names: Iterable[str]) -> None:
+    def require(self, names: Iterable[str], at_once: int = len(TABLES)) -> None:
         """Open these tables side by side, so that a job fails before it has done any work."""
-        for_each(self.spark, names, self.__getitem__, at_once=len(TABLES))
+        for_each(self.spark, names, self.__getitem__, at_once)
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:

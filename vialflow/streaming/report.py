@@ -152,7 +152,7 @@ class _LiveReport:
 
         listed = union_all(bookings(name, source) for name, source in self._sources.items())
         window = store_window(listed.where(in_date_window(F.col("booking_date"), run_date)), tables)
-        window.tables.require(set(self._log.tables()) - set(BOOKING_TABLES))
+        window.tables.require(set(self._log.tables()) - set(BOOKING_TABLES), at_once=2)
         return window
 
     def _listed(self, window: StoredWindow, run_date: date) -> DataFrame:
