@@ -8,6 +8,7 @@ column. Here each file is judged by itself, and only its last kilobytes are read
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from itertools import takewhile
 from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
@@ -162,13 +163,16 @@ def _judge_all(
 def _judge(table: str, file: str, footer: pq.FileMetaData) -> Iterator[Finding]:
     types = {field.name.lower(): field.type for field in footer.schema.to_arrow_schema()}
     places = {footer.schema.column(at).path.lower(): at for at in range(footer.num_columns)}
-    folders = file.lower().split("/")[:-1]
-    in_folder_names = {folder.partition("=")[0] for folder in folders if "=" in folder}
+    in_folder_names = _folder_columns(table, file)
     for column, declared in DECLARED[table].items():
         found, nulls = None, None
-        if column in types:
+        if column in places:
+            # Spark stores its zoned timestamps as INT96, which PyArrow shows without a zone.
+            is_zoned = footer.schema.column(places[column]).physical_type == "INT96"
+            found = "timestamp" if is_zoned else _spark_type(types[column])
+            nulls = _null_count(footer, places[column])
+        elif column in types:
             found = _spark_type(types[column])
-            nulls = _null_count(footer, places[column]) if column in places else None
         elif column in in_folder_names:
             found = declared
         fits = found == declared or found in _WIDENED.get(declared, ())
@@ -176,7 +180,19 @@ def _judge(table: str, file: str, footer: pq.FileMetaData) -> Iterator[Finding]:
         yield Finding(table, column, status, found, file, footer.num_rows, nulls)
 
 
+def _folder_columns(table: str, file: str) -> set[str]:
+    """The columns that the folders within a table name. Spark ignores any folder above it."""
+    *folders, name = file.lower().split("/")
+    if name == f"{table}.parquet" and name not in folders:
+        return set()
+    within = takewhile(lambda folder: "=" in folder, reversed(folders))
+    return {folder.partition("=")[0] for folder in within}
+
+
 def _spark_type(kind: pa.DataType) -> str:
+    """Spark's name for a type, or PyArrow's for one that Spark cannot read."""
+    if pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return str(kind)
     try:
         return from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
     except PySparkTypeError:
