@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.landing import report_on
 from tests.support import (
+    assert_same_rows,
     change,
     final_plan,
     records,
@@ -16,11 +18,13 @@ from tests.support import (
     write_table,
     write_tables,
 )
+from vialflow.filesystems import common_location
 from vialflow.jobs.backfill import rebuild_month
 from vialflow.jobs.layout import partition_by_date
 from vialflow.plans.report import booked_test_lines, booking_report
 from vialflow.presets import RUN_DATE
-from vialflow.sinks.dataset import Dataset
+from vialflow.sinks.dataset import Dataset, superseded_folders
+from vialflow.sinks.date_folders import UNDATED, read_date_folders, write_date_folders
 from vialflow.sources import tables
 from vialflow.sources.schemas import REPORT_TABLES, IncompleteSource
 from vialflow.streaming.feeds import Feeds
@@ -92,6 +96,62 @@ def test_a_later_copy_can_keep_the_archive_as_it_is(spark, tmp_path, target):
     assert rows_of(booking_report(spark, target, RUN_DATE), "tests") == [("TSH",)] * 3
 
 
+def dates_written(target: str, run: int, table: str) -> set[str]:
+    folders = Path(target).glob(f"data/{run:012d}-*/{table}/*=*")
+    return {folder.name.partition("=")[2] for folder in folders}
+
+
+def test_a_later_copy_rewrites_just_the_dates_that_a_moved_booking_touches(spark, tmp_path, target):
+    partition_by_date(spark, source_with(tmp_path, 20), target)
+    source, days = source_with(tmp_path / "later", 20), {day: day for day in range(-20, 1)}
+    days[-19] = 1
+    moved = records("id booking_date", *[(n, RUN_DATE + timedelta(day)) for n, day in days.items()])
+    write_table(Path(source, "history_bookings.parquet"), "history_bookings", moved)
+    partition_by_date(spark, source, target)
+
+    left, entered = (str(RUN_DATE + timedelta(day)) for day in (-19, 1))
+    assert dates_written(target, 2, "history_bookings") == {entered}
+    assert dates_written(target, 2, "history_booking_tests") == {entered}
+    assert not dates_written(target, 2, "booking*")
+    assert (-19, "CBC") in rows_of(booking_report(spark, target, RUN_DATE), "id", "tests")
+
+    opened = tables.open_tables(spark, target)
+    in_use = {common_location(file) for name in REPORT_TABLES for file in opened[name].inputFiles()}
+    superseded = superseded_folders(spark, target)
+    spent = {str(file) for folder in superseded for file in Path(folder).rglob("*.parquet")}
+    assert spent == set(map(str, Path(target).rglob("*.parquet"))) - in_use
+    assert sum(folder.endswith(left) for folder in superseded) == 2
+
+
+def test_every_kind_of_change_is_noticed_but_another_order_is_none(spark, target):
+    schema, dataset = "a int, b int, day date", Dataset(spark, target)
+
+    def store(rows):
+        table = spark.createDataFrame(rows, "a int, b int, day string")
+        with dataset.publish() as draft:
+            write_date_folders(draft, "t", table.selectExpr("a", "b", "date(day) AS day"), "day", [])
+        stored = read_date_folders(spark.read.schema(schema), dataset.current(), "t")
+        assert_same_rows(rows_of(stored.selectExpr("a", "b", "string(day)")), rows)
+        return dates_written(target, draft.number, "t")
+
+    same, shifted, swapped, gone = (f"2025-01-0{day}" for day in range(1, 5))
+    steady = [(1, 2, same), (3, 4, same)]
+    store([*steady, (1, None, shifted), *[(1, 1, swapped)] * 2, (1, 1, gone), (1, 1, None)])
+    later = [*steady[::-1], (None, 1, shifted), *[(2, 2, swapped)] * 2, (1, 1, "+10000-01-01")]
+    assert store([*later, (1, 1, None)]) == {shifted, swapped, "+10000-01-01"}
+    assert store([*later, *[(1, 1, None)] * 2]) == {UNDATED}
+    assert not store(steady) and not store([])
+
+
+def test_a_copy_that_is_brought_up_to_date_equals_its_source(spark, tmp_path, awkward, target):
+    partition_by_date(spark, awkward, target)
+    fewer = {name: rows[2:] for name, rows in awkward_tables(seed=0).items()}
+    source = tables.open_tables(spark, write_tables(tmp_path, **fewer))
+    copied = tables.open_tables(spark, partition_by_date(spark, source, target))
+    for name in REPORT_TABLES:
+        assert_same_rows(rows_of(copied[name]), rows_of(source[name]))
+
+
 def test_a_booking_moved_into_the_live_report_brings_its_tests_along(spark, tmp_path, target):
     partition_by_date(spark, source_with(tmp_path, 3), target)
     moved = change(1, 2, "update", "2025-02-28 16:00", booking_date=RUN_DATE)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from vialflow.concurrency import for_each
 from vialflow.operators.skew import salted_look_up
 from vialflow.sinks.dataset import Dataset
+from vialflow.sinks.date_folders import write_date_folders
 from vialflow.sources.schemas import (
     BOOKING_TABLES,
     LARGE_DIMENSIONS,
     REPORT_TABLES,
     TEST_ROW_OWNERS,
 )
-from vialflow.sources.tables import DATED_TABLES, Source, Tables, open_tables
+from vialflow.sources.tables import Source, Tables, open_tables
 from vialflow.storage import transient_results
 
 # Test rows whose booking ids agree in all but these lowest bits are stored together.
@@ -30,26 +31,23 @@ def partition_by_date(
     only the folders of its own days, however long the archive is. Within a folder the rows are in
     order of booking, and a busy day is written by several tasks. It needs no catalog.
 
-    `only` copies just some tables and keeps the others as they were, such as the archive on a day
-    when nothing was archived. Bookings and their test rows are always copied together.
+    Run it again to bring `target` up to date: just the dates whose rows have changed are rewritten,
+    however long ago they lie. `only` reads just some tables and keeps the others as they were, such
+    as the archive on a day when nothing was archived. Bookings and their test rows go together.
     """
     tables, copied = open_tables(spark, source), set(only)
     if unknown := copied - set(REPORT_TABLES):
         raise ValueError(f"the report has no table {', '.join(sorted(unknown))}")
     for pair in TEST_ROW_OWNERS.items():
         copied.update(pair if copied.intersection(pair) else ())
-    dated = [*BOOKING_TABLES, *TEST_ROW_OWNERS]
 
     def store(name: str) -> None:
-        rows = tables[name]
-        path = draft.add(name, rows.schema)
-        if name not in dated:
-            return rows.write.parquet(path)
-        order = ["booking_date", rows.columns[0]]
-        if name in TEST_ROW_OWNERS:
-            rows = dated_tests[name]
-        rows = rows.hint("rebalance", "booking_date").sortWithinPartitions(order)
-        rows.write.partitionBy("booking_date").parquet(path)
+        if name in BOOKING_TABLES:
+            write_date_folders(draft, name, tables[name], "booking_date", ["id"])
+        elif name in TEST_ROW_OWNERS:
+            write_date_folders(draft, name, dated_tests[name], "booking_date", ["booking_id"])
+        else:
+            draft.write(name, tables[name])
 
     with transient_results(spark), Dataset(spark, target).publish() as draft:
         draft.keep(name for name in draft.previous.parts if name not in copied)
@@ -57,7 +55,6 @@ def partition_by_date(
         tables.require(missing)
         dated_tests = {name: _with_date(tables, name) for name in TEST_ROW_OWNERS.keys() & missing}
         for_each(spark, missing, store)
-        draft.facts[DATED_TABLES] = dated
     return target
 
 

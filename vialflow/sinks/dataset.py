@@ -21,7 +21,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import count
-from typing import Any, TypedDict
+from pathlib import PurePosixPath
+from typing import Any, NotRequired, TypedDict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,9 +42,17 @@ class NotPublished(LookupError):
     """A dataset has no such part, or nothing has been published to it yet."""
 
 
+class DateFolder(TypedDict):
+    folder: str
+    checksum: str
+
+
 class Part(TypedDict):
+    """A table in `folder`, or in those of its `dates`, which earlier runs may have written."""
+
     folder: str
     schema: str
+    dates: NotRequired[dict[str, DateFolder]]
 
 
 @dataclass(frozen=True)
@@ -160,13 +169,30 @@ class Dataset:
                 raise Overtaken(f"another run has published to {self.root.uri}") from error
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned runs. A draft still being written is not listed."""
-        version = self.current()
-        used = {part["folder"].split("/")[1] for part in version.parts.values()}
+        """Folders of superseded or abandoned runs. A draft still being written is not listed.
+
+        Of a run whose parts or dates are still used in part, the folders of the others are listed.
+        """
+        version, used = self.current(), set()
+        for part in version.parts.values():
+            stored = part["dates"].values() if "dates" in part else [part]
+            used.update(own["folder"] for own in stored)
+        partly_used = {str(above) for folder in used for above in PurePosixPath(folder).parents}
+
+        def unused_within(folder: str) -> Iterator[str]:
+            if folder in used:
+                return
+            if folder not in partly_used:
+                yield self.root / folder
+                return
+            for name in self.root.names(f"{folder}/[^._]*"):
+                yield from unused_within(f"{folder}/{name}")
+
         return [
-            self.root / f"data/{name}"
-            for name in self.root.names("data/*")
-            if name not in used and int(name.partition("-")[0]) <= version.number
+            folder
+            for run in self.root.names("data/*")
+            if int(run.partition("-")[0]) <= version.number
+            for folder in unused_within(f"data/{run}")
         ]
 
 

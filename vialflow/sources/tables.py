@@ -3,16 +3,17 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from copy import copy
-from datetime import date
+from datetime import date, timedelta
 from os import PathLike
 from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.concurrency import for_each
 from vialflow.sinks.dataset import Dataset
+from vialflow.sinks.date_folders import has_date_folders, read_date_folders
 from vialflow.sources.footers import require_sound_files
 from vialflow.sources.schemas import (
     BOOKING_TABLES,
@@ -25,9 +26,6 @@ from vialflow.sources.schemas import (
 )
 from vialflow.storage import Folder
 
-# The fact under which a dataset lists its tables that have a folder for each booking date.
-DATED_TABLES = "dated_tables"
-
 
 class Tables(ABC):
     """The source tables by name, each with its declared columns and types.
@@ -82,26 +80,19 @@ class ParquetTables(Tables):
         super().__init__(spark)
         self._checked = set() if checked is None else checked
         self._published = Dataset(spark, folder).current()
-        self._days: range | None = None
+        self._days: list[str] | None = None
 
     def between(self, first: date, last: date) -> Self:
         """Of a table with a folder for each `booking_date`, the others are not even listed."""
+        days = [str(first + timedelta(days=later)) for later in range((last - first).days + 1)]
         dated = copy(self)
-        dated._opened, dated._days = {}, range(first.toordinal(), last.toordinal() + 1)
+        dated._opened, dated._days = {}, days
         return dated
 
     def unchecked(self, name: str) -> DataFrame:
         """A table whose files may lack columns, which then read as null."""
-        parts = [self._published.path(part) for part in self._published.named(name)]
-        paths = parts or [self._published.root / f"{name}.parquet"]
-        reader = self.spark.read.schema(ddl(DECLARED[name]))
-        if self._days is not None and self._has_date_folders(name, paths):
-            folder = Folder(self.spark, paths[0])
-            days = (f"booking_date={date.fromordinal(day)}" for day in self._days)
-            paths = [folder / day for day in days if folder.exists(day)]
-            reader = reader.option("basePath", folder.uri)
         try:
-            rows = reader.parquet(*paths)
+            rows = self._scan(self.spark.read.schema(ddl(DECLARED[name])), name)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise IncompleteSource([name]) from error
@@ -116,8 +107,21 @@ class ParquetTables(Tables):
         self._checked.update(files)
         return rows
 
-    def _has_date_folders(self, name: str, paths: list[str]) -> bool:
-        if len(paths) > 1 or name not in self._published.facts.get(DATED_TABLES, BOOKING_TABLES):
+    def _scan(self, reader: DataFrameReader, name: str) -> DataFrame:
+        if has_date_folders(self._published, name):
+            return read_date_folders(reader, self._published, name, self._days)
+        parts = [self._published.path(part) for part in self._published.named(name)]
+        paths = parts or [self._published.root / f"{name}.parquet"]
+        if self._days is not None and self._is_dated_elsewhere(name, paths):
+            folder = Folder(self.spark, paths[0])
+            days = (f"booking_date={day}" for day in self._days)
+            paths = [folder / day for day in days if folder.exists(day)]
+            reader = reader.option("basePath", folder.uri)
+        return reader.parquet(*paths)
+
+    def _is_dated_elsewhere(self, name: str, paths: list[str]) -> bool:
+        """Whether these are bookings that another program has stored in date folders."""
+        if len(paths) > 1 or name not in BOOKING_TABLES:
             return False
         return Folder(self.spark, paths[0]).count("booking_date=*") > 0
 
