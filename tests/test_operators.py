@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, rows_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    shuffled_rows,
+    started_jobs,
+)
 from vialflow.operators import set_similarity
 from vialflow.operators.allotment import allot
 from vialflow.operators.components import connected_components
@@ -80,6 +87,13 @@ def test_a_large_group_is_spread_over_tasks(skewed, configure):
     assert max(Counter(task for key, _, task in placed if key == 0).values()) < 500
 
 
+def test_small_groups_cost_their_count_and_then_a_single_shuffle(spark, skewed):
+    with started_jobs(spark) as jobs:
+        groups = ordered_groups(skewed, ["key"], ["id"], drop_copies=True)
+    numbered = groups.with_previous("before", F.col("value")).with_running_count("nth").rows
+    assert len(jobs) <= 3 and [rows for _, rows in shuffled_rows(numbered)] == [3000]
+
+
 def test_a_salted_look_up_equals_a_plain_one_and_spreads_hot_links(spark, skewed, configure):
     configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
     names = spark.range(150).selectExpr("id", "concat('no. ', id) AS name")

@@ -21,21 +21,25 @@ class OrderedGroups:
 
     A plain window sorts a whole group in one task, which suits only the small groups. A large one
     is cut into consecutive blocks. The window runs within each block, and a table with one row per
-    block carries values across the cuts, so results equal the plain window's.
+    block carries values across the cuts, so results equal the plain window's. Where no group is
+    large there are no blocks, and the plan is the plain window's too.
     """
 
     _small: DataFrame
-    _blocks: DataFrame
+    _blocks: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[str]
 
     @property
     def rows(self) -> DataFrame:
+        if self._blocks is None:
+            return self._small
         return self._small.unionByName(self._blocks.drop(_BLOCK))
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the rows or add columns to them, keeping the groups and their order."""
-        return replace(self, _small=step(self._small), _blocks=step(self._blocks))
+        blocks = None if self._blocks is None else step(self._blocks)
+        return replace(self, _small=step(self._small), _blocks=blocks)
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null `value` among the earlier rows of the group."""
@@ -81,9 +85,11 @@ class OrderedGroups:
 
         That may use `_carry`, which is the window `carry` over the blocks' `summary` aggregates.
         """
+        small = add(self._small, Window.partitionBy(*self._keys).orderBy(*self._order))
+        if self._blocks is None:
+            return replace(self, _small=small)
         block = [*self._keys, _BLOCK]
         summaries = self._blocks.groupBy(*block).agg(summary.alias("_carry"))
-        small = add(self._small, Window.partitionBy(*self._keys).orderBy(*self._order))
         blocks = add(self._blocks, Window.partitionBy(*block).orderBy(*self._order))
         blocks = join_back(blocks, summaries.withColumn("_carry", carry), block)
         return replace(self, _small=small, _blocks=blocks.withColumns(carried).drop("_carry"))
@@ -107,15 +113,20 @@ def ordered_groups(
     superset of the rows; they decide only how the work is divided.
     """
     large = large_groups(rows if sized_by is None else sized_by, keys)
-    small = join_back(rows, large, keys, "left_anti")
-    split = join_back(rows, large, keys, "left_semi")
+    small, blocks = rows, None
+    if not large.isEmpty():
+        small, split = (join_back(rows, large, keys, how) for how in ("left_anti", "left_semi"))
+        blocks = _in_blocks(split.distinct() if drop_copies else split, [*keys, *order])
     if drop_copies:
         # Partitioning first lets the removal of copies and the window share one shuffle.
-        small, split = small.repartition(*keys).distinct(), split.distinct()
+        small = small.repartition(*keys).distinct()
+    return OrderedGroups(small, blocks, keys, order)
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     block = quotient(F.monotonically_increasing_id(), group_row_limit(rows.sparkSession))
     # Range bounds differ from one evaluation to the next, so the blocks are fixed in storage.
-    blocks = materialize(split.orderBy(*keys, *order).withColumn(_BLOCK, block), "blocks")
-    return OrderedGroups(small, blocks, keys, order)
+    return materialize(rows.orderBy(*order).withColumn(_BLOCK, block), "blocks")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
