@@ -3,15 +3,18 @@
 import json
 import subprocess
 import sys
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, records, rows_of, write_tables
-from vialflow.jobs.refresh import read_report, refresh_report
+from tests.landing import Landing, report_on
+from tests.support import assert_same_rows, change, records, rows_of, write_tables
+from vialflow.jobs.refresh import draft_sheet, read_report, refresh_report
 from vialflow.plans.report import REPORT_HEADERS
+from vialflow.presets import RUN_DATE
+from vialflow.sinks.dataset import COMMITS, Dataset
 from vialflow.sinks.signposts import DUCKDB_SIGNPOST, SPARK_SIGNPOST
 
 OTHER_PROGRAM = """
@@ -56,3 +59,70 @@ def test_one_name_always_gives_the_last_published_sheet(spark, tmp_path, read):
     refresh_report(spark, source, target, date(2030, 1, 1))
     assert shown() == 0
     assert signposts == {file: file.stat().st_mtime_ns for file in Path(target).glob("*.sql")}
+
+
+def test_only_the_newest_commit_is_read(spark, awkward, target):
+    refresh_report(spark, awkward, target, date(2030, 1, 1))
+    newest = refresh_report(spark, awkward, target, RUN_DATE)
+    # Deliberately corrupted for the test: DuckDB refuses to read what is not UTF-8.
+    min(Path(target, COMMITS).glob("0*.json")).write_bytes(b"\xff" * 9)
+    assert len(through_duckdb(spark, target)[1]) == newest.rows > 0
+    other = spark.newSession()
+    other.sql(Path(target, SPARK_SIGNPOST).read_text())
+    assert other.table("sheet_commits").count() == 1
+    assert other.table("sheet").count() == newest.rows
+
+
+@pytest.fixture
+def landing(spark, tmp_path, configure):
+    """A booking today and one tomorrow, of a customer who is made up for the test."""
+    configure({"spark.sql.shuffle.partitions": 2})
+    landing, days = Landing(spark, tmp_path), [RUN_DATE, RUN_DATE + timedelta(days=1)]
+    landing.deliver(
+        bookings=records("id booking_date customer_id", (1, days[0], 7), (2, days[1], 7)),
+        customers=records("id mobile_number", (7, "0000000001")),
+    )
+    return landing
+
+
+def test_the_live_report_shows_corrections_and_midnight_under_that_name(spark, tmp_path, landing):
+    sheet = f"{tmp_path}/sheet"
+
+    def shown_after(today, **arriving):
+        landing.run(report_on(today, sheet=sheet), **arriving)
+        header, rows = through_duckdb(spark, sheet)
+        return [(row[0], row[header.index("Mobile Number")]) for row in rows]
+
+    shown_after(RUN_DATE, customers_corrections=[])
+    refresh_report(spark, landing.source, f"{tmp_path}/refreshed", RUN_DATE)
+    assert through_duckdb(spark, sheet) == through_duckdb(spark, f"{tmp_path}/refreshed")
+    corrected = records("id version op mobile_number", (7, 1, "update", "09"))
+    assert shown_after(RUN_DATE, customers_corrections=corrected) == [("1", "09"), ("2", "09")]
+    assert shown_after(RUN_DATE + timedelta(days=1)) == [("2", "09")]
+    assert Dataset(spark, sheet).current().number == 3
+
+
+def test_a_live_sheet_catches_up_after_a_stop_and_after_being_overtaken(
+    spark, tmp_path, landing, monkeypatch
+):
+    sheet = f"{tmp_path}/sheet"
+    job = report_on(RUN_DATE, sheet=sheet)
+
+    def run_drafting_with(drafting, **arriving):
+        monkeypatch.setattr("vialflow.streaming.report.draft_sheet", drafting)
+        landing.run(job, **arriving)
+        return sorted(number for (number,) in rows_of(read_report(spark, sheet), "id"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    def let_a_refresh_overtake(*arguments):
+        draft_sheet(*arguments)
+        refresh_report(spark, landing.source, sheet, date(2030, 1, 1))
+
+    with pytest.raises(InterruptedError):
+        run_drafting_with(stop)
+    assert run_drafting_with(draft_sheet) == ["1", "2"]
+    deleted = [change(1, 1, "delete", "2025-02-28 16:00")]
+    assert run_drafting_with(let_a_refresh_overtake, booking_changes=deleted) == []
+    assert run_drafting_with(draft_sheet) == ["2"]

@@ -1,5 +1,6 @@
 """The report and parts of it, kept current instead of being rebuilt."""
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.clock import in_date_window, resolve_date, slot_label
+from vialflow.jobs.refresh import draft_sheet
 from vialflow.operators.joins import matching_rows, union_all
 from vialflow.plans import links
 from vialflow.plans.bookings import BOOKING_KEY, LIVE, all_test_rows
@@ -17,6 +19,7 @@ from vialflow.plans.changes import changed_after, is_insert
 from vialflow.plans.report import REPORT_HEADERS, REPORT_ORDER, report_rows
 from vialflow.plans.window import StoredWindow, store_window
 from vialflow.sinks.batch_tables import AppendTable, UpsertTable
+from vialflow.sinks.dataset import Dataset, Overtaken
 from vialflow.sources.corrections import ChangeLog, CorrectedTables, as_changes
 from vialflow.sources.schemas import BOOKING_TABLES, CORRECTION_FEEDS
 from vialflow.storage import materialize, transient_results
@@ -24,6 +27,8 @@ from vialflow.streaming import reverse_index
 from vialflow.streaming.feeds import Feeds
 from vialflow.streaming.job import StreamJob, cached, each_batch
 
+log = logging.getLogger(__name__)
+
 _REPORT_COLUMNS = ["source", *REPORT_HEADERS]
 
 
@@ -34,6 +39,7 @@ def live_report(
     brand: str = rules.DEFAULT_BRAND,
     clock: Callable[[], date] | None = None,
     with_archive: bool = True,
+    sheet: str | None = None,
 ) -> StreamJob:
     """The report, from the tables as of `copied_at` and the later changes, for the current date.
 
@@ -45,11 +51,15 @@ def live_report(
     When the `clock`, by default today's date, moves on, the whole window is rebuilt, even if no
     change arrives. The newest change of every row is kept for that, and so that an older one that
     arrives later has no effect. Without the archive, the result is the live half of the report.
+
+    `sheet` names a target like that of `refresh_report`, with the same fixed names for readers. The
+    whole report is published there after each batch and at midnight, from the rows that are kept.
     """
     clock = clock or partial(resolve_date, feeds.spark, None)
     corrected = feeds.corrected_tables()
-    report = _LiveReport(feeds, target, copied_at, brand, clock, with_archive, corrected)
+    report = _LiveReport(feeds, target, copied_at, brand, clock, with_archive, corrected, sheet)
     report.follow_the_date()
+    report.show_sheet()
     of_bookings = feeds.stream("booking_changes").where(changed_after(copied_at))
     changes = [as_changes(feeds.stream(CORRECTION_FEEDS[name]), name) for name in corrected]
     changes.append(as_changes(of_bookings, "bookings", version="change_id"))
@@ -61,7 +71,8 @@ class _LiveReport:
     """The three tables of a live report, which are committed in this order.
 
     The `log` of changes is the truth. The `index` always covers the `rows`, and both can be rebuilt
-    from the log at any time, so a batch that is stopped between commits is simply done again.
+    from the log at any time, so a batch that is stopped between commits is simply done again. The
+    sheet, if there is one, comes last and records which version of the rows it shows.
     """
 
     def __init__(
@@ -73,12 +84,14 @@ class _LiveReport:
         clock: Callable[[], date],
         with_archive: bool,
         corrected: list[str],
+        sheet: str | None,
     ):
         self._feeds, self._brand, self._clock = feeds, brand, clock
         self._sources = reverse_index.BOOKING_SOURCES if with_archive else {"bookings": LIVE}
         self._log = ChangeLog(feeds.spark, f"{target}/changed")
         self._index = AppendTable(feeds.spark, f"{target}/index", reverse_index.ENTRY_KEY)
         self._rows = UpsertTable(feeds.spark, f"{target}/report", BOOKING_KEY)
+        self._sheet = Dataset(feeds.spark, sheet) if sheet else None
         self._is_indexed = bool(corrected)
         self._settings = {
             "copied_at": copied_at.isoformat(),
@@ -108,6 +121,21 @@ class _LiveReport:
                     self._index.replace(entries, self._index.next_batch(), **facts)
                 self._rows.replace(self._listed(window, today), self._rows.next_batch(), **facts)
             self._shown = today
+            self.show_sheet()
+
+    def show_sheet(self) -> None:
+        """Publish the rows as the sheet, unless it shows them already."""
+        if not self._sheet:
+            return
+        *_, newest = self._rows.dataset.current().parts.values()
+        if self._sheet.current().facts.get("shows") == newest["folder"]:
+            return
+        try:
+            with self._sheet.publish() as draft:
+                draft_sheet(draft, self.read().drop("source"))
+                draft.facts["shows"] = newest["folder"]
+        except Overtaken as reason:
+            log.warning("the sheet waits for the next batch: %s", reason)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         with self._writing:
@@ -133,6 +161,7 @@ class _LiveReport:
             left = changed.join(window.bookings, BOOKING_KEY, "left_anti")
             rows = union_all([self._listed(window, self._shown), left])
             self._rows.upsert(rows, self._rows.next_batch(), F.isnull("booking_date"), **facts)
+            self.show_sheet()
 
     def _window(self, run_date: date, affected: DataFrame | None = None) -> StoredWindow:
         """The bookings that the report lists now, or those of them that are `affected`."""
