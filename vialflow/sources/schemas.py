@@ -98,7 +98,7 @@ DECLARED = TABLES | {
 
 
 class SchemaMismatch(ValueError):
-    """An input does not have the columns that are declared for it."""
+    """An input does not have the columns or the layout that are declared for it."""
 
 
 class IncompleteSource(SchemaMismatch):
@@ -118,6 +118,16 @@ class MistypedSource(SchemaMismatch):
         self.found = dict(found)
 
 
+class UnreadFiles(SchemaMismatch):
+    """A table has files, such as `name`, in a place where Spark would pass over them."""
+
+    def __init__(self, table: str, name: str):
+        super().__init__(
+            f"{name} of {table} would not be read; a table's files must all lie directly in its"
+            " folder, or all in folders named column=value"
+        )
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """`columns` as a schema that Spark's readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

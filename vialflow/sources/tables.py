@@ -21,6 +21,7 @@ from vialflow.sources.schemas import (
     LOOKUP_KINDS,
     TABLES,
     IncompleteSource,
+    UnreadFiles,
     ddl,
     require_columns,
 )
@@ -73,7 +74,7 @@ class ParquetTables(Tables):
     A dataset is pinned to the version that is current now, so all tables belong together even if
     another version is published while a job runs. Opening a table checks the names and types in
     the footer of every file that Spark will read for it, except for those that are `checked`
-    already, and adds them to that set.
+    already, and adds them to that set. A table with files that Spark would not find is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, checked: set[str] | None = None):
@@ -101,6 +102,8 @@ class ParquetTables(Tables):
         return rows if rows.columns == list(DECLARED[name]) else rows.select(*DECLARED[name])
 
     def _read(self, name: str) -> DataFrame:
+        if not self._published.named(name):
+            _require_one_layout(name, Folder(self.spark, self._published.root / f"{name}.parquet"))
         rows = self.unchecked(name)
         files = [file for file in rows.inputFiles() if file not in self._checked]
         require_sound_files(self.spark, name, files)
@@ -126,6 +129,17 @@ class ParquetTables(Tables):
         return Folder(self.spark, paths[0]).count("booking_date=*") > 0
 
 
+def _require_one_layout(table: str, folder: Folder) -> None:
+    """Spark silently skips a plain subfolder, and plain files beside `column=value` folders."""
+    unread = []
+    if not (partitions := folder.count("[^._]*=*")):
+        unread = folder.names("[^._]*/[^._]*")
+    elif partitions < folder.count():
+        unread = [name for name in folder.names("[^._]*") if "=" not in name]
+    if unread:
+        raise UnreadFiles(table, unread[0])
+
+
 class CatalogTables(Tables):
     """Tables in a database of Spark's catalog, laid out as `jobs.layout` does it."""
 
