@@ -11,7 +11,7 @@ from tests.llm.corpora import BROKEN_VECTORS, labelled_vectors
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, shuffled_rows, types_of
 from vialflow.llm import vector_codes
 from vialflow.llm.queries import compressed_vectors, read_table
-from vialflow.llm.vector_codes import train_codebooks
+from vialflow.llm.vector_codes import read_codes, train_codebooks, write_codes
 
 
 def plain_lloyd(vectors, parts=8, entries=16, rounds=6):
@@ -87,6 +87,31 @@ def test_a_few_vectors_are_their_own_codebooks_and_decode_exactly(spark):
     assert_same_rows(rows_of(decoded, "vec_id", "embedding", "error"), rows)
 
 
+def test_null_codes_decode_to_null_and_foreign_ones_are_refused(spark):
+    books = train_codebooks(labelled_vectors(spark, [(1, [0.5, 1.0], 0)]), parts=2, rounds=0)
+
+    def decoded(*codes):
+        table = spark.createDataFrame([(code,) for code in codes], "code binary").coalesce(1)
+        return [vector for (vector,) in rows_of(books.decode(table), "embedding")]
+
+    assert decoded(None, bytes(2), None, bytes(2)) == [None, [0.5, 1.0]] * 2
+    assert decoded(None) == [None]
+    with pytest.raises(Exception, match="codes of 2 bytes"):
+        decoded(bytes(1), bytes(3))
+
+
+def test_stored_codes_bring_their_codebooks_along(spark, target):
+    def store(rows):
+        table = labelled_vectors(spark, rows)
+        assert write_codes(table, train_codebooks(table, parts=2, rounds=0), target) == len(rows)
+        return read_codes(spark, target)
+
+    versions = [[(1, [0.5, -0.25], 0), (2, [2.0, 1.0], None)], [(3, [-1.0, 0.0, 4.0, 1.5], 1)], []]
+    for rows, (codes, books) in zip(versions, [store(rows) for rows in versions]):
+        assert "embedding" not in codes.columns
+        assert_same_rows(rows_of(books.decode(codes), "vec_id", "embedding", "label"), rows)
+
+
 def test_an_empty_table_has_no_codes_and_huge_vectors_are_refused(spark):
     none = labelled_vectors(spark, [])
     assert train_codebooks(none).encode(none).isEmpty()

@@ -17,11 +17,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.llm.arrays import flatten, to_binary, to_lists, to_matrix
 from vialflow.llm.vectors import extent, is_finite, padded_matrix, scaled
+from vialflow.sinks.dataset import Dataset
 from vialflow.storage import Scratch
 from vialflow.workers import supply_package
 
@@ -54,7 +55,10 @@ class Codebooks:
         return embeddings.where(is_finite()).withColumns(added)
 
     def decode(self, codes: DataFrame) -> DataFrame:
-        """Add or replace `embedding`, the vector that each `code` stands for."""
+        """Add or replace `embedding`, the vector that each `code` stands for; null for null.
+
+        A code with another number of parts than the codebooks have fails the job.
+        """
         supply_package(codes.sparkSession)
         return codes.withColumn("embedding", F.arrow_udf(self._decode, "array<double>")("code"))
 
@@ -80,9 +84,34 @@ class Codebooks:
         return pa.StructArray.from_arrays(columns, ["code", "error"])
 
     def _decode(self, codes: pa.Array) -> pa.Array:
-        chosen = flatten(codes)[0].reshape(len(codes), -1)
-        parts = self.entries[np.arange(len(self.entries)), chosen]
-        return to_lists(parts.reshape(len(codes), -1) / self.scale)
+        parts, _, width = self.entries.shape
+        chosen, bounds = flatten(codes.drop_null())
+        if (np.diff(bounds) != parts).any():
+            raise ValueError(f"these codebooks are for codes of {parts} bytes")
+        vectors = self.entries[np.arange(parts), chosen.reshape(-1, parts)] / self.scale
+        is_given = codes.is_valid().to_numpy(zero_copy_only=False)
+        places = pa.array(np.cumsum(is_given) - 1, mask=~is_given)
+        return to_lists(vectors.reshape(-1, parts * width)).take(places)
+
+
+def write_codes(embeddings: DataFrame, books: Codebooks, target: str) -> int:
+    """Publish the encoded rows without their `embedding`, and return how many they are.
+
+    Codes and codebooks are replaced in one commit, so no reader can decode with the wrong ones.
+    """
+    with Dataset(embeddings.sparkSession, target).publish() as draft:
+        rows = draft.write("codes", books.encode(embeddings).drop("embedding"))
+        entries = books.entries
+        draft.facts.update(shape=entries.shape, entries=entries.ravel().tolist(), scale=books.scale)
+    return rows
+
+
+def read_codes(spark: SparkSession, target: str) -> tuple[DataFrame, Codebooks]:
+    """The rows that `write_codes` last put in `target`, and the codebooks that decode them."""
+    version = Dataset(spark, target).current()
+    codes, facts = version.read("codes"), version.facts
+    entries = np.array(facts["entries"], np.int64).reshape(facts["shape"])
+    return codes, Codebooks(entries, facts["scale"])
 
 
 def train_codebooks(
