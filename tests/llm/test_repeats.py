@@ -58,6 +58,28 @@ def test_kept_words_equal_those_of_remembering_every_window(spark, configure, le
     assert all(row[name] == name for row in cleaned for name in CLASHING_NAMES)
 
 
+@pytest.mark.parametrize("fan_out", [2, 4])
+def test_relays_change_no_word(spark, fan_out):
+    rows = with_odd_rows(overlapping_texts(fan_out), long_words=500)
+    cleaned = remove_repeated_passages(documents(spark, rows), 12, fan_out=fan_out).collect()
+    found = [(row.doc_id, row.n_words, words_of(row.text)) for row in cleaned]
+    assert_same_rows(found, by_every_window(rows, 12))
+
+
+def test_a_passage_in_every_chunk_costs_no_task_more_than_its_fan_out(spark, monkeypatch):
+    most_parcels, answers = {}, repeats._answers
+
+    def count_and_answer(questions, level, hop=1):
+        most_parcels[hop] = max(rows_of(questions.groupBy("bucket").count(), "count"))[0]
+        return answers(questions, level, hop)
+
+    monkeypatch.setattr(repeats, "_answers", count_and_answer)
+    copies = documents(spark, [(doc_id, "one two three") for doc_id in range(1000)])
+    cleaned = remove_repeated_passages(copies, min_words=3, chunk_bytes=210, fan_out=8)
+    assert Counter(rows_of(cleaned, "n_removed")) == {(0,): 1, (3,): 999}
+    assert most_parcels == {1: 8, 2: 8}
+
+
 def test_layout_stays_and_spans_say_what_went(spark):
     rows = [(1, "a b c d"), (2, " x\n\na  b\tc y\r\nb c d \n"), (3, None), (4, " "), (5, "a b c")]
     cleaned = remove_repeated_passages(documents(spark, rows), min_words=3).orderBy("doc_id")

@@ -6,8 +6,9 @@ repeated, to be searched at twice the length. It ends when no stretch survives,
 that was asked for. Only the first level sees the whole corpus.
 
 At each level the stretches are dealt into chunks. A chunk asks about each of its distinct windows
-once, at the bucket that the window's hash names, so a passage that fills a third of the corpus
-costs a bucket one question per chunk. Levels that only narrow the search use short hashes, whose
+once, at the bucket that the window's hash names. With more chunks than `fan_out` the questions go
+over relays, which merge equal ones. So a passage that fills a third of the corpus costs no task
+more than `fan_out` questions per window. Levels that only narrow the search use short hashes, whose
 collisions let a little more text through. The level that decides compares 128 bits.
 
 A task holds one chunk or one bucket, and needs about 40 times a chunk's size. A text is never cut,
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from vialflow.functions.numbers import or_zero
 from vialflow.llm.arrays import flatten, multipliers, offsets_of, scramble, to_binary
 from vialflow.llm.parcels import Route, from_parcels, kinds_of, short_lived_shuffles, to_parcels
+from vialflow.llm.relays import MOST_FAN_OUT, Network
 from vialflow.llm.words import split_words
 from vialflow.operators.joins import join_back, probably_matching, surely_unmatched, union_all
 from vialflow.storage import Scratch, materialize
@@ -43,16 +45,20 @@ _SHORTEST_WINDOW = 5
 _DOCUMENT = ["doc_id", "text_hash"]
 _STRETCHES = "doc_id bigint, text_hash bigint, start bigint, text string"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_PARCELS = "chunk bigint, bucket bigint, parcel binary"
+_PARCELS = "sender bigint, bucket bigint, parcel binary"
 
-# A question about a window, and the answers other than 0 for one that no other chunk has.
-_NARROWING = np.dtype([("hash", "<u4")])
+# A question about a window, and the answers other than 0 for one that no other chunk has. Only a
+# relay needs the half of a short hash that names the bucket.
+_NARROWING, _NARROWING_RELAYED = np.dtype([("hash", "<u4")]), np.dtype([("hash", "<u8")])
 _DECIDING = np.dtype([("hash", "V16"), ("doc_id", "<i8"), ("text_hash", "<i8")])
 _ELSEWHERE, _EARLIER = 1, 2
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = 20, chunk_bytes: int = CHUNK_BYTES
+    documents: DataFrame,
+    min_words: int = 20,
+    chunk_bytes: int = CHUNK_BYTES,
+    fan_out: int = MOST_FAN_OUT,
 ) -> DataFrame:
     """The documents without the words of any `min_words` in a row that also start earlier.
 
@@ -66,12 +72,14 @@ def remove_repeated_passages(
     empty. Rows that repeat both id and text are one document, and each shows its result. Null ids
     come last, and different texts with one id are ordered by their hash.
     """
-    levels = _levels(documents, _lengths_up_to(min_words)[:-1], min_words, chunk_bytes)
+    levels = _levels(documents, _lengths_up_to(min_words)[:-1], min_words, chunk_bytes, fan_out)
     with short_lived_shuffles(documents.sparkSession), closing(levels):
         # Longer windows cover no further word, so the search ends with those of `min_words`.
         candidates = next(stretches for _, stretches, is_last in levels if is_last)
         schema = f"doc_id bigint, text_hash bigint, removed {_SPANS}"
-        spans = _search(candidates, min_words, _DECIDING, _later_spans, schema, chunk_bytes)
+        spans = _search(
+            candidates, min_words, _DECIDING, _later_spans, schema, chunk_bytes, fan_out
+        )
         spans = materialize(spans, "repeated-spans")
 
     removed = F.coalesce("removed", F.array().cast(_SPANS))
@@ -92,7 +100,10 @@ def remove_repeated_passages(
 
 
 def longest_repeats(
-    documents: DataFrame, min_words: int = 20, chunk_bytes: int = CHUNK_BYTES
+    documents: DataFrame,
+    min_words: int = 20,
+    chunk_bytes: int = CHUNK_BYTES,
+    fan_out: int = MOST_FAN_OUT,
 ) -> DataFrame:
     """Each `doc_id` with its `longest_repeat`, for choosing how long a removed passage must be.
 
@@ -103,7 +114,7 @@ def longest_repeats(
     spark, found = documents.sparkSession, []
     lengths = chain(_lengths_up_to(min_words), (min_words << times for times in count(1)))
     with Scratch(spark, "repeat-lengths") as scratch, short_lived_shuffles(spark):
-        for length, stretches, _ in _levels(documents, lengths, min_words, chunk_bytes):
+        for length, stretches, _ in _levels(documents, lengths, min_words, chunk_bytes, fan_out):
             reached = F.lit(length if length >= min_words else 0).cast("bigint").alias("length")
             found.append(scratch.materialize(stretches.select(*_DOCUMENT, reached)))
         longest = union_all(found).groupBy(_DOCUMENT).agg(F.max("length").alias("longest_repeat"))
@@ -126,7 +137,7 @@ def _identified(documents: DataFrame, *columns) -> DataFrame:
 
 
 def _levels(
-    documents: DataFrame, lengths: Iterable[int], min_words: int, chunk_bytes: int
+    documents: DataFrame, lengths: Iterable[int], min_words: int, chunk_bytes: int, fan_out: int
 ) -> Iterator[tuple[int, DataFrame, bool]]:
     """Each length, from 0 for the whole texts, with its stretches and whether it is the last.
 
@@ -146,7 +157,7 @@ def _levels(
             yield length, stretches, False
             record = _DECIDING if longer >= min_words else _NARROWING
             survivors = partial(_repeated_stretches, min_words=min_words)
-            found = _search(stretches, longer, record, survivors, _STRETCHES, chunk_bytes)
+            found = _search(stretches, longer, record, survivors, _STRETCHES, chunk_bytes, fan_out)
             spent, scratch = scratch, stored.enter_context(Scratch(spark, "repeats"))
             length, stretches = longer, scratch.materialize(found)
             spent.discard()
@@ -157,7 +168,7 @@ def _levels(
 class _Level:
     length: int
     record: np.dtype
-    buckets: int
+    network: Network
 
 
 class _Windows:
@@ -176,7 +187,7 @@ class _Windows:
         hashes = np.stack([half[self.at] for half in hashes], axis=1)
         self.kind, self.is_first = kinds_of(hashes.view(f"V{8 * halves}").ravel())
         self.hashes = hashes[self.is_first]
-        self.route = Route(self.hashes[:, 0], level.buckets)
+        self.route = level.network.route(self.hashes[:, 0], hop=0)
 
     def runs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each run of chosen windows: its row, its first word there and its number of words."""
@@ -201,50 +212,91 @@ def _search(
     conclude: Callable[[_Windows, np.ndarray], pa.Table],
     schema: str,
     chunk_bytes: int,
+    fan_out: int,
 ) -> DataFrame:
     """What each chunk concludes from its windows and the buckets' answers about their kinds."""
     spark = stretches.sparkSession
     supply_package(spark)
     size = stretches.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
     chunks = max(ceil(size / chunk_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    level = _Level(length, record, buckets=chunks)
+    network = Network.joining(chunks, fan_out)
+    if record == _NARROWING and network.hops > 1:
+        record = _NARROWING_RELAYED
+    level = _Level(length, record, network)
 
     def settle(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Windows(chunk, level)
         return conclude(windows, windows.route.unpack(answers, np.uint8))
 
-    chunk = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(chunks))
+    chunk = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(network.stations))
     dealt = stretches.withColumn("chunk", chunk).groupBy("chunk")
-    asked = dealt.applyInArrow(lambda rows: _ask(rows, level), _PARCELS).groupBy("bucket")
-    answered = asked.applyInArrow(lambda rows: _answer(rows, record), _PARCELS).groupBy("chunk")
-    return dealt.cogroup(answered).applyInArrow(settle, schema)
+    answers = _answers(dealt.applyInArrow(lambda rows: _ask(rows, level), _PARCELS), level)
+    return dealt.cogroup(answers.groupBy("sender")).applyInArrow(settle, schema)
+
+
+def _answers(questions: DataFrame, level: _Level, hop: int = 1) -> DataFrame:
+    """A parcel of answers for each parcel of questions that has come so many hops."""
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        return _Questions(parcels, level).answered()
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        route, distinct = _Questions(parcels, level).onward(hop)
+        return level.network.send(parcels["bucket"][0].as_py(), route, distinct)
+
+    def pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        asked = _Questions(parcels, level)
+        route, _ = asked.onward(hop)
+        return asked.answered(route.unpack(replies, np.uint8)[asked.kind])
+
+    arrived = questions.groupBy("bucket")
+    if hop == level.network.hops:
+        return arrived.applyInArrow(answer, _PARCELS)
+    replies = _answers(arrived.applyInArrow(pass_on, _PARCELS), level, hop + 1)
+    return arrived.cogroup(replies.groupBy("sender")).applyInArrow(pass_back, _PARCELS)
 
 
 def _ask(chunk: pa.Table, level: _Level) -> pa.Table:
     windows = _Windows(chunk, level)
     questions = np.empty(len(windows.hashes), level.record)
-    if level.record == _NARROWING:
+    if level.record != _DECIDING:
         questions["hash"] = windows.hashes[:, 0]
     else:
         questions["hash"] = windows.hashes.view(level.record["hash"]).ravel()
         for name in _DOCUMENT:
             values = windows.rows[name].fill_null(np.iinfo(np.int64).max).to_numpy()
             questions[name] = values[windows.row[windows.is_first]]
-    route = windows.route
-    sender = pa.repeat(chunk["chunk"][0], len(route.buckets))
-    return pa.table({"chunk": sender, "bucket": route.buckets, "parcel": route.pack(questions)})
-
-
-def _answer(bucket: pa.Table, record: np.dtype) -> pa.Table:
-    """Whether another chunk has each window; where that decides, also whether it has it earlier."""
-    questions, bounds = from_parcels(bucket, record)
-    is_deciding = record == _DECIDING
-    order = np.lexsort((questions["text_hash"], questions["doc_id"])) if is_deciding else ...
-    kind, is_first = kinds_of(questions["hash"][order])
-    answers = np.empty(len(questions), np.uint8)
-    is_shared = (np.bincount(kind) > 1)[kind]
-    answers[order] = np.where(~is_first & is_deciding, _EARLIER, is_shared * _ELSEWHERE)
-    return bucket.select(["chunk", "bucket"]).append_column("parcel", to_parcels(answers, bounds))
+    return level.network.send(chunk["chunk"][0].as_py(), windows.route, questions)
+
+
+class _Questions:
+    """The questions at one station, in the same order however its parcels arrived."""
+
+    def __init__(self, parcels: pa.Table, level: _Level):
+        self._parcels, self._network = parcels.sort_by("sender"), level.network
+        asked, self._bounds = from_parcels(self._parcels, level.record)
+        self._decides = level.record == _DECIDING
+        self._order = np.lexsort((asked["text_hash"], asked["doc_id"])) if self._decides else ...
+        self._asked = asked[self._order]
+        self.kind, self._is_first = kinds_of(self._asked["hash"])
+
+    def onward(self, hop: int) -> tuple[Route, np.ndarray]:
+        """The earliest question of each kind, which stands for the others, and its route."""
+        distinct = self._asked[self._is_first]
+        hashes = distinct.view(np.uint64)[:: distinct.itemsize // 8]
+        return self._network.route(hashes, hop), distinct
+
+    def answered(self, further_on: np.ndarray | int = 0) -> pa.Table:
+        """Whether another chunk has each window; where that decides, also whether earlier.
+
+        `further_on` is what the later stations have found about each question's kind.
+        """
+        is_shared = (np.bincount(self.kind) > 1)[self.kind]
+        here = np.where(~self._is_first & self._decides, _EARLIER, is_shared * _ELSEWHERE)
+        answers = np.empty(len(here), np.uint8)
+        answers[self._order] = np.maximum(here, further_on)
+        addresses = self._parcels.select(["sender", "bucket"])
+        return addresses.append_column("parcel", to_parcels(answers, self._bounds))
 
 
 def _repeated_stretches(windows: _Windows, answers: np.ndarray, min_words: int) -> pa.Table:
