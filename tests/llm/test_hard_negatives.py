@@ -53,6 +53,24 @@ def test_triples_equal_those_of_sorting_everything(spark, configure, mining):
     assert len(expected) > 1000
 
 
+def test_rising_bars_lose_no_row_and_no_tie_in_a_long_block(spark):
+    rng = random.Random(3)
+    spread = [(n, [rng.gauss(0, 0.02) for _ in range(4)], n % 4) for n in range(3000, 5000)]
+    rows = rng.sample(coarse_rows(3, 3000) + spread, 5000)
+    found = mine_hard_negatives(labelled_vectors(spark, rows), F.col("vec_id") % 17 == 0)
+    assert_same_rows(rows_of(found), by_sorting_all(rows, 17))
+
+
+@pytest.mark.parametrize("largest", [127, 128, 32768])
+def test_components_at_the_edge_of_a_narrow_type_keep_their_value(spark, largest):
+    rows = [(n, [(largest - 9 * n) / 256, -largest / 256 * (n < 3)], n // 3) for n in range(9)]
+    mining = Mining(lowest=Fraction(1, 4))
+    found = mine_hard_negatives(labelled_vectors(spark, rows), F.lit(True), mining)
+    expected = list(by_sorting_all(rows, 1, mining))
+    assert_same_rows(rows_of(found), expected)
+    assert expected
+
+
 def test_both_limits_count_and_a_window_reaches_into_lower_slots(spark):
     alike, others = [1, 100, 90, 0, -10], [96, 95, 60, 50, 45, 44, 0, -7]
     rows = [(n, [score / 256], int(n >= len(alike))) for n, score in enumerate(alike + others)]

@@ -7,9 +7,9 @@ negatives of each slot, and so does the merge across tasks. A window's best are
 its own slot and the lower ones, taken in descending order.
 
 An anchor therefore costs the shuffle a few rows per block, however many negatives its windows hold.
+Within a task, a full slot raises the bar for later rows, so most scores cost a single comparison.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -27,8 +27,13 @@ from vialflow.operators.tiles import Side, map_tiles
 from vialflow.storage import Scratch, materialize
 from vialflow.workers import Batches
 
-# How many scores a task holds at once.
-_SCORES = 1 << 18
+# A task holds the scores of this many anchors with this many rows at once.
+_ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 256, 1024
+
+# A small table is cut into blocks down to this size, so that every core gets one.
+_LEAST_BLOCK_VALUES = 1 << 19
+
+_INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31}
 
 # Below this, products and sums of integers are exact in double precision.
 _EXACT = 2**53
@@ -42,7 +47,7 @@ class Mining:
 
     It gets its best `positives`, and each of those its best `negatives` that score from `lowest`
     to `highest` times as much, both included. Components are multiplied by `scale` and rounded
-    down. A task compares two blocks of about `block_values` components.
+    down. A task compares two blocks of up to about `block_values` components.
     """
 
     positives: int = 5
@@ -50,7 +55,7 @@ class Mining:
     lowest: Fraction = Fraction(50, 100)
     highest: Fraction = Fraction(95, 100)
     scale: int = 256
-    block_values: int = 1 << 19
+    block_values: int = 1 << 22
 
 
 def mine_hard_negatives(
@@ -77,11 +82,18 @@ def mine_hard_negatives(
         if width * largest**2 >= _EXACT:
             raise ValueError(f"the vectors are too large to be scored at scale {mining.scale}")
 
+        # A vector is copied for each block of the other side, so it travels as small as it can.
+        narrowest = next(kind for kind, bits in _INTEGER_BITS.items() if largest < 2**bits)
+        rows = rows.withColumn("vector", F.col("vector").cast(f"array<{narrowest}>"))
+        cores = embeddings.sparkSession.sparkContext.defaultParallelism
+
         def side(members: DataFrame, size: int) -> Side:
-            return Side(members, ["vec_id"], max(1, ceil(size * width / mining.block_values)))
+            spread = min(cores, ceil(size * width / _LEAST_BLOCK_VALUES))
+            blocks = max(1, spread, ceil(size * width / mining.block_values))
+            return Side(members, ["vec_id"], blocks)
 
-        def best_per_slot(anchors: DataFrame, select, k: int) -> DataFrame:
-            task = partial(_combine, select=select, k=k, width=width)
+        def best_per_slot(anchors: DataFrame, k: int, alike: bool) -> DataFrame:
+            task = partial(_combine, k=k, alike=alike, width=width)
             found = map_tiles(side(anchors, anchors.count()), side(rows, count), task, _FOUND)
             in_order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id")
             ranked = found.withColumn("rank", F.row_number().over(in_order))
@@ -89,10 +101,11 @@ def mine_hard_negatives(
             return ranked.where(F.col("rank") <= k).groupBy("anchor_id").agg(best.alias("best"))
 
         anchors = scratch.materialize(rows.where("is_anchor"))
-        positives = best_per_slot(anchors, _same_label, mining.positives)
+        one_slot = anchors.withColumn("limits", F.lit([_EXACT, -_EXACT]))
+        positives = best_per_slot(one_slot, mining.positives, alike=True)
         positives = positives.toDF("vec_id", "positives")
         anchors = scratch.materialize(_with_limits(anchors.join(positives, "vec_id"), mining))
-        slots = best_per_slot(anchors.drop("positives"), _other_labels, mining.negatives)
+        slots = best_per_slot(anchors.drop("positives"), mining.negatives, alike=False)
         windows = anchors.select(F.col("vec_id").alias("anchor_id"), "positives")
         return materialize(_merge_suffixes(windows.join(slots, "anchor_id"), mining), "triples")
 
@@ -132,47 +145,61 @@ def _rounded_down(score: Column, share: Fraction) -> Column:
     return floor_quotient(score * share.numerator, share.denominator)
 
 
-def _combine(anchors: pa.Table, rows: pa.Table, select, k: int, width: int) -> Batches:
-    """For each anchor, the `k` best rows of this block in each slot that `select` marks."""
+def _combine(anchors: pa.Table, rows: pa.Table, k: int, alike: bool, width: int) -> Batches:
+    """For each anchor and slot, this block's `k` best other rows whose label is `alike` or not."""
     rows = rows.sort_by("vec_id")
     ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
     vectors = padded_matrix(rows["vector"].combine_chunks(), width, np.float64)
-    found = []
-    for batch in filter(len, anchors.to_batches(max(1, _SCORES // len(rows)))):
-        anchor_ids = batch["vec_id"].to_numpy()
-        scores = padded_matrix(batch["vector"], width, np.float64) @ vectors.T
-        is_alike = batch["label"].to_numpy(zero_copy_only=False)[:, None] == labels
-        for slot, is_inside in enumerate(select(batch, ids, scores, is_alike)):
-            for anchor, row in _best(np.where(is_inside, scores, -np.inf), k):
-                columns = {"anchor_id": anchor_ids[anchor], "slot": np.full(len(row), slot)}
-                columns |= {"vec_id": ids[row], "score": scores[anchor, row].astype(np.int64)}
-                found.append(pa.record_batch(columns))
-    yield pa.concat_batches(found)
-
-
-def _same_label(
-    anchors: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray, is_alike: np.ndarray
-) -> Iterator[np.ndarray]:
-    """A single slot, with the other rows of the anchor's label."""
-    yield is_alike & (anchors["vec_id"].to_numpy()[:, None] != ids)
-
-
-def _other_labels(
-    anchors: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray, is_alike: np.ndarray
-) -> Iterator[np.ndarray]:
-    """A slot for each positive, with the rows of other labels that score between its limits."""
-    slots = anchors["limits"].value_lengths().to_numpy()[:, None] - 1
-    limits = padded_matrix(anchors["limits"], slots.max() + 1, np.float64)
-    for slot in range(slots.max()):
-        upper = np.where(slot < slots, limits[:, [slot]], -np.inf)
-        yield ~is_alike & (scores <= upper) & (scores > limits[:, [slot + 1]])
-
-
-def _best(scores: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of each line's `k` highest finite scores; of equal ones, the first."""
-    lines = np.arange(len(scores))
-    for _ in range(k):
-        best = scores.argmax(axis=1)
-        is_found = np.isfinite(scores[lines, best])
-        yield lines[is_found], best[is_found]
-        scores[lines, best] = -np.inf
+    for batch in filter(len, anchors.to_batches(_ANCHORS_AT_ONCE)):
+        own_ids = batch["vec_id"].to_numpy()
+        own_labels = batch["label"].to_numpy(zero_copy_only=False)
+        own, slots = padded_matrix(batch["vector"], width, np.float64), _Slots(batch["limits"], k)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            scores = own @ vectors[start : start + _ROWS_AT_ONCE].T
+            at = np.flatnonzero(scores > slots.lowest_bars())
+            anchor, row = at // scores.shape[1], at % scores.shape[1] + start
+            counts = ((own_labels[anchor] == labels[row]) == alike) & (own_ids[anchor] != ids[row])
+            slots.offer(anchor[counts], ids[row[counts]], scores.take(at[counts]))
+        anchor, slot, vec_id, score = slots.best()
+        columns = {"anchor_id": own_ids[anchor], "slot": slot, "vec_id": vec_id, "score": score}
+        yield pa.record_batch(columns)
+
+
+class _Slots:
+    """The `k` best rows so far in each slot of some anchors, which are offered in order of id.
+
+    A slot's bar is its lower limit until it is full, and from then on the score of its worst row.
+    """
+
+    def __init__(self, limits: pa.Array, k: int):
+        given = limits.value_lengths().to_numpy()[:, None]
+        padded = padded_matrix(limits, given.max(), np.float64)
+        padded[np.arange(given.max()) >= given] = np.inf
+        self._limits, self._k = np.minimum.accumulate(padded, axis=1), k
+        upper, lower = self._limits[:, :-1], self._limits[:, 1:]
+        self._bars = np.where(lower < upper, lower, np.inf)
+        self._held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def lowest_bars(self) -> np.ndarray:
+        """For each anchor, the score that a row must exceed to be worth offering."""
+        return self._bars.min(axis=1, keepdims=True)
+
+    def offer(self, anchor: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
+        slot = (score[:, None] <= self._limits[anchor]).sum(axis=1) - 1
+        cell = anchor * self._bars.shape[1] + slot
+        enters = (slot >= 0) & (score > self._bars.take(cell))
+        if not enters.any():
+            return
+        offered = cell[enters], vec_id[enters], score[enters]
+        cell, vec_id, score = map(np.concatenate, zip(self._held, offered))
+        # The sort is stable, so of equal scores the smaller id stays ahead.
+        order = np.lexsort((-score, cell))
+        rank = np.arange(len(order)) - np.searchsorted(cell[order], cell[order])
+        kept, worst = order[rank < self._k], order[rank == self._k - 1]
+        self._held = cell[kept], vec_id[kept], score[kept]
+        self._bars.put(cell[worst], score[worst])
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The anchor, slot, id and score of each row that is held."""
+        cell, vec_id, score = self._held
+        return *np.divmod(cell, self._bars.shape[1]), vec_id, score.astype(np.int64)
