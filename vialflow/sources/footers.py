@@ -7,7 +7,7 @@ column. Here each file is judged by itself, and only its last kilobytes are read
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from itertools import takewhile
 from math import ceil
 from typing import NamedTuple
@@ -26,6 +26,8 @@ from vialflow.sources.schemas import DECLARED, MONEY, IncompleteSource, Mistyped
 from vialflow.storage import read_tail
 from vialflow.workers import Batches, map_batches, supply_package
 
+Fold = Callable[[str], str]
+
 SOUND, MISSING, MISTYPED = "sound", "missing", "mistyped"
 
 # Up to this many footers take less time to read on the spot than a job takes to start.
@@ -73,11 +75,12 @@ def guarded(arriving: DataFrame, table: str) -> DataFrame:
     The task that reads a file's first row also reads its footer, so nothing is listed again.
     """
     supply_package(arriving.sparkSession)
+    fold = _name_folding(arriving.sparkSession)
 
     @F.arrow_udf("boolean")
     def is_sound(first_rows: pa.Array) -> pa.Array:
         listed = [(table, file) for file in first_rows.drop_null().to_pylist()]
-        _refuse_faults(table, _judge_all(listed, _read_with_arrow))
+        _refuse_faults(table, _judge_all(listed, _read_with_arrow, fold))
         return pa.repeat(True, len(first_rows))
 
     file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_path"))
@@ -101,7 +104,13 @@ def scan_footers(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
     columns = [pa.array([entry[place] for entry in listed], pa.string()) for place in (0, 1)]
     names = spark.createDataFrame(pa.table(columns, ["table_name", "file"]))
     schema = from_arrow_type(pa.struct(_FINDINGS))
-    return map_batches(names.repartition(tasks, "file"), _through_arrow, schema)
+    judge = partial(_through_arrow, fold=_name_folding(spark))
+    return map_batches(names.repartition(tasks, "file"), judge, schema)
+
+
+def _name_folding(spark: SparkSession) -> Fold:
+    """What the session makes of a file's column name before it looks for a declared one."""
+    return str if spark.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower
 
 
 def _refuse_faults(table: str, findings: Iterable[Finding]) -> None:
@@ -115,9 +124,9 @@ def _refuse_faults(table: str, findings: Iterable[Finding]) -> None:
         raise MistypedSource(found, faults[0].file)
 
 
-def _through_arrow(batches: Batches) -> Batches:
+def _through_arrow(batches: Batches, fold: Fold) -> Batches:
     for batch in batches:
-        yield _as_batch(_judge_all(list(zip(*batch.to_pydict().values())), _read_with_arrow))
+        yield _as_batch(_judge_all(list(zip(*batch.to_pydict().values())), _read_with_arrow, fold))
 
 
 def _read_with_arrow(file: str) -> pq.FileMetaData:
@@ -139,16 +148,17 @@ def _through_hadoop(spark: SparkSession, files: Mapping[str, Sequence[str]]) ->
             tail = read_tail(spark, file, needed)
         return pq.read_metadata(pa.BufferReader(tail))
 
-    return _judge_all([(table, file) for table, own in files.items() for file in own], read)
+    listed = [(table, file) for table, own in files.items() for file in own]
+    return _judge_all(listed, read, _name_folding(spark))
 
 
 def _judge_all(
-    listed: Sequence[tuple[str, str]], read: Callable[[str], pq.FileMetaData]
+    listed: Sequence[tuple[str, str]], read: Callable[[str], pq.FileMetaData], fold: Fold
 ) -> Iterator[Finding]:
     def judge(entry: tuple[str, str]) -> list[Finding]:
         table, file = entry
         try:
-            return list(_judge(table, file, read(file)))
+            return list(_judge(table, file, read(file), fold))
         except pa.ArrowInvalid as error:
             # Spark passes over empty files too.
             if "size is 0 bytes" in str(error):
@@ -160,10 +170,10 @@ def _judge_all(
             yield from findings
 
 
-def _judge(table: str, file: str, footer: pq.FileMetaData) -> Iterator[Finding]:
-    types = {field.name.lower(): field.type for field in footer.schema.to_arrow_schema()}
-    places = {footer.schema.column(at).path.lower(): at for at in range(footer.num_columns)}
-    in_folder_names = _folder_columns(table, file)
+def _judge(table: str, file: str, footer: pq.FileMetaData, fold: Fold) -> Iterator[Finding]:
+    types = {fold(field.name): field.type for field in footer.schema.to_arrow_schema()}
+    places = {fold(footer.schema.column(at).path): at for at in range(footer.num_columns)}
+    in_folder_names = _folder_columns(table, fold(file))
     for column, declared in DECLARED[table].items():
         found, nulls = None, None
         if column in places:
@@ -182,7 +192,7 @@ def _judge(table: str, file: str, footer: pq.FileMetaData) -> Iterator[Finding]:
 
 def _folder_columns(table: str, file: str) -> set[str]:
     """The columns that the folders within a table name. Spark ignores any folder above it."""
-    *folders, name = file.lower().split("/")
+    *folders, name = file.split("/")
     if name == f"{table}.parquet" and name not in folders:
         return set()
     within = takewhile(lambda folder: "=" in folder, reversed(folders))

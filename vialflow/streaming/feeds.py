@@ -1,18 +1,17 @@
 """The inputs of streaming jobs."""
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vialflow.filesystems import OnlySparkReaches, arrow_location
+from vialflow.sources.absence import marking_schema, refuse_marked
 from vialflow.sources.footers import guarded
 from vialflow.sources.schemas import CORRECTION_FEEDS, DECLARED, ddl
 from vialflow.sources.tables import ParquetTables, Tables
 from vialflow.storage import Folder, scratch_folder
 
-log = logging.getLogger(__name__)
-
 # Spark has no way to turn its limit on a file's age off, but this is older than any file.
 _ANY_AGE_DAYS = 1_000_000
 
@@ -51,22 +50,25 @@ class Feeds:
         return [name for name, feed in CORRECTION_FEEDS.items() if self._has(feed)]
 
     def stream(self, name: str) -> DataFrame:
-        """The rows of a table as they arrive. A file with other columns stops the stream."""
+        """The rows of a table as they arrive. A file with other columns stops the stream.
+
+        In a store that Python cannot open, the rows are checked instead of the footers. A type that
+        Spark reads without complaint, such as a zoned timestamp, is then refused at the next start.
+        """
         self.tables().require([name])
-        arriving = self._follow(name, self._folder / f"{name}.parquet", self._files_per_batch)
+        path, limit = self._folder / f"{name}.parquet", self._files_per_batch
         try:
             arrow_location(self._folder.qualified)
-        except OnlySparkReaches as reason:
-            log.warning("new files of %s are only checked at the next start: %s", name, reason)
-            return arriving
-        return guarded(arriving, name)
+        except OnlySparkReaches:
+            return refuse_marked(self._follow(marking_schema(name), path, limit), name)
+        return guarded(self._follow(ddl(DECLARED[name]), path, limit), name)
 
     def _has(self, name: str) -> bool:
         return self._folder.exists(f"{name}.parquet")
 
-    def _follow(self, name: str, path: str, files_per_batch: int) -> DataFrame:
+    def _follow(self, schema: StructType | str, path: str, files_per_batch: int) -> DataFrame:
         limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": self._file_age}
-        return self.spark.readStream.schema(ddl(DECLARED[name])).options(**limits).parquet(path)
+        return self.spark.readStream.schema(schema).options(**limits).parquet(path)
 
 
 class Replay(Feeds):
@@ -102,7 +104,7 @@ class Replay(Feeds):
         if name not in self._released_files:
             self.release(name)
         files_per_batch = math.ceil(self._released_files[name] / self._batches)
-        return self._follow(name, self._landing / name, files_per_batch)
+        return self._follow(ddl(DECLARED[name]), self._landing / name, files_per_batch)
 
     def _has(self, name: str) -> bool:
         return name in self._released_files or super()._has(name)
