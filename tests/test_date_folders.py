@@ -171,3 +171,26 @@ def test_date_folders_made_elsewhere_are_pruned_and_checked(spark, tmp_path):
     assert rows_of(booking_report(spark, tmp_path, RUN_DATE), "id") == [(0,), (1,)]
     with pytest.raises(IncompleteSource, match="bookings.status"):
         booking_report(spark, tmp_path, RUN_DATE + timedelta(1))
+
+
+def with_renamed_tomorrow(spark, folder: Path, name: str) -> Path:
+    """A source with its live bookings in date folders, of which tomorrow's has this name."""
+    for table in set(REPORT_TABLES) - {"bookings"}:
+        write_table(folder / f"{table}.parquet", table, [])
+    bookings = tables.open_tables(spark, source_with(folder / "plain", 0))["bookings"]
+    dated = folder / "bookings.parquet"
+    bookings.where("id <> 1").write.partitionBy("booking_date").parquet(str(dated))
+    bookings.where("id = 1").drop("booking_date").write.parquet(f"{dated}/{name}")
+    return folder
+
+
+@pytest.mark.parametrize("day", ["2025-3-1", "2025-03-01 00%3A00%3A00"])
+def test_a_date_folder_that_is_spelt_otherwise_is_not_passed_over(spark, tmp_path, day):
+    source = with_renamed_tomorrow(spark, tmp_path, f"booking_date={day}")
+    assert rows_of(booking_report(spark, source, RUN_DATE), "id") == [(0,), (1,)]
+
+
+def test_a_column_renamed_in_the_folders_names_is_refused(spark, tmp_path):
+    source = with_renamed_tomorrow(spark, tmp_path, "visit_date=2025-03-01")
+    with pytest.raises(IncompleteSource, match="bookings.booking_date in .*visit_date=2025-03-01"):
+        booking_report(spark, source, RUN_DATE)

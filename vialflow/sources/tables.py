@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vialflow.concurrency import for_each
 from vialflow.sinks.dataset import Dataset
-from vialflow.sinks.date_folders import has_date_folders, read_date_folders
+from vialflow.sinks.date_folders import UNDATED, has_date_folders, read_date_folders
 from vialflow.sources.footers import require_sound_files
 from vialflow.sources.schemas import (
     BOOKING_TABLES,
@@ -27,6 +27,8 @@ from vialflow.sources.schemas import (
 )
 from vialflow.storage import Folder
 
+_ISO_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+
 
 class Tables(ABC):
     """The source tables by name, each with its declared columns and types.
@@ -123,10 +125,15 @@ class ParquetTables(Tables):
         return reader.parquet(*paths)
 
     def _is_dated_elsewhere(self, name: str, paths: list[str]) -> bool:
-        """Whether these are bookings that another program has stored in date folders."""
+        """Whether these are bookings that another program has stored in date folders.
+
+        A day's folder is asked for by name, so all must be spelt alike. Otherwise Spark lists them
+        and picks the days by their value.
+        """
         if len(paths) > 1 or name not in BOOKING_TABLES:
             return False
-        return Folder(self.spark, paths[0]).count("booking_date=*") > 0
+        folder = Folder(self.spark, paths[0])
+        return 0 < folder.count(f"booking_date={{{_ISO_DATE},{UNDATED}}}") == folder.count()
 
 
 def _require_one_layout(table: str, folder: Folder) -> None:
@@ -136,10 +143,20 @@ def _require_one_layout(table: str, folder: Folder) -> None:
         unread = folder.names("[^._]*/[^._]*")
     elif partitions < folder.count():
         unread = [name for name in folder.names("[^._]*") if "=" not in name]
+    elif 0 < folder.count(f"{{{','.join(DECLARED[table])}}}=*") < partitions:
+        _refuse_renamed_folders(table, folder)
     if unread:
         raise UnreadFiles(table, unread[0])
 
 
+def _refuse_renamed_folders(table: str, folder: Folder) -> None:
+    """Name the declared column that only some of a table's folders are called after."""
+    called = {name.partition("=")[0].lower(): name for name in folder.names("[^._]*=*")}
+    missing = [f"{table}.{column}" for column in called if column in DECLARED[table]]
+    if renamed := [name for column, name in called.items() if column not in DECLARED[table]]:
+        raise IncompleteSource(missing, folder / renamed[0])
+
+
 class CatalogTables(Tables):
     """Tables in a database of Spark's catalog, laid out as `jobs.layout` does it."""
 
