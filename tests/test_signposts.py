@@ -102,6 +102,16 @@ def test_the_live_report_shows_corrections_and_midnight_under_that_name(spark, t
     assert Dataset(spark, sheet).current().number == 3
 
 
+def test_a_batch_that_changes_no_cell_leaves_no_further_sheet_behind(spark, tmp_path, landing):
+    sheet, at = f"{tmp_path}/sheet", "2025-02-28 16:00"
+    elsewhere = change(1, 3, "insert", at, booking_date=RUN_DATE + timedelta(days=9))
+    as_it_was = change(2, 1, "update", at, booking_date=RUN_DATE, customer_id=7)
+    landing.run(report_on(RUN_DATE, sheet=sheet), booking_changes=[elsewhere, as_it_was])
+    assert Dataset(spark, f"{landing.target}/report").current().number == 2
+    assert len(list(Path(sheet, "data").iterdir())) == 1
+    assert sorted(rows_of(read_report(spark, sheet), "id")) == [("1",), ("2",)]
+
+
 def test_a_live_sheet_catches_up_after_a_stop_and_after_being_overtaken(
     spark, tmp_path, landing, monkeypatch
 ):

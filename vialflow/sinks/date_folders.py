@@ -11,6 +11,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from vialflow.functions.checksums import rows_checksum
 from vialflow.sinks.dataset import DateFolder, Draft, Version
 
 # What Spark calls a null in a folder's name.
@@ -57,12 +58,8 @@ def read_date_folders(
 
 
 def _checksums(rows: DataFrame, by: str) -> dict[str, str]:
-    """Each date's number of rows and the sum of their 64-bit hashes, which no order affects."""
-    # A hash passes over nulls, and so would not notice a value that moves to the next column.
-    marked = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    checksum = F.expr(f"count(*) || ':' || sum(CAST(xxhash64({marked}) AS decimal(38, 0)))")
     day = F.coalesce(F.col(by).cast("string"), F.lit(UNDATED))
-    summed = rows.groupBy(by).agg(checksum.alias("_checksum"))
+    summed = rows.groupBy(by).agg(rows_checksum(rows.columns).alias("_checksum"))
     return dict(summed.select(day, "_checksum").collect())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
+from vialflow.functions.checksums import rows_checksum
 from vialflow.functions.clock import in_date_window, resolve_date, slot_label
 from vialflow.jobs.refresh import draft_sheet
 from vialflow.operators.joins import matching_rows, union_all
@@ -53,7 +54,8 @@ def live_report(
     arrives later has no effect. Without the archive, the result is the live half of the report.
 
     `sheet` names a target like that of `refresh_report`, with the same fixed names for readers. The
-    whole report is published there after each batch and at midnight, from the rows that are kept.
+    whole report is published there, from the rows that are kept, whenever a batch or midnight has
+    changed a cell of it.
     """
     clock = clock or partial(resolve_date, feeds.spark, None)
     corrected = feeds.corrected_tables()
@@ -72,7 +74,7 @@ class _LiveReport:
 
     The `log` of changes is the truth. The `index` always covers the `rows`, and both can be rebuilt
     from the log at any time, so a batch that is stopped between commits is simply done again. The
-    sheet, if there is one, comes last and records which version of the rows it shows.
+    sheet, if there is one, comes last and records a checksum of the rows that it shows.
     """
 
     def __init__(
@@ -127,13 +129,13 @@ class _LiveReport:
         """Publish the rows as the sheet, unless it shows them already."""
         if not self._sheet:
             return
-        *_, newest = self._rows.dataset.current().parts.values()
-        if self._sheet.current().facts.get("shows") == newest["folder"]:
+        [checksum] = self._rows.read().agg(rows_checksum(_REPORT_COLUMNS)).first()
+        if self._sheet.current().facts.get("shows") == checksum:
             return
         try:
             with self._sheet.publish() as draft:
                 draft_sheet(draft, self.read().drop("source"))
-                draft.facts["shows"] = newest["folder"]
+                draft.facts["shows"] = checksum
         except Overtaken as reason:
             log.warning("the sheet waits for the next batch: %s", reason)
 
