@@ -7,7 +7,7 @@ Links to the tables that grow with the business are salted. Passing their `hot`
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
@@ -81,7 +81,8 @@ def with_patient(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> Dat
         for fact in facts
     }
     hot = hot or count_links(rows, "customers", "customer_family_members")
-    linked = with_relative(with_customer(rows, tables, hot), tables, hot)
+    # Most bookings have no relative, so that join comes first: it adds the least to the next.
+    linked = with_customer(with_relative(rows, tables, hot), tables, hot)
     spent = [f"{role}_{fact}" for role in ("holder", "relative") for fact in facts]
     return linked.withColumns(patient).drop(*spent)
 
@@ -150,6 +151,41 @@ def with_test_lists(bookings: DataFrame, test_rows: DataFrame, tables: Tables) -
     return bookings.join(lists, BOOKING_KEY, "left")
 
 
+def with_growing_tables(
+    bookings: DataFrame, test_rows: DataFrame, tables: Tables, hot: Hot
+) -> DataFrame:
+    """`with_test_lists`, `with_patient` and `with_address`, for one shuffle of the bookings.
+
+    Only their links go from table to table. What those find is then brought to the bookings by the
+    same key as the lists of tests. `bookings` is read twice, so it should come straight from files.
+    """
+    linking = list(LARGE_DIMENSIONS.values())
+    # A booking without an id borrows one. It has no source then, so it meets nobody's test rows.
+    keyed = bookings.withColumns({"_source": F.col("source"), "_id": F.col("id")}).withColumns(
+        {
+            "source": F.when(F.isnotnull("_id"), F.col("source")).otherwise(""),
+            "id": F.coalesce("_id", F.xxhash64(*linking)),
+        }
+    )
+    narrow = keyed.select(*BOOKING_KEY, *linking)
+    found = with_address(with_patient(narrow, tables, hot), tables, hot)
+    found = found.withColumn("_links", F.struct(*linking)).drop(*linking)
+
+    # Should a key repeat, each of its bookings gets the one row that was found for its own links.
+    previous = F.lag("_links").over(Window.partitionBy(*BOOKING_KEY).orderBy("_links"))
+    found = found.withColumn("_repeats", previous.eqNullSafe(F.col("_links"))).where("NOT _repeats")
+    renamed = {key: f"_found_{key}" for key in BOOKING_KEY}
+    same_key = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    # As an equality this would become part of the join's key, and cost a second shuffle.
+    same_links = F.array_contains(F.array(F.struct(*linking)), F.col("_links"))
+    return (
+        with_test_lists(keyed, test_rows, tables)
+        .join(found.withColumnsRenamed(renamed), [*same_key, same_links], "left")
+        .withColumns({"source": F.col("_source"), "id": F.col("_id")})
+        .drop("_source", "_id", "_links", "_repeats", *renamed.values())
+    )
+
+
 def with_masters(bookings: DataFrame, tables: Tables, listed_only: bool = False) -> DataFrame:
     """Keep the bookings whose tests name a catalogue entry, and add those ids as `masters`.
 

@@ -69,16 +69,18 @@ def report_rows(
     """One report row for each of `bookings`, after its own `leading` columns, in no order.
 
     All test rows are read and the bookings' links counted, unless `test_rows` and the `hot` links
-    are given; see `window_report_rows` for a small part of the bookings. The tables that grow with
-    the business are joined first, while the rows are still narrow.
+    are given, as they are by `window_report_rows` for a small part of the bookings. Such a part is
+    joined to one table after another, which takes the fewest steps. All bookings would be shuffled
+    anew for each table that way, so they send only their links there.
     """
     test_rows = all_test_rows(tables) if test_rows is None else test_rows
-    hot = hot or links.count_links(bookings)
+    if hot:
+        linked = links.with_test_lists(bookings, test_rows, tables)
+        linked = links.with_address(links.with_patient(linked, tables, hot), tables, hot)
+    else:
+        linked = links.with_growing_tables(bookings, test_rows, tables, links.count_links(bookings))
     linked = (
-        links.with_test_lists(bookings, test_rows, tables)
-        .transform(links.with_patient, tables, hot)
-        .transform(links.with_address, tables, hot)
-        .transform(links.with_channel, tables)
+        links.with_channel(linked, tables)
         .transform(links.with_city, tables)
         .transform(links.with_lab, tables)
         .transform(links.with_phlebo, tables)
