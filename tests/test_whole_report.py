@@ -1,5 +1,7 @@
 """The report of all dates moves each booking once. All people and places here are made up."""
 
+import pytest
+
 from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
@@ -10,7 +12,7 @@ from tests.support import (
 )
 from vialflow.plans.bookings import all_bookings
 from vialflow.plans.report import report_rows
-from vialflow.presets import RUN_DATE
+from vialflow.presets import RUN_DATE, steps
 from vialflow.sources.tables import ParquetTables
 
 CATALOGUE = ("lab_tests", "tests_and_packages_masters", "promocodes", "lookups")
@@ -65,3 +67,23 @@ def test_repeated_and_missing_ids_keep_their_own_people(spark, tmp_path, configu
             ("live", None, "d", None, None, None),
         ],
     )
+
+
+@pytest.fixture
+def exported_shuffles(monkeypatch, configure):
+    """For each sheet that is published, how often its bookings are shuffled."""
+    configure(AS_IF_LARGE)
+    counts, publish = [], steps.publish_sheet
+
+    def count_and_publish(report, target):
+        counts.extend(shuffles_of(report, "booking_note"))
+        return publish(report, target)
+
+    monkeypatch.setattr(steps, "publish_sheet", count_and_publish)
+    return counts
+
+
+def test_an_export_of_all_dates_shuffles_its_bookings_once(spark, tmp_path, exported_shuffles):
+    sheet = steps.headed_export(spark, linked_tables(spark, tmp_path, (1, 1, 3, 4, "a")))
+    assert rows_of(sheet, "id", "customer_name", "pincode") == [("1", "Ben Stone", "000004")]
+    assert exported_shuffles == [1]
