@@ -87,3 +87,9 @@ def test_an_export_of_all_dates_shuffles_its_bookings_once(spark, tmp_path, expo
     sheet = steps.headed_export(spark, linked_tables(spark, tmp_path, (1, 1, 3, 4, "a")))
     assert rows_of(sheet, "id", "customer_name", "pincode") == [("1", "Ben Stone", "000004")]
     assert exported_shuffles == [1]
+
+
+def test_a_counted_export_shuffles_its_bookings_once(spark, tmp_path, exported_shuffles):
+    tables = linked_tables(spark, tmp_path, (1, 1, 3, 4, "a"), (1, 1, 3, 4, "a"), (2, 9, 9, 9, "b"))
+    assert rows_of(steps.exported_row_count(spark, tables)) == [(3, 3)]
+    assert exported_shuffles == [1]
