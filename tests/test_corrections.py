@@ -10,7 +10,7 @@ from tests.landing import Landing, report_on
 from tests.support import assert_matches_sql, change, records, rows_of, write_tables
 from vialflow.presets import RUN_DATE
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.corrections import row_key
+from vialflow.sources.corrections import ChangeLog, as_changes, row_key
 from vialflow.sources.schemas import CORRECTION_FEEDS
 from vialflow.storage import Folder
 
@@ -57,6 +57,17 @@ def test_a_new_phone_number_and_test_row_show_without_a_change_to_the_booking(sp
     assert rows_last_written(spark, landing) == [1, 2]
 
 
+def test_changes_to_bookings_of_other_days_write_no_report_rows(spark, landing):
+    other_day, at = RUN_DATE + timedelta(days=9), "2025-02-28 16:00"
+    visits = [(number, RUN_DATE if number <= 2 else other_day) for number in range(1, 60)]
+    landing.deliver(bookings=records("id booking_date", *visits))
+    # Booking 2 leaves the window and booking 3 enters it; the later ones stay outside.
+    moves = [change(n, n, "update", at, booking_date=other_day) for n in range(2, 60)]
+    moves.append(change(99, 3, "update", at, booking_date=RUN_DATE))
+    assert rows_of(landing.run(TODAY, booking_changes=moves), "id") == [(1,), (3,)]
+    assert rows_last_written(spark, landing) == [2, 3]
+
+
 def test_rows_inserted_one_link_after_another_are_found_each_time(landing):
     def after(**tables):
         return rows_of(landing.run(TODAY, **tables), "tests", "channel")
@@ -114,6 +125,17 @@ def test_turning_every_table_into_another_through_a_crash_and_midnight(
     assert_matches_sql(landing.run(tomorrow), expected, "${stream_report_rollover}")
 
 
+def test_the_highest_version_decides_before_and_after_the_log_merges_its_parts(spark, target):
+    log, table = ChangeLog(spark, target), "customer_addresses"
+    columns = ["1L AS id", "'update' AS op", "string(version) AS pincode", "'' AS complete_address"]
+    for batch in [*range(8), 7, 8]:
+        feed = spark.range(1, 3, 1, 1).selectExpr(f"id * {batch % 5 + 1} AS version")
+        _, tables = log.record(as_changes(feed.selectExpr("version", *columns), table), batch)
+        assert tables == log.tables() == [table]
+        newest = str(2 * min(batch + 1, 5))
+        assert rows_of(log.read(table, lambda rows: rows), "pincode") == [(newest,)]
+
+
 def test_a_target_keeps_the_feeds_that_it_started_with(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     TODAY(landing.feeds, landing.target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vialflow.operators.joins import matching_rows
 from vialflow.operators.ordered import last_per_group
-from vialflow.sinks.dataset import Dataset, Draft
+from vialflow.sinks.dataset import Dataset, Draft, Version
 
 # Every 8th batch takes in the parts of the 7 before it, every 64th those of the 63 before it, and
 # so on. Both the parts to read and the times a row is rewritten then grow logarithmically.
@@ -22,6 +22,8 @@ _FAN_IN = 8
 class _BatchTable:
     """Each file is sorted by `order`, so that scans which filter on it skip most of the rows."""
 
+    _sorts_each_batch = True
+
     def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = ()):
         self.dataset = Dataset(spark, root)
         self._order = order
@@ -33,6 +35,16 @@ class _BatchTable:
         """The number after the last one committed, for a writer that has no numbers of its own."""
         return self.dataset.current().facts.get("batch", -1) + 1
 
+    def stored(self) -> DataFrame:
+        """The rows of all parts as they were written, also those that later ones have replaced."""
+        version = self.dataset.current()
+        return version.read(*version.parts)
+
+    def last_part(self) -> DataFrame:
+        """The rows that the last batch wrote, with those of any batches that it took in."""
+        version = self.dataset.current()
+        return version.read(*list(version.parts)[-1:])
+
     def _commit(
         self,
         rows: DataFrame,
@@ -40,7 +52,10 @@ class _BatchTable:
         combine: Callable[[DataFrame, bool], DataFrame],
         **facts: Any,
     ) -> None:
-        """`combine` gets the rows of the parts being merged, and whether those are all parts."""
+        """`combine` gets the rows of the parts being merged, and whether those are all parts.
+
+        A fact that is known only once the rows are written can be given as a function.
+        """
         last_batch = self.dataset.current().facts.get("batch", batch - 1)
         if batch < last_batch:
             raise ValueError(f"{self.dataset.root.uri} is ahead of the stream's checkpoint")
@@ -54,16 +69,20 @@ class _BatchTable:
             if parts[kept:]:
                 rows = combine(rows.unionByName(draft.previous.read(*parts[kept:])), kept == 0)
             draft.keep(parts[:kept])
-            self._write(draft, rows, batch, facts)
+            is_sorted = self._sorts_each_batch or parts[kept:]
+            self._write(draft, self._sorted(rows) if is_sorted else rows, batch, facts)
 
     def _replace(self, rows: DataFrame, batch: int, facts: dict[str, Any]) -> None:
         with self.dataset.publish() as draft:
-            self._write(draft, rows, batch, facts)
+            self._write(draft, self._sorted(rows), batch, facts)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._order) if self._order else rows
 
     def _write(self, draft: Draft, rows: DataFrame, batch: int, facts: dict[str, Any]) -> None:
-        in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
-        draft.write(f"up-to-{batch}", in_order)
-        draft.facts.update(facts, batch=batch)
+        draft.write(f"up-to-{batch}", rows)
+        known = {name: fact() if callable(fact) else fact for name, fact in facts.items()}
+        draft.facts.update(known, batch=batch)
 
 
 class AppendTable(_BatchTable):
@@ -77,8 +96,7 @@ class AppendTable(_BatchTable):
         self._replace(rows, batch, facts)
 
     def read(self) -> DataFrame:
-        version = self.dataset.current()
-        return version.read(*version.parts)
+        return self.stored()
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of `rows` whose key the table does not have yet."""
@@ -141,10 +159,13 @@ class UpsertTable(_BatchTable):
         rows = version.read(*version.parts)
         if narrow:
             rows = narrow(rows)
-        if len(version.parts) > 1:
+        if self._has_repeats(version):
             rows = self._newest(rows)
         return rows.where(~F.col("_deleted")).drop("_deleted", "_newness")
 
+    def _has_repeats(self, version: Version) -> bool:
+        return len(version.parts) > 1
+
     def _marked(self, rows: DataFrame, deletes: Column | None, newness: Column | int) -> DataFrame:
         deleted = F.lit(False) if deletes is None else deletes
         return rows.withColumns({"_deleted": deleted, "_newness": F.lit(newness).cast("bigint")})
@@ -154,6 +175,23 @@ class UpsertTable(_BatchTable):
         return last_per_group(rows, self.keys, newness).select(rows.columns)
 
 
+class VersionTable(UpsertTable):
+    """An `UpsertTable` for many changes, of which only a few are ever read.
+
+    A batch is written as it arrives, without a shuffle or a sort. The versions of a key are
+    compared when it is read, and for good when parts are merged.
+    """
+
+    _sorts_each_batch = False
+
+    def add(self, rows: DataFrame, batch: int, version: Column, **facts: Any) -> None:
+        """Take in any number of rows per key, of which the highest `version` counts."""
+        self.upsert(rows, batch, newness=version, **facts)
+
+    def _has_repeats(self, version: Version) -> bool:
+        return True
+
+
 def _parts_to_absorb(commit_number: int) -> int:
     parts = 0
     while commit_number % _FAN_IN == 0:

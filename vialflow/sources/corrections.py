@@ -6,13 +6,13 @@ inserts or replaces it. At equal versions a delete wins. Test rows and promo cod
 there a change is about all rows with its values. The live bookings have `booking_changes` instead.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.nulls import is_true
-from vialflow.sinks.batch_tables import UpsertTable
+from vialflow.sinks.batch_tables import VersionTable
 from vialflow.sources.schemas import REPORT_TABLES, TABLES
 from vialflow.sources.tables import Tables
 from vialflow.storage import materialize
@@ -47,7 +47,7 @@ class ChangeLog:
     """The deciding change of every row that has had one. A batch writes only its own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(
+        self._table = VersionTable(
             spark, root, ["table_name", "key"], ["table_name", "id", "booking_id"], ties=["deletes"]
         )
 
@@ -55,16 +55,27 @@ class ChangeLog:
         """The tables that have had a change."""
         return self._table.dataset.current().facts.get("tables", [])
 
-    def record(self, changes: DataFrame, tables: Collection[str], batch: int) -> None:
-        """Take in a batch of `as_changes` rows of these tables, unless that was done before."""
-        known = sorted({*self.tables(), *tables})
-        self._table.upsert(changes, batch, newness=F.col("version"), is_unique=False, tables=known)
+    def record(self, changes: DataFrame, batch: int) -> tuple[DataFrame, list[str]]:
+        """Take in a batch of `as_changes` rows in one pass, unless that was done before.
+
+        Returns them as stored, perhaps merged with those of earlier batches, and their tables.
+        """
+        seen, earlier = Observation(), self.tables()
+        observed = changes.observe(seen, F.collect_set("table_name").alias("tables"))
+
+        def known() -> list[str]:
+            return sorted({*earlier, *seen.get["tables"]})
+
+        self._table.add(observed, batch, F.col("version"), tables=known)
+        return self._table.last_part(), seen.get["tables"]
 
     def read(self, table: str, narrow: Narrow) -> DataFrame:
         """A table's changed rows as they are now, each with its `key` and whether it `deletes`."""
-        others = _COLUMNS.keys() - TABLES[table].keys()
-        is_own = F.col("table_name") == table
-        return self._table.read(lambda rows: narrow(rows.where(is_own).drop(*others)))
+        return self._table.read(lambda rows: narrow(_changes_of(table, rows)))
+
+    def keys(self, table: str, narrow: Narrow) -> DataFrame:
+        """The `key` of each row that `read` gives, at least once. No versions are compared."""
+        return narrow(_changes_of(table, self._table.stored())).select("key")
 
 
 class CorrectedTables(Tables):
@@ -83,8 +94,8 @@ class CorrectedTables(Tables):
         rows = self._copied.narrowed(name, narrow)
         if name not in self._changed:
             return rows
-        changes = self._log.read(name, narrow)
-        unchanged = rows.join(changes.select("key"), _key_text(name) == F.col("key"), "left_anti")
+        changes, keys = self._log.read(name, narrow), self._log.keys(name, narrow)
+        unchanged = rows.join(keys, _key_text(name) == F.col("key"), "left_anti")
         rows = unchanged.unionByName(changes.where(~F.col("deletes")).select(*TABLES[name]))
         return materialize(rows, name) if self._stored else rows
 
@@ -92,5 +103,10 @@ class CorrectedTables(Tables):
         return self.narrowed(name, lambda rows: rows)
 
 
+def _changes_of(table: str, changes: DataFrame) -> DataFrame:
+    others = _COLUMNS.keys() - TABLES[table].keys()
+    return changes.where(F.col("table_name") == table).drop(*others)
+
+
 def _key_text(table: str) -> Column:
     return F.to_json(F.struct(*row_key(table)))

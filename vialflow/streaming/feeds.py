@@ -15,6 +15,9 @@ from vialflow.storage import Folder, scratch_folder
 # Spark has no way to turn its limit on a file's age off, but this is older than any file.
 _ANY_AGE_DAYS = 1_000_000
 
+# A batch takes only some of a replay's files. Small row groups let all cores share those.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 class Feeds:
     """Source tables of which some are folders, `<name>.parquet`, that keep gaining files.
@@ -91,12 +94,16 @@ class Replay(Feeds):
         """Let some rows of a table arrive. A stream takes whole files, so they are copied."""
         self.deliver(name, self.tables()[name].where(rows))
 
-    def deliver(self, name: str, arriving: DataFrame) -> None:
-        """Let these rows arrive in the feed `name`, which need not be among the stored tables."""
+    def deliver(self, name: str, arriving: DataFrame, rows: int | None = None) -> None:
+        """Let these rows arrive in the feed `name`, which need not be among the stored tables.
+
+        Passing the number of `rows` saves computing them a second time to count them.
+        """
         landed = Folder(self.spark, self._landing / name)
         before = landed.count()
-        rows_per_file = math.ceil(arriving.count() / self._batches)
-        arriving.write.option("maxRecordsPerFile", rows_per_file).parquet(landed.uri, mode="append")
+        rows_per_file = math.ceil((arriving.count() if rows is None else rows) / self._batches)
+        limits = {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES}
+        arriving.write.options(**limits).parquet(landed.uri, mode="append")
         self._released_files[name] = landed.count() - before
 
     def stream(self, name: str) -> DataFrame:

@@ -6,14 +6,15 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from threading import RLock
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.functions import rules
 from vialflow.functions.checksums import rows_checksum
 from vialflow.functions.clock import in_date_window, resolve_date, slot_label
 from vialflow.jobs.refresh import draft_sheet
-from vialflow.operators.joins import matching_rows, union_all
+from vialflow.operators.bloom import bloom_filter
+from vialflow.operators.joins import probably_matching, union_all, within_key_range
 from vialflow.plans import links
 from vialflow.plans.bookings import BOOKING_KEY, LIVE, all_test_rows
 from vialflow.plans.changes import changed_after, is_insert
@@ -142,29 +143,36 @@ class _LiveReport:
     def apply(self, changes: DataFrame, batch: int) -> None:
         with self._writing:
             self.follow_the_date()
-            seen = Observation()
-            observed = changes.observe(seen, F.collect_set("table_name").alias("tables"))
-            arrived, tables = materialize(observed, "changes"), seen.get["tables"]
-            if not tables:
+            if changes.isEmpty():
                 return
-            self._log.record(arrived, tables, batch)
-
-            affected = reverse_index.named_bookings(arrived)
-            if self._is_indexed:
-                dependent = reverse_index.dependent_bookings(arrived, tables, self._index.read())
-                affected = materialize(affected.union(dependent).distinct(), "affected")
+            affected = self._affected(*self._log.record(changes, batch))
             window, facts = self._window(self._shown, affected), self._facts(self._shown)
             if self._is_indexed:
                 entries = reverse_index.index_entries(window)
                 self._index.append(entries, self._index.next_batch(), **facts)
 
-            # A changed booking that is not in the window has been deleted or moved away.
-            changed = reverse_index.named_bookings(arrived, self._sources).distinct()
-            left = changed.join(window.bookings, BOOKING_KEY, "left_anti")
+            # An affected booking that is not in the window has been deleted or moved away.
+            left = affected.join(window.bookings, BOOKING_KEY, "left_anti")
             rows = union_all([self._listed(window, self._shown), left])
             self._rows.upsert(rows, self._rows.next_batch(), F.isnull("booking_date"), **facts)
             self.show_sheet()
 
+    def _affected(self, arrived: DataFrame, tables: list[str]) -> DataFrame:
+        """The keys of the bookings whose report rows these changes may add, alter or remove.
+
+        Most changes are about other days. A booking that the report does not list can only enter it
+        by a change of its own that is dated in the window, so the others are dropped unshuffled.
+        """
+        is_dated = in_date_window(F.col("booking_date"), self._shown)
+        named, listed = reverse_index.named_bookings(arrived), self._rows.stored()
+        found = [
+            reverse_index.named_bookings(arrived.where(is_dated), self._sources),
+            probably_matching(named, BOOKING_KEY, listed),
+        ]
+        if self._is_indexed:
+            found.append(reverse_index.dependent_bookings(arrived, tables, self._index.read()))
+        return materialize(union_all(found).distinct(), "affected")
+
     def _window(self, run_date: date, affected: DataFrame | None = None) -> StoredWindow:
         """The bookings that the report lists now, or those of them that are `affected`."""
         copied = self._feeds.tables()
@@ -172,13 +180,15 @@ class _LiveReport:
         # under its old date.
         dated = CorrectedTables(copied.between(run_date, run_date + timedelta(days=1)), self._log)
         tables = CorrectedTables(copied, self._log, stored=True)
+        if affected is not None:
+            wanted = bloom_filter(affected, F.xxhash64(*BOOKING_KEY), affected.count())
 
         def bookings(name: str, source: str) -> DataFrame:
-            if affected is None:
-                rows = dated[name]
-            else:
-                own = affected.where(F.col("source") == source)
-                rows = dated.narrowed(name, lambda rows: matching_rows(rows, "id", own))
+            def narrow(rows: DataFrame) -> DataFrame:
+                in_range = within_key_range(rows, "id", affected.where(F.col("source") == source))
+                return wanted.passed(in_range, F.xxhash64(F.lit(source), "id"))
+
+            rows = dated[name] if affected is None else dated.narrowed(name, narrow)
             return rows.select(F.lit(source).alias("source"), "*")
 
         listed = union_all(bookings(name, source) for name, source in self._sources.items())
