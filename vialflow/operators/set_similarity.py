@@ -1,7 +1,8 @@
 """Find, for each set, an earlier set that is nearly the same, without comparing all pairs.
 
-Exact copies are found by grouping. The other sets are hashed into buckets by bands of MinHash
-values (Indyk and Motwani, 1998), and are compared only within a bucket:
+Sets that match agree in most of their rarest words, so those that agree with no other are dropped
+first. Of the rest, exact copies are found by grouping. The other sets are hashed into buckets by
+bands of MinHash values (Indyk and Motwani, 1998), and are compared only within a bucket:
 
 * In a small bucket, a set is compared with each earlier one.
 * In a crowded bucket, it is compared with the earliest, which settles a crowd of near-copies at
@@ -12,16 +13,17 @@ So a set that shares any bucket with an earlier match always gets a match.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import lru_cache, partial
 from itertools import combinations
 from math import ceil, comb, floor, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.operators.joins import look_up, union_all
+from vialflow.operators.joins import look_up, probably_matching, union_all
 from vialflow.operators.ordered import first_per_group
 from vialflow.operators.skew import large_groups, salted_join, salted_look_up, with_group_aggregates
 from vialflow.storage import Scratch, materialize
@@ -36,6 +38,13 @@ _BAND_CHANCE = 1 / 12
 # signatures propose more pairs, and lose none.
 _SIGNATURES = 64
 
+# Every set has to pass the sieve, so it has fewer signatures there.
+_SIEVE_SIGNATURES = 20
+
+# The sieve knows this many of the commonest words and takes all others for equally rare. Any order
+# of words keeps all sets that have a match; a better one drops more of the others.
+_COMMON_WORDS = 20_000
+
 _BUCKETS_PER_SLICE = 20_000
 
 # Odd multipliers that spread the bits of 64-bit integers.
@@ -52,6 +61,7 @@ def earlier_similar_sets(rows: DataFrame, threshold: Fraction, risk: float = 0.0
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     with Scratch(rows.sparkSession, "similar-sets") as scratch:
+        rows = _sieved(rows, threshold, scratch)
         # Leading with a hash lets Spark sort by a number and only rarely compare the arrays.
         digested = rows.withColumn("digest", F.xxhash64("words"))
         grouped = with_group_aggregates(
@@ -65,6 +75,54 @@ def earlier_similar_sets(rows: DataFrame, threshold: Fraction, risk: float = 0.0
         return materialize(union_all(found), "similar-sets")
 
 
+def _sieved(rows: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Every set that matches another, and some others. Only hashes are shuffled to find them.
+
+    Where most sets would stay, as with those made from one template, all go on and none is copied.
+    """
+    hashed = rows.select("id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    uses = rows.select(F.explode("words").alias("word")).groupBy(F.xxhash64("word").alias("hash"))
+    commonest = uses.count().orderBy(F.desc("count"), "hash").limit(_COMMON_WORDS).collect()
+    common = pa.array([word.hash for word in reversed(commonest)], pa.int64())
+
+    task = partial(_hash_rarest_words, common=common, threshold=threshold)
+    signed = map_batches(hashed, task, "id bigint, signature bigint")
+    shared = signed.groupBy("signature").count().where("count > 1").select("signature")
+    holders = probably_matching(signed, ["signature"], scratch.materialize(shared))
+    holders = scratch.materialize(holders.select("id").distinct())
+    if 2 * holders.count() > rows.count():
+        return rows
+    return scratch.materialize(probably_matching(rows, ["id"], holders))
+
+
+def _hash_rarest_words(batches: Batches, common: pa.Array, threshold: Fraction) -> Batches:
+    """Signatures of which any two matching sets share one. `common` has the commonest last."""
+    for batch in batches:
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        for size in np.unique(sizes).tolist():
+            rows = batch.filter(pa.array(sizes == size))
+            words = rows["hashes"].flatten()
+            ranks = pc.index_in(words, common).fill_null(-1).to_numpy().reshape(-1, size)
+            hashes = words.to_numpy().reshape(-1, size)
+            hashes = np.take_along_axis(hashes, np.lexsort((hashes, ranks)), axis=1)
+            sums = [hashes[:, places].sum(axis=1) for places in _sieve_places(size, threshold)]
+            owners = pa.concat_arrays([rows["id"]] * len(sums))
+            yield pa.record_batch({"id": owners, "signature": np.concatenate(sums)})
+
+
+@lru_cache
+def _sieve_places(size: int, threshold: Fraction) -> set[tuple[int, ...]]:
+    return {
+        tuple(places)
+        for other in _partner_sizes(size, threshold)
+        for places in _signature_places(size, other, threshold, _SIEVE_SIGNATURES)
+    }
+
+
+def _partner_sizes(size: int, threshold: Fraction) -> range:
+    return range(ceil(size * threshold), floor(size / threshold) + 1)
+
+
 def _near_matches(
     sets: DataFrame, threshold: Fraction, risk: float, scratch: Scratch
 ) -> list[DataFrame]:
@@ -130,7 +188,7 @@ def _hash_signatures(batches: Batches, threshold: Fraction, seeking: bool) -> Ba
             rows = batch.filter(pa.array(sizes == size))
             ids = rows["id"].to_numpy()
             hashes = rows["hashes"].flatten().to_numpy().view(np.uint64).reshape(-1, size)
-            for other in range(ceil(size * threshold), floor(size / threshold) + 1):
+            for other in _partner_sizes(size, threshold):
                 places = _signature_places(size, other, threshold)
                 both_sizes = np.array([size, other] if seeking else [other, size], np.uint64)
                 step = max(1, _BUCKETS_PER_SLICE // len(places))
@@ -141,11 +199,13 @@ def _hash_signatures(batches: Batches, threshold: Fraction, seeking: bool) -> Ba
                     yield pa.record_batch({"id": owners, "signature": signatures})
 
 
-def _signature_places(size: int, other: int, threshold: Fraction) -> np.ndarray:
+def _signature_places(
+    size: int, other: int, threshold: Fraction, most: int = _SIGNATURES
+) -> np.ndarray:
     """All the places that a set's first words in common with a match of `other` words can have."""
     shared = ceil((size + other) * threshold / (1 + threshold))
     unshared, length = max(size, other) - shared, 1
-    while length < shared and comb(unshared + length + 1, unshared) <= _SIGNATURES:
+    while length < shared and comb(unshared + length + 1, unshared) <= most:
         length += 1
     return np.array(list(combinations(range(size - shared + length), length)))
 
@@ -182,6 +242,7 @@ def _sharing_a_bucket(entries: DataFrame, scratch: Scratch) -> DataFrame:
     summary = F.count("*").alias("size"), F.min("id").alias("earliest")
     buckets = scratch.materialize(entries.groupBy("bucket").agg(*summary).where("size > 1"))
     large = large_groups(buckets, ["bucket"], counted_in="size")
+    entries = probably_matching(entries, ["bucket"], buckets)
     members = salted_join(entries, buckets, ["bucket"], spread_by=["id"], large=large)
     return scratch.materialize(members)
 
