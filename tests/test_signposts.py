@@ -6,6 +6,7 @@ import sys
 from datetime import date, timedelta
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tests.awkward import TEXTS
@@ -18,7 +19,9 @@ from vialflow.sinks.dataset import COMMITS, Dataset
 from vialflow.sinks.signposts import DUCKDB_SIGNPOST, SPARK_SIGNPOST
 
 OTHER_PROGRAM = """
-import json, pathlib, sys, duckdb
+import json, pathlib, sys
+sys.path.append(sys.argv[2])
+import duckdb
 sys.modules["vialflow"] = None
 duckdb.execute(pathlib.Path(sys.argv[1]).read_text())
 print(json.dumps([duckdb.table("sheet").columns, *duckdb.table("sheet").fetchall()]))
@@ -27,6 +30,8 @@ print(json.dumps([duckdb.table("sheet").columns, *duckdb.table("sheet").fetchall
 
 def through_duckdb(spark, target):
     command = [sys.executable, "-I", "-c", OTHER_PROGRAM, f"{target}/{DUCKDB_SIGNPOST}"]
+    # An isolated interpreter ignores PYTHONPATH and the user's packages, where DuckDB may be.
+    command.append(str(Path(duckdb.__file__).parent.parent))
     header, *rows = json.loads(subprocess.check_output(command, cwd=Path(target).parent))
     return header, list(map(tuple, rows))
 
