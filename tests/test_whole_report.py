@@ -1,19 +1,25 @@
 """The report of all dates moves each booking once. All people and places here are made up."""
 
+import re
+
 import pytest
 
 from tests.support import (
     AS_IF_LARGE,
+    assert_matches_sql,
     assert_same_rows,
+    final_plan,
     records,
     rows_of,
     shuffled_rows,
     write_tables,
 )
+from vialflow.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
 from vialflow.plans.bookings import all_bookings
 from vialflow.plans.report import report_rows
 from vialflow.presets import RUN_DATE, steps
 from vialflow.sources.tables import ParquetTables
+from vialflow.statements import statement
 
 CATALOGUE = ("lab_tests", "tests_and_packages_masters", "promocodes", "lookups")
 
@@ -93,3 +99,54 @@ def test_a_counted_export_shuffles_its_bookings_once(spark, tmp_path, exported_s
     tables = linked_tables(spark, tmp_path, (1, 1, 3, 4, "a"), (1, 1, 3, 4, "a"), (2, 9, 9, 9, "b"))
     assert rows_of(steps.exported_row_count(spark, tables)) == [(3, 3)]
     assert exported_shuffles == [1]
+
+
+# Two partitions are too few for more than four bookings.
+SMALL_TASKS = {"spark.sql.shuffle.partitions": 2, TASK_ROWS_SETTING: 2}
+
+
+def test_an_export_gets_more_tasks_with_more_bookings(spark, tmp_path, configure):
+    configure({**SMALL_TASKS, TASK_ROWS_SETTING: 20})
+    tables = linked_tables(spark, tmp_path, *[(number, 1, 3, 4, "a") for number in range(120)])
+    sheet = steps.headed_export(spark, tables)
+    assert len(sheet.inputFiles()) == 6
+    assert_same_rows(
+        rows_of(sheet, "id", "customer_name", "tests"),
+        [(str(number), "Ben Stone", "CBC" if number == 1 else "") for number in range(120)],
+    )
+
+
+def test_sized_joins_keep_repeated_and_missing_ids_apart(spark, tmp_path, configure):
+    configure({**AS_IF_LARGE, **SMALL_TASKS})
+    bookings = [(1, 1, 0, 4, "a"), (1, 2, 3, 5, "b"), (None, 2, 0, 4, "c")] * 8
+    tables = linked_tables(spark, tmp_path, *bookings)
+    report = report_rows(all_bookings(tables), tables, RUN_DATE)
+    assert shuffles_of(report, "booking_note", "tests", "test_name") == [1, 0, 0]
+    assert len(re.findall(r"_salt#\w+, 3\), REPARTITION_BY_NUM", final_plan(report))) == 3
+    shown = [(r.source, r.id, r.customer_name, r.pincode, r.tests) for r in report.collect()]
+    expected = [
+        ("live", 1, "Ada Stone", "000004", "CBC"),
+        ("live", 1, "Ben Stone", "000005", "CBC"),
+        ("live", None, "Di Marsh", "000004", None),
+    ]
+    assert_same_rows(shown, expected * 8)
+
+
+def test_a_sized_export_of_awkward_tables_equals_its_sql(spark, awkward, configure):
+    configure({**AS_IF_LARGE, **SMALL_TASKS, TASK_ROWS_SETTING: 20})
+    sheet = steps.headed_export(spark, awkward)
+    assert tasks_for(spark, sheet.count()) > 2
+    assert_matches_sql(sheet, awkward, statement("headed_export"))
+
+
+def test_a_booking_with_very_many_test_rows_sends_each_test_once(spark, tmp_path, configure):
+    configure({**SMALL_TASKS, TASK_ROWS_SETTING: 50, GROUP_ROWS_SETTING: 50})
+    source = write_tables(
+        tmp_path,
+        bookings=records("id", (1,), (2,)),
+        booking_tests=records("booking_id test_id", *[(1, 7), (1, 8)] * 400, (2, 8)),
+        lab_tests=records("id title", (7, "CBC"), (8, "TSH")),
+    )
+    report = steps.report_projection(spark, source).select("id", "tests")
+    assert max(rows for carried, rows in shuffled_rows(report) if "test_id" in carried) == 3
+    assert_same_rows(rows_of(report), [(1, "CBC, TSH"), (2, "TSH")])

@@ -1,6 +1,7 @@
 """Finding the groups that are too large for one task, and joining on their keys."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ from vialflow.storage import materialize
 GROUP_ROWS_SETTING = "spark.vialflow.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# A join that is sized by `tasks_for` gives each task about as many rows as this setting allows.
+TASK_ROWS_SETTING = "spark.vialflow.maxTaskRows"
+DEFAULT_TASK_ROWS = 100_000
+
 _SALTS = 1024
+_BUCKETS_PER_TASK = 16
 
 # The groups to cut into pieces: as counted by `large_groups`, or for a single key as sketched.
 Large = DataFrame | HotValues
@@ -24,6 +30,22 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks can sort this many rows in memory, or None if Spark's own number will do.
+
+    Adaptive execution merges partitions down to one for each core, but never adds any to the
+    session's number. Left to it, tasks grow with the input until they spill all that they read.
+    """
+    needed = ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return needed if needed > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
+def in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Have the next join or grouping on `keys` run in this many tasks, if a number is given."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> DataFrame:
     """The keys of all groups above the session's limit, and the `_pieces` that each needs.
 
@@ -36,6 +58,19 @@ def large_groups(rows: DataFrame, keys: Sequence[str], counted_in: str | None =
     return materialize(counted.where(F.col("_pieces") > 1), "large-groups")
 
 
+def distinct_where_crowded(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Drop the repeated rows of all large groups, before a shuffle by `keys` into `tasks`.
+
+    Groups are counted by hash bucket, which shuffles next to nothing. Only the rows of the buckets
+    above the session's limit are compared; all others pass as they are, repeats included.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    bucketed = rows.withColumn("_bucket", bucket)
+    crowded = large_groups(bucketed, ["_bucket"])
+    thinned = bucketed.join(crowded, "_bucket", "left_semi").distinct()
+    return bucketed.join(crowded, "_bucket", "left_anti").unionByName(thinned).drop("_bucket")
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,
@@ -44,6 +79,7 @@ def salted_join(
     *,
     spread_by: Sequence[Column | str],
     large: Large | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `many`, whose keys may be hot or null, to `one`, which has about a row for each key.
 
@@ -52,7 +88,8 @@ def salted_join(
     """
     large = large_groups(many, keys) if large is None else large
     dealt, copied = _dealt(many, large, keys, spread_by), _copied(one, large, keys)
-    return dealt.join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    salted = [*keys, "_salt"]
+    return in_tasks(dealt, salted, tasks).join(copied.drop("_pieces"), salted, how).drop("_salt")
 
 
 def salted_fan_out(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,6 +117,7 @@ def salted_look_up(
     *,
     spread_by: Sequence[Column | str],
     large: Large | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`look_up` in a dimension of any size, by a link that may have hot values, null included.
 
@@ -90,8 +128,9 @@ def salted_look_up(
         *[as_column(value).alias(name) for name, value in columns.items()],
     )
     linked = rows.withColumn("_link", as_column(link))
-    joined = salted_join(linked, offered, ["_link"], "left", spread_by=spread_by, large=large)
-    return joined.drop("_link")
+    return salted_join(
+        linked, offered, ["_link"], "left", spread_by=spread_by, large=large, tasks=tasks
+    ).drop("_link")
 
 
 def hot_links(rows: DataFrame, links: Mapping[str, Column | str]) -> dict[str, DataFrame]:

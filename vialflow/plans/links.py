@@ -3,6 +3,7 @@
 Unless it says otherwise, a function keeps every row: a null or dangling link gives null columns.
 Links to the tables that grow with the business are salted. Passing their `hot` values, counted by
 `count_links` in the bookings, saves computing `rows` twice if those come out of earlier joins.
+`tasks` says how many tasks share a join, where the session's partitions would be too few.
 """
 
 from collections.abc import Mapping
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 from vialflow.functions import rules
 from vialflow.functions.text import distinct_list, full_name
 from vialflow.operators.joins import look_up
-from vialflow.operators.skew import Large, hot_links, salted_fan_out, salted_look_up
+from vialflow.operators.skew import (
+    Large,
+    distinct_where_crowded,
+    hot_links,
+    in_tasks,
+    salted_fan_out,
+    salted_look_up,
+    tasks_for,
+)
 from vialflow.plans.bookings import BOOKING_KEY, all_test_rows
 from vialflow.sources.schemas import LARGE_DIMENSIONS
 from vialflow.sources.tables import Tables
@@ -21,6 +30,9 @@ from vialflow.sources.tables import Tables
 # For each of the tables that grow, the ids that very many rows link to.
 Hot = Mapping[str, Large]
 
+# About this many test rows, or rows of links, take the memory of one report row.
+_NARROW_ROWS = 4
+
 
 def link_to(name: str) -> Column:
     """The id by which a booking refers to a row of one of the tables that grow."""
@@ -57,23 +69,31 @@ def with_creator(rows: DataFrame, tables: Tables) -> DataFrame:
     return look_up(rows, "booking_by_id", staff, {"created_by_name": full_name()})
 
 
-def with_address(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
+def with_address(
+    rows: DataFrame, tables: Tables, hot: Hot | None = None, tasks: int | None = None
+) -> DataFrame:
     columns = {"pincode": "pincode", "complete_address": "complete_address"}
-    return _in_large_table(rows, tables, "customer_addresses", columns, hot)
+    return _in_large_table(rows, tables, "customer_addresses", columns, hot, tasks)
 
 
-def with_customer(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
+def with_customer(
+    rows: DataFrame, tables: Tables, hot: Hot | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add `mobile_number`, `holder_name`, `holder_gender` and `holder_dob` of the account."""
     columns = {"mobile_number": "mobile_number", **_person("holder")}
-    return _in_large_table(rows, tables, "customers", columns, hot)
+    return _in_large_table(rows, tables, "customers", columns, hot, tasks)
 
 
-def with_relative(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
+def with_relative(
+    rows: DataFrame, tables: Tables, hot: Hot | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add `relative_name`, `relative_gender` and `relative_dob`, whichever account booked."""
-    return _in_large_table(rows, tables, "customer_family_members", _person("relative"), hot)
+    return _in_large_table(rows, tables, "customer_family_members", _person("relative"), hot, tasks)
 
 
-def with_patient(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> DataFrame:
+def with_patient(
+    rows: DataFrame, tables: Tables, hot: Hot | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add `patient_name`, `patient_gender`, `patient_dob` and the account's `mobile_number`."""
     facts = ("name", "gender", "dob")
     patient = {
@@ -82,7 +102,7 @@ def with_patient(rows: DataFrame, tables: Tables, hot: Hot | None = None) -> Dat
     }
     hot = hot or count_links(rows, "customers", "customer_family_members")
     # Most bookings have no relative, so that join comes first: it adds the least to the next.
-    linked = with_customer(with_relative(rows, tables, hot), tables, hot)
+    linked = with_customer(with_relative(rows, tables, hot, tasks), tables, hot, tasks)
     spent = [f"{role}_{fact}" for role in ("holder", "relative") for fact in facts]
     return linked.withColumns(patient).drop(*spent)
 
@@ -145,10 +165,19 @@ def listed_tests() -> list[Column]:
     ]
 
 
-def with_test_lists(bookings: DataFrame, test_rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add `tests` and `tests_type`. Only the narrow test rows are grouped, not the bookings."""
-    lists = with_test_details(test_rows, tables).groupBy(*BOOKING_KEY).agg(*listed_tests())
-    return bookings.join(lists, BOOKING_KEY, "left")
+def with_test_lists(
+    bookings: DataFrame, test_rows: DataFrame, tables: Tables, tasks: int | None = None
+) -> DataFrame:
+    """Add `tests` and `tests_type`. Only the narrow test rows are grouped, not the bookings.
+
+    With `tasks`, tests travel as ids and get their names in the task that has their booking.
+    """
+    if tasks:
+        test_rows = distinct_where_crowded(test_rows, BOOKING_KEY, tasks)
+    named = with_test_details(in_tasks(test_rows, BOOKING_KEY, tasks), tables)
+    # Spark leaves this second shuffle out unless the catalogue was too large to broadcast.
+    lists = in_tasks(named, BOOKING_KEY, tasks).groupBy(*BOOKING_KEY).agg(*listed_tests())
+    return in_tasks(bookings, BOOKING_KEY, tasks).join(lists, BOOKING_KEY, "left")
 
 
 def with_growing_tables(
@@ -157,18 +186,26 @@ def with_growing_tables(
     """`with_test_lists`, `with_patient` and `with_address`, for one shuffle of the bookings.
 
     Only their links go from table to table. What those find is then brought to the bookings by the
-    same key as the lists of tests. `bookings` is read twice, so it should come straight from files.
+    same key as the lists of tests. The joins get more tasks as the rows get more, so that none has
+    to spill. `bookings` and `test_rows` are read several times and should come straight from files.
     """
+    size = max(bookings.count(), test_rows.count() // _NARROW_ROWS)
+    tasks, link_tasks = tasks_for(tables.spark, size), tasks_for(tables.spark, size // _NARROW_ROWS)
     linking = list(LARGE_DIMENSIONS.values())
     # A booking without an id borrows one. It has no source then, so it meets nobody's test rows.
-    keyed = bookings.withColumns({"_source": F.col("source"), "_id": F.col("id")}).withColumns(
+    keyed = bookings.withColumn("_source", F.when(F.isnull("id"), F.col("source"))).withColumns(
         {
-            "source": F.when(F.isnotnull("_id"), F.col("source")).otherwise(""),
-            "id": F.coalesce("_id", F.xxhash64(*linking)),
+            "source": F.when(F.isnull("_source"), F.col("source")).otherwise(""),
+            "id": F.coalesce("id", F.xxhash64(*linking)),
         }
     )
+    own_key = {
+        "source": F.coalesce("_source", "source"),
+        "id": F.when(F.isnull("_source"), F.col("id")),
+    }
     narrow = keyed.select(*BOOKING_KEY, *linking)
-    found = with_address(with_patient(narrow, tables, hot), tables, hot)
+    found = with_address(with_patient(narrow, tables, hot, link_tasks), tables, hot, link_tasks)
+    found = in_tasks(found, BOOKING_KEY, tasks)
     found = found.withColumn("_links", F.struct(*linking)).drop(*linking)
 
     # Should a key repeat, each of its bookings gets the one row that was found for its own links.
@@ -179,10 +216,10 @@ def with_growing_tables(
     # As an equality this would become part of the join's key, and cost a second shuffle.
     same_links = F.array_contains(F.array(F.struct(*linking)), F.col("_links"))
     return (
-        with_test_lists(keyed, test_rows, tables)
+        with_test_lists(keyed, test_rows, tables, tasks)
         .join(found.withColumnsRenamed(renamed), [*same_key, same_links], "left")
-        .withColumns({"source": F.col("_source"), "id": F.col("_id")})
-        .drop("_source", "_id", "_links", "_repeats", *renamed.values())
+        .withColumns(own_key)
+        .drop("_source", "_links", "_repeats", *renamed.values())
     )
 
 
@@ -204,13 +241,19 @@ def with_masters(bookings: DataFrame, tables: Tables, listed_only: bool = False)
 
 
 def _in_large_table(
-    rows: DataFrame, tables: Tables, name: str, columns: Mapping[str, Column | str], hot: Hot | None
+    rows: DataFrame,
+    tables: Tables,
+    name: str,
+    columns: Mapping[str, Column | str],
+    hot: Hot | None,
+    tasks: int | None,
 ) -> DataFrame:
     # Rows without a booking's id are narrow aggregates, which their values tell apart.
     identity = ["id"] if "id" in rows.columns else rows.columns
     large = hot[name] if hot else None
-    link = link_to(name)
-    return salted_look_up(rows, link, tables[name], columns, spread_by=identity, large=large)
+    return salted_look_up(
+        rows, link_to(name), tables[name], columns, spread_by=identity, large=large, tasks=tasks
+    )
 
 
 def _person(role: str) -> dict[str, Column | str]:
