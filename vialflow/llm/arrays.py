@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.workers import Batches, supply_package
+from vialflow.workers import Batches, release_memory, supply_package
 
 # Work arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2 << 20
@@ -78,7 +78,9 @@ def text_function(
     supply_package(spark)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in _slices(texts)])
+        results = pa.concat_arrays([compute(texts[part]) for part in _slices(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(in_slices, returns)
 

@@ -128,9 +128,10 @@ def _ranked(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is numbered in several lanes."""
     spark = stored.sparkSession
     limit = group_row_limit(spark)
-    lanes = spark.createDataFrame(
+    lanes = _integer_table(
+        spark,
         [(n, ceil(count / min(limit, _LANE_TOKENS / n))) for n, count in histogram.items()],
-        "length bigint, lanes bigint",
+        ["length", "lanes"],
     )
     laned = stored.join(F.broadcast(lanes), "length")
     laned = laned.withColumn("lane", F.pmod(F.xxhash64("row"), "lanes"))
@@ -154,8 +155,11 @@ def _runs(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
             ranks[length] += places
             offset += length * abreast
         sequence += pattern.sequences
-    return spark.createDataFrame(
-        runs,
-        "run_length bigint, first_rank bigint, places bigint, abreast bigint,"
-        " first_sequence bigint, first_offset bigint",
-    )
+    names = ["run_length", "first_rank", "places", "abreast", "first_sequence", "first_offset"]
+    return _integer_table(spark, runs, names)
+
+
+def _integer_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """Sent as Arrow, since a list would start a second pool of Python workers on each executor."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table(list(columns), names))

@@ -9,10 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from vialflow.llm.arrays import flatten, offsets_of, to_binary
+from vialflow.llm.words import hash_strings
+from vialflow.workers import release_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -22,7 +25,7 @@ ID = np.dtype("<u4")
 # Turns texts into all their ids in one array, and each text's bounds in it.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-# A worker remembers the ids of this many fragments of at most this many bytes: about 60 MB.
+# A worker remembers the ids of this many fragments of at most this many bytes: about 20 MB.
 _REMEMBERED_FRAGMENTS = 400_000
 _REMEMBERED_BYTES = 32
 
@@ -68,7 +71,7 @@ class FragmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownFragments()
 
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
@@ -92,7 +95,7 @@ class FragmentEncoder:
             is_cut[self._certain_cuts(data, is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         fragments = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments), pa.large_binary())
+        encoded = self._look_up(fragments.dictionary)
         ids, bounds = flatten(encoded.take(fragments.indices), ID)
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
@@ -109,27 +112,66 @@ class FragmentEncoder:
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         return np.concatenate([last_spaces, line_starts, stops[self._letter[data[stops - 1]]]])
 
-    def _look_up(self, fragments: pa.DictionaryArray) -> list[bytes]:
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _FRAGMENTS_PER_CALL):
-            places = unknown[start : start + _FRAGMENTS_PER_CALL]
-            new = [distinct[place] for place in places]
-            for place, fragment, ids in zip(places, new, self._tokenize(new)):
-                encoded[place] = ids
-                # Frequent fragments are met early, so a full memory can stay as it is.
-                if len(self._known) < _REMEMBERED_FRAGMENTS and len(fragment) <= _REMEMBERED_BYTES:
-                    self._known[fragment] = ids
-        return encoded
-
-    def _tokenize(self, fragments: list[bytes]) -> np.ndarray:
-        """The ids of each fragment by itself, from one call of the library."""
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        ids = to_binary(np.array(encoding.ids, ID), offsets_of(counts))
-        return ids.to_numpy(zero_copy_only=False)
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        hashes = hash_strings(fragments)
+        encoded = self._known.ids_of(fragments, hashes)
+        if not encoded.null_count:
+            return encoded
+        is_new = encoded.is_null()
+        new = fragments.filter(is_new)
+        ids = self._tokenize(new)
+        self._known.add(new, hashes[is_new.to_numpy(zero_copy_only=False)], ids)
+        return pc.replace_with_mask(encoded, is_new, ids)
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment by itself, from one call of the library for several of them."""
+        ids, counts = [], []
+        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+            some = fragments.slice(start, _FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
+            texts = [fragment.decode(errors="replace") for fragment in some]
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID))
+            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
+        bounds = offsets_of(np.concatenate(counts))
+        return to_binary(np.concatenate(ids), bounds).cast(pa.large_binary())
+
+
+class _KnownFragments:
+    """The ids of short fragments in flat arrays, a fraction of their size as Python objects.
+
+    A hash leads to a fragment's row and its bytes are compared there, so a collision is a miss.
+    """
+
+    def __init__(self):
+        self._fragments, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        self._sorted_hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def ids_of(self, fragments: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each fragment, or null for one that is not known."""
+        if not len(self):
+            return pa.nulls(len(fragments), self._ids.type)
+        # Searching in ascending order stays within the processor's cache.
+        order, rows = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        rows[order] = self._rows[np.searchsorted(self._sorted_hashes[:-1], hashes[order])]
+        is_known = pc.equal(self._fragments.take(rows), fragments)
+        return self._ids.take(pc.if_else(is_known, rows, None))
+
+    def add(self, fragments: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Frequent fragments are met early, so a full memory can stay as it is."""
+        is_short = pc.binary_length(fragments).to_numpy() <= _REMEMBERED_BYTES
+        kept = np.flatnonzero(is_short)[: _REMEMBERED_FRAGMENTS - len(self)]
+        if not len(kept):
+            return
+        kept = kept[np.argsort(hashes[kept])]
+        places = np.searchsorted(self._sorted_hashes, hashes[kept])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[kept])
+        self._rows = np.insert(self._rows, places, len(self) + np.arange(len(kept)))
+        self._fragments = pa.concat_arrays([self._fragments, fragments.take(kept)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+        release_memory()
 
 
 @lru_cache(maxsize=1)
