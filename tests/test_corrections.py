@@ -7,10 +7,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.landing import Landing, report_on
-from tests.support import assert_matches_sql, change, records, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    change,
+    records,
+    rows_of,
+    scan_figures,
+    write_tables,
+)
 from vialflow.presets import RUN_DATE
 from vialflow.sinks.dataset import Dataset
-from vialflow.sources.corrections import ChangeLog, as_changes, row_key
+from vialflow.sources.corrections import ChangeLog, CorrectedTables, as_changes, row_key
 from vialflow.sources.schemas import CORRECTION_FEEDS
 from vialflow.storage import Folder
 
@@ -136,6 +144,33 @@ def test_the_highest_version_decides_before_and_after_the_log_merges_its_parts(s
         assert rows_of(log.read(table, lambda rows: rows), "pincode") == [(newest,)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_corrected_table_scans_its_log_once_and_keeps_null_and_repeated_rows(
+    spark, landing, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    copied = [(1, 7), (1, 7), (2, 7), (2, 7), (3, None), (None, 7), (None, None), (5, 7), (5, 7)]
+    changes = [(2, 7, 1, "delete"), (None, 7, 1, "delete"), (5, 7, 1, "update")]
+    changes += [(4, None, 1, "delete"), (4, None, 2, "insert")]
+    landing.deliver(
+        booking_tests=records("booking_id test_id", *copied),
+        booking_tests_corrections=records("booking_id test_id version op", *changes),
+    )
+    log, tables = ChangeLog(spark, landing.target), landing.feeds.tables()
+    log.record(as_changes(tables["booking_tests_corrections"], "booking_tests"), 0)
+    corrected = CorrectedTables(tables, log)["booking_tests"]
+    assert sorted(scan_figures(corrected, "numOutputRows")) == [len(changes), len(copied)]
+    expected = [(1, 7), (1, 7), (3, None), (None, None), (5, 7), (4, None)]
+    assert_same_rows(rows_of(corrected), expected)
+
+
+def test_a_batch_without_changes_writes_no_report_rows(spark, landing):
+    landing.deliver(bookings=records("id booking_date", (1, RUN_DATE)))
+    copied_already = change(1, 1, "delete", "2020-01-01 00:00")
+    assert rows_of(landing.run(TODAY, booking_changes=[copied_already]), "id") == [(1,)]
+    assert Dataset(spark, f"{landing.target}/report").current().number == 1
+
+
 def test_a_target_keeps_the_feeds_that_it_started_with(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     TODAY(landing.feeds, landing.target)

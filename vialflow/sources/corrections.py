@@ -74,15 +74,16 @@ class ChangeLog:
         return self._table.read(lambda rows: narrow(_changes_of(table, rows)))
 
     def keys(self, table: str, narrow: Narrow) -> DataFrame:
-        """The `key` of each row that `read` gives, at least once. No versions are compared."""
-        return narrow(_changes_of(table, self._table.stored())).select("key")
+        """The `key` of each row that `read` gives. In one plan, the two share a scan of the log."""
+        return self.read(table, narrow).select("key")
 
 
 class CorrectedTables(Tables):
     """Copied tables with a log of changes laid over them. The copy is never rewritten.
 
-    If they are `stored`, what is read of a changed table is worked out once and kept. That suits
-    small and narrowed tables, and keeps a plan that joins many of them as plain as without changes.
+    If they are `stored`, a changed table that is read whole is worked out once and kept. That suits
+    small tables, which Spark can then broadcast by their true size. Narrowed tables stay in their
+    reader's plan, where they share the filter that narrows them.
     """
 
     def __init__(self, copied: Tables, log: ChangeLog, stored: bool = False):
@@ -96,16 +97,17 @@ class CorrectedTables(Tables):
             return rows
         changes, keys = self._log.read(name, narrow), self._log.keys(name, narrow)
         unchanged = rows.join(keys, _key_text(name) == F.col("key"), "left_anti")
-        rows = unchanged.unionByName(changes.where(~F.col("deletes")).select(*TABLES[name]))
-        return materialize(rows, name) if self._stored else rows
+        return unchanged.unionByName(changes.where(~F.col("deletes")).select(*TABLES[name]))
 
     def _read(self, name: str) -> DataFrame:
-        return self.narrowed(name, lambda rows: rows)
+        rows = self.narrowed(name, lambda rows: rows)
+        return materialize(rows, name) if self._stored and name in self._changed else rows
 
 
 def _changes_of(table: str, changes: DataFrame) -> DataFrame:
     others = _COLUMNS.keys() - TABLES[table].keys()
-    return changes.where(F.col("table_name") == table).drop(*others)
+    # No key is null, but a join on it adds this condition, and Spark only shares equal scans.
+    return changes.where((F.col("table_name") == table) & F.isnotnull("key")).drop(*others)
 
 
 def _key_text(table: str) -> Column:

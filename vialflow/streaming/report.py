@@ -119,10 +119,12 @@ class _LiveReport:
                 return
             with transient_results(self._feeds.spark):
                 window, facts = self._window(today), self._facts(today)
+                tests = self._test_rows(window)
                 if self._is_indexed:
-                    entries = reverse_index.index_entries(window)
+                    entries = reverse_index.index_entries(window, tests)
                     self._index.replace(entries, self._index.next_batch(), **facts)
-                self._rows.replace(self._listed(window, today), self._rows.next_batch(), **facts)
+                rows = self._listed(window, tests, today)
+                self._rows.replace(rows, self._rows.next_batch(), **facts)
             self._shown = today
             self.show_sheet()
 
@@ -143,17 +145,19 @@ class _LiveReport:
     def apply(self, changes: DataFrame, batch: int) -> None:
         with self._writing:
             self.follow_the_date()
-            if changes.isEmpty():
+            arrived, changed_tables = self._log.record(changes, batch)
+            if not changed_tables:
                 return
-            affected = self._affected(*self._log.record(changes, batch))
+            affected = self._affected(arrived, changed_tables)
             window, facts = self._window(self._shown, affected), self._facts(self._shown)
+            tests = self._test_rows(window)
             if self._is_indexed:
-                entries = reverse_index.index_entries(window)
+                entries = reverse_index.index_entries(window, tests)
                 self._index.append(entries, self._index.next_batch(), **facts)
 
             # An affected booking that is not in the window has been deleted or moved away.
             left = affected.join(window.bookings, BOOKING_KEY, "left_anti")
-            rows = union_all([self._listed(window, self._shown), left])
+            rows = union_all([self._listed(window, tests, self._shown), left])
             self._rows.upsert(rows, self._rows.next_batch(), F.isnull("booking_date"), **facts)
             self.show_sheet()
 
@@ -196,8 +200,12 @@ class _LiveReport:
         window.tables.require(set(self._log.tables()) - set(BOOKING_TABLES), at_once=2)
         return window
 
-    def _listed(self, window: StoredWindow, run_date: date) -> DataFrame:
+    def _test_rows(self, window: StoredWindow) -> DataFrame:
+        """The window's test rows, stored if the index needs them as well as the report."""
         tests = all_test_rows(window.tables, self._sources.values())
+        return materialize(tests, "test-rows") if self._is_indexed else tests
+
+    def _listed(self, window: StoredWindow, tests: DataFrame, run_date: date) -> DataFrame:
         options = {"test_rows": tests, "hot": window.hot, "brand": self._brand}
         return report_rows(window.bookings, window.tables, run_date, **options)
 

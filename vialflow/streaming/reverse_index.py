@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vialflow.operators.joins import probably_matching, union_all
 from vialflow.plans import links
-from vialflow.plans.bookings import BOOKING_KEY, HISTORY, LIVE, TEST_ROW_SOURCES, all_test_rows
+from vialflow.plans.bookings import BOOKING_KEY, HISTORY, LIVE, TEST_ROW_SOURCES
 from vialflow.plans.window import StoredWindow
 from vialflow.sources.schemas import LARGE_DIMENSIONS
 
@@ -33,7 +33,7 @@ _LOOKUP_LINKS = {
 }
 
 
-def index_entries(window: StoredWindow) -> DataFrame:
+def index_entries(window: StoredWindow, test_rows: DataFrame) -> DataFrame:
     """The `table_name` and `link` of each row that a booking depends on, with the booking's key."""
     direct = [
         *[_entry(name, links.link_to(name)) for name in LARGE_DIMENSIONS],
@@ -45,7 +45,7 @@ def index_entries(window: StoredWindow) -> DataFrame:
         _entry("tests_and_packages_masters", F.col("test_and_package_id")),
     ]
     bookings = links.with_promo_category(window.bookings, window.tables)
-    tests = links.with_lab_test(all_test_rows(window.tables).distinct(), window.tables)
+    tests = links.with_lab_test(test_rows.distinct(), window.tables)
     entries = [
         rows.select(F.inline(F.array(*linked)), *BOOKING_KEY)
         for rows, linked in [(bookings, direct), (tests, through_tests)]
