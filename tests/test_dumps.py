@@ -3,10 +3,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, started_jobs
 from vialflow.jobs.dump_load import load_dumps, load_summary, rejected_records
-from vialflow.sources.dumps import write_dump
-from vialflow.sources.schemas import SchemaMismatch
+from vialflow.sources.dumps import read_dump, unreadable_columns, write_dump
+from vialflow.sources.schemas import TABLES, SchemaMismatch
 from vialflow.sources.tables import open_tables
 
 TABLE = "customer_family_members"
@@ -56,6 +56,26 @@ def test_unreadable_records_are_quarantined_with_their_text(spark, tmp_path, tar
     assert (TABLE, "dob", 2, 8, 1, 1) in rows_of(load_summary(spark, target))
 
 
+def test_a_sound_dump_is_read_once_and_keeps_null_and_repeated_records(spark, tmp_path, target):
+    nulls, twice = b"\t".join([b"\\N"] * 5) + b"\n", b"1\t\t\t\t\\N\n" * 2
+    with started_jobs(spark) as jobs:
+        counts = load(spark, tmp_path, target, a=HEADER + nulls + twice, b=HEADER)
+    assert len(jobs) == 1 and counts == {"loaded": 3, "rejected": 0}
+    expected = [(None,) * 5, *[(1, "", "", "", None)] * 2]
+    assert_same_rows(rows_of(open_tables(spark, target)[TABLE]), expected)
+
+
+def test_the_unreadable_columns_alone_give_the_same_problems(spark, tmp_path):
+    # Records made up for the test, broken on purpose.
+    path, columns = tmp_path / "dump.tsv", TABLES[TABLE]
+    path.write_bytes(HEADER + b"1\t\t\t\t\\N\n2\t\t\t\tsoon\n2\t\t\t\tsoon\nx\tshort\n\n")
+    lines = read_dump(spark, str(path), columns)
+    [unreadable] = lines.agg(unreadable_columns(columns)).first()
+    again = read_dump(spark, str(path), columns, only=unreadable)
+    assert unreadable == again.select("record.*").columns == ["dob"]
+    assert_same_rows(rows_of(again, "raw", "problem"), rows_of(lines, "raw", "problem"))
+
+
 def test_a_second_load_replaces_the_first_and_its_quarantine(spark, tmp_path, target):
     # The second record is made up to be invalid UTF-8.
     first = HEADER + b"1\t\t\t\t\\N\n2\t\xff\t\t\t\\N\n"
@@ -65,6 +85,12 @@ def test_a_second_load_replaces_the_first_and_its_quarantine(spark, tmp_path, ta
     assert rejected_records(spark, target).isEmpty()
 
 
+@pytest.mark.parametrize("files", [{}, {"twice": HEADER * 2, "empty": b""}])
+def test_headers_are_counted_by_file_and_a_dump_needs_one(spark, tmp_path, target, files):
+    with pytest.raises(SchemaMismatch):
+        load(spark, tmp_path, target, **files)
+
+
 @pytest.mark.parametrize(
     "start", [b"", b"1\t\t\t\t\\N\n", b"id\tlast_name\tfirst_name\tgender\tdob\n"]
 )

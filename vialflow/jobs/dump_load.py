Learn a dump's headers and faults in the pass that loads it

Symptom: source_dump_load scanned every dump once for its header and once to load it, and parsed a dump with rejects in full again to quarantine them.
Evidence: On 0.06 GB of tables it ran 24 text scans for 11 dumps and read 16,309,035 rows; quarantining the archived bookings took 16 CPU seconds beside 21 for loading them.
Fix: The loading pass now also counts the files that have the header and notes which columns were unreadable, so a sound dump is read once and the quarantine parses only the columns at fault.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1070 -> 774 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.75 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 5184 -> 3670 s, shuffle 4.14 -> 4.14 GB, spill 1.22 -> 1.22 GB, read 51.35 -> 34.93 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 884 -> 885 MB; with hot keys, at 1 GB of input CPU 1041 -> 811 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.71 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 372 -> 372 MB.

@@ -10,7 +10,7 @@ from vialflow.functions.numbers import or_zero
 from vialflow.operators.joins import union_all
 from vialflow.operators.profile import profile_columns
 from vialflow.sinks.dataset import Dataset, Draft
-from vialflow.sources.dumps import read_dump
+from vialflow.sources.dumps import read_dump, unreadable_columns
 from vialflow.sources.schemas import REPORT_TABLES, TABLES, SchemaMismatch
 from vialflow.storage import Folder
 
@@ -36,16 +36,24 @@ def load_dumps(
 
 
 def _load_table(spark: SparkSession, path: str, name: str, draft: Draft) -> dict[str, int]:
-    lines = read_dump(spark, path, TABLES[name])
-    headed_files = lines.where("is_header").select("file").distinct().count()
-    if headed_files < max(Folder(spark, path).count(), 1):
-        raise SchemaMismatch(f"a file of {path} does not have the header of {name}")
+    """The pass that writes the table also finds the headers and the unreadable columns.
 
-    is_rejected = F.col("problem").isNotNull()
+    Only a dump with rejects is read again, and then just those columns are parsed.
+    """
+    is_header, is_rejected = F.col("is_header"), F.col("problem").isNotNull()
     seen = Observation()
-    watched = lines.observe(seen, F.count_if(is_rejected).alias("rejected"))
-    loaded = draft.write(name, watched.where(~F.col("is_header") & ~is_rejected).select("record.*"))
+    watched = read_dump(spark, path, TABLES[name]).observe(
+        seen,
+        F.size(F.collect_set(F.when(is_header, F.col("file")))).alias("headed_files"),
+        F.count_if(is_rejected).alias("rejected"),
+        unreadable_columns(TABLES[name]).alias("unreadable"),
+    )
+    loaded = draft.write(name, watched.where(~is_header & ~is_rejected).select("record.*"))
+    if seen.get["headed_files"] < max(Folder(spark, path).count(), 1):
+        raise SchemaMismatch(f"a file of {path} does not have the header of {name}")
+
     if seen.get["rejected"]:
+        lines = read_dump(spark, path, TABLES[name], only=seen.get["unreadable"])
         rejects = lines.where(is_rejected).withColumn("table_name", F.lit(name))
         draft.write(f"rejected/{name}", rejects.select("table_name", "file", "problem", "raw"))
     return {"loaded": loaded, "rejected": seen.get["rejected"]}

@@ -6,7 +6,7 @@ are escaped. Since a record never spans lines, a large file can be read by many
 record cannot swallow the ones after it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +44,21 @@ def write_dump(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_dump(
+    spark: SparkSession, path: str, columns: Mapping[str, str], only: Collection[str] | None = None
+) -> DataFrame:
     """One row per line of a dump, which may be a file or a folder of files.
 
     It has the line's `file` and `raw` text, whether it `is_header`, the typed `record`, and the
-    `problem` that makes it unreadable, if any.
+    `problem` that makes it unreadable, if any. With `only`, the other columns are left unparsed:
+    they are not in the record and count as readable.
     """
+    kinds = {name: kind for name, kind in columns.items() if only is None or name in only}
     texts = {name: F.get("fields", place) for place, name in enumerate(columns)}
-    values = [_parsed(texts[name], kind).alias(name) for name, kind in columns.items()]
+    values = [_parsed(texts[name], kind).alias(name) for name, kind in kinds.items()]
     is_unreadable = {
         name: F.col("record")[name].isNull() & ~texts[name].isin(_null_markers(kind))
-        for name, kind in columns.items()
+        for name, kind in kinds.items()
         if kind != "string"
     }
     problem = (
@@ -78,6 +82,13 @@ def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
     )
 
 
+def unreadable_columns(columns: Collection[str]) -> Column:
+    """Aggregate over the lines of `read_dump`: those of the columns that some `problem` names."""
+    words = F.split("problem", "[ ,]")
+    named = [F.max(F.when(F.array_contains(words, name), name)) for name in columns]
+    return F.array_compact(F.array(*named))
+
+
 def _null_markers(kind: str) -> list[str]:
     return [NULL, *{"date": [ZERO_DATE], "timestamp_ntz": [f"{ZERO_DATE} 00:00:00"]}.get(kind, [])]
 
