@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, with_odd_rows, words_of
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
-from vialflow.llm import suffix_buckets
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, shuffled_rows
+from vialflow.llm import suffix_buckets, suffix_growth, suffix_tree
 from vialflow.llm.queries import read_table, suffix_tree_scores
 from vialflow.llm.suffix_tree import TreeSettings, fit_suffix_tree
 
@@ -106,6 +106,29 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, configure, monkeypatch
     assert_same_rows(rows_of(found), [(doc_id, *plain.scores(text)) for doc_id, text in scored])
 
 
+def test_the_stored_tree_is_not_shuffled_and_leaves_no_table(spark, monkeypatch):
+    shuffles, grow, totals = [], suffix_growth._Growth.grow, suffix_tree._totals
+
+    def counting(plan):
+        def planned(*arguments):
+            rows = plan(*arguments)
+            shuffles.append(len(shuffled_rows(rows)))
+            return rows
+
+        return planned
+
+    monkeypatch.setattr(suffix_growth._Growth, "grow", counting(grow))
+    monkeypatch.setattr(suffix_tree, "_totals", counting(totals))
+    monkeypatch.setattr(suffix_tree, "_LOTS", 1)
+    rows = with_odd_rows(phrased_texts(1, 40), long_words=100)
+    settings, tables = TreeSettings(depth=1), spark.catalog.listTables()
+    found = fit_suffix_tree(documents(spark, rows), settings).score(documents(spark, rows))
+    # Growing shuffles evidence and verdicts, and scoring shuffles tokens and their shares.
+    assert shuffles == [2, 2] and spark.catalog.listTables() == tables
+    plain = PlainTree([text for _, text in rows], settings)
+    assert_same_rows(rows_of(found), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_a_phrase_seen_twice_is_learnt_among_millions_of_tokens(spark):
     phrase = "quartz owls hum softly"
     texts = [phrase, phrase, *["a b c " * 1000] * 700]

@@ -18,8 +18,7 @@ from vialflow.functions.numbers import or_zero
 from vialflow.llm.arrays import flatten, scramble
 from vialflow.llm.parcels import Route, from_parcels, to_parcels
 from vialflow.llm.suffix_buckets import NOTHING, Layout, extended, ngram_keys
-from vialflow.operators.joins import union_all
-from vialflow.storage import StoredParts, materialize
+from vialflow.storage import StoredParts
 from vialflow.workers import Batches, map_batches
 
 # Added to the count of every token at the root, and of one more that stands for all unknown ones.
@@ -48,6 +47,9 @@ _TERMS = f"{_LEVEL}, terms binary, hot_terms binary, retained bigint"
 _GROWN = f"{_TERMS}, {_NGRAMS}, probability binary, context_gain binary"
 _SMOOTHED = ["probability", "context_gain"]
 
+# In place of a level's number: the part of the stored tree that has the final terms.
+_FINISHED = 0
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -76,30 +78,30 @@ def grow_tree(
 ) -> tuple[int, int, DataFrame]:
     """The number of tokens and of distinct ones, and the stored `terms` and `hot_terms`.
 
-    A level's nodes are discarded as soon as the next level's are stored.
+    Level n is the nodes of n tokens and the counted n-grams of one more. Levels and terms are
+    stored by bucket, so they are never shuffled. A level is discarded once the next is stored.
     """
     spark = dealt.sparkSession
     counted = dealt.groupBy("bucket").applyInArrow(
         lambda tokens: _count_bucket(tokens, layout.value, settings.min_count), _COUNTED
     )
-    counted = StoredParts(counted, "ngrams", by="length")
-    hot = _hot_counts(counted.rows)
-    total, cold = counted[1].agg(or_zero(F.sum("total")), or_zero(F.sum("cold"))).first()
+    tree = StoredParts(spark, "tree", by="level", key="bucket", buckets=layout.value.buckets)
+    length = F.col("length")
+    tree.add(counted.withColumn("level", F.greatest(length - 1, F.lit(1))))
+    hot = _hot_counts(tree.rows)
+    words = tree[1].where(length == 1)
+    total, cold = words.agg(or_zero(F.sum("total")), or_zero(F.sum("cold"))).first()
     distinct = cold + int((hot["length"] == 1).sum())
     growth = _Growth(settings, layout, spark.sparkContext.broadcast(hot), total, distinct)
 
-    smoothed, terms = counted, []
-    for length in range(1, settings.depth + 1):
-        grown = StoredParts(growth.grow(smoothed[length], counted[length + 1]), "tree", by="length")
-        smoothed.discard_part(length)
-        counted.discard_part(length + 1)
-        terms.append(grown[length])
-        smoothed = grown
-    leaves = map_batches(smoothed[settings.depth + 1], growth.leaves, _TERMS)
-    leaves = materialize(leaves, "tree")
-    smoothed.discard_part(settings.depth + 1)
-    counted.discard()
-    return total, distinct, union_all([*terms, leaves]).select(leaves.columns)
+    for level in range(1, settings.depth + 1):
+        next_level = F.when(length > level, length).otherwise(_FINISHED)
+        tree.add(growth.grow(tree[level]).withColumn("level", next_level))
+        tree.discard_part(level)
+    leaves = map_batches(tree[settings.depth + 1], growth.leaves, _TERMS)
+    tree.add(leaves.withColumn("level", F.lit(_FINISHED)))
+    tree.discard_part(settings.depth + 1)
+    return total, distinct, tree[_FINISHED].select(leaves.columns)
 
 
 def _count_bucket(rows: pa.Table, layout: Layout, min_count: int) -> pa.Table:
@@ -153,10 +155,10 @@ class _Growth:
     total: int
     distinct: int
 
-    def grow(self, shorter: DataFrame, counted: DataFrame) -> DataFrame:
+    def grow(self, level: DataFrame) -> DataFrame:
         """For each bucket, the counted n-grams smoothed, and the final terms of the shorter."""
         parcels = "sender bigint, bucket bigint, parcel binary"
-        levels = union_all([counted, shorter]).groupBy("bucket")
+        levels = level.groupBy("bucket")
         evidence = levels.applyInArrow(lambda rows: _Level(rows, self).evidence(), parcels)
         verdicts = evidence.groupBy("bucket").applyInArrow(lambda rows: self._judge(rows), parcels)
         return levels.cogroup(verdicts.groupBy("sender")).applyInArrow(

@@ -5,7 +5,7 @@ import logging
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Self
@@ -13,6 +13,8 @@ from typing import Self
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from vialflow.sources.schemas import ddl
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -212,20 +214,50 @@ class Scratch(OwnFolder):
 
 
 class StoredParts(OwnFolder):
-    """`rows` in shared storage, a folder for each integer in column `by`, discarded one by one."""
+    """Rows in shared storage, a folder for each integer in column `by`, discarded one by one.
+
+    Each part is bucketed by `key`, so it can be grouped by that column without a shuffle. Within
+    Spark's limit there are at least `buckets` of them, and no fewer than a shuffle has partitions.
+    """
 
-    def __init__(self, rows: DataFrame, label: str, by: str):
-        spark = rows.sparkSession
+    def __init__(self, spark: SparkSession, label: str, by: str, key: str, buckets: int):
         super().__init__(spark, f"{shared_folder(spark)}/vialflow", label)
-        rows.write.partitionBy(by).parquet(self.uri)
-        self.rows, self._by = spark.read.schema(rows.schema).parquet(self.uri), by
+        least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self._bucketing = f"CLUSTERED BY ({key}) INTO {min(max(buckets, least), most)} BUCKETS"
+        self._spark, self._by, self._columns = spark, by, {}
+
+    def add(self, rows: DataFrame) -> None:
+        """Store more rows. A column that only some rows have is null in the others."""
+        columns = {name: kind for name, kind in rows.dtypes if name != self._by}
+        self._columns |= columns
+        layout = f"PARTITIONED BY ({self._by} int) {self._bucketing}"
+        with self._table(self.absolute, columns, layout) as table:
+            rows.select(*columns, self._by).write.insertInto(table)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._spark.read.schema(ddl(self._columns)).parquet(self.uri)
 
     def __getitem__(self, number: int) -> DataFrame:
-        return self.rows.where(f"{self._by} = {number:d}")
+        folder = f"{self.absolute}/{self._by}={number:d}"
+        with self._table(folder, self._columns, self._bucketing) as table:
+            return self._spark.table(table)
 
     def discard_part(self, number: int) -> None:
         self._files.delete(self._path(f"{self._by}={number:d}"), True)
 
+    @contextmanager
+    def _table(self, folder: str, columns: Mapping[str, str], layout: str) -> Iterator[str]:
+        """Only a table can have buckets. Its files and open frames outlast its catalog entry."""
+        name = f"vialflow_{uuid.uuid4().hex}"
+        create = f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {layout} LOCATION {{folder}}"
+        self._spark.sql(create, folder=folder)
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
